@@ -59,4 +59,5 @@ def frequent_players(sides: DataFrame, least_share: float = 0.002) -> DataFrame:
 
 
 def _merge_sketches(first: Column, second: Column) -> Column:
-    return F.coalesce(F.hll_union(first, second), first, second)
+    # The union of no sketches is an empty one of another size, which cannot be merged.
+    return F.when(F.hll_sketch_estimate(second) > 0, F.hll_union(first, second)).otherwise(first)
