@@ -35,12 +35,21 @@ def game_id(record: Column, id_tag: str = "GameId") -> Column:
     return F.coalesce(tag(record, id_tag), F.md5(record))
 
 
-def words(record: Column) -> Column:
-    """All text outside the tag lines, joined by single spaces, however it was wrapped."""
-    text = F.regexp_replace(record, rf"{_BY_LINE}^\[\w+{_TAG_VALUE}", "")
-    for blank in "\n\t":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.regexp_replace(F.trim(text), "  +", " ")
+def body(record: Column) -> Column:
+    """What follows the tag lines and blank lines with which the record opens."""
+    return F.regexp_replace(record, rf"{_BY_LINE}\A(?:\[\w+{_TAG_VALUE}\n*)*+", "")
+
+
+def words(record_body: Column) -> Column:
+    """All text outside tag lines, joined by single spaces, however it was wrapped.
+
+    Most bodies are a single tidy line already. Testing for that is several times faster than
+    rewriting them, provided that `record_body` is a stored column.
+    """
+    untidy = record_body.contains("\n") | record_body.contains("\t") | record_body.contains("  ")
+    untagged = F.regexp_replace(record_body, rf"{_BY_LINE}^\[\w+{_TAG_VALUE}", "")
+    tidied = F.regexp_replace(untagged, r"[ \t\n]{2,}|[\t\n]", " ")
+    return F.trim(F.when(untidy, tidied).otherwise(record_body))
 
 
 def closing(record_words: Column) -> Column:
@@ -51,8 +60,9 @@ def closing(record_words: Column) -> Column:
 
 def movetext(record_words: Column) -> Column:
     """The words without their closing result token."""
-    kept = F.length(record_words) - F.zeroifnull(F.length(closing(record_words)) + 1)
-    return F.left(record_words, kept)
+    # Cutting bytes spares counting the characters of the whole text.
+    kept = F.octet_length(record_words) - F.zeroifnull(F.octet_length(closing(record_words)) + 1)
+    return F.substr(record_words.cast("binary"), F.lit(1), kept).cast("string")
 
 
 def has_moves(moves: Column) -> Column:

@@ -1,12 +1,10 @@
 """How many accounts play, and which of them play the most."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookwatch.functions.times import utc_date
 from rookwatch.operators.players import games_per_player
-from rookwatch.plans.blocks import Running, running, value_blocks
-from rookwatch.plans.lineage import materialize
 
 # Sketches of 2^14 registers have a relative standard error below 1%.
 _SKETCH_BITS = 14
@@ -19,7 +17,7 @@ def daily_players(games: DataFrame) -> DataFrame:
     """
     # The sketch skips empty text, so it is given hashes.
     name = F.when(F.col("player").isNotNull(), F.xxhash64("player"))
-    days = materialize(
+    days = (
         games.where(F.col("started_at").isNotNull())
         .select(
             utc_date("started_at").alias("game_date"),
@@ -28,27 +26,18 @@ def daily_players(games: DataFrame) -> DataFrame:
         .groupBy("game_date")
         .agg(
             F.count_if(F.col("seat") == 0).alias("games"),
-            F.hll_sketch_agg(name, _SKETCH_BITS).alias("day"),
+            F.hll_sketch_agg(name, _SKETCH_BITS).alias("sketch"),
         )
-        .withColumn("day_number", F.unix_date("game_date"))
     )
-    week_ends = F.explode(F.sequence("day_number", F.col("day_number") + 6))
-    weeks = (
-        days.withColumn("day_number", week_ends)
-        .groupBy("day_number")
-        .agg(F.hll_union_agg("day").alias("week"))
-    )
-    to_date = Running("day", F.hll_union_agg, _merge_sketches)
-    return (
-        running(value_blocks(days, "day_number", 64), [], ["day_number"], to_date=to_date)
-        .join(weeks, "day_number")
-        .select(
-            "game_date",
-            "games",
-            F.hll_sketch_estimate("day").alias("day_players"),
-            F.hll_sketch_estimate("week").alias("week_players"),
-            F.hll_sketch_estimate("to_date").alias("players_to_date"),
-        )
+    # There is one row per date by now, so the calendar bounds these windows.
+    to_date = Window.orderBy(F.unix_date("game_date"))
+    merged = F.hll_union_agg("sketch")
+    return days.select(
+        "game_date",
+        "games",
+        F.hll_sketch_estimate("sketch").alias("day_players"),
+        F.hll_sketch_estimate(merged.over(to_date.rangeBetween(-6, 0))).alias("week_players"),
+        F.hll_sketch_estimate(merged.over(to_date)).alias("players_to_date"),
     )
 
 
@@ -56,8 +45,3 @@ def frequent_players(sides: DataFrame, least_share: float = 0.002) -> DataFrame:
     """The accounts with at least `least_share` of all named sides, counted exactly."""
     counted = games_per_player(sides).withColumn("total_sides", sides.agg(F.count("player")).scalar())
     return counted.where(F.try_divide("games", "total_sides") >= least_share)
-
-
-def _merge_sketches(first: Column, second: Column) -> Column:
-    # The union of no sketches is an empty one of another size, which cannot be merged.
-    return F.when(F.hll_sketch_estimate(second) > 0, F.hll_union(first, second)).otherwise(first)

@@ -92,13 +92,9 @@ def cohort_sizes(compared: DataFrame) -> DataFrame:
 
 def cohort_summary(compared: DataFrame) -> DataFrame:
     """Exact quartiles, mean and deviation per cohort and metric."""
-    compared = materialize(compared)
     groups = grid(compared.sparkSession, cohort=(CONFIRMED, OTHER), metric=COMPARED_METRICS)
-    return (
-        summarise(metric_values(compared, ["cohort"], COMPARED_METRICS), groups, (25, 50, 75))
-        .join(cohort_sizes(compared), "cohort")
-        .select("cohort", "metric", "players", "n", "p25", "p50", "p75", "mean", "stddev")
-    )
+    values = metric_values(compared, ["cohort"], COMPARED_METRICS)
+    return summarise(values, groups, (25, 50, 75)).withColumnRenamed("size", "players").drop("max")
 
 
 def matched_controls(compared: DataFrame, per_case: int = 3) -> DataFrame:

@@ -25,10 +25,9 @@ def timed_games(games: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return games.where(F.col("base_seconds") == limits.timed_base)
 
 
-def by_seat(if_white: str | Column, if_black: str | Column) -> Column:
+def by_seat(white_column: str, black_column: str) -> Column:
     """On a row of sides, the one of two columns that belongs to the row's colour."""
-    white, black = (F.col(c) if isinstance(c, str) else c for c in (if_white, if_black))
-    return F.when(F.col("seat") == 0, white).otherwise(black)
+    return F.expr(f"if(seat = 0, `{white_column}`, `{black_column}`)")
 
 
 def one_side(games: DataFrame, side: str, *carry: str) -> DataFrame:
@@ -56,7 +55,7 @@ def _from_seat(seated: DataFrame, carry: tuple[str, ...]) -> DataFrame:
     return seated.select(
         "game_id",
         "seat",
-        by_seat(*map(F.lit, SIDES)).alias("side"),
+        F.when(is_white, SIDES[0]).otherwise(SIDES[1]).alias("side"),
         by_seat("white", "black").alias("player"),
         by_seat("black", "white").alias("opponent"),
         own_result(F.col("result"), is_white).alias("result"),

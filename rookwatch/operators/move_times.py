@@ -26,6 +26,22 @@ def side_clocks(games: DataFrame, *carry: str) -> DataFrame:
     return sides.withColumn("clocks", clocks.of_seat(F.col("clocks"), F.col("seat")))
 
 
+def single_moves(sides: DataFrame, *carry: str) -> DataFrame:
+    """From `side_clocks`, one row per `move_number` from 2 on.
+
+    It has the `clock_before` the move, the `clock` after it, and the `move_time` between them.
+    """
+    index, before, after = F.col("index"), F.col("clock_before"), F.col("clock")
+    # An inner explode would add a filter that parses the movetext a second time.
+    return (
+        sides.select(*carry, "clocks", F.posexplode_outer("clocks").alias("index", "clock"))
+        .where(index > 0)
+        .withColumns({"move_number": index + 1, "clock_before": F.get("clocks", index - 1)})
+        .withColumn("move_time", F.abs(after - before))
+        .drop("clocks", "index")
+    )
+
+
 def with_move_times(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Add `move_times` and their `mean` and `stddev` to one side's `clocks`.
 

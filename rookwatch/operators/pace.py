@@ -9,13 +9,12 @@ from rookwatch.functions import clocks
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.cohorts import BOT, CONFIRMED, OTHER, outside_cohort, with_cohort
 from rookwatch.operators.games import named, slow_games, timed_games
-from rookwatch.operators.move_times import own_move_times, side_clocks
+from rookwatch.operators.move_times import own_move_times, side_clocks, single_moves
 from rookwatch.operators.players import with_band
 from rookwatch.operators.screening import meets_flagging_rule, win_rate_limit
 from rookwatch.operators.significance import pooled_t_test
 from rookwatch.plans.blocks import Span, range_blocks, running, total
-from rookwatch.plans.lineage import materialize
-from rookwatch.plans.summaries import cumulative_histogram, grid, metric_values, percentile
+from rookwatch.plans.summaries import cumulate, deviation, grid, metric_values, percentile
 
 INSTANT_SECONDS = 1
 
@@ -26,43 +25,26 @@ def pace_profiles(games: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
     The moves are counted per player and whole second before the shuffle, so the busiest account
     comes down to as many rows as a clock has seconds.
     """
-    times = F.posexplode(clocks.move_times(F.col("clocks"))).alias("position", "value")
     histogram = (
-        named(side_clocks(timed_games(games, limits)))
-        .select("player", times)
-        .groupBy("player", "value")
-        .agg(F.count("*").alias("copies"), F.count_if(F.col("position") == 0).alias("games"))
+        single_moves(named(side_clocks(timed_games(games, limits))), "player")
+        .groupBy("player", F.col("move_time").alias("value"))
+        .agg(F.count("*").alias("copies"), F.count_if(F.col("move_number") == 2).alias("games"))
     )
-    value, copies, n = F.col("value").cast("double"), F.col("copies"), F.col("n")
-    so_far = Window.partitionBy("player").orderBy("value")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    squares = F.sum(copies * F.pow(value - F.col("mean"), 2))
-    profiles = (
-        histogram.withColumns(
-            {
-                "at_or_below": F.sum(copies).over(so_far),
-                "n": F.sum(copies).over(whole),
-                "mean": F.sum(value * copies).over(whole) / F.sum(copies).over(whole),
-            }
-        )
-        .groupBy("player", "n", "mean")
+    instant = F.sum(F.when(F.col("value") <= INSTANT_SECONDS, F.col("copies")).otherwise(0))
+    moves, mean, stddev = F.sum("copies"), F.max("mean"), deviation()
+    return (
+        cumulate(histogram, ["player"])
+        .groupBy("player")
         .agg(
             F.sum("games").alias("games"),
-            F.sqrt(F.try_divide(squares, n - 1)).alias("stddev"),
+            moves.alias("moves"),
+            mean.alias("mean"),
+            stddev.alias("stddev"),
             percentile(50).alias("p50"),
-            F.sum(F.when(value <= INSTANT_SECONDS, copies).otherwise(0)).alias("instant"),
+            F.try_divide(stddev, mean).alias("variation"),
+            (instant / moves).alias("instant_share"),
         )
     )
-    return profiles.select(
-        "player",
-        "games",
-        n.alias("moves"),
-        "mean",
-        "stddev",
-        "p50",
-        F.try_divide("stddev", "mean").alias("variation"),
-        (F.col("instant") / n).alias("instant_share"),
-    )
 
 
 def steady_pace_suspects(
@@ -106,13 +88,11 @@ def think_time_by_move(
     """Thinking time per cohort and move number, with the increment taken out."""
     known = timed_games(games, limits).where(F.col("increment_seconds").isNotNull())
     sides = with_cohort(side_clocks(known, "increment_seconds"), labels)
-    index = F.col("index")
-    readings = F.get("clocks", index - 1), F.col("clock")
+    readings = F.col("clock_before"), F.col("clock")
     return (
-        sides.select("*", F.posexplode_outer("clocks").alias("index", "clock"))
-        .where(index > 0)
+        single_moves(sides, "cohort", "increment_seconds")
         .withColumn("thinking", clocks.thinking_time(*readings, F.col("increment_seconds")))
-        .groupBy("cohort", (index + 1).alias("move_number"))
+        .groupBy("cohort", "move_number")
         .agg(
             F.count("*").alias("moves"),
             F.avg("thinking").alias("mean"),
@@ -134,13 +114,12 @@ def move_time_quantiles(
     """
     keys = ["cohort", "base_seconds"]
     histogram = (
-        with_cohort(side_clocks(slow_games(games, limits)), labels)
-        .select(*keys, F.explode(clocks.move_times(F.col("clocks"))).alias("value"))
-        .groupBy(*keys, "value")
+        single_moves(with_cohort(side_clocks(slow_games(games, limits)), labels), *keys)
+        .groupBy(*keys, F.col("move_time").alias("value"))
         .agg(F.count("*").alias("copies"))
     )
     return (
-        cumulative_histogram(materialize(histogram), keys)
+        cumulate(histogram, keys)
         .groupBy(*keys)
         .agg(F.max("n").alias("moves"), *(percentile(p).alias(f"p{p}") for p in percents))
     )

@@ -7,10 +7,9 @@ from rookwatch.functions.numbers import rounded_ratio
 from rookwatch.functions.results import BOT_TITLE, WIN
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.games import both_sides, human_sides, named, slow_games
-from rookwatch.plans.blocks import numbered, running, total, value_blocks
+from rookwatch.plans.blocks import numbered, range_blocks, running, total
 
 BANDS = ("beginner", "intermediate", "advanced")
-_PLACES_PER_BLOCK = 100_000
 
 
 def side_totals() -> dict[str, Column]:
@@ -98,12 +97,10 @@ def rank_by_win_rate(stats: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
     players = with_band(stats, limits).select(
         "player", "games_played", "win_rate", "avg_elo", "band", is_active(limits).alias("active")
     )
-    blocked = value_blocks(best_first(players), "place", _PLACES_PER_BLOCK)
-    in_band = total(F.when(F.col("band").isNotNull(), 1))
-    ranked = running(
-        blocked.withColumn("group", F.coalesce("band", F.lit(""))),
-        ["group"],
-        ["place"],
-        band_place=in_band,
-    )
-    return ranked.select(*players.columns, "place", "band_place")
+    order = "negated_rate", "player"
+    blocked = range_blocks(players.withColumn("negated_rate", -F.col("win_rate")), *order)
+    in_band = {band: F.col("band") == band for band in BANDS}
+    counts = {band: total(F.when(member, 1)) for band, member in in_band.items()}
+    band_place = F.coalesce(*(F.when(member, F.col(band)) for band, member in in_band.items()))
+    ranked = running(blocked, [], order, place=total(F.lit(1)), **counts)
+    return ranked.select(*players.columns, "place", band_place.alias("band_place"))

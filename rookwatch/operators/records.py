@@ -45,10 +45,11 @@ def with_movetext(records: DataFrame) -> DataFrame:
     """Add `movetext`, its `closing` result token and `has_moves`."""
     words = F.col("words")
     return (
-        records.withColumn("words", pgn.words(F.col("record")))
+        records.withColumn("body", pgn.body(F.col("record")))
+        .withColumn("words", pgn.words(F.col("body")))
         .withColumns({"movetext": pgn.movetext(words), "closing": pgn.closing(words)})
         .withColumn("has_moves", pgn.has_moves(F.col("movetext")))
-        .drop("words")
+        .drop("body", "words")
     )
 
 

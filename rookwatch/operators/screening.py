@@ -11,14 +11,14 @@ from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators import players
 from rookwatch.operators.games import both_sides, named, slow_games
 from rookwatch.plans.lineage import materialize
-from rookwatch.plans.summaries import grid, metric_values, percentile, summarise
+from rookwatch.plans.summaries import cumulate, grid, metric_values, percentile, summarise
 
 BAND_METRICS = ("win_rate", "elo_gain")
 
 
 def band_summary(stats: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Exact median, upper quartile, maximum, mean and deviation per band and metric."""
-    return summarise(_band_values(stats, limits), _band_grid(stats), percents=(50, 75))
+    return summarise(_band_values(stats, limits), _band_grid(stats), percents=(50, 75)).drop("size")
 
 
 def approx_band_summary(
@@ -46,13 +46,10 @@ def win_rate_limits(
     stats: DataFrame, percents: Sequence[int], limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The advanced band's win rate at each percentile `pct`; no rows if the band is empty."""
-    # A rounded win rate has 101 possible values, which bounds the window.
-    histogram = _advanced(stats, limits).groupBy(F.col("win_rate").alias("value")).count()
-    rates = Window.partitionBy("pct")
+    rates = _advanced(stats, limits).groupBy(F.col("win_rate").alias("value"))
+    histogram = rates.agg(F.count("*").alias("copies"))
     return (
-        histogram.withColumn("pct", F.explode(F.lit(list(percents))))
-        .withColumn("at_or_below", F.sum("count").over(rates.orderBy("value")))
-        .withColumn("n", F.sum("count").over(rates))
+        cumulate(histogram.withColumn("pct", F.explode(F.lit(list(percents)))), ["pct"])
         .groupBy("pct")
         .agg(percentile(F.col("pct")).alias("win_rate_limit"))
     )

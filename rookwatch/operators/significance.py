@@ -4,20 +4,20 @@ Suspects are partly chosen by win rate and rating gain, so a difference in these
 partly built in, and a small p-value for them is no independent evidence.
 """
 
-import math
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookwatch.functions.distributions import lower_tail, student_two_sided
 from rookwatch.functions.numbers import hundredths_of
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.cohorts import COMPARED_METRICS, CONFIRMED, OTHER, of_cohort
-from rookwatch.plans.blocks import Span, running, total, value_blocks
-from rookwatch.plans.lineage import materialize
 from rookwatch.plans.summaries import grid, metric_values
 
+# The most distinct values whose draws a task holds at once.
+_VALUES_PER_PART = 10_000
+
 
 def pooled_t_test(summary: DataFrame) -> DataFrame:
     """Student's two-sided test per metric, other minus confirmed.
@@ -62,20 +62,20 @@ def cohort_rank_test(compared: DataFrame) -> DataFrame:
     histogram = (
         metric_values(compared, ["cohort"], COMPARED_METRICS)
         .where(F.col("value").isNotNull())
+        .unionByName(_metrics(compared), allowMissingColumns=True)
         .groupBy("metric", "value")
-        .agg(*(F.count_if(F.col("cohort") == cohort).alias(cohort) for cohort in (OTHER, CONFIRMED)))
+        .agg(*(F.count(of_cohort(cohort, "value")).alias(cohort) for cohort in (OTHER, CONFIRMED)))
     )
-    blocked = value_blocks(materialize(histogram), "value", 100)
-    ranked = running(blocked, ["metric"], ["value"], others_below=total(OTHER, Span.BEFORE))
-    beaten = F.zeroifnull("others_below") + F.col(OTHER) / 2
+    # Values have at most two decimals, so their scale bounds the window.
+    others_up_to = F.sum(OTHER).over(Window.partitionBy("metric").orderBy("value"))
     tied = (F.col(OTHER) + F.col(CONFIRMED)).cast("double")
     sums = (
-        ranked.unionByName(_metrics(compared), allowMissingColumns=True)
+        histogram.withColumn("beaten", others_up_to - F.col(OTHER) / 2)
         .groupBy("metric")
         .agg(
-            F.zeroifnull(F.sum(OTHER)).alias("n_other"),
-            F.zeroifnull(F.sum(CONFIRMED)).alias("n_confirmed"),
-            F.zeroifnull(F.sum(F.col(CONFIRMED) * beaten)).alias("u"),
+            F.sum(OTHER).alias("n_other"),
+            F.sum(CONFIRMED).alias("n_confirmed"),
+            F.sum(F.col(CONFIRMED) * F.col("beaten")).alias("u"),
             F.sum(F.pow(tied, 3) - tied).alias("ties"),
             F.count("value").alias("distinct_values"),
         )
@@ -96,36 +96,18 @@ def cohort_rank_test(compared: DataFrame) -> DataFrame:
 def cohort_bootstrap(compared: DataFrame, resamples: int = 1000, seed: int = 0) -> DataFrame:
     """The difference of means, other minus confirmed, with its error and a 95% interval.
 
-    This is the Poisson bootstrap: how often a resample draws a player follows from a hash of the
-    two. Tasks only add up integers per resample, so nothing large is shuffled and every run gives
-    the same result.
+    This is the Poisson bootstrap (Chamandy et al., 2012), in which a resample draws each player
+    independently. All sums are exact and all draws are seeded, so every run gives the same result.
     """
     resample = F.col("resample")
-    # Resample 0 is the sample itself.
-    draws = F.when(resample == 0, 1).otherwise(_poisson(F.col("noise")))
-    sums = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.sum(F.when(F.col(metric).isNotNull(), F.col("draws"))).alias("n"),
-            F.sum(F.col("draws") * hundredths_of(F.col(metric))).alias("hundredths"),
-        )
-        for metric in COMPARED_METRICS
-    ]
-    mean = F.try_divide("hundredths", 100 * F.col("n"))
-    tasks = compared.sparkSession.sparkContext.defaultParallelism
+    n = {cohort: F.sum(of_cohort(cohort, "n")) for cohort in (OTHER, CONFIRMED)}
+    mean = {c: F.try_divide(F.sum(of_cohort(c, "hundredths")), 100 * n[c]) for c in n}
     differences = (
-        compared.repartition(tasks, "player")
-        .withColumn("key", F.xxhash64("player", F.lit(seed)))
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("noise", F.xxhash64("key", "resample"))
-        .withColumn("draws", draws)
-        .groupBy("resample", "cohort")
-        .agg(F.array(*sums).alias("sums"))
-        .select("resample", "cohort", F.inline("sums"))
+        _resampled_sums(compared, resamples, seed)
         .groupBy("metric", "resample")
         .agg(
-            (F.max(of_cohort(OTHER, mean)) - F.max(of_cohort(CONFIRMED, mean))).alias("difference"),
-            F.min("n").alias("smaller_cohort"),
+            (mean[OTHER] - mean[CONFIRMED]).alias("difference"),
+            F.least(*n.values()).alias("smaller_cohort"),
         )
     )
     observed = F.when((resample == 0) & (F.col("smaller_cohort") > 1), F.col("difference"))
@@ -149,11 +131,39 @@ def cohort_bootstrap(compared: DataFrame, resamples: int = 1000, seed: int = 0)
     )
 
 
-def _poisson(noise: Column) -> Column:
-    """A Poisson count with mean 1 from 64 random bits. Counts above 12 have a chance of 6e-11."""
-    chances = list(accumulate(1 / math.e / math.factorial(count) for count in range(12)))
-    passed = [(noise >= int((chance - 0.5) * 2**64)).cast("int") for chance in chances]
-    return sum(passed)
+def _resampled_sums(compared: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Partial counts and sums per cohort, metric and `resample`; number 0 is the sample itself.
+
+    The draws of all players with one value add up to a single Poisson count, so the work depends
+    on the distinct values and not on the number of players. Spark has no Poisson sampler.
+    """
+
+    def draw(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        cohort, metric, _ = key
+        part = part.sort_by("hundredths")
+        copies = part["count"].to_numpy()
+        generator = np.random.default_rng([seed, *"/".join(map(str, key)).encode()])
+        draws = np.vstack([copies, generator.poisson(copies, (resamples, len(copies)))])
+        return pa.table(
+            {
+                "cohort": pa.repeat(cohort, len(draws)),
+                "metric": pa.repeat(metric, len(draws)),
+                "resample": np.arange(len(draws)),
+                "n": draws.sum(axis=1),
+                "hundredths": draws @ part["hundredths"].to_numpy(),
+            }
+        )
+
+    schema = "cohort string, metric string, resample bigint, n bigint, hundredths bigint"
+    return (
+        metric_values(compared, ["cohort"], COMPARED_METRICS)
+        .where(F.col("value").isNotNull())
+        .groupBy("cohort", "metric", hundredths_of(F.col("value")).alias("hundredths"))
+        .count()
+        .withColumn("part", F.floor(F.col("hundredths") / _VALUES_PER_PART))
+        .groupBy("cohort", "metric", "part")
+        .applyInArrow(draw, schema)
+    )
 
 
 def _array_sum(values: Column) -> Column:

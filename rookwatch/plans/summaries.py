@@ -2,14 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookwatch.plans.blocks import Span, running, total, value_blocks
-
-# Values have at most two decimals, so a block has at most 10,000 of them.
-_BLOCK_WIDTH = 100
-
 
 def grid(spark: SparkSession, **axes: Sequence) -> DataFrame:
     """One row per combination of the given constants: the rows that a report always has."""
@@ -25,49 +20,55 @@ def metric_values(table: DataFrame, keys: Sequence[str], metrics: Sequence[str])
     return table.select(*keys, *values).unpivot(list(keys), list(metrics), "metric", "value")
 
 
-def cumulative_histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and distinct non-null `value`, which has at most two decimals.
+def cumulate(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """To the `copies` of each `value` in a group, add those `at_or_below` it, `n` and `mean`.
 
-    `copies` counts the value and `at_or_below` the group's values up to it. `n` and `value_sum`
-    cover the whole group. An input column `copies` weighs the rows.
+    The window sees each distinct value once. Values here are whole seconds, whole points or
+    hundredths, so their scale bounds it, and not the number of games or players.
     """
-    weight = F.col("copies") if "copies" in values.columns else F.lit(1)
-    histogram = (
-        values.where(F.col("value").isNotNull())
-        .groupBy(*keys, "value")
-        .agg(F.sum(weight).alias("copies"))
-    )
-    return running(
-        value_blocks(histogram, "value", _BLOCK_WIDTH),
-        keys,
-        ["value"],
-        at_or_below=total("copies"),
-        n=total("copies", Span.WHOLE),
-        value_sum=total(F.col("value").cast("double") * F.col("copies"), Span.WHOLE),
+    ascending = Window.partitionBy(*keys).orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n = F.sum("copies").over(whole)
+    value_sum = F.sum(F.col("value").cast("double") * F.col("copies")).over(whole)
+    return histogram.withColumns(
+        {"at_or_below": F.sum("copies").over(ascending), "n": n, "mean": F.try_divide(value_sum, n)}
     )
 
 
 def percentile(percent: int | Column) -> Column:
-    """Aggregate a cumulative histogram to the least value with `percent` at or below it."""
+    """Aggregate a cumulated histogram to the least value with `percent` at or below it."""
     return F.min(F.when(100 * F.col("at_or_below") >= percent * F.col("n"), F.col("value")))
 
 
+def deviation() -> Column:
+    """Aggregate a cumulated histogram to its sample deviation; null with under two values."""
+    squares = F.sum(F.col("copies") * F.pow(F.col("value") - F.col("mean"), 2))
+    n = F.sum("copies")
+    # The mean of equal values can be off in its last bit, but their deviation is exactly 0.
+    return F.when(F.count("value") > 1, F.sqrt(squares / (n - 1))).when(n > 1, 0.0)
+
+
 def summarise(values: DataFrame, groups: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """`n`, exact percentiles, `max`, `mean` and sample `stddev` for each row of `groups`."""
+    """One row for each row of `groups`, with its `size` and its number `n` of non-null values.
+
+    Over those, it has the exact percentiles, `max`, `mean` and the sample `stddev`.
+    """
     keys = groups.columns
-    n, mean = F.sum("copies"), F.col("value_sum") / F.col("n")
-    squares = F.sum(F.col("copies") * F.pow(F.col("value") - mean, 2))
-    # The mean of equal values can be off in its last bit, but their deviation is exactly 0.
-    spread = F.when(F.count("value") > 1, squares).otherwise(0.0)
-    return (
-        cumulative_histogram(values, keys)
+    histogram = (
+        values.withColumn("member", F.lit(True))
         .unionByName(groups, allowMissingColumns=True)
+        .groupBy(*keys, "value")
+        .agg(F.count("member").alias("members"), F.count("value").alias("copies"))
+    )
+    return (
+        cumulate(histogram, keys)
         .groupBy(*keys)
         .agg(
-            F.zeroifnull(n).alias("n"),
+            F.sum("members").alias("size"),
+            F.sum("copies").alias("n"),
             *(percentile(percent).alias(f"p{percent}") for percent in percents),
             F.max("value").alias("max"),
-            F.max(mean).alias("mean"),
-            F.sqrt(F.try_divide(spread, n - 1)).alias("stddev"),
+            F.max("mean").alias("mean"),
+            deviation().alias("stddev"),
         )
     )

@@ -19,7 +19,7 @@ def over_games_sql(games_sql: str, query_sql: str) -> str:
 
 def band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Win rate and rating gain summarised per rating band."""
-    return screening.band_summary(Dataset(spark, folder).stats)
+    return screening.band_summary(player_stats(spark, folder))
 
 
 BAND_VALUES_SQL = f"""
@@ -41,7 +41,7 @@ def approx_band_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def screening_limits(spark: SparkSession, folder: str) -> DataFrame:
     """The limits that follow from the advanced rating band."""
-    return screening.screening_limits(Dataset(spark, folder).stats)
+    return screening.screening_limits(player_stats(spark, folder))
 
 
 SCREENING_LIMITS_SQL = f"""

@@ -33,26 +33,27 @@ def delivered_records(deliveries: DataFrame) -> DataFrame:
     return _cut(deliveries, F.concat(F.lit("\n"), unmarked.otherwise(content)))
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, whole_up_to: int = 4 << 20) -> DataFrame:
     """Read all text files below `folder`, plain or compressed, as records.
 
-    Spark splits the files at record openings, so many tasks share a large file and none holds
-    more than a few records of it. A file that `unpack_deliveries` did not name is known by the
-    hash of its path and counts as received when it was last modified.
+    Spark splits a file at record openings, so many tasks share a large file and none holds more
+    than a few records of it. Setting up that reader costs more than reading a small file, so
+    `.pgn` files of at most `whole_up_to` bytes are read in one piece.
+
+    A file that `unpack_deliveries` did not name is known by the hash of its path and counts as
+    received when it was last modified.
     """
-    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
-    file_id, micros = (F.regexp_extract(name, _DELIVERY_PATTERN, group) for group in (1, 2))
-    received_at = F.timestamp_micros(micros.try_cast("bigint"))
-    split_start = F.col("_metadata.file_block_start")
-    chunks = spark.read.text(folder, lineSep=_SEPARATOR, recursiveFileLookup=True).select(
-        F.coalesce(file_id.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
-        F.coalesce(received_at, "_metadata.file_modification_time").alias("received_at"),
-        (_differs_from_previous(F.xxhash64(path, split_start)) & (split_start == 0)).alias("leads"),
-        "value",
+    is_small = F.col("_metadata.file_name").endswith(".pgn") & (
+        F.col("_metadata.file_size") <= whole_up_to
     )
-    # The reader consumed a separator before every chunk but the one that leads its file.
-    consumed = F.when(F.col("leads"), "\n").otherwise(_SEPARATOR)
-    return _cut(chunks, F.concat(consumed, "value"))
+    whole = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(is_small)
+    chunks = spark.read.text(folder, lineSep=_SEPARATOR, recursiveFileLookup=True).where(~is_small)
+    return delivered_records(as_deliveries(whole)).unionByName(_chunked_records(chunks))
+
+
+def as_deliveries(binary_files: DataFrame) -> DataFrame:
+    """The rows of Spark's `binaryFile` source, in a batch or a stream, as deliveries."""
+    return binary_files.select(*_file_identity(), F.col("content").cast("string"))
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> int:
@@ -66,13 +67,14 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> int:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        draft = f"{root}/_draft-{uuid.uuid4().hex}"
+        draft = f"_draft-{uuid.uuid4().hex}"
         for batch in batches:
+            for month in batch["month"].unique():
+                system.create_dir(f"{root}/{month}")
             for month, name, text in zip(*batch.columns):
-                with system.open_output_stream(draft) as stream:
+                with system.open_output_stream(f"{root}/{month}/{draft}", None) as stream:
                     stream.write(text.as_buffer())
-                system.create_dir(f"{root}/{month}")
-                system.move(draft, f"{root}/{month}/{name}")
+                system.move(f"{root}/{month}/{draft}", f"{root}/{month}/{name}")
             yield batch.select(["name"])
 
     named = deliveries.where(F.col("content").isNotNull()).select(
@@ -84,6 +86,27 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> int:
     return named.mapInArrow(write_files, "name string").count()
 
 
+def _file_identity() -> list[Column]:
+    name = F.col("_metadata.file_name")
+    file_id, micros = (
+        F.nullif(F.regexp_extract(name, _DELIVERY_PATTERN, group), F.lit("")).try_cast("bigint")
+        for group in (1, 2)
+    )
+    received_at = F.coalesce(F.timestamp_micros(micros), "_metadata.file_modification_time")
+    return [
+        F.coalesce(file_id, F.xxhash64("_metadata.file_path")).alias("file_id"),
+        received_at.alias("received_at"),
+    ]
+
+
+def _chunked_records(chunks: DataFrame) -> DataFrame:
+    """The reader consumed a separator before every chunk but the one that leads its file."""
+    start = F.col("_metadata.file_block_start")
+    leads = _differs_from_previous(F.xxhash64("_metadata.file_path", start)) & (start == 0)
+    marked = chunks.select(*_file_identity(), leads.alias("leads"), "value")
+    return _cut(marked, F.concat(F.when(F.col("leads"), "\n").otherwise(_SEPARATOR), "value"))
+
+
 def _cut(texts: DataFrame, text: Column) -> DataFrame:
     """One row per separator in `text`; what precedes the first one is no record."""
     pieces = F.split(F.replace(text, F.lit("\r")), re.escape(_SEPARATOR))

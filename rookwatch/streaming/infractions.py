@@ -114,7 +114,8 @@ def start_confirmed_infractions(
         known_marks = marks.read_matching(accounts, before=batch + 1)
         matches.upsert(marks_after(earlier.union(arrived), known_marks, within_hours), batch)
 
-    lost = infractions(games, limits).withColumn("account", F.lower("player"))
+    dated = games.where(F.col("started_at").isNotNull())
+    lost = infractions(dated, limits).withColumn("account", F.lower("player"))
     marked = mentions(replies).where("tos_violation").select("account", "reply_id", "fetched_at")
     writer = lost.unionByName(marked, allowMissingColumns=True).writeStream.foreachBatch(handle)
     return [start(writer, output, "infraction_matches", every)]

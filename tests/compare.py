@@ -14,7 +14,7 @@ def run_sql(folder: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table().to_pylist()
+        return connection.sql(sql).to_arrow_table().to_pylist()
 
 
 def rows_of(table: DataFrame) -> list[dict]:
