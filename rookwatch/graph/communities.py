@@ -7,7 +7,7 @@ from rookwatch.functions.distributions import binomial_at_least
 from rookwatch.graph.contraction import between_groups, final_groups
 from rookwatch.graph.network import Links, Network, both_ways
 from rookwatch.plans.joins import Lookup
-from rookwatch.plans.lineage import materialize_measured, store
+from rookwatch.plans.lineage import materialize, materialize_measured, store
 
 
 def communities(
@@ -75,31 +75,26 @@ def _move_nodes(edges: DataFrame, nodes: Lookup, volume: int, moves: int, level:
     state = nodes.table.select("player", F.col("player").alias("group"), "degree")
     outward = edges.where(F.col("player") != F.col("opponent"))
     outward = nodes.join(outward, on="opponent", spread_by="player").drop("inside")
-    degree, home = F.col("degree"), F.col("home")
+
+    degree, home, takes = F.col("degree"), F.col("home"), F.col("takes")
     others_degree = F.col("group_degree") - F.when(home, degree).otherwise(0)
     gain = F.col("games") - degree / volume * others_degree
+    staying = {"games": F.lit(0), "home": F.lit(True)}
+    offer = {"player": F.col("opponent"), "home": F.lit(False)}
+    ties = F.sum("games").alias("games"), F.max(home).alias("home")
+    best = F.max_by("group", F.struct(home & takes, takes | home, gain, home, "group")).alias("group")
+
     with Links(outward, nodes) as links:
         for move in range(moves):
-            offers = links.with_player(state.drop("degree")).select(
-                F.col("opponent").alias("player"), "group", degree, "games", F.lit(False).alias("home")
-            )
-            options = (
-                offers.unionByName(state.withColumns({"games": F.lit(0), "home": F.lit(True)}))
-                .groupBy("player", "degree", "group")
-                .agg(F.sum("games").alias("games"), F.max(home).alias("home"))
-            )
-            groups = Lookup(state.groupBy("group").agg(F.sum(degree).alias("group_degree")), "group")
             # A group either takes nodes or gives them in one move, so no two can swap places.
-            takes = _coin(F.col("group"), level * moves + move)
-            best = F.max_by("group", F.struct(home & takes, gain, home, "group"))
-            chosen = (
-                groups.join(options.where(takes | home), spread_by="player")
-                .groupBy("player", "degree")
-                .agg(best.alias("group"))
+            coin = F.xxhash64("group", F.lit(f"{level}.{move}")) > 0
+            groups = state.groupBy("group").agg(F.sum(degree).alias("group_degree"))
+            members = state.join(groups, "group") if move else state.withColumn("group_degree", degree)
+            offers = links.with_player(members.drop("degree")).withColumns(offer).drop("opponent")
+            options = (
+                offers.unionByName(members.withColumns(staying))
+                .groupBy("player", "degree", "group", "group_degree")
+                .agg(*ties, coin.alias("takes"))
             )
-            state = store(chosen)
+            state = materialize(options.groupBy("player", "degree").agg(best), move)
     return Lookup(state.select("player", "group"))
-
-
-def _coin(name: Column, toss: int) -> Column:
-    return F.xxhash64(name, F.lit(toss)) > 0

@@ -29,31 +29,34 @@ def solve_fixed_point(
             and `allowed`, the change that counts as none.
     """
     nothing = F.array().cast("array<double>")
-    state = start.withColumns({"updates": nothing, "changes": nothing})
     change = F.col("updated") - F.col("value")
-    products = [F.sum(F.col("weight") * F.get("changes", 0) * F.get("changes", i)) for i in range(memory)]
-    measures = {"products": F.array_compact(F.array(*products)), "moving": F.count_if("moving")}
+    history = (
+        F.array_prepend(F.slice("updates", 1, memory - 1), F.col("updated")).alias("updates"),
+        F.array_prepend(F.slice("changes", 1, memory - 1), change).alias("changes"),
+        (F.abs(change) > F.col("allowed")).alias("moving"),
+    )
+    weighted_change = F.col("weight") * F.get("changes", 0)
+    products = [F.sum(weighted_change * F.get("changes", age)) for age in range(memory)]
+    measures = {"products": F.array(*products), "moving": F.count_if("moving")}
 
-    gram, best = np.empty((0, 0)), np.inf
+    guess = accepted = start.withColumns({"updates": nothing, "changes": nothing})
+    # The dot products of the changes that the next mix draws on, newest first.
+    gram = np.empty((0, 0))
+    least_change = np.inf
     for step in range(most_passes):
-        guess = state.withColumn("value", _mix(gram)) if step else state
-        kept = min(len(gram), memory - 1)
-        history = (
-            F.array_prepend(F.slice("updates", 1, kept), F.col("updated")).alias("updates"),
-            F.array_prepend(F.slice("changes", 1, kept), change).alias("changes"),
-            (F.abs(change) > F.col("allowed")).alias("moving"),
-        )
         trial = update(guess).select(*start.columns, *history)
         trial, measured = materialize_measured(trial, step, **measures)
         if not measured["moving"]:
             return trial.withColumn("value", F.get("updates", 0)).select(*start.columns)
 
-        newest = np.array(measured["products"])
-        if len(gram) > 1 and not newest[0] <= 4 * best:
+        kept = min(len(gram), memory - 1)
+        newest = np.array(measured["products"][: kept + 1])
+        if len(gram) <= 1 or newest[0] <= 4 * least_change:
+            accepted, least_change = trial, min(least_change, newest[0])
+            gram = np.block([[newest[None, :]], [newest[1:, None], gram[:kept, :kept]]])
+        else:
             gram = gram[:1, :1]
-            continue
-        state, best = trial, min(best, newest[0])
-        gram = np.block([[newest[None, :]], [newest[1:, None], gram[:kept, :kept]]])
+        guess = accepted.withColumn("value", _mix(gram))
     raise RuntimeError(f"the values still change after {most_passes} passes")
 
 
@@ -62,10 +65,7 @@ def _mix(gram: np.ndarray) -> Column:
     scale = 1 / np.sqrt(np.diag(gram))
     regularized = gram * np.outer(scale, scale) + 1e-12 * np.eye(len(gram))
     shares = scale * np.linalg.solve(regularized, scale)
+    listed = ", ".join(f"{share!r}D" for share in (shares / shares.sum()).tolist())
     # Mixing differences from the newest update keeps the last digits when the shares are large.
-    newest = F.get("updates", 0)
-    terms = F.transform(
-        F.lit((shares / shares.sum()).tolist()),
-        lambda share, age: share * (F.get("updates", age) - newest),
-    )
-    return newest + F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    terms = f"transform(array({listed}), (share, age) -> share * (updates[age] - updates[0]))"
+    return F.expr(f"updates[0] + aggregate({terms}, 0D, (so_far, term) -> so_far + term)")

@@ -69,9 +69,9 @@ class Links:
         return self._edges.join(self._lanes.replicate(values, "player"), ["player", LANE]).drop(LANE)
 
     def with_both_ends(self, values: DataFrame) -> DataFrame:
-        """For edges that run both ways: also the opponent's values, as `opponent_<name>`."""
+        """From `player` and `value`, give edges that run both ways also the `opponent_value`."""
         edges = self.with_player(values)
-        theirs = values.toDF(*("opponent" if c == "player" else f"opponent_{c}" for c in values.columns))
+        theirs = values.toDF("opponent", "opponent_value")
         if self._lanes is None:
             return edges.join(F.broadcast(theirs), "opponent")
         return self._lanes.join(edges, theirs, "opponent", "inner", spread_by="player")

@@ -15,8 +15,11 @@ from rookwatch.plans.lineage import store
 # The rating of a player who never showed one.
 DEFAULT_ELO = 1500
 
+# Passing scores on several times between two checkpoints needs hardly more steps in all.
+_STEPS_PER_UPDATE = 3
 
-def win_graph_rank(sides: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+
+def win_graph_rank(sides: DataFrame, damping: float = 0.85, tolerance: float = 3e-8) -> DataFrame:
     """PageRank over the decisive games: each defeat passes score from the loser to the winner.
 
     Players who never lost spread their score over everyone. That only scales the solution, so it
@@ -29,20 +32,23 @@ def win_graph_rank(sides: DataFrame, damping: float = 0.85, tolerance: float = 1
             F.count_if(code == WIN).alias("wins"), F.count_if(code == LOSS).alias("losses")
         )
     )
+    # An empty edge to themselves keeps the players who never won in every sum.
+    loops = players.table.select("player", F.col("player").alias("opponent"), F.lit(0.0).alias("share"))
     defeats = decisive.where(code == LOSS).groupBy("player", "opponent").count()
+    shares = players.join(defeats, spread_by="opponent").select(
+        "player", "opponent", (damping * F.col("count") / F.col("losses")).alias("share")
+    )
+    winner = F.col("opponent").alias("player")
+    earned = (1 + F.sum(F.col("share") * F.col("value"))).alias("value")
+    outcome = F.col("value").alias("updated"), (tolerance * F.col("value")).alias("allowed")
 
-    with Links(defeats, players) as links:
+    with Links(shares.unionByName(loops), players) as links:
 
         def update(state: DataFrame) -> DataFrame:
-            per_defeat = state.select("player", F.try_divide("value", "losses").alias("share"))
-            earned = (
-                links.with_player(per_defeat)
-                .groupBy(F.col("opponent").alias("player"))
-                .agg(F.sum(F.col("count") * F.col("share")).alias("earned"))
-            )
-            updated = 1 + damping * F.zeroifnull("earned")
-            joined = state.join(earned, "player", "left")
-            return joined.withColumns({"updated": updated, "allowed": tolerance * updated})
+            values = state.select("player", "value")
+            for _ in range(_STEPS_PER_UPDATE):
+                values = links.with_player(values).groupBy(winner).agg(earned)
+            return _attach(state, values.select("player", *outcome))
 
         start = players.table.withColumns({"value": F.lit(1.0), "weight": 1 / (1 + F.col("wins"))})
         solved = solve_fixed_point(start, update)
@@ -50,7 +56,7 @@ def win_graph_rank(sides: DataFrame, damping: float = 0.85, tolerance: float = 1
     return solved.select("player", "wins", "losses", score.alias("score"))
 
 
-def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float = 1e-4) -> DataFrame:
+def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float = 3e-4) -> DataFrame:
     """Everyone's `strength` on the Elo scale, fitted jointly to all results (Bradley-Terry).
 
     Each player also has one imagined win and one loss against their `listed_elo`, which keeps the
@@ -70,23 +76,22 @@ def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float =
     prior_for = expected_points(F.col("listed_elo"), value)
     prior_against = expected_points(value, F.col("listed_elo"))
     up, down = F.col("for") + prior_for, F.col("against") + prior_against
+    step = F.coalesce(ELO_SCALE / 2 * (F.log10(up) - F.log10(down)), F.lit(math.inf))
     # Only the imagined games pull a closed group into place, so a change must be small against
     # their pull. Below 1e-10 it is lost in floating-point noise.
-    pull = prior_for * prior_against * (F.try_divide(F.lit(0.5), up) + F.try_divide(F.lit(0.5), down))
-    step = {
-        "updated": value + F.coalesce(ELO_SCALE / 2 * (F.log10(up) - F.log10(down)), F.lit(math.inf)),
-        "allowed": F.greatest(tolerance * pull, F.lit(1e-10)),
-    }
+    pull = F.try_divide(prior_for * prior_against * (up + down), 2 * up * down)
+    outcome = {"updated": value + step, "allowed": F.greatest(tolerance * pull, F.lit(1e-10))}
 
     with Links(_meetings(scored), players) as links:
 
         def update(state: DataFrame) -> DataFrame:
-            sums = links.with_both_ends(state.select("player", "value")).groupBy("player").agg(*upsets)
-            return state.join(sums, "player").withColumns(step)
+            meetings = links.with_both_ends(state.select("player", "value"))
+            return _attach(state, meetings.groupBy("player").agg(*upsets)).withColumns(outcome)
 
-        start = players.table.withColumns({"value": F.col("listed_elo"), "weight": F.col("games") + 2})
-        solved = solve_fixed_point(start, update)
-    return solved.select("player", "games", "listed_elo", F.greatest(value, F.lit(floor)).alias("strength"))
+        start = {"value": F.col("listed_elo"), "weight": F.col("games") + 2}
+        solved = solve_fixed_point(players.table.withColumns(start), update)
+    strength = F.greatest(value, F.lit(floor))
+    return solved.select("player", "games", "listed_elo", strength.alias("strength"))
 
 
 def replay_ratings(
@@ -123,6 +128,11 @@ def replay_ratings(
     return players.join(ratings.table.withColumnRenamed("rating", "final_elo"), "player")
 
 
+def _attach(state: DataFrame, sums: DataFrame) -> DataFrame:
+    """Join two tables of all players. The sums are partitioned by player already."""
+    return state.join(sums.hint("merge"), "player")
+
+
 def _contested(sides: DataFrame) -> DataFrame:
     """The sides of finished games between two different, known players."""
     return sides.where(F.col("result_code").isNotNull() & (F.col("player") != F.col("opponent")))

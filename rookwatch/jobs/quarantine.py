@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rookwatch.operators.records import rejected_records
 from rookwatch.operators.validation import with_problems
+from rookwatch.sources.archives import read_archives
 from rookwatch.sources.store import Folders, read_table, write_table, write_tables
 
 
@@ -13,6 +14,11 @@ def quarantine_records(records: DataFrame, output: str) -> DataFrame:
     return write_table(rejected_records(records), output, "rejected_records")
 
 
+def check_archives(spark: SparkSession, archives: str, output: str) -> None:
+    """Store the `rejected_records` of the PGN files below `archives`."""
+    quarantine_records(read_archives(spark, archives), output)
+
+
 def check_games(spark: SparkSession, inputs: Folders, output: str) -> None:
     """Store each game either in `quarantined_games`, with its problems, or in `clean_games`."""
     checked = with_problems(read_table(spark, inputs, "games"))

@@ -2,7 +2,7 @@
 
 import re
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +23,13 @@ def fits_broadcast(spark: SparkSession, size_in_bytes: int | None) -> bool:
 
 def total_bytes(table: DataFrame) -> Column:
     """An aggregate for the size of `table` in memory: a word per field, plus text and lists."""
-    sizes = [F.lit(8 * (len(table.columns) + 1))]
+    sizes = [str(8 * (len(table.columns) + 1))]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
-            sizes.append(F.zeroifnull(F.octet_length(field.name)))
+            sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
         elif isinstance(field.dataType, (ArrayType, StructType)):
-            sizes.append(F.zeroifnull(F.octet_length(F.to_json(field.name))))
-    return F.sum(reduce(add, sizes))
+            sizes.append(f"zeroifnull(octet_length(to_json(`{field.name}`)))")
+    return F.expr(f"sum({' + '.join(sizes)})")
 
 
 class Lanes:

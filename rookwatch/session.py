@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column slows the planning of iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A study has more distinct stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class UpsertTable:
     key: Sequence[str]
     fold_every: int | None = 24
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The names of the declared columns."""
         return StructType.fromDDL(self.schema).names
@@ -49,7 +50,12 @@ class UpsertTable:
         replace_table(rows.select(*self.columns, *stamps), folders[-1])
         if self.fold_every and len(folders) > self.fold_every:
             replace_table(self._current(folders), f"{self.path}/snapshots/{version}")
-        return self._scan(folders[-1:]).where(~F.col("removed")).select(*self.columns)
+        return self.read_changes(version)
+
+    def read_changes(self, version: int) -> DataFrame:
+        """The rows that one upsert stored."""
+        rows = self._scan([f"{self.path}/changes/{version}"])
+        return rows.where(~F.col("removed")).select(*self.columns)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The whole table."""

@@ -9,12 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from rookwatch.sources.archives import as_deliveries
+
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: str | StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream in their order of arrival."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox)
+
+
+def read_archive_inbox(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The `.pgn` files that arrive below a folder, as a stream of deliveries of up to 2 GB each."""
+    reader = spark.readStream.schema(_BINARY_FILES).options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, pathGlobFilter="*.pgn"
+    )
+    return as_deliveries(reader.load(inbox, "binaryFile"))
 
 
 def start(writer: DataStreamWriter, output: str, name: str, every: str | None) -> StreamingQuery:

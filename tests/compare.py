@@ -6,7 +6,7 @@ from collections.abc import Iterable
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("games", "pgn_files", "lookup_replies", "watchlist")
+from tests.rows import INPUT_TABLES
 
 
 def run_sql(folder: str, sql: str) -> list[dict]:

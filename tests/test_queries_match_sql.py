@@ -1,0 +1,20 @@
+"""Every ready-made query gives the rows of the SQL that states it, on usual and on odd tables."""
+
+import pytest
+
+from rookwatch.queries.catalog import all_queries, stated_sql
+from tests.compare import assert_same_rows, run_sql
+
+STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if stated_sql(query)]
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_sample_tables(spark, sample_folder, query):
+    assert_same_rows(query(spark, sample_folder), run_sql(sample_folder, stated_sql(query)))
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_odd_tables_with_the_plans_for_large_ones(spark, odd_folder, as_if_large, query):
+    expected = run_sql(odd_folder, stated_sql(query))
+    assert expected
+    assert_same_rows(query(spark, odd_folder), expected)
