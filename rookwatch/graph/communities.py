@@ -7,7 +7,7 @@ from rookwatch.functions.distributions import binomial_at_least
 from rookwatch.graph.contraction import between_groups, final_groups
 from rookwatch.graph.network import Links, Network, both_ways
 from rookwatch.plans.joins import Lookup
-from rookwatch.plans.lineage import materialize, materialize_measured, store
+from rookwatch.plans.lineage import materialize, materialize_measured
 
 
 def communities(
@@ -33,7 +33,7 @@ def communities(
         quality = reached
         levels.append(_move_nodes(edges, nodes, volume, moves_per_level, level=len(levels)))
         merged = between_groups(edges, levels[-1]).groupBy("player", "opponent")
-        edges = store(merged.agg(F.sum("games").alias("games")))
+        edges = materialize(merged.agg(F.sum("games").alias("games")))
     return final_groups(network.players, levels).withColumnRenamed("group", "community")
 
 
@@ -96,5 +96,5 @@ def _move_nodes(edges: DataFrame, nodes: Lookup, volume: int, moves: int, level:
                 .groupBy("player", "degree", "group", "group_degree")
                 .agg(*ties, coin.alias("takes"))
             )
-            state = materialize(options.groupBy("player", "degree").agg(best), move)
+            state = materialize(options.groupBy("player", "degree").agg(best))
     return Lookup(state.select("player", "group"))

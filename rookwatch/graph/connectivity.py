@@ -1,7 +1,5 @@
 """Who can be reached from whom: components, distances and tight circles."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ def components(network: Network) -> DataFrame:
         leader = F.min(F.least(_drawn("player", step), _drawn("opponent", step)))["name"]
         levels.append(Lookup(links.groupBy("player").agg(leader.alias("group"))))
         merged = between_groups(links, levels[-1]).where(F.col("player") != F.col("opponent"))
-        links, remaining = materialize_counted(merged.distinct(), step)
+        links, remaining = materialize_counted(merged.distinct())
     return final_groups(network.players, levels).withColumnRenamed("group", "component")
 
 
@@ -42,15 +40,17 @@ def hops_from(network: Network, sources: DataFrame) -> DataFrame:
     start = in_cohort(players.table, sources).select("player", F.col("player").alias("nearest"))
     layer, size = materialize_counted(start)
     previous, reached = layer, layer.withColumn("hops", F.lit(0))
+    neighbour = F.col("opponent").alias("player")
+    best_offer = F.min("nearest").alias("nearest"), (F.count("*") > F.count("nearest")).alias("seen")
     with Links(both_ways(network.pairs.drop("games")), players) as links:
         hops = 0
         while size:
             hops += 1
-            offers = links.with_player(layer).groupBy(F.col("opponent").alias("player"))
-            seen = layer.unionByName(previous)
-            unseen = outside_cohort(offers.agg(F.min("nearest").alias("nearest")), seen)
+            offers = links.with_player(layer).select(neighbour, "nearest")
+            seen = layer.unionByName(previous).select("player")
+            touched = offers.unionByName(seen, allowMissingColumns=True).groupBy("player")
             previous = layer
-            layer, size = materialize_counted(unseen, hops)
+            layer, size = materialize_counted(touched.agg(*best_offer).where("NOT seen").drop("seen"))
             reached = reached.unionByName(layer.withColumn("hops", F.lit(hops)))
             if hops % _LAYERS_PER_PLAN == 0:
                 reached = materialize(reached.hint("rebalance"))
@@ -66,15 +66,14 @@ def repeat_opponent_core(
     left to peel.
     """
     links = materialize(both_ways(network.pairs.where(F.col("games") >= least_games)))
-    for step in count():
+    while True:
         degrees = links.groupBy("player").agg(
             F.count("*").alias("partners"), F.sum("games").alias("partner_games")
         )
         loose = Lookup(degrees.where(F.col("partners") < least_partners).select("player"))
         if not loose.rows:
             break
-        links = loose.join(links, "left_anti", spread_by="opponent")
-        links = materialize(loose.join(links, "left_anti", on="opponent", spread_by="player"), step)
+        links = materialize(loose.join_both_ends(links, "left_anti"))
     share = (F.col("partner_games") / F.col("games")).alias("partner_share")
     return degrees.join(network.players, "player").select(*degrees.columns, share)
 

@@ -14,10 +14,8 @@ from rookwatch.plans.lineage import materialize
 
 def between_groups(edges: DataFrame, level: Lookup) -> DataFrame:
     """Replace both ends of each edge by their groups."""
-    edges = level.join(edges, spread_by="opponent")
-    edges = level.join(edges, on="opponent", spread_by="player", prefix="opponent_")
     ends = {"player": F.col("group"), "opponent": F.col("opponent_group")}
-    return edges.withColumns(ends).drop("group", "opponent_group")
+    return level.join_both_ends(edges).withColumns(ends).drop("group", "opponent_group")
 
 
 def final_groups(players: DataFrame, levels: Sequence[Lookup]) -> DataFrame:

@@ -43,9 +43,9 @@ def solve_fixed_point(
     # The dot products of the changes that the next mix draws on, newest first.
     gram = np.empty((0, 0))
     least_change = np.inf
-    for step in range(most_passes):
+    for _ in range(most_passes):
         trial = update(guess).select(*start.columns, *history)
-        trial, measured = materialize_measured(trial, step, **measures)
+        trial, measured = materialize_measured(trial, **measures)
         if not measured["moving"]:
             return trial.withColumn("value", F.get("updates", 0)).select(*start.columns)
 

@@ -25,9 +25,7 @@ def human_network(games: DataFrame, bots: DataFrame, limits: Limits = DEFAULT_LI
     """Who met whom in slow games. Bots play everyone, so they are left out."""
     slow, excluded = slow_games(games, limits), Lookup(bots)
     pairs = head_to_head(slow).select("player_a", "player_b", "games")
-    pairs = pairs.toDF("player", "opponent", "games")
-    pairs = excluded.join(pairs, "left_anti", spread_by="opponent")
-    pairs = excluded.join(pairs, "left_anti", on="opponent", spread_by="player")
+    pairs = excluded.join_both_ends(pairs.toDF("player", "opponent", "games"), "left_anti")
     return Network(outside_cohort(games_per_player(both_sides(slow)), excluded.table), pairs)
 
 

@@ -102,9 +102,9 @@ def replay_ratings(
     All games of a UTC date are scored with the ratings at its start, so a date is one parallel
     step. A day with more than `full_games` games weighs no more than that many.
     """
-    left_out = Lookup(excluded)
-    clean = _contested(sides).where(F.col("started_at").isNotNull())
-    clean = left_out.join(left_out.join(clean, "left_anti"), "left_anti", on="opponent")
+    dated = _contested(sides).where(F.col("started_at").isNotNull())
+    dated = dated.select("player", "opponent", "game_id", "started_at", "elo", "result_code")
+    clean = Lookup(excluded).join_both_ends(dated, "left_anti")
     first_rated = F.when(F.col("elo").isNotNull(), F.struct("started_at", "game_id"))
     start_elo = F.coalesce(F.min_by("elo", first_rated), F.lit(DEFAULT_ELO))
     players = store(
@@ -117,14 +117,14 @@ def replay_ratings(
 
     expected = F.col("meetings") * expected_points(F.col("rating"), F.col("opponent_rating"))
     weight = k_factor * F.least(F.lit(1.0), full_games / F.sum("meetings"))
-    next_rating = F.max("rating") + F.zeroifnull(weight * F.sum("surplus"))
+    surplus = (F.col("points") - expected).alias("surplus")
+    next_rating = (F.max("rating") + F.zeroifnull(weight * F.sum("surplus"))).alias("rating")
     ratings = Lookup(players.select("player", F.col("start_elo").cast("double").alias("rating")))
-    for step, day in enumerate(days):
-        played = ratings.join(by_day.where(F.col("day") == day), spread_by="opponent")
-        played = ratings.join(played, on="opponent", spread_by="player", prefix="opponent_")
-        results = played.select("player", "meetings", (F.col("points") - expected).alias("surplus"))
-        everyone = ratings.table.unionByName(results, allowMissingColumns=True).groupBy("player")
-        ratings = Lookup(everyone.agg(next_rating.alias("rating")), step=step)
+    for day in days:
+        played = ratings.join_both_ends(by_day.where(F.col("day") == day))
+        results = played.select("player", "meetings", surplus)
+        everyone = ratings.table.unionByName(results, allowMissingColumns=True)
+        ratings = Lookup(everyone.groupBy("player").agg(next_rating))
     return players.join(ratings.table.withColumnRenamed("rating", "final_elo"), "player")
 
 

@@ -42,11 +42,11 @@ class Lanes:
     def __init__(self, facts: DataFrame, key: str) -> None:
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = facts.groupBy(F.col(key).alias("hot_key")).count()
-        share = F.col("count") / facts.agg(F.count("*")).scalar()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
         lanes = counts.select("hot_key", F.ceil(share * partitions).cast("int").alias("lanes"))
         self._hot = materialize(lanes.where(F.col("lanes") > 1))
 
-    def assign(self, facts: DataFrame, key: str, spread_by: str) -> DataFrame:
+    def assign(self, facts: DataFrame, key: str, spread_by: str | Column) -> DataFrame:
         """Give each fact one of its key's lanes, chosen by the hash of `spread_by`."""
         lane = F.pmod(F.xxhash64(spread_by), "lanes").cast("int")
         return self._with_lanes(facts, key).withColumn(LANE, lane).drop("lanes")
@@ -57,7 +57,7 @@ class Lanes:
         return self._with_lanes(table, key).withColumn(LANE, lane).drop("lanes")
 
     def join(
-        self, facts: DataFrame, table: DataFrame, key: str, how: str, spread_by: str
+        self, facts: DataFrame, table: DataFrame, key: str, how: str, spread_by: str | Column
     ) -> DataFrame:
         """The rows of `facts.join(table, key, how)`, with each hot key spread over its lanes."""
         salted = self.assign(facts, key, spread_by)
@@ -74,10 +74,10 @@ class Lookup:
     It is broadcast if its measured size allows that, and joined over `Lanes` otherwise.
     """
 
-    def __init__(self, table: DataFrame, key: str = "player", step: int = 0) -> None:
+    def __init__(self, table: DataFrame, key: str = "player") -> None:
         self.key = key
         self.table, measured = materialize_measured(
-            table, step, size=total_bytes(table), count=F.count("*")
+            table, size=total_bytes(table), count=F.count("*")
         )
         self.rows: int = measured["count"]
         self.is_small = fits_broadcast(table.sparkSession, measured["size"])
@@ -104,6 +104,16 @@ class Lookup:
             return facts.join(F.broadcast(table), on, how)
         return Lanes(facts, on).join(facts, table, on, how, spread_by)
 
+    def join_both_ends(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on `player` and again on `opponent`, which adds columns as `opponent_<name>`."""
+        own, theirs = self._renamed("player", ""), self._renamed("opponent", "opponent_")
+        if self.is_small:
+            return facts.join(F.broadcast(own), "player", how).join(F.broadcast(theirs), "opponent", how)
+        lanes = Lanes(facts.select(F.explode(F.array("player", "opponent")).alias("end")), "end")
+        whole_row = F.struct(*facts.columns)
+        joined = lanes.join(facts, own, "player", how, spread_by=whole_row)
+        return lanes.join(joined, theirs, "opponent", how, spread_by=whole_row)
+
     def prefilter(self, facts: DataFrame, *keys: Column) -> DataFrame:
         """Drop the facts that none of `keys` can match, if that needs no shuffle.
 

@@ -3,6 +3,7 @@
 Everything here is written below `spark.checkpoint.dir`, the folder that all machines share.
 """
 
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -10,10 +11,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# A checkpoint inherits its plan's size estimate, and each join multiplies estimates, so in a loop
-# they grow until planning stalls. A written table starts again from its true size.
-_STEPS_PER_TABLE = 6
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -40,24 +37,32 @@ def store(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, step: int = 0) -> DataFrame:
-    """Compute `rows` once, into shared storage. A loop passes its iteration number as `step`."""
-    if step % _STEPS_PER_TABLE == _STEPS_PER_TABLE - 1:
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into shared storage, and cut their lineage."""
+    if _size_estimate_ran_away(rows):
         return store(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_measured(
-    rows: DataFrame, step: int = 0, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and take the named aggregates over them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(agg.alias(name) for name, agg in aggregates.items()))
-    return materialize(observed, step), observation.get
+    return materialize(observed), observation.get
 
 
-def materialize_counted(rows: DataFrame, step: int = 0) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize `rows` and count them in the same pass."""
-    stored, measured = materialize_measured(rows, step, count=F.count("*"))
+    stored, measured = materialize_measured(rows, count=F.count("*"))
     return stored, measured["count"]
+
+
+def _size_estimate_ran_away(rows: DataFrame) -> bool:
+    """Whether Spark's estimate for `rows` has reached hundreds of digits.
+
+    A checkpoint inherits its plan's estimate and each join multiplies estimates, so in a loop they
+    grow until planning stalls. A written table starts again from its true size.
+    """
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    return any(int(digits) > 400 for digits in re.findall(r"E\+(\d+)", statistics))
