@@ -8,7 +8,11 @@ _NEGLIGIBLE = 1e-300
 
 def student_two_sided(t: Column, dof: Column) -> Column:
     """The probability of a value at least as far from 0 as `t` under Student's distribution."""
-    return _flush(_regularized_beta(dof / (dof + t * t), dof / 2, F.lit(0.5)))
+    half = F.lit(0.5)
+    beyond = _regularized_beta(dof / (dof + t * t), dof / 2, half)
+    # With very many degrees of freedom, a small `t` is lost in the ratio above.
+    within = _regularized_beta(t * t / (dof + t * t), half, dof / 2)
+    return _flush(F.when(F.abs(t) < 1, 1 - within).otherwise(beyond))
 
 
 def lower_tail(statistic: Column, two_sided: Column) -> Column:

@@ -3,17 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From the end of the last move, skip blanks, comments and words that do not start with a letter.
-# The next word, up to its trailing `!` and `?`, is a move. The text is read once.
-_NEXT_MOVE = r"\G(?>\s+|\{[^}]*\}?|[^A-Za-z][^\s{]*)*+([^\s{]*[^\s{!?])"
+# Skip blanks, comments and words that do not start with a letter. The next word, up to its
+# trailing `!` and `?`, is a move. Nothing backtracks, so the text is read once.
+_NEXT_MOVE = r"(?>\s+|\{[^}]*\}?|[^A-Za-z][^\s{]*)*+([^\s{]*[^\s{!?])"
 
 
 def moves(movetext: Column) -> Column:
     """Both sides' moves in order, without numbers, comments and annotation marks."""
-    return F.regexp_extract_all(F.coalesce(movetext, F.lit("")), F.lit(_NEXT_MOVE), 1)
+    return F.regexp_extract_all(F.coalesce(movetext, F.lit("")), F.lit(rf"\G{_NEXT_MOVE}"), 1)
 
 
-def white_line(game_moves: Column, length: int) -> Column:
-    """White's first `length` moves, joined by spaces; null if White made fewer."""
-    own = [F.get(game_moves, 2 * number) for number in range(length)]
-    return F.when(own[-1].isNotNull(), F.concat_ws(" ", *own))
+def white_line(movetext: Column, length: int) -> Column:
+    """White's first `length` moves, joined by spaces; empty if White made fewer."""
+    half_moves = 2 * length - 1
+    line = " ".join(f"${group}" for group in range(1, half_moves + 1, 2))
+    pattern = r"\A" + f"(?>{_NEXT_MOVE})" * half_moves
+    return F.regexp_replace(F.regexp_extract(movetext, pattern, 0), pattern, line)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rookwatch import schemas
 from rookwatch.limits import DEFAULT_LIMITS, Limits
-from rookwatch.operators.accounts import account_status, merge_status
+from rookwatch.operators.accounts import merge_status, reply_statuses
 from rookwatch.operators.games import both_sides, slow_games
 from rookwatch.operators.players import player_totals, side_totals, stats_from_totals
 from rookwatch.plans.lineage import materialize
@@ -108,10 +108,8 @@ def update_account_status(replies: DataFrame, folder: str) -> None:
     statuses = status_table(spark, folder)
     ledger = UpsertTable(spark, f"{folder}/counted_replies", "reply_id bigint", ["reply_id"])
     version = statuses.next_version()
-    unseen = replies.select("reply_id").distinct()
-    unseen = unseen.join(ledger.read_log(before=version), "reply_id", "left_anti")
-    fresh = replies.dropDuplicates(["reply_id"]).join(ledger.upsert(unseen, version), "reply_id")
-
-    news = materialize(account_status(fresh))
-    known = statuses.read_matching(news.select("account"), before=version)
-    statuses.upsert(merge_status(news.unionByName(known)), version)
+    counted = ledger.read_log(before=version)
+    fresh = materialize(reply_statuses(replies).join(counted, "reply_id", "left_anti"))
+    ledger.upsert(fresh.select("reply_id").distinct(), version)
+    known = statuses.read_matching(fresh.select("account"), before=version)
+    statuses.upsert(merge_status(fresh.unionByName(known)), version)

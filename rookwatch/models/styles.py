@@ -8,17 +8,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookwatch.plans.concurrency import run_together
 from rookwatch.plans.lineage import materialize_measured
 
 CLUSTER_FEATURES = ("win_rate", "avg_elo", "gain_per_game", "mean", "variation")
 ANOMALY_FEATURES = ("win_rate", "gain_per_game", "mean", "variation")
 
 
-def player_clusters(styles: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
+def player_clusters(styles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Group the `playing_styles` by k-means over standardised features.
 
-    The best of several seeded `starts` is kept. `distance` is that to the cluster's mean.
+    `distance` is that from the player to the mean of their cluster.
     """
     spark = styles.sparkSession
     # The first centres are sampled by position, so the rows get an order that every run repeats.
@@ -39,13 +38,10 @@ def player_clusters(styles: DataFrame, clusters: int = 5, starts: int = 3) -> Da
     }
     points = known.withColumns(standardised)
     points = points.withColumn("features", array_to_vector(F.array(*CLUSTER_FEATURES)))
+    # The block solver fails if there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, seed=seed, solver="row", maxIter=100, tol=5e-3)
+    assigned = learner.setPredictionCol("cluster").fit(points).transform(points)
 
-    def fit(seed: int):
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster").fit(points)
-
-    models = run_together(spark, fit, range(starts))
-    best = min(models, key=lambda model: round(model.summary.trainingCost / moments["players"], 6))
-    assigned = best.transform(points)
     # There is one centre per cluster.
     centres = assigned.groupBy("cluster").agg(*(F.avg(c).alias(f"centre_{c}") for c in CLUSTER_FEATURES))
     distance = _length([F.col(c) - F.col(f"centre_{c}") for c in CLUSTER_FEATURES])

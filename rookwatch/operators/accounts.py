@@ -18,6 +18,7 @@ from rookwatch.plans.lineage import materialize
 # The two fields that are read from each account object of a reply.
 _ACCOUNTS = "array<struct<username: variant, tosViolation: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
 def lookup_batches(suspects: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -41,15 +42,16 @@ def mentions(replies: DataFrame) -> DataFrame:
 
     There is no shuffle, so this works on streams, and a repeated reply repeats its rows.
     """
-    # The JSON readers ignore text after the first value. Inside an outer array, such text breaks
-    # the parse or changes the length.
-    framed = F.concat(F.lit("["), "body", F.lit(",null]"))
+    # The JSON readers ignore text after the first value. So the body goes into an outer array,
+    # before a seal that it cannot contain itself, and is whole only if the seal comes second.
+    seal = F.concat(F.lit('[{"username":'), F.xxhash64("body"), F.lit("}]"))
+    framed = F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))
     # The first reader copes with elements that are not objects, the second with repeated fields.
     frame = F.coalesce(
         F.try_variant_get(F.try_parse_json(framed), "$", f"array<{_ACCOUNTS}>"),
         F.from_json(framed, f"array<{_ACCOUNTS}>", _STRICT_JSON),
     )
-    elements = F.when(F.size("frame") == 2, F.get("frame", 0))
+    elements = F.when(F.to_json(F.get("frame", 1), _WITHOUT_NULLS) == seal, F.get("frame", 0))
     username = F.col("element.username")
     return (
         replies.withColumn("frame", frame)
@@ -105,25 +107,23 @@ def lookup_gaps(suspects: DataFrame, marks: DataFrame, sides: DataFrame) -> Data
     )
 
 
-def account_status(replies: DataFrame) -> DataFrame:
-    """Each account's latest known mark, when it was first marked, and how many replies name it."""
-    per_reply = (
+def reply_statuses(replies: DataFrame) -> DataFrame:
+    """One row per account and reply: the account's status if that reply were the only one."""
+    first_marked_at = F.when(F.col("tos_violation"), F.col("fetched_at"))
+    return (
         mentions(replies)
         .groupBy("account", "fetched_at", "reply_id")
         .agg(F.max(F.struct("tos_violation", "username")).alias("mention"))
-    )
-    return merge_status(
-        per_reply.select(
-            "*",
-            "mention.*",
-            F.when(F.col("mention.tos_violation"), F.col("fetched_at")).alias("first_marked_at"),
-            F.lit(1).alias("replies"),
-        )
+        .select("account", "fetched_at", "reply_id", "mention.*")
+        .withColumns({"first_marked_at": first_marked_at, "replies": F.lit(1).cast("bigint")})
     )
 
 
 def merge_status(statuses: DataFrame) -> DataFrame:
-    """Combine status rows from different replies; the order in which they came has no effect."""
+    """Each account's latest known mark, when it was first marked, and how many replies name it.
+
+    `statuses` come from different replies or are earlier results; their order has no effect.
+    """
     latest = F.max(F.struct("fetched_at", "reply_id", "tos_violation", "username"))
     return statuses.groupBy("account").agg(
         *(latest[c].alias(c) for c in ("username", "tos_violation", "fetched_at", "reply_id")),

@@ -68,12 +68,9 @@ def opening_results(games: DataFrame, labels: DataFrame) -> DataFrame:
 
 def repertoires(games: DataFrame, line_length: int = 6) -> DataFrame:
     """The distinct opening lines of each player as White, one row per `player` and `line`."""
-    return (
-        with_moves(games.where(F.col("white").isNotNull()))
-        .select(F.col("white").alias("player"), white_line(F.col("moves"), line_length).alias("line"))
-        .where(F.col("line").isNotNull())
-        .distinct()
-    )
+    line = F.explode(F.array_remove(F.array(white_line(F.col("movetext"), line_length)), ""))
+    known = games.where(F.col("white").isNotNull() & F.col("movetext").isNotNull())
+    return known.select(F.col("white").alias("player"), line.alias("line")).distinct()
 
 
 def similar_repertoires(
@@ -107,9 +104,10 @@ def similar_repertoires(
     )
     larger = early.toDF("line", "other", "other_size", "other_left")
     other_size = F.col("other_size")
+    smaller = early.where(suffices(left, size, size))
     candidates = (
-        early.where(suffices(left, size, size))
-        .join(larger, "line")
+        Lanes(smaller, "line")
+        .join(smaller, larger, "line", "inner", spread_by="player")
         .where((size < other_size) | ((size == other_size) & (F.col("player") < F.col("other"))))
         .where(suffices(F.least(left, "other_left"), size, other_size))
         .select("player", "size", "other", "other_size")

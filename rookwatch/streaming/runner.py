@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rookwatch.sources.archives import as_deliveries
@@ -18,16 +18,14 @@ def read_inbox(
     spark: SparkSession, inbox: str, schema: str | StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream in their order of arrival."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return _inbox_reader(spark, schema, files_per_batch).parquet(inbox)
 
 
 def read_archive_inbox(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
     """The `.pgn` files that arrive below a folder, as a stream of deliveries of up to 2 GB each."""
-    reader = spark.readStream.schema(_BINARY_FILES).options(
-        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, pathGlobFilter="*.pgn"
-    )
-    return as_deliveries(reader.load(inbox, "binaryFile"))
+    reader = _inbox_reader(spark, _BINARY_FILES, files_per_batch)
+    arrived = reader.load(inbox, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.pgn")
+    return as_deliveries(arrived)
 
 
 def start(writer: DataStreamWriter, output: str, name: str, every: str | None) -> StreamingQuery:
@@ -79,3 +77,11 @@ def replay(
             rows.write.mode("append").parquet(inbox)
             streams.append(read_inbox(rows.sparkSession, inbox, rows.schema))
         await_all(job(*streams, folder))
+
+
+def _inbox_reader(
+    spark: SparkSession, schema: str | StructType, files_per_batch: int
+) -> DataStreamReader:
+    # By default Spark skips a file that is a week older than the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch)
