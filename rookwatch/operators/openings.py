@@ -10,7 +10,7 @@ from rookwatch.functions.results import DRAW, WIN
 from rookwatch.operators.cohorts import with_cohort
 from rookwatch.operators.games import both_sides
 from rookwatch.plans.blocks import Span, range_blocks, running, total
-from rookwatch.plans.joins import Lookup
+from rookwatch.plans.joins import Lanes, Lookup
 from rookwatch.plans.lineage import materialize
 
 
