@@ -1,6 +1,6 @@
 """Communities of players who mostly meet each other, and where the confirmed players gather."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookwatch.functions.distributions import binomial_at_least
@@ -88,8 +88,7 @@ def _move_nodes(edges: DataFrame, nodes: Lookup, volume: int, moves: int, level:
         for move in range(moves):
             # A group either takes nodes or gives them in one move, so no two can swap places.
             coin = F.xxhash64("group", F.lit(f"{level}.{move}")) > 0
-            groups = state.groupBy("group").agg(F.sum(degree).alias("group_degree"))
-            members = state.join(groups, "group") if move else state.withColumn("group_degree", degree)
+            members = _with_group_degree(state) if move else state.withColumn("group_degree", degree)
             offers = links.with_player(members.drop("degree")).withColumns(offer).drop("opponent")
             options = (
                 offers.unionByName(members.withColumns(staying))
@@ -98,3 +97,8 @@ def _move_nodes(edges: DataFrame, nodes: Lookup, volume: int, moves: int, level:
             )
             state = materialize(options.groupBy("player", "degree").agg(best))
     return Lookup(state.select("player", "group"))
+
+
+def _with_group_degree(state: DataFrame) -> DataFrame:
+    groups = state.groupBy("group").agg(F.sum("degree").alias("group_degree"))
+    return Lookup(groups, "group").join(state, spread_by="player")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rookwatch.graph.contraction import between_groups, final_groups
 from rookwatch.graph.network import Links, Network, both_ways
-from rookwatch.operators.cohorts import in_cohort, outside_cohort
+from rookwatch.operators.cohorts import in_cohort
 from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import materialize, materialize_counted
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookwatch.plans.lineage import materialize_measured
+from rookwatch.session import shuffle_partitions
 
 CLUSTER_FEATURES = ("win_rate", "avg_elo", "gain_per_game", "mean", "variation")
 ANOMALY_FEATURES = ("win_rate", "gain_per_game", "mean", "variation")
@@ -19,9 +20,8 @@ def player_clusters(styles: DataFrame, clusters: int = 5, seed: int = 0) -> Data
 
     `distance` is that from the player to the mean of their cluster.
     """
-    spark = styles.sparkSession
     # The first centres are sampled by position, so the rows get an order that every run repeats.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(styles.sparkSession)
     known = styles.dropna(subset=list(CLUSTER_FEATURES))
     known, moments = materialize_measured(
         known.repartition(partitions, "player").sortWithinPartitions("player"),

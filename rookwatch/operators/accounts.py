@@ -68,6 +68,11 @@ def mentions(replies: DataFrame) -> DataFrame:
     )
 
 
+def marked_mentions(replies: DataFrame) -> DataFrame:
+    """The `mentions` that carry the mark. A body without any `true` is not parsed at all."""
+    return mentions(replies.where(F.col("body").contains("true"))).where("tos_violation")
+
+
 def decode_replies(replies: DataFrame) -> DataFrame:
     """One row per account and reply, with its mark. A repeated reply counts once."""
     return mentions(replies).drop("account").distinct().drop("position")
@@ -89,7 +94,7 @@ def with_marks(players: DataFrame, marks: DataFrame) -> DataFrame:
 
 def confirm(suspects: DataFrame, replies: DataFrame) -> DataFrame:
     """The suspects whom any reply shows as marked, in the spelling that they have in games."""
-    marked = mentions(replies).where("tos_violation").select("account").distinct()
+    marked = marked_mentions(replies).select("account").distinct()
     return suspects.select("player").join(marked, F.lower("player") == F.col("account"), "left_semi")
 
 

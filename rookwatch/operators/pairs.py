@@ -1,6 +1,8 @@
 """What happened between two players. Only pairs that really met are ever formed."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookwatch.functions.results import DRAWN, LOSS, loser_name
@@ -40,7 +42,7 @@ def boosting_pairs(
     games = F.col("games")
     one_sided = (
         sides.where(F.col("player") != F.col("opponent"))
-        .groupBy(F.col("opponent").alias("winner"), F.col("player").alias("feeder"))
+        .groupBy("player", "opponent")
         .agg(
             F.count("*").alias("games"),
             F.count_if(F.col("result_code") == LOSS).alias("wins"),
@@ -48,12 +50,18 @@ def boosting_pairs(
         )
         .where((games >= least_games) & (100 * F.col("wins") >= least_win_percent * games))
     )
-    feeders = outside_cohort(games_per_player(sides), bots).toDF("feeder", "feeder_games")
+    feeders = games_per_player(sides).toDF("feeder", "feeder_games")
+    # Only a feeder's most frequent opponents can have the share, and each task keeps just those.
+    most_frequent = Window.partitionBy("feeder").orderBy(F.desc("games"), "winner")
     return (
-        one_sided.join(feeders, "feeder")
+        Lookup(bots)
+        .join_both_ends(one_sided, "left_anti")
+        .withColumnsRenamed({"opponent": "winner", "player": "feeder"})
+        .withColumn("place", F.row_number().over(most_frequent))
+        .where(F.col("place") <= math.ceil(1 / least_feeder_share))
+        .join(feeders, "feeder")
         .withColumn("feeder_share", games / F.col("feeder_games"))
         .where(F.col("feeder_share") >= least_feeder_share)
-        .join(bots.select(F.col("player").alias("winner")), "winner", "left_anti")
         .select("winner", "feeder", "games", "wins", "feeder_share", "elo_gain")
     )
 

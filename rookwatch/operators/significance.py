@@ -14,6 +14,7 @@ from rookwatch.functions.numbers import hundredths_of
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.cohorts import COMPARED_METRICS, CONFIRMED, OTHER, of_cohort
 from rookwatch.plans.summaries import grid, metric_values
+from rookwatch.session import shuffle_partitions
 
 # The most distinct values whose draws a task holds at once.
 _VALUES_PER_PART = 10_000
@@ -161,6 +162,8 @@ def _resampled_sums(compared: DataFrame, resamples: int, seed: int) -> DataFrame
         .groupBy("cohort", "metric", hundredths_of(F.col("value")).alias("hundredths"))
         .count()
         .withColumn("part", F.floor(F.col("hundredths") / _VALUES_PER_PART))
+        # Few bytes mean much work here, so Spark must not merge the partitions.
+        .repartition(shuffle_partitions(compared.sparkSession), "cohort", "metric", "part")
         .groupBy("cohort", "metric", "part")
         .applyInArrow(draw, schema)
     )

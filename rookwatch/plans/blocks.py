@@ -76,7 +76,7 @@ def running(
 ) -> DataFrame:
     """Add each measure as a column, computed per `keys` along ascending `order`.
 
-    `blocked` comes from `range_blocks` or `value_blocks`. Keys and order must not be null.
+    `blocked` comes from `range_blocks` or `value_blocks`. Keys must not be null.
     """
     block_keys = [*keys, BLOCK]
     per_block, carried, within = [], [], {}

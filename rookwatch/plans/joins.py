@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from rookwatch.plans.lineage import materialize, materialize_measured
+from rookwatch.session import shuffle_partitions
 
 LANE = "lane"
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
@@ -40,7 +41,7 @@ class Lanes:
     """
 
     def __init__(self, facts: DataFrame, key: str) -> None:
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(facts.sparkSession)
         counts = facts.groupBy(F.col(key).alias("hot_key")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         lanes = counts.select("hot_key", F.ceil(share * partitions).cast("int").alias("lanes"))

@@ -1,7 +1,6 @@
 """Queries that run a whole job in a new work folder and return the main table that it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rookwatch.jobs import analysis, incremental, ingest
 from rookwatch.jobs.study import run_study

@@ -19,6 +19,11 @@ SETTINGS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def session_builder(app_name: str = "rookwatch") -> SparkSession.Builder:
     """A builder with `SETTINGS` applied; the master and the resources are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rookwatch.functions.results import RULES_INFRACTION
 from rookwatch.functions.times import MICROS_PER_HOUR
 from rookwatch.limits import DEFAULT_LIMITS, Limits
-from rookwatch.operators.accounts import mentions
+from rookwatch.operators.accounts import marked_mentions
 from rookwatch.operators.games import slow_games
 from rookwatch.operators.screening import infractions
 from rookwatch.plans.blocks import Span, least, range_blocks, running, total
@@ -116,7 +116,7 @@ def start_confirmed_infractions(
 
     dated = games.where(F.col("started_at").isNotNull())
     lost = infractions(dated, limits).withColumn("account", F.lower("player"))
-    marked = mentions(replies).where("tos_violation").select("account", "reply_id", "fetched_at")
+    marked = marked_mentions(replies).select("account", "reply_id", "fetched_at")
     writer = lost.unionByName(marked, allowMissingColumns=True).writeStream.foreachBatch(handle)
     return [start(writer, output, "infraction_matches", every)]
 

@@ -1,19 +1,19 @@
 """Per-player results on a stream of games: metrics, playing sessions and alerts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rookwatch.functions.numbers import rounded_ratio
 from rookwatch.functions.results import WIN
 from rookwatch.functions.times import MICROS_PER_MINUTE, period_number
 from rookwatch.jobs.incremental import totals_table
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.games import both_sides, human_sides, slow_games
-from rookwatch.operators.players import player_totals, side_totals, stats_from_totals
+from rookwatch.operators.players import player_totals
 from rookwatch.operators.screening import meets_flagging_rule
 from rookwatch.plans.blocks import range_blocks, running, total
 from rookwatch.plans.lineage import materialize
-from rookwatch.schemas import PLAYER_TOTALS
 from rookwatch.sources.upserts import UpsertTable
 from rookwatch.streaming.runner import start
 
@@ -23,6 +23,7 @@ _SESSIONS = """
 _ALERTS = """
     player string, game_id string, stored_at timestamp, games_played bigint, win_rate double,
     elo_gain bigint"""
+_RUNNING_TOTALS = "player string, games_played bigint, wins bigint, elo_gain bigint, alerted boolean"
 _ARRIVAL_ORDER = ("stored_at", "game_id", "seat")
 
 
@@ -103,8 +104,7 @@ def start_gain_alerts(
 
     def handle(sides: DataFrame, batch: int) -> None:
         spark = sides.sparkSession
-        schema = f"{PLAYER_TOTALS}, alerted boolean"
-        totals = UpsertTable(spark, f"{output}/running_totals", schema, ["player"])
+        totals = UpsertTable(spark, f"{output}/running_totals", _RUNNING_TOTALS, ["player"])
         sides = materialize(sides)
         earlier = totals.read_matching(sides.select("player"), before=batch)
         advanced = materialize(_advance(earlier, sides, least_win_rate, limits))
@@ -114,12 +114,16 @@ def start_gain_alerts(
         totals.upsert(advanced.withColumn("alerted", raised | F.col("alerted")), batch)
 
     shares = human_sides(both_sides(slow_games(games, limits), "stored_at")).select(
-        "player", *_ARRIVAL_ORDER, *(share.alias(name) for name, share in side_totals().items())
+        "player",
+        *_ARRIVAL_ORDER,
+        F.lit(1).alias("games_played"),
+        F.col("result_code").eqNullSafe(WIN).cast("int").alias("wins"),
+        F.col("rating_diff").alias("elo_gain"),
     )
     return [start(shares.writeStream.foreachBatch(handle), output, "alerts", every)]
 
 
-def _session_sums() -> list:
+def _session_sums() -> list[Column]:
     sums = [F.sum(name).alias(name) for name in ("games", "wins", "elo_gain")]
     return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *sums]
 
@@ -145,24 +149,23 @@ def _changed_sessions(stored: DataFrame, arrived: DataFrame, gap: int) -> DataFr
 def _advance(
     earlier: DataFrame, shares: DataFrame, least_win_rate: float, limits: Limits
 ) -> DataFrame:
-    """Per player: the new totals, whether they were `alerted` before, and the batch's first `alert`."""
-    names = list(side_totals())
+    """Per player: the new totals, whether `alerted` before, and the batch's first `alert`."""
+    share_of = {name: f"{name}_share" for name in ("games_played", "wins", "elo_gain")}
     # The earlier totals have no arrival time, so they sort before the player's games.
-    timeline = earlier.unionByName(shares, allowMissingColumns=True)
-    timeline = timeline.withColumnsRenamed({name: f"{name}_share" for name in names})
+    timeline = earlier.unionByName(shares, allowMissingColumns=True).withColumnsRenamed(share_of)
     so_far = running(
         range_blocks(timeline, "player", *_ARRIVAL_ORDER),
         ["player"],
         _ARRIVAL_ORDER,
-        **{name: total(f"{name}_share") for name in names},
+        **{name: total(share) for name, share in share_of.items()},
     )
     alert = F.struct(*_ARRIVAL_ORDER, "games_played", "win_rate", "elo_gain")
     holds = F.col("game_id").isNotNull() & meets_flagging_rule(least_win_rate, limits)
     return (
-        stats_from_totals(so_far, *timeline.drop("player").columns)
+        so_far.withColumn("win_rate", rounded_ratio(F.col("wins"), F.col("games_played")))
         .groupBy("player")
         .agg(
-            *(F.sum(f"{name}_share").alias(name) for name in names),
+            *(F.sum(share).alias(name) for name, share in share_of.items()),
             (F.count_if("alerted") > 0).alias("alerted"),
             F.min(F.when(holds, alert)).alias("alert"),
         )
