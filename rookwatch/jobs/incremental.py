@@ -12,7 +12,7 @@ from rookwatch import schemas
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.accounts import merge_status, reply_statuses
 from rookwatch.operators.games import both_sides, slow_games
-from rookwatch.operators.players import player_totals, side_totals, stats_from_totals
+from rookwatch.operators.players import TOTALS, player_totals, stats_from_totals
 from rookwatch.plans.lineage import materialize
 from rookwatch.sources.upserts import UpsertTable
 
@@ -71,11 +71,11 @@ def update_player_totals(games: DataFrame, folder: str, limits: Limits = DEFAULT
 
     def share(counted: DataFrame, sign: int) -> DataFrame:
         sums = player_totals(both_sides(slow_games(counted, limits)))
-        return sums.withColumns({name: sign * F.col(name) for name in side_totals()})
+        return sums.withColumns({name: sign * F.col(name) for name in TOTALS})
 
     changes = materialize(share(added, 1).unionByName(share(replaced, -1)))
     parts = changes.unionByName(totals.read_matching(changes.select("player"), before=version))
-    totals.upsert(parts.groupBy("player").agg(*(F.sum(n).alias(n) for n in side_totals())), version)
+    totals.upsert(parts.groupBy("player").agg(*(F.sum(n).alias(n) for n in TOTALS)), version)
     return version
 
 

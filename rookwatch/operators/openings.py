@@ -10,14 +10,14 @@ from rookwatch.functions.results import DRAW, WIN
 from rookwatch.operators.cohorts import with_cohort
 from rookwatch.operators.games import both_sides
 from rookwatch.plans.blocks import Span, range_blocks, running, total
+from rookwatch.plans.columns import with_computed
 from rookwatch.plans.joins import Lanes, Lookup
 from rookwatch.plans.lineage import materialize
 
 
 def with_moves(games: DataFrame) -> DataFrame:
     """Add the list of `moves`."""
-    # Spark pushes no filter below a generator, so filters on the list don't parse the text again.
-    return games.withColumn("moves", F.explode(F.array(moves(F.col("movetext")))))
+    return with_computed(games, "moves", moves(F.col("movetext")))
 
 
 def repeated_move_sequences(games: DataFrame, least_half_moves: int = 16) -> DataFrame:
@@ -68,9 +68,13 @@ def opening_results(games: DataFrame, labels: DataFrame) -> DataFrame:
 
 def repertoires(games: DataFrame, line_length: int = 6) -> DataFrame:
     """The distinct opening lines of each player as White, one row per `player` and `line`."""
-    line = F.explode(F.array_remove(F.array(white_line(F.col("movetext"), line_length)), ""))
-    known = games.where(F.col("white").isNotNull() & F.col("movetext").isNotNull())
-    return known.select(F.col("white").alias("player"), line.alias("line")).distinct()
+    known = games.where(F.col("white").isNotNull())
+    return (
+        with_computed(known, "line", white_line(F.col("movetext"), line_length))
+        .where(F.col("line") != "")
+        .select(F.col("white").alias("player"), "line")
+        .distinct()
+    )
 
 
 def similar_repertoires(

@@ -11,24 +11,24 @@ from rookwatch.plans.blocks import numbered, range_blocks, running, total
 
 BANDS = ("beginner", "intermediate", "advanced")
 
-
-def side_totals() -> dict[str, Column]:
-    """What one side adds to its player's totals.
-
-    Totals are exact integers, so they can be added up over days, batches or months, and taken
-    back again, before anything is rounded.
-    """
-    shares = {"games_played": F.lit(1), "wins": F.col("result_code").eqNullSafe(WIN)}
-    for name, column in (("elo", "elo"), ("opponent_elo", "opponent_elo"), ("gain", "rating_diff")):
-        shares[f"{name}_sum"] = F.zeroifnull(column)
-        shares[f"{name}_count"] = F.col(column).isNotNull()
-    return {name: share.cast("bigint") for name, share in shares.items()}
+# Totals are exact integers, so they can be added up over days, batches or months, and taken back
+# again, before anything is rounded.
+TOTALS = {
+    "games_played": "count(*)",
+    "wins": f"count_if(result_code = {WIN})",
+    "elo_sum": "sum(zeroifnull(elo))",
+    "elo_count": "count(elo)",
+    "opponent_elo_sum": "sum(zeroifnull(opponent_elo))",
+    "opponent_elo_count": "count(opponent_elo)",
+    "gain_sum": "sum(zeroifnull(rating_diff))",
+    "gain_count": "count(rating_diff)",
+}
 
 
 def player_totals(sides: DataFrame, *keys: str | Column) -> DataFrame:
-    """The totals of the human sides per player, and per any further `keys`."""
-    sums = [F.sum(share).alias(name) for name, share in side_totals().items()]
-    return human_sides(sides).groupBy("player", *keys).agg(*sums)
+    """The `TOTALS` of the human sides per player, and per any further `keys`."""
+    totals = [F.expr(f"{aggregate} AS {name}") for name, aggregate in TOTALS.items()]
+    return human_sides(sides).groupBy("player", *keys).agg(*totals)
 
 
 def stats_from_totals(totals: DataFrame, *carry: str) -> DataFrame:

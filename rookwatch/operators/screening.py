@@ -140,7 +140,7 @@ def rolling_window_flags(
     stretch = (
         Window.partitionBy("player").orderBy(F.unix_date("end_date")).rangeBetween(1 - days, 0)
     )
-    totals = daily.withColumns({name: F.sum(name).over(stretch) for name in players.side_totals()})
+    totals = daily.withColumns({name: F.sum(name).over(stretch) for name in players.TOTALS})
     return (
         players.stats_from_totals(totals, "end_date")
         .where(meets_flagging_rule(win_rate_limit(stats, limits), limits))
@@ -148,6 +148,27 @@ def rolling_window_flags(
     )
 
 
+def respelled_accounts(games: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The joint metrics of each account whose name occurs in several `spellings`.
+
+    A player who changes the case of their name splits their metrics, and may so slip under the
+    flagging rule. `flagged` applies the rule to the whole account.
+    """
+    totals = materialize(players.player_totals(both_sides(slow_games(games, limits))))
+    sums = [F.sum(name).alias(name) for name in players.TOTALS]
+    joint = (
+        totals.groupBy(F.lower("player").alias("player"))
+        .agg(F.count("*").alias("spellings"), *sums)
+        .where(F.col("spellings") > 1)
+    )
+    rule = meets_flagging_rule(win_rate_limit(players.stats_from_totals(totals), limits), limits)
+    return (
+        players.stats_from_totals(joint, "spellings")
+        .withColumn("flagged", rule.eqNullSafe(True))
+        .withColumnRenamed("player", "account")
+    )
+
+
 def suspect_changes(
     old_games: DataFrame, new_games: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:

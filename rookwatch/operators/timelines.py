@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookwatch.functions import clocks
 from rookwatch.functions.results import WIN, expected_points, points
 from rookwatch.functions.times import utc_date
 from rookwatch.limits import DEFAULT_LIMITS, Limits
-from rookwatch.operators.games import human_sides, named
+from rookwatch.operators.games import both_sides, human_sides, named, slow_games
+from rookwatch.operators.move_times import with_clocks
 from rookwatch.plans.blocks import Running, Span, greatest, range_blocks, running, total
+from rookwatch.plans.columns import with_computed
+from rookwatch.plans.lineage import materialize
 
 PLAY_ORDER = ("started_at", "game_id", "seat")
 
@@ -88,6 +92,38 @@ def rating_swings(sides: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
     )
 
 
+def overlapping_games(games: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The humans who began a slow game while another of theirs was still running.
+
+    That is how one relays the moves of a strong opponent to a second board, or shares an account.
+    A game's end follows from its clocks, and games without them are left out. No pairs of games are
+    formed: a running sum over starts and ends gives the number in progress.
+    """
+    dated = with_clocks(slow_games(games, limits).where(F.col("started_at").isNotNull()))
+    seconds = clocks.duration(F.col("clocks"), F.zeroifnull("increment_seconds"))
+    timed = with_computed(dated, "seconds", seconds).where(F.col("seconds") > 0)
+    starts = F.col("change") == 1
+    elapsed = F.when(starts, 0).otherwise(F.col("seconds") * 1e6)
+    events = (
+        human_sides(both_sides(timed, "seconds"))
+        .withColumn("change", F.explode(F.lit([1, -1])))
+        .select("player", (F.unix_micros("started_at") + elapsed).alias("at"), "change", "game_id")
+    )
+    # Choosing the blocks reads the events once more, which must not parse the movetext again.
+    blocked = range_blocks(materialize(events), *events.columns)
+    return (
+        running(blocked, ["player"], ["at", "change"], in_progress=total("change"))
+        .where(starts)
+        .groupBy("player")
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if(F.col("in_progress") > 1).alias("overlapping_starts"),
+            F.max("in_progress").alias("most_at_once"),
+        )
+        .where(F.col("most_at_once") > 1)
+    )
+
+
 def daily_ratings(sides: DataFrame) -> DataFrame:
     """Each player's opening, closing, lowest and highest rating per UTC date of play."""
     change = F.zeroifnull("rating_diff").cast("bigint")

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookwatch.functions.numbers import quotient
+from rookwatch.functions.times import MICROS_PER_DAY
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators import screening
-from rookwatch.operators.accounts import with_marks
+from rookwatch.operators.accounts import mentions, with_marks
 from rookwatch.operators.players import is_active
+from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import materialize
 from rookwatch.plans.summaries import grid
 
@@ -96,3 +99,29 @@ def threshold_sweep(
         .withColumn("hit_rate", F.try_divide("marked", "looked_up"))
         .withColumn("recall", F.try_divide("marked", all_marked))
     )
+
+
+def time_to_mark(games: DataFrame, replies: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """How many whole `days` after its first infraction an account is first seen as marked.
+
+    `marked_share` is the Kaplan-Meier estimate: an account that was never seen as marked counts as
+    `waiting` only until its last lookup. It tells how long lookups are worth repeating.
+    """
+    dated = screening.infractions(games, limits).where(F.col("started_at").isNotNull())
+    first = dated.groupBy(F.lower("player").alias("account")).agg(F.min("started_at").alias("since"))
+    days = quotient(F.unix_micros("fetched_at") - F.unix_micros("since"), MICROS_PER_DAY)
+    marked_after = F.min(F.when(F.col("tos_violation"), days))
+    per_day = (
+        Lookup(first, "account")
+        .join(mentions(replies), spread_by="reply_id")
+        .where(F.col("fetched_at") >= F.col("since"))
+        .groupBy("account")
+        .agg(F.coalesce(marked_after, F.max(days)).alias("days"), marked_after.alias("marked"))
+        .groupBy("days")
+        .agg(F.count("*").alias("ended"), F.count("marked").alias("marked"))
+    )
+    # There is one row per number of days by now, so the calendar bounds these windows.
+    waiting = F.sum("ended").over(Window.orderBy(F.desc("days")))
+    unmarked = F.product(1 - F.col("marked") / F.col("waiting")).over(Window.orderBy("days"))
+    counted = per_day.select("days", waiting.alias("waiting"), "marked")
+    return counted.withColumn("marked_share", 1 - unmarked)

@@ -12,6 +12,7 @@ from rookwatch.queries.screening import (
     FLAGGED_PLAYERS_SQL,
     HIGH_WIN_RATE_SQL,
     INFRACTION_PLAYERS_SQL,
+    INFRACTIONS_SQL,
     SUSPECTS_SQL,
 )
 from rookwatch.streaming.runner import arrival_slices
@@ -172,3 +173,26 @@ FROM settings LEFT JOIN stats
   ON games_played > games_above AND win_rate >= win_rate_limit
  AND elo_gain > gain_low * games_played AND elo_gain < gain_high * games_played
 GROUP BY 1, 2, 3, 4, 5"""
+
+
+def time_to_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of accounts that are seen as marked, by days since their first infraction."""
+    data = Dataset(spark, folder)
+    return tuning.time_to_mark(data.games, data.replies)
+
+
+TIME_TO_MARK_SQL = f"""
+WITH lookups AS (
+    SELECT account, tos_violation, (epoch_us(fetched_at) - epoch_us(since)) // 86400000000 AS days
+    FROM (SELECT lower(player) AS account, min(started_at) AS since
+          FROM ({INFRACTIONS_SQL}) GROUP BY 1)
+    JOIN ({OBSERVATIONS_SQL}) USING (account) WHERE fetched_at >= since),
+waits AS (
+    SELECT coalesce(min(days) FILTER (tos_violation), max(days)) AS days,
+           bool_or(tos_violation) AS is_marked
+    FROM lookups GROUP BY account)
+SELECT *, 1 - product(1 - marked / waiting) OVER (ORDER BY days) AS marked_share
+FROM (
+    SELECT days, (SELECT count(*) FROM waits later WHERE later.days >= waits.days) AS waiting,
+           count(*) FILTER (is_marked) AS marked
+    FROM waits GROUP BY days)"""

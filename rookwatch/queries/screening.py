@@ -121,6 +121,22 @@ SELECT * FROM stretches
 WHERE games_played > 10 AND win_rate >= ({WIN_RATE_LIMIT_SQL}) AND {STEADY_GAIN_SQL}"""
 
 
+def respelled_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The joint metrics of the accounts that played under several spellings of their name."""
+    return screening.respelled_accounts(Dataset(spark, folder).games)
+
+
+RESPELLED_ACCOUNTS_SQL = f"""
+WITH lowered AS (SELECT * REPLACE (lower(white) AS white, lower(black) AS black) FROM games),
+counted AS (
+    SELECT lower(player) AS player, count(*) AS spellings FROM ({PLAYER_STATS_SQL}) GROUP BY 1)
+SELECT player AS account, * EXCLUDE (player),
+       (games_played > 10 AND win_rate >= ({WIN_RATE_LIMIT_SQL}) AND {STEADY_GAIN_SQL}) IS TRUE
+           AS flagged
+FROM counted JOIN ({over_games_sql("FROM lowered", PLAYER_STATS_SQL)}) USING (player)
+WHERE spellings > 1"""
+
+
 def suspect_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The suspects of the archives' new games against those of the stored games."""
     return screening.suspect_changes(Dataset(spark, folder).games, pgn_games(spark, folder))

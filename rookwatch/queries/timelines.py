@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookwatch.operators import timelines
 from rookwatch.operators.games import both_sides
+from rookwatch.queries.clocks import SINGLE_READINGS_SQL
 from rookwatch.queries.dataset import Dataset
 from rookwatch.queries.games import ALL_SIDES_SQL, HUMAN_GAMES_SQL, PLAYER_GAMES_SQL
 
@@ -58,6 +59,27 @@ FROM (
 GROUP BY player HAVING count(*) > 10"""
 
 
+def overlapping_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The humans who played several slow games at once, a sign of relayed moves."""
+    return timelines.overlapping_games(Dataset(spark, folder).games)
+
+
+OVERLAPPING_GAMES_SQL = f"""
+WITH lengths AS (
+    SELECT game_id, sum(greatest(used + coalesce(increment_seconds, 0), 0)) AS seconds
+    FROM ({SINGLE_READINGS_SQL}) JOIN games USING (game_id) GROUP BY game_id HAVING seconds > 0),
+periods AS (
+    SELECT player, started_at, started_at + to_seconds(seconds) AS ended_at,
+           row_number() OVER (PARTITION BY player {_PLAY_ORDER}) AS number
+    FROM ({HUMAN_GAMES_SQL}) JOIN lengths USING (game_id) WHERE started_at IS NOT NULL),
+starts AS (
+    SELECT player, count(*) AS in_progress FROM periods a JOIN periods b USING (player)
+    WHERE b.number <= a.number AND b.ended_at > a.started_at GROUP BY player, a.number)
+SELECT player, count(*) AS games, count(*) FILTER (in_progress > 1) AS overlapping_starts,
+       max(in_progress) AS most_at_once
+FROM starts GROUP BY player HAVING most_at_once > 1"""
+
+
 def daily_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's rating curve, day by day."""
     return timelines.daily_ratings(Dataset(spark, folder).sides)

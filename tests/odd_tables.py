@@ -73,6 +73,7 @@ def _game(random: Random) -> dict:
     started_at = at(days=random.choice([0, 1, 2, 13, 14, 20]), minutes=30 * random.randrange(48))
     columns = {
         "game_id": "".join(random.choices("abAB019", k=12)),
+        "event": {1: None, 2: "Cup"}.get(started_at.day, "Lobby"),
         "started_at": _mostly(random, started_at, at(days=-25_000)),
         "stored_at": started_at + random.choice([0, 0, 0, 48, 49, 200]) * (at(hours=1) - at()),
         "base_seconds": _mostly(random, random.choice([600, 600, 600, 900]), 300, 301, 0),
