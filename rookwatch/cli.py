@@ -72,7 +72,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, in the current Spark session or a new one."""
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
-    limits = {field.name: options.pop(field.name) for field in fields(Limits) if field.name in options}
+    limits = {
+        field.name: options.pop(field.name) for field in fields(Limits) if field.name in options
+    }
     if limits:
         options["limits"] = Limits(**limits)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -97,8 +99,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if name == "limits":
             group = command.add_argument_group("limits", "see rookwatch.Limits")
             for field in fields(Limits):
-                shown = "default: %(default)s"
-                group.add_argument(_flag(field.name), type=field.type, default=field.default, help=shown)
+                described = {"default": field.default, "help": f"default: {field.default}"}
+                group.add_argument(_flag(field.name), type=field.type, **described)
         elif name != "spark":
             required = parameter.default is parameter.empty
             command.add_argument(_flag(name), required=required, **_OPTIONS[name])

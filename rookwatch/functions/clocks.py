@@ -63,7 +63,9 @@ def thinking_times(clocks: Column, increment: Column) -> Column:
 def duration(clocks: Column, increment: Column) -> Column:
     """The seconds that a game took, from both sides' readings; needs a stored column."""
     later = F.slice(clocks, 3, F.size(clocks))
-    times = F.transform(later, lambda clock, ply: thinking_time(F.get(clocks, ply), clock, increment))
+    times = F.transform(
+        later, lambda clock, ply: thinking_time(F.get(clocks, ply), clock, increment)
+    )
     return F.aggregate(times, F.lit(0.0), lambda so_far, time: so_far + time)
 
 

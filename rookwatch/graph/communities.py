@@ -72,33 +72,39 @@ def _weigh_nodes(edges: DataFrame, volume: int) -> tuple[Lookup, float]:
 
 def _move_nodes(edges: DataFrame, nodes: Lookup, volume: int, moves: int, level: int) -> Lookup:
     """Start with one group per node and let all nodes choose again, `moves` times."""
-    state = nodes.table.select("player", F.col("player").alias("group"), "degree")
+    alone = {"group": F.col("player"), "group_degree": F.col("degree")}
+    members = nodes.table.drop("inside").withColumns(alone)
     outward = edges.where(F.col("player") != F.col("opponent"))
     outward = nodes.join(outward, on="opponent", spread_by="player").drop("inside")
+    with Links(outward, nodes) as links:
+        for move in range(1, moves):
+            chosen = materialize(_choose_groups(links, members, volume, toss=f"{level}.{move}"))
+            groups = chosen.groupBy("group").agg(F.sum("degree").alias("group_degree"))
+            members = Lookup(groups, "group").join(chosen, spread_by="player")
+        return Lookup(_choose_groups(links, members, volume, toss=f"{level}").drop("degree"))
+
+
+def _choose_groups(links: Links, members: DataFrame, volume: int, toss: str) -> DataFrame:
+    """Move each node to the neighbouring group, or keep it at `home`, where it gains most.
+
+    A coin decides whether a group takes nodes or gives them, so that no two can swap places.
+    """
+    offers = (
+        links.with_player(members.drop("degree"))
+        .withColumns({"player": F.col("opponent"), "home": F.lit(False)})
+        .drop("opponent")
+    )
+    staying = members.withColumns({"games": F.lit(0), "home": F.lit(True)})
 
-    degree, home, takes = F.col("degree"), F.col("home"), F.col("takes")
+    degree, home = F.col("degree"), F.col("home")
+    takes = F.xxhash64("group", F.lit(toss)) > 0
     others_degree = F.col("group_degree") - F.when(home, degree).otherwise(0)
     gain = F.col("games") - degree / volume * others_degree
-    staying = {"games": F.lit(0), "home": F.lit(True)}
-    offer = {"player": F.col("opponent"), "home": F.lit(False)}
-    ties = F.sum("games").alias("games"), F.max(home).alias("home")
-    best = F.max_by("group", F.struct(home & takes, takes | home, gain, home, "group")).alias("group")
-
-    with Links(outward, nodes) as links:
-        for move in range(moves):
-            # A group either takes nodes or gives them in one move, so no two can swap places.
-            coin = F.xxhash64("group", F.lit(f"{level}.{move}")) > 0
-            members = _with_group_degree(state) if move else state.withColumn("group_degree", degree)
-            offers = links.with_player(members.drop("degree")).withColumns(offer).drop("opponent")
-            options = (
-                offers.unionByName(members.withColumns(staying))
-                .groupBy("player", "degree", "group", "group_degree")
-                .agg(*ties, coin.alias("takes"))
-            )
-            state = materialize(options.groupBy("player", "degree").agg(best))
-    return Lookup(state.select("player", "group"))
-
-
-def _with_group_degree(state: DataFrame) -> DataFrame:
-    groups = state.groupBy("group").agg(F.sum("degree").alias("group_degree"))
-    return Lookup(groups, "group").join(state, spread_by="player")
+    must_stay, is_allowed = home & takes, home | takes
+    return (
+        offers.unionByName(staying)
+        .groupBy("player", "degree", "group", "group_degree")
+        .agg(F.sum("games").alias("games"), F.max(home).alias("home"))
+        .groupBy("player", "degree")
+        .agg(F.max_by("group", F.struct(must_stay, is_allowed, gain, home, "group")).alias("group"))
+    )

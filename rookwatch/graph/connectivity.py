@@ -40,17 +40,13 @@ def hops_from(network: Network, sources: DataFrame) -> DataFrame:
     start = in_cohort(players.table, sources).select("player", F.col("player").alias("nearest"))
     layer, size = materialize_counted(start)
     previous, reached = layer, layer.withColumn("hops", F.lit(0))
-    neighbour = F.col("opponent").alias("player")
-    best_offer = F.min("nearest").alias("nearest"), (F.count("*") > F.count("nearest")).alias("seen")
     with Links(both_ways(network.pairs.drop("games")), players) as links:
         hops = 0
         while size:
             hops += 1
-            offers = links.with_player(layer).select(neighbour, "nearest")
-            seen = layer.unionByName(previous).select("player")
-            touched = offers.unionByName(seen, allowMissingColumns=True).groupBy("player")
+            unseen = _next_layer(links, layer, previous)
             previous = layer
-            layer, size = materialize_counted(touched.agg(*best_offer).where("NOT seen").drop("seen"))
+            layer, size = materialize_counted(unseen)
             reached = reached.unionByName(layer.withColumn("hops", F.lit(hops)))
             if hops % _LAYERS_PER_PLAN == 0:
                 reached = materialize(reached.hint("rebalance"))
@@ -78,6 +74,18 @@ def repeat_opponent_core(
     return degrees.join(network.players, "player").select(*degrees.columns, share)
 
 
+def _next_layer(links: Links, layer: DataFrame, previous: DataFrame) -> DataFrame:
+    """The neighbours of `layer` that are in neither layer, each with its least source."""
+    offers = links.with_player(layer).selectExpr("opponent AS player", "nearest", "false AS seen")
+    return (
+        offers.unionByName(layer.unionByName(previous).withColumn("seen", F.lit(True)))
+        .groupBy("player")
+        .agg(F.min("nearest").alias("nearest"), F.max("seen").alias("seen"))
+        .where(~F.col("seen"))
+        .drop("seen")
+    )
+
+
 def _drawn(name: str, step: int) -> Column:
     """A name in an order that is drawn anew for each step."""
     return F.struct(F.xxhash64(name, F.lit(step)).alias("lot"), F.col(name).alias("name"))

@@ -33,7 +33,10 @@ def final_groups(players: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
     resolved = None
     for level in reversed(levels):
         resolved = Lookup(follow(level.table, resolved)) if resolved else level
-    grouped = materialize(follow(players.select("player", F.col("player").alias("group")), resolved))
-    names = grouped.groupBy("group").agg(F.min("player").alias("name"), F.count("*").alias("members"))
+    singles = players.select("player", F.col("player").alias("group"))
+    grouped = materialize(follow(singles, resolved))
+    names = grouped.groupBy("group").agg(
+        F.min("player").alias("name"), F.count("*").alias("members")
+    )
     named = Lookup(names, "group").join(grouped, spread_by="player")
     return named.select("player", F.col("name").alias("group"), "members")

@@ -64,7 +64,8 @@ class Links:
         """The edges whose `player` has a row in `values`, with that row's columns."""
         if self._lanes is None:
             return self._edges.join(F.broadcast(values), "player")
-        return self._edges.join(self._lanes.replicate(values, "player"), ["player", LANE]).drop(LANE)
+        per_lane = self._lanes.replicate(values, "player")
+        return self._edges.join(per_lane, ["player", LANE]).drop(LANE)
 
     def with_both_ends(self, values: DataFrame) -> DataFrame:
         """From `player` and `value`, give edges that run both ways also the `opponent_value`."""

@@ -33,7 +33,7 @@ def win_graph_rank(sides: DataFrame, damping: float = 0.85, tolerance: float = 3
         )
     )
     # An empty edge to themselves keeps the players who never won in every sum.
-    loops = players.table.select("player", F.col("player").alias("opponent"), F.lit(0.0).alias("share"))
+    loops = players.table.selectExpr("player", "player AS opponent", "0D AS share")
     defeats = decisive.where(code == LOSS).groupBy("player", "opponent").count()
     shares = players.join(defeats, spread_by="opponent").select(
         "player", "opponent", (damping * F.col("count") / F.col("losses")).alias("share")
@@ -112,7 +112,9 @@ def replay_ratings(
     )
     # Sorted by day, the stored table lets each step skip all other days.
     by_day = _meetings(clean.withColumn("day", period_number("started_at", MICROS_PER_DAY)), "day")
-    by_day = store(by_day.repartitionByRange("day", "player", "opponent").sortWithinPartitions("day"))
+    by_day = store(
+        by_day.repartitionByRange("day", "player", "opponent").sortWithinPartitions("day")
+    )
     days = by_day.agg(F.sort_array(F.collect_set("day"))).first()[0]
 
     expected = F.col("meetings") * expected_points(F.col("rating"), F.col("opponent_rating"))

@@ -1,6 +1,6 @@
 """The analysis jobs of a study. Each replaces its outputs, so it can simply be run again.
 
-`inputs` is a folder, or several that are searched in order, with the stored tables that a job reads.
+`inputs` is a folder, or several that are searched in order, with the tables that a job reads.
 """
 
 from pyspark.sql import SparkSession
@@ -30,7 +30,7 @@ def screen_players(
 def confirm_suspects(
     spark: SparkSession, inputs: Folders, output: str, limits: Limits = DEFAULT_LIMITS
 ) -> None:
-    """Store `lookup_batches` to send to the account service, and the suspects `confirmed` so far."""
+    """Store `lookup_batches` for the account service, and the suspects `confirmed` so far."""
     suspects, replies = read_tables(spark, inputs, "suspects", "lookup_replies")
     write_tables(
         spark,

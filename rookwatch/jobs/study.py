@@ -51,10 +51,10 @@ def run_study(
     stages = _stages(spark, archives, lookups, output, limits, page_size)
     lines = [json.dumps([stage.name, stage.depends_on]) for stage in stages]
     progress = f"{output}/{PROGRESS_FILE}"
-    recorded = files.read_text(spark, progress).splitlines() if files.exists(spark, progress) else []
+    recorded = files.read_text(spark, progress) if files.exists(spark, progress) else ""
 
     done = 0
-    for stage, line, recorded_line in zip(stages, lines, recorded):
+    for stage, line, recorded_line in zip(stages, lines, recorded.splitlines()):
         if line != recorded_line or not all(is_finished(spark, output, t) for t in stage.tables):
             break
         done += 1

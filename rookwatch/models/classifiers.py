@@ -25,7 +25,8 @@ def violation_scores(
 
     Players who were never looked up have no label, and are scored all the same.
     """
-    blamed = F.col("result_code").eqNullSafe(LOSS) & F.col("termination").eqNullSafe(RULES_INFRACTION)
+    lost = F.col("result_code").eqNullSafe(LOSS)
+    blamed = lost & F.col("termination").eqNullSafe(RULES_INFRACTION)
     variation = F.exp("log_variation")
     features = {
         "surplus": F.avg("surplus"),
@@ -41,11 +42,12 @@ def violation_scores(
         .groupBy("player")
         .agg(F.count("*").alias("games_played"), *(f.alias(name) for name, f in features.items()))
     )
-    players, typical = materialize_measured(
-        with_marks(active_players(players, limits), marks), **{name: F.avg(name) for name in features}
-    )
+    labelled = with_marks(active_players(players, limits), marks)
+    players, typical = materialize_measured(labelled, **{name: F.avg(name) for name in features})
     players = players.fillna({name: round(mean or 0.0, 6) for name, mean in typical.items()})
-    score = held_out_score(players, list(features), "marked", F.lower("player"), folds, penalty=0.02)
+    score = held_out_score(
+        players, list(features), "marked", F.lower("player"), folds, penalty=0.02
+    )
     return players.select("player", "marked", score.alias("score"))
 
 
@@ -62,7 +64,9 @@ def bot_timing_scores(
     sides = materialize(sides.select(*columns, *CLOCK_FEATURES).fillna(0))
     weights = Lookup(sides.groupBy("player").agg((1 / F.count("*")).alias("weight")))
     weighted = weights.join(sides)
-    score = held_out_score(weighted, CLOCK_FEATURES, "is_bot", F.col("player"), folds, penalty=0.001)
+    score = held_out_score(
+        weighted, CLOCK_FEATURES, "is_bot", F.col("player"), folds, penalty=0.001
+    )
     return sides.select(*columns, score.alias("score"))
 
 
@@ -93,7 +97,9 @@ def held_out_score(
     )
 
     def fit(held_out: int) -> list[float]:
-        positive, negative = (bool(set(seen[kind]) - {held_out}) for kind in ("positive", "negative"))
+        positive, negative = (
+            bool(set(seen[kind]) - {held_out}) for kind in ("positive", "negative")
+        )
         if not (positive and negative):
             # With one label or none there is nothing to tell apart, so lean toward the one seen.
             return [3.0 * (positive - negative)] + [0.0] * len(features)

@@ -49,5 +49,7 @@ def outcome_model(games: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
         .groupBy("base_seconds", gap.alias("gap"))
         .agg(F.count("*").alias("games"), F.count_if(F.col("result") == WHITE_WON).alias("wins"))
         .groupBy("base_seconds")
-        .applyInPandas(fit, "base_seconds int, games bigint, white_odds double, odds_per_400 double")
+        .applyInPandas(
+            fit, "base_seconds int, games bigint, white_odds double, odds_per_400 double"
+        )
     )

@@ -27,7 +27,9 @@ def player_clusters(styles: DataFrame, clusters: int = 5, seed: int = 0) -> Data
         known.repartition(partitions, "player").sortWithinPartitions("player"),
         players=F.count("*"),
         means=F.array(*map(F.avg, CLUSTER_FEATURES)),
-        deviations=F.array(*(F.when(F.min(c) < F.max(c), F.stddev_pop(c)) for c in CLUSTER_FEATURES)),
+        deviations=F.array(
+            *(F.when(F.min(c) < F.max(c), F.stddev_pop(c)) for c in CLUSTER_FEATURES)
+        ),
     )
     if not moments["players"]:
         return known.select("player", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
@@ -43,7 +45,9 @@ def player_clusters(styles: DataFrame, clusters: int = 5, seed: int = 0) -> Data
     assigned = learner.setPredictionCol("cluster").fit(points).transform(points)
 
     # There is one centre per cluster.
-    centres = assigned.groupBy("cluster").agg(*(F.avg(c).alias(f"centre_{c}") for c in CLUSTER_FEATURES))
+    centres = assigned.groupBy("cluster").agg(
+        *(F.avg(c).alias(f"centre_{c}") for c in CLUSTER_FEATURES)
+    )
     distance = _length([F.col(c) - F.col(f"centre_{c}") for c in CLUSTER_FEATURES])
     joined = assigned.join(F.broadcast(centres), "cluster")
     return joined.select("player", "cluster", F.round(distance, 10).alias("distance"))
@@ -68,8 +72,9 @@ def anomaly_scores(styles: DataFrame, confirmed: DataFrame, ridge: float = 1e-6)
     )
     score = F.lit(None).cast("double")
     if moments["players"] > 1:
-        covariance = np.reshape(moments["covariances"], (len(normal), -1)) + ridge * np.eye(len(normal))
-        whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
+        covariance = np.reshape(moments["covariances"], (len(normal), len(normal)))
+        root = np.linalg.cholesky(covariance + ridge * np.eye(len(normal)))
+        whitening = np.linalg.inv(root).tolist()
         centred = [F.col(name) - mean for name, mean in zip(ANOMALY_FEATURES, moments["means"])]
         score = _length([sum(x * factor for x, factor in zip(centred, row)) for row in whitening])
     return players.select("player", "confirmed", score.alias("score"))

@@ -95,7 +95,9 @@ def with_marks(players: DataFrame, marks: DataFrame) -> DataFrame:
 def confirm(suspects: DataFrame, replies: DataFrame) -> DataFrame:
     """The suspects whom any reply shows as marked, in the spelling that they have in games."""
     marked = marked_mentions(replies).select("account").distinct()
-    return suspects.select("player").join(marked, F.lower("player") == F.col("account"), "left_semi")
+    return suspects.select("player").join(
+        marked, F.lower("player") == F.col("account"), "left_semi"
+    )
 
 
 def lookup_gaps(suspects: DataFrame, marks: DataFrame, sides: DataFrame) -> DataFrame:

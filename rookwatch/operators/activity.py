@@ -43,5 +43,7 @@ def daily_players(games: DataFrame) -> DataFrame:
 
 def frequent_players(sides: DataFrame, least_share: float = 0.002) -> DataFrame:
     """The accounts with at least `least_share` of all named sides, counted exactly."""
-    counted = games_per_player(sides).withColumn("total_sides", sides.agg(F.count("player")).scalar())
+    counted = games_per_player(sides).withColumn(
+        "total_sides", sides.agg(F.count("player")).scalar()
+    )
     return counted.where(F.try_divide("games", "total_sides") >= least_share)

@@ -40,7 +40,9 @@ def case_files(games: DataFrame, suspects: DataFrame, limits: Limits = DEFAULT_L
         pace.pace_profiles(played, limits).select("player", "moves", "variation"),
     )
     files = reduce(lambda known, more: known.join(more, "player", "left"), evidence, cohort.table)
-    found = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in SIGNALS.items())))
+    found = F.array_compact(
+        F.array(*(F.when(F.expr(test), name) for name, test in SIGNALS.items()))
+    )
     files = files.fillna(0, ["infractions", "longest_streak", "moves"]).withColumn("signals", found)
     return numbered(files, F.size("signals").desc(), F.desc("z"), "player")
 
@@ -59,7 +61,11 @@ def corrected_standings(games: DataFrame, confirmed: DataFrame, places: int = 3)
     return (
         offenders.join(offenders.join(finished, "left_anti"), "left", on="opponent")
         .groupBy("event", "player")
-        .agg(F.count("*").alias("games"), F.sum(due).alias("points"), F.sum(due - earned).alias("restored"))
+        .agg(
+            F.count("*").alias("games"),
+            F.sum(due).alias("points"),
+            F.sum(due - earned).alias("restored"),
+        )
         .withColumn("place", F.row_number().over(leaders_first))
         .where(F.col("place") <= places)
     )

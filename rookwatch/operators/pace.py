@@ -61,7 +61,9 @@ def steady_pace_suspects(
     `flagged` tells whether the screening by results finds them too.
     """
     rule = meets_flagging_rule(win_rate_limit(stats, limits), limits)
-    rated = with_band(stats, limits).select("player", "band", rule.eqNullSafe(True).alias("flagged"))
+    rated = with_band(stats, limits).select(
+        "player", "band", rule.eqNullSafe(True).alias("flagged")
+    )
     paced = profiles.where((F.col("moves") >= least_moves) & F.col("variation").isNotNull())
     humans = outside_cohort(paced.select("player", "moves", "variation"), bots)
     blocked = range_blocks(

@@ -38,7 +38,8 @@ def termination_counts(games: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     ending = F.col("termination")
     listed = [F.count_if(ending == text).alias(name) for name, text in TERMINATIONS.items()]
     unlisted = F.count("*") - F.count_if(ending.isin(*TERMINATIONS.values()))
-    return slow_games(games, limits).groupBy("base_seconds").agg(*listed, unlisted.alias("unlisted"))
+    per_base = slow_games(games, limits).groupBy("base_seconds")
+    return per_base.agg(*listed, unlisted.alias("unlisted"))
 
 
 def top_infraction_controls(counts: DataFrame, top: int = 10) -> DataFrame:

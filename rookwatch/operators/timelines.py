@@ -80,7 +80,9 @@ def rating_swings(sides: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
     elo = F.col("elo").cast("bigint")
     fall, rise = F.col("peak_before") - elo, F.col("peak_after") - elo
     return (
-        along_timeline(rated, "elo", peak_before=greatest(elo), peak_after=greatest(elo, Span.ONWARD))
+        along_timeline(
+            rated, "elo", peak_before=greatest(elo), peak_after=greatest(elo, Span.ONWARD)
+        )
         .groupBy("player")
         .agg(
             F.count("*").alias("games"),

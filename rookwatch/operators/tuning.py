@@ -101,14 +101,18 @@ def threshold_sweep(
     )
 
 
-def time_to_mark(games: DataFrame, replies: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def time_to_mark(
+    games: DataFrame, replies: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """How many whole `days` after its first infraction an account is first seen as marked.
 
     `marked_share` is the Kaplan-Meier estimate: an account that was never seen as marked counts as
     `waiting` only until its last lookup. It tells how long lookups are worth repeating.
     """
     dated = screening.infractions(games, limits).where(F.col("started_at").isNotNull())
-    first = dated.groupBy(F.lower("player").alias("account")).agg(F.min("started_at").alias("since"))
+    first = dated.groupBy(F.lower("player").alias("account")).agg(
+        F.min("started_at").alias("since")
+    )
     days = quotient(F.unix_micros("fetched_at") - F.unix_micros("since"), MICROS_PER_DAY)
     marked_after = F.min(F.when(F.col("tos_violation"), days))
     per_day = (

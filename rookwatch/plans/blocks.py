@@ -115,7 +115,9 @@ def numbered(rows: DataFrame, *order: str | Column, name: str = "place") -> Data
     offsets = (
         ordered.groupBy(BLOCK)
         .agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
-        .select(BLOCK, (F.sum("size").over(Window.orderBy(BLOCK)) - F.col("last_id")).alias("shift"))
+        .select(
+            BLOCK, (F.sum("size").over(Window.orderBy(BLOCK)) - F.col("last_id")).alias("shift")
+        )
     )
     return ordered.join(F.broadcast(offsets), BLOCK).select(
         *rows.columns, (F.col(name) + F.col("shift")).alias(name)

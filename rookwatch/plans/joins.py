@@ -109,7 +109,8 @@ class Lookup:
         """Join on `player` and again on `opponent`, which adds columns as `opponent_<name>`."""
         own, theirs = self._renamed("player", ""), self._renamed("opponent", "opponent_")
         if self.is_small:
-            return facts.join(F.broadcast(own), "player", how).join(F.broadcast(theirs), "opponent", how)
+            joined = facts.join(F.broadcast(own), "player", how)
+            return joined.join(F.broadcast(theirs), "opponent", how)
         lanes = Lanes(facts.select(F.explode(F.array("player", "opponent")).alias("end")), "end")
         whole_row = F.struct(*facts.columns)
         joined = lanes.join(facts, own, "player", how, spread_by=whole_row)

@@ -28,7 +28,8 @@ _RATINGS = ", ".join(f"{_integer_sql(name)} AS {name}" for name in records.RATIN
 _TIME_CONTROL = f"""
     {_integer_sql("split_part(time_control, '+', 1)")} AS base_seconds,
     {_integer_sql("regexp_extract(time_control, '[+](.*)', 1)")} AS increment_seconds"""
-_WINNER = "CASE result WHEN '1-0' THEN 'White' WHEN '0-1' THEN 'Black' WHEN '1/2-1/2' THEN 'Tie' END"
+_WINNER = """
+    CASE result WHEN '1-0' THEN 'White' WHEN '0-1' THEN 'Black' WHEN '1/2-1/2' THEN 'Tie' END"""
 _BOT_FLAGS = """
     coalesce(white_title = 'BOT', false) AS white_is_bot,
     coalesce(black_title = 'BOT', false) AS black_is_bot"""

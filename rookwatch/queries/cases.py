@@ -28,7 +28,8 @@ WITH evidence AS (
     LEFT JOIN ({PLAYER_PACE_PROFILES_SQL}) USING (player)),
 files AS (
     SELECT *, if(by_stats, ['flagged'], []) || if(infractions >= 2, ['repeated_infractions'], [])
-              || if(z >= 3, ['above_expectation'], []) || if(longest_streak >= 10, ['long_streak'], [])
+              || if(z >= 3, ['above_expectation'], [])
+              || if(longest_streak >= 10, ['long_streak'], [])
               || if(variation < 0.5 AND moves >= 100, ['even_pace'], []) AS signals
     FROM evidence)
 SELECT *, row_number() OVER (ORDER BY len(signals) DESC, z DESC, player) AS place FROM files"""

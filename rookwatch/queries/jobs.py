@@ -78,7 +78,9 @@ COMPARE_COHORTS_SQL = COHORT_SUMMARY_SQL
 def significance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the chart tables and the t-tests; return the tests."""
     data = Dataset(spark, folder)
-    work = _folder_with(spark, player_stats=data.stats, cohort_summary=cohort_summary(data.compared))
+    work = _folder_with(
+        spark, player_stats=data.stats, cohort_summary=cohort_summary(data.compared)
+    )
     analysis.significance_report(spark, [work, folder], work)
     return read_table(spark, work, "cohort_tests")
 

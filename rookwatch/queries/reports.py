@@ -89,7 +89,8 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first five rows of the bots' move times, in a repeatable order."""
     table = bot_move_times(spark, folder)
     white_first = F.desc("side")
-    return reports.first_rows(table, "player", "game_id", white_first).select("place", *table.columns)
+    first = reports.first_rows(table, "player", "game_id", white_first)
+    return first.select("place", *table.columns)
 
 
 PREVIEW_SQL = f"""

@@ -76,7 +76,8 @@ def start_infraction_windows(
         window_table(changed.sparkSession, output).upsert(changed, batch)
 
     counter = windows.writeStream.outputMode("update").foreachBatch(handle)
-    keeper = slow.where(~in_time).writeStream.format("parquet").option("path", set_aside_path(output))
+    set_aside = slow.where(~in_time)
+    keeper = set_aside.writeStream.format("parquet").option("path", set_aside_path(output))
     return [
         start(counter, output, "infraction_windows", every),
         start(keeper, output, "set_aside_games", every),

@@ -56,11 +56,10 @@ def _improvements(arrived: DataFrame, known: DataFrame) -> DataFrame:
     first, last = (F.timestamp_micros(F.lit(period[end] or 0)) for end in ("first", "last"))
     known = known.toDF(*(f"known_{name}" for name in known.columns))
 
-    def rank(prefix: str, *names: str):
-        return F.struct(*(F.col(prefix + name).alias(name) for name in names))
-
     same_game = F.col("game_id") == F.col("known_game_id")
-    coarse, fine = ("complete", "received_at"), ("complete", "received_at", "record")
+    rank = F.struct("complete", "received_at")
+    known_rank = F.struct("known_complete", "known_received_at")
+    loses_tie = (known_rank == rank) & (F.col("known_record") >= F.col("record"))
     rivals = known.where(F.col("known_received_at").between(first, last))
-    ahead = arrived.join(known, same_game & (rank("known_", *coarse) > rank("", *coarse)), "left_anti")
-    return ahead.join(rivals, same_game & (rank("known_", *fine) >= rank("", *fine)), "left_anti")
+    ahead = arrived.join(known, same_game & (known_rank > rank), "left_anti")
+    return ahead.join(rivals, same_game & loses_tie, "left_anti")

@@ -23,7 +23,8 @@ _SESSIONS = """
 _ALERTS = """
     player string, game_id string, stored_at timestamp, games_played bigint, win_rate double,
     elo_gain bigint"""
-_RUNNING_TOTALS = "player string, games_played bigint, wins bigint, elo_gain bigint, alerted boolean"
+_RUNNING_TOTALS = """
+    player string, games_played bigint, wins bigint, elo_gain bigint, alerted boolean"""
 _ARRIVAL_ORDER = ("stored_at", "game_id", "seat")
 
 
@@ -139,7 +140,11 @@ def _changed_sessions(stored: DataFrame, arrived: DataFrame, gap: int) -> DataFr
         pieces.withColumn("opens", opens)
         .withColumn("session", F.count_if("opens").over(in_order))
         .groupBy("player", "session")
-        .agg(*_session_sums(), F.collect_list("stored_as").alias("keys"), F.count("*").alias("pieces"))
+        .agg(
+            *_session_sums(),
+            F.collect_list("stored_as").alias("keys"),
+            F.count("*").alias("pieces"),
+        )
         .where(F.col("pieces") > F.size("keys"))
         .withColumn("key", F.explode(F.array_union(F.array("first_at"), "keys")))
         .withColumns({"removed": F.col("key") != F.col("first_at"), "first_at": F.col("key")})

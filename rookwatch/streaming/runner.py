@@ -47,9 +47,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 def arrival_slices(table: DataFrame, arrival: str, slices: int) -> list[DataFrame]:
     """Divide a table into consecutive periods of its `arrival` time, of about equal size."""
-    shares = [number / slices for number in range(1, slices)]
-    cuts = table.agg(F.percentile_approx(F.unix_micros(arrival), [0.0, *shares])).first()[0]
-    reached = [F.col(arrival) >= F.timestamp_micros(F.lit(cut)) for cut in (cuts or [0] * slices)[1:]]
+    shares = [number / slices for number in range(slices)]
+    starts = table.agg(F.percentile_approx(F.unix_micros(arrival), shares)).first()[0]
+    cuts = (starts or [0] * slices)[1:]
+    reached = [F.col(arrival) >= F.timestamp_micros(F.lit(cut)) for cut in cuts]
     bounds = [F.lit(True), *reached, F.lit(False)]
     return [table.where(began & ~ended) for began, ended in pairwise(bounds)]
 

@@ -43,8 +43,8 @@ def start_watchlist_move_times(
         played = watched.prefilter(arrived, F.lower("white"), F.lower("black"))
         sides = own_move_times(played, "stored_at").withColumn("account", F.lower("player"))
         in_force = F.filter("entries", lambda entry: entry["since"] <= F.unix_micros("stored_at"))
-        covered = watched.join(sides).withColumn("lists", in_force["list_name"])
-        watched_table(arrived.sparkSession, output).upsert(covered.where(F.size("lists") > 0), batch)
+        listed = watched.join(sides).withColumn("lists", in_force["list_name"])
+        watched_table(arrived.sparkSession, output).upsert(listed.where(F.size("lists") > 0), batch)
 
     writer = timed_games(games, limits).writeStream.foreachBatch(handle)
     return [start(writer, output, "watched_move_times", every)]

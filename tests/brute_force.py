@@ -9,6 +9,8 @@ from typing import Any, NamedTuple
 
 import pyarrow.parquet as pq
 
+_POINTS = {"1-0": (1, 0), "0-1": (0, 1), "1/2-1/2": (0.5, 0.5)}
+
 
 class Side(NamedTuple):
     player: str | None
@@ -39,7 +41,7 @@ def slow_sides(games: Iterable[dict]) -> list[Side]:
     for game in games:
         if (game["base_seconds"] or 0) <= 300:
             continue
-        points = {"1-0": (1, 0), "0-1": (0, 1), "1/2-1/2": (0.5, 0.5)}.get(game["result"], [None] * 2)
+        points = _POINTS.get(game["result"], (None, None))
         for seat, (own, other) in enumerate([("white", "black"), ("black", "white")]):
             standing = game[f"{own}_elo"], game.get(f"{own}_title")
             times = move_times(game["movetext"], seat)
@@ -49,7 +51,9 @@ def slow_sides(games: Iterable[dict]) -> list[Side]:
 
 def contested(sides: Iterable[Side]) -> list[Side]:
     """The sides of finished games between two different, known players."""
-    return [s for s in sides if None not in (s.player, s.opponent, s.points) and s.player != s.opponent]
+    return [
+        s for s in sides if None not in (s.player, s.opponent, s.points) and s.player != s.opponent
+    ]
 
 
 def grouped(items: Iterable, key: Callable[[Any], Any]) -> dict[Any, list]:

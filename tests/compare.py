@@ -49,5 +49,7 @@ def _close(got: object, wanted: object) -> bool:
 
 
 def _sort_key(row: dict) -> tuple:
-    exact = [v.timestamp() if hasattr(v, "tzinfo") else v for v in row.values() if type(v) is not float]
+    exact = [
+        v.timestamp() if hasattr(v, "tzinfo") else v for v in row.values() if type(v) is not float
+    ]
     return repr(exact), [v for v in row.values() if type(v) is float]

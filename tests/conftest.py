@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,22 +10,12 @@ from pyspark.sql import SparkSession
 from rookwatch.session import session_builder
 from tests import odd_tables
 from tests.rows import write_folder
-
-# The results must not depend on the time zone, so the tests use an unusual one. The other settings
-# shorten the many jobs on few rows.
-TEST_SETTINGS = {
-    "spark.sql.session.timeZone": "Pacific/Chatham",
-    "spark.sql.shuffle.partitions": "4",
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.log.level": "ERROR",
-}
+from tests.settings import AS_IF_LARGE, SESSION, changed
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    builder = session_builder("tests").master("local[*]").config(map=TEST_SETTINGS)
+    builder = session_builder("tests").master("local[*]").config(map=SESSION)
     shared = str(tmp_path_factory.mktemp("shared"))
     session = builder.config("spark.checkpoint.dir", shared).getOrCreate()
     yield session
@@ -34,22 +25,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed(spark, {key: value}))
 
 
 @pytest.fixture
-def as_if_large(configure) -> None:
-    """Make few rows take the paths of many: nothing fits a broadcast, and blocks stay apart."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def as_if_large(spark) -> Iterator[None]:
+    with changed(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

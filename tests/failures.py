@@ -19,6 +19,6 @@ def stopped_after_writing(table_name: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         return stored
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(UpsertTable, "upsert", upsert_and_fail)
         yield

@@ -8,11 +8,15 @@ from random import Random
 
 from tests.rows import at, clocked, delivery, game, record, reply
 
-HUMANS = ["ann", "Ann", "bob", "cyd", "dee", "Ève", "Ёж", "😀", "ｚed", " pad", "", "1500", "fay", "gus"]
+HUMANS = [
+    "ann", "Ann", "bob", "cyd", "dee", "Ève", "Ёж", "😀", "ｚed", " pad", "", "1500", "fay", "gus"
+]
 STRONG = ["ace", "Top", "whale"]
 BOTS = ["robo", "tin"]
 PLAYERS = HUMANS + STRONG + BOTS
-LINES = [[first, "e5", second, "Nc6"] for first in ("e4", "d4!", "c4?!") for second in ("Nf3", "O-O")]
+LINES = [
+    [first, "e5", second, "Nc6"] for first in ("e4", "d4!", "c4?!") for second in ("Nf3", "O-O")
+]
 
 ODD_MOVETEXTS = [
     None,
@@ -25,9 +29,15 @@ ODD_MOVETEXTS = [
 ODD_RECORDS = [
     record("1-0", GameId="moveless", Event="Game 1. of 3"),
     record("1. e4 e5 2. Nf3", GameId="cut"),
-    record("1. e4\ne5  2.\tNf3 { [%clk\n0:01:00] }\n[Late \"tag\"]\n[not a tag]\n*", GameId="wrapped"),
-    record(" 1. e4 { é\u2028\x85 } 0-1 ", GameId="", Event='a \\"quoted\\" \u2028 cup', EventDate="?"),
-    record(GameId="first").replace("\n\n", '\n[GameId "second"]\n[WhiteElo "7"] \t\n [BlackElo "8"]\n'),
+    record(
+        "1. e4\ne5  2.\tNf3 { [%clk\n0:01:00] }\n[Late \"tag\"]\n[not a tag]\n*", GameId="wrapped"
+    ),
+    record(
+        " 1. e4 { é\u2028\x85 } 0-1 ", GameId="", Event='a \\"quoted\\" \u2028 cup', EventDate="?"
+    ),
+    record(GameId="first").replace(
+        "\n\n", '\n[GameId "second"]\n[WhiteElo "7"] \t\n [BlackElo "8"]\n'
+    ),
     record(GameId="numbers", WhiteElo="1500?", BlackElo="1234567890", WhiteRatingDiff="+0"),
     record(GameId="leap", UTCDate="2025.02.29", UTCTime="10:00:00", TimeControl="40/7200"),
     record(GameId="midnight", UTCDate="2025.04.01", UTCTime="24:00:00", TimeControl="600"),
@@ -44,7 +54,7 @@ ODD_BODIES = [
     '[{"username": "bob", "tosViolation": true}, {"username": "cy',
     '[{"username": "bob", "tosViolation": true}] and more',
     '[1, null, "dee", [], {"username": 1500}, {"username": "fay", "tosViolation": "true"}]',
-    ' [\n {"profile": {"tosViolation": true}, "username": "\\u00c8VE"}, {"username": "\\u00e8ve"}\n]\n',
+    ' [\n {"profile": {"tosViolation": true}, "username": "\\u00c8VE"}, {"username": "ève"}\n]\n',
 ]
 
 
@@ -84,7 +94,8 @@ def _game(random: Random) -> dict:
     for side, name, won in (("white", white, result == "1-0"), ("black", black, result == "0-1")):
         rating = 800 + 100 * PLAYERS.index(name or "") % 1500
         columns[f"{side}_elo"] = None if name == "gus" else _mostly(random, rating, rating + 15)
-        columns[f"{side}_rating_diff"] = None if name == "fay" else _mostly(random, 14 if won else -6)
+        change = 14 if won else -6
+        columns[f"{side}_rating_diff"] = None if name == "fay" else _mostly(random, change)
         columns[f"{side}_title"] = _mostly(random, "BOT" if name in BOTS else None, "bot", "GM")
     readings = [max(600 - 4 * ply - random.randrange(12), 0) for ply in range(random.randrange(50))]
     columns["movetext"] = _mostly(random, clocked(readings, random.choice(LINES)), *ODD_MOVETEXTS)
@@ -98,7 +109,9 @@ def _as_record(row: dict, closing: str) -> str:
     tags = {
         f"{side.title()}{tag}": row[f"{side}{column}"]
         for side in ("white", "black")
-        for tag, column in (("", ""), ("Elo", "_elo"), ("RatingDiff", "_rating_diff"), ("Title", "_title"))
+        for tag, column in (
+            ("", ""), ("Elo", "_elo"), ("RatingDiff", "_rating_diff"), ("Title", "_title")
+        )
     }
     return record(
         f"{row['movetext'] or ''} {closing}",

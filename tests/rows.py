@@ -61,7 +61,9 @@ def clocked(readings: Iterable[int], moves: Sequence[str] = ("e4",)) -> str:
 
 def record(moves: str = "1. e4 e5 1-0", **tags: str | None) -> str:
     """A PGN record. A tag that is given as None is left out."""
-    usual = {"Event": "Lobby", "White": "ann", "Black": "bob", "Result": "1-0", "TimeControl": "600+0"}
+    usual = {
+        "Event": "Lobby", "White": "ann", "Black": "bob", "Result": "1-0", "TimeControl": "600+0"
+    }
     lines = [f'[{name} "{value}"]' for name, value in (usual | tags).items() if value is not None]
     return "\n".join([*lines, "", moves])
 

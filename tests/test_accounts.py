@@ -37,7 +37,9 @@ def test_only_a_complete_json_array_gives_accounts(spark):
     replies = {body: reply(body=body) for body in BODIES}
     decoded = accounts.decode_replies(replies_frame(spark, list(replies.values()) * 2)).collect()
     assert {
-        body: [(row.username, row.tos_violation) for row in decoded if row.reply_id == sent["reply_id"]]
+        body: [
+            (row.username, row.tos_violation) for row in decoded if row.reply_id == sent["reply_id"]
+        ]
         for body, sent in replies.items()
     } == BODIES
 
@@ -75,7 +77,9 @@ def test_mark_periods_alternate_without_gaps(spark, either_size):
 
 def test_a_game_meets_the_latest_status_at_its_start(spark, either_size):
     games = [game("ANN", "bob", started_at=at(days=day)) for day in (0, 1.9, 2, 4, 5, 6, 9)]
-    found = accounts.games_while_marked(both_sides(games_frame(spark, games)), changing_marks(spark))
+    found = accounts.games_while_marked(
+        both_sides(games_frame(spark, games)), changing_marks(spark)
+    )
     assert {row["started_at"]: row["seen_at"] for row in rows_of(found)} == {
         at(days=2): at(days=2),
         at(days=4): at(days=3),

@@ -13,7 +13,9 @@ from rookwatch.sources.archives import delivered_records, read_archives, unpack_
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import START, delivery, frame, record
 
-RECORDS = [record(GameId=f"g{number}", EventDate="2025.04.01", White="Ève") for number in range(200)]
+RECORDS = [
+    record(GameId=f"g{number}", EventDate="2025.04.01", White="Ève") for number in range(200)
+]
 TEXT = "\n\n".join(RECORDS) + "\n"
 
 
@@ -28,7 +30,10 @@ def texts(records) -> list[str]:
         ("", []),
         ('; a remark\n[Event "a"]\n1. e4 \t\n\n', ['[Event "a"]\n1. e4']),
         ('﻿[Event "a"]\r\n\r\n1. e4\r\n[Event "b"]', ['[Event "a"]\n\n1. e4', '[Event "b"]']),
-        ('[Event "a"]\n[EventDate "?"]\n{ [Event "b"] }', ['[Event "a"]\n[EventDate "?"]\n{ [Event "b"] }']),
+        (
+            '[Event "a"]\n[EventDate "?"]\n{ [Event "b"] }',
+            ['[Event "a"]\n[EventDate "?"]\n{ [Event "b"] }'],
+        ),
         ('[Event "a"]\r[Event "b"] [Event "c"]', ['[Event "a"][Event "b"] [Event "c"]']),
     ],
 )
@@ -50,7 +55,9 @@ def test_a_large_file_is_shared_by_many_tasks(spark, configure, tmp_path, split_
 
 def test_compressed_and_nested_files_are_read_once_each(spark, tmp_path):
     (tmp_path / "a" / "b").mkdir(parents=True)
-    packers = {"x.pgn": bytes, "x.txt": bytes, "a/x.pgn.gz": gzip.compress, "a/b/x.pgn.bz2": bz2.compress}
+    packers = {
+        "x.pgn": bytes, "x.txt": bytes, "a/x.pgn.gz": gzip.compress, "a/b/x.pgn.bz2": bz2.compress
+    }
     for name, pack in packers.items():
         (tmp_path / name).write_bytes(pack(f"﻿{TEXT}".encode()))
         os.utime(tmp_path / name, (0, START.timestamp()))
@@ -61,7 +68,9 @@ def test_compressed_and_nested_files_are_read_once_each(spark, tmp_path):
 
 
 @pytest.mark.parametrize("whole_up_to", [0, 1 << 20])
-def test_unpacked_deliveries_read_back_as_the_same_records(spark, odd_folder, tmp_path, whole_up_to):
+def test_unpacked_deliveries_read_back_as_the_same_records(
+    spark, odd_folder, tmp_path, whole_up_to
+):
     data, folder = Dataset(spark, odd_folder), str(tmp_path / "with space")
     for _ in range(2):
         unpack_deliveries(data.deliveries, folder)

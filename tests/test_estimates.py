@@ -55,17 +55,22 @@ def test_band_percentiles_of_more_players_than_a_sketch_keeps(spark):
 def test_daily_players(spark, folder):
     dated = [row for row in read_games(folder) if row["started_at"]]
     days = grouped(dated, lambda row: row["started_at"].date())
-    names = {day: {g[c] for g in rows for c in ("white", "black")} - {None} for day, rows in days.items()}
+    names = {
+        day: {g[c] for g in rows for c in ("white", "black")} - {None} for day, rows in days.items()
+    }
     found = by_key(players.approx_daily_players(spark, folder), "game_date")
     assert {day: row["games"] for day, row in found.items()} == {d: len(g) for d, g in days.items()}
     for day, row in found.items():
-        for estimate, span in (("day_players", 1), ("week_players", 7), ("players_to_date", math.inf)):
+        for estimate, span in (
+            ("day_players", 1), ("week_players", 7), ("players_to_date", math.inf)
+        ):
             exact = set().union(*(names[other] for other in days if 0 <= (day - other).days < span))
             assert row[estimate] == pytest.approx(len(exact), rel=0.03)
 
 
 def test_a_week_is_seven_dates_and_a_day_may_have_no_names(spark):
-    games = [game(f"p{day}", None, started_at=at(days=day)) for day in (1, 7, 8)] + [game(None, None)]
+    games = [game(f"p{day}", None, started_at=at(days=day)) for day in (1, 7, 8)]
+    games.append(game(None, None))
     days = activity.daily_players(games_frame(spark, games)).orderBy("game_date")
     counts = [tuple(row)[2:] for row in days.collect()]
     assert counts == [(0, 0, 0), (1, 1, 1), (1, 2, 2), (1, 2, 3)]
@@ -77,7 +82,9 @@ def test_bootstrap_agrees_with_plain_resampling(spark, larger_folder):
     generator = np.random.default_rng(1)
     for metric in COMPARED_METRICS:
         other, confirmed = samples = [
-            np.array([r[metric] for r in compared if r["cohort"] == cohort and r[metric] is not None])
+            np.array(
+                [r[metric] for r in compared if r["cohort"] == cohort and r[metric] is not None]
+            )
             for cohort in ("other", "confirmed")
         ]
         error = math.sqrt(sum(values.var() / len(values) for values in samples))

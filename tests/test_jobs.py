@@ -74,7 +74,9 @@ def test_the_stored_games_are_the_slow_ones_and_cover_the_histories(spark, odd_f
     assert listed.join(stored, "game_id", "left_anti").isEmpty()
 
 
-def test_a_stopped_study_goes_on_where_it_stopped(spark, odd_folder, archive_folder, study, tmp_path):
+def test_a_stopped_study_goes_on_where_it_stopped(
+    spark, odd_folder, archive_folder, study, tmp_path
+):
     def fail(*arguments):
         raise RuntimeError("stopped on purpose")
 
@@ -142,7 +144,9 @@ def test_queries_run_on_games_stored_by_day(spark, odd_folder, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path), "player_stats"), expected)
 
 
-def test_stopped_and_repeated_loads_count_each_game_once(spark, odd_folder, archive_folder, tmp_path):
+def test_stopped_and_repeated_loads_count_each_game_once(
+    spark, odd_folder, archive_folder, tmp_path
+):
     loads, published = tmp_path / "loads", str(tmp_path / "published")
     run("load-games", inputs=odd_folder, output=loads)
     with stopped_after_writing("counted_games"):
@@ -170,13 +174,17 @@ def test_a_correction_takes_back_the_whole_share_of_a_game(spark, tmp_path):
 
 def test_account_status_ignores_the_order_and_repeats_of_loads(spark, odd_folder, tmp_path):
     replies, folder = Dataset(spark, odd_folder).replies, str(tmp_path)
-    incremental.update_account_status(replies.orderBy(F.desc("fetched_at"), "reply_id").limit(15), folder)
+    incremental.update_account_status(
+        replies.orderBy(F.desc("fetched_at"), "reply_id").limit(15), folder
+    )
     with stopped_after_writing("counted_replies"):
         incremental.update_account_status(replies, folder)
     for _ in range(2):
         run("load-replies", inputs=odd_folder, output=folder)
     table = incremental.status_table(spark, folder)
-    assert_same_rows(table.read().drop("reply_id"), run_sql(odd_folder, accounts.ACCOUNT_STATUS_SQL))
+    assert_same_rows(
+        table.read().drop("reply_id"), run_sql(odd_folder, accounts.ACCOUNT_STATUS_SQL)
+    )
     assert rows_of(table.read_changes(2)) == []
 
 

@@ -58,9 +58,11 @@ def test_bot_classifier_scores_every_side_with_ten_move_times(spark, odd_folder)
     expected = [
         (side.game["game_id"], side.player, side.title == "BOT")
         for side in slow_sides(read_games(odd_folder))
-        if side.game["base_seconds"] == 600 and side.player is not None and len(side.move_times) >= 10
+        if side.game["base_seconds"] == 600 and side.player is not None
+        if len(side.move_times) >= 10
     ]
-    assert sorted((row["game_id"], row["player"], row["is_bot"]) for row in scored) == sorted(expected)
+    found = [(row["game_id"], row["player"], row["is_bot"]) for row in scored]
+    assert sorted(found) == sorted(expected)
     assert all(0 <= row["score"] <= 1 for row in scored)
 
 
@@ -92,7 +94,9 @@ def assert_optimal(fits: dict[int, dict], games: list[dict]) -> None:
         and "BOT" not in (row.get("white_title"), row.get("black_title"))
     ]
     groups = grouped(usable, lambda row: row["base_seconds"])
-    assert {base: fit["games"] for base, fit in fits.items()} == {b: len(g) for b, g in groups.items()}
+    assert {base: fit["games"] for base, fit in fits.items()} == {
+        b: len(g) for b, g in groups.items()
+    }
     for base, rows in groups.items():
         fitted = np.log([fits[base]["white_odds"], fits[base]["odds_per_400"]])
         design = np.array([[1, (row["white_elo"] - row["black_elo"]) / 400] for row in rows])
@@ -106,8 +110,8 @@ def test_outcome_model_is_optimal(spark, folder):
 
 
 def test_outcome_model_copes_with_one_game_and_with_absurd_gaps(spark):
-    games = [game(None, None, base_seconds=900)]
-    games += [game("ann", "bob", white_elo=2_000_000) for _ in range(50)] + [game("ann", "bob", "0-1")]
+    games = [game(None, None, base_seconds=900), game("ann", "bob", "0-1")]
+    games += [game("ann", "bob", white_elo=2_000_000) for _ in range(50)]
     assert_optimal(by_key(outcomes.outcome_model(games_frame(spark, games)), "base_seconds"), games)
 
 
@@ -134,7 +138,8 @@ def test_clusters_are_repeatable(spark, sample_folder):
 
 
 def test_equal_players_form_one_cluster(spark):
-    rows = [(name, 0.1, 1500.0, 0.1, 7.0, 0.3) for name in "abc"] + [("d", 0.5, None, 1.0, 7.0, 0.3)]
+    rows = [(name, 0.1, 1500.0, 0.1, 7.0, 0.3) for name in "abc"]
+    rows.append(("d", 0.5, None, 1.0, 7.0, 0.3))
     assert_same_rows(
         styles.player_clusters(frame(spark, rows, STYLES)),
         [{"player": name, "cluster": 0, "distance": 0.0} for name in "abc"],
@@ -150,7 +155,11 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, folder):
     assert_same_rows(
         queries.player_anomaly_scores(spark, folder),
         [
-            {"player": player, "confirmed": player in confirmed, "score": math.sqrt(x @ precision @ x)}
+            {
+                "player": player,
+                "confirmed": player in confirmed,
+                "score": math.sqrt(x @ precision @ x),
+            }
             for player, x in offsets.items()
         ],
     )
@@ -167,7 +176,9 @@ def career(random: Random, player: str, honest: int, assisted: int) -> list[dict
     games = []
     for number in range(honest + assisted):
         helped = number >= honest
-        times = [random.randint(7, 9) if helped else int(random.expovariate(1 / 8)) for _ in range(30)]
+        times = [
+            random.randint(7, 9) if helped else int(random.expovariate(1 / 8)) for _ in range(30)
+        ]
         movetext = clocked(np.repeat(600 - np.cumsum(times), 2).tolist())
         result = "1-0" if helped else random.choice(["1-0", "0-1"])
         games.append(game(player, "rival", result, started_at=at(hours=number), movetext=movetext))

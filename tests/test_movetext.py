@@ -44,7 +44,9 @@ def test_move_times_of_scrambled_text(spark):
         for seat in (0, 1):
             times = brute_force.move_times(row["movetext"], seat)
             moments = dict(zip(("mean", "stddev"), brute_force.moments(times)))
-            expected.append({"game_id": row["game_id"], "seat": seat, "move_times": times} | moments)
+            expected.append(
+                {"game_id": row["game_id"], "seat": seat, "move_times": times} | moments
+            )
     found = move_times.with_move_times(move_times.side_clocks(games_frame(spark, games)))
     assert_same_rows(found.select(*expected[0]), expected)
 
@@ -64,7 +66,9 @@ def test_a_pace_profile_pools_both_colours(spark):
 
 
 def test_moves_and_opening_lines_of_scrambled_text(spark):
-    games = scrambled(["e4 ", "Nf3", " ", " ", "1.", "{", "}", "}", "!", "?", "\n", "\xa0", "é"], 400)
+    games = scrambled(
+        ["e4 ", "Nf3", " ", " ", "1.", "{", "}", "}", "!", "?", "\n", "\xa0", "é"], 400
+    )
     table = games_frame(spark, games)
     moves = {row["white"]: plain_moves(row["movetext"]) for row in games}
     assert {row["white"]: row["moves"] for row in rows_of(openings.with_moves(table))} == moves
@@ -90,10 +94,17 @@ def test_similar_repertoires_are_those_of_comparing_all_pairs(spark, either_size
         for number in range(150)
     }
     expected = [
-        {"player_a": a, "player_b": b, "shared_lines": len(x & y), "similarity": len(x & y) / len(x | y)}
+        {
+            "player_a": a,
+            "player_b": b,
+            "shared_lines": len(x & y),
+            "similarity": len(x & y) / len(x | y),
+        }
         for (a, x), (b, y) in combinations(lines.items(), 2)
         if min(len(x), len(y)) >= 3 and len(x & y) / len(x | y) >= least_similarity
     ]
-    held = frame(spark, [(p, str(n)) for p, own in lines.items() for n in own], "player string, line string")
+    held = frame(
+        spark, [(p, str(n)) for p, own in lines.items() for n in own], "player string, line string"
+    )
     assert expected
     assert_same_rows(openings.similar_repertoires(held, least_similarity), expected)

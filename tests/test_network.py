@@ -62,7 +62,9 @@ def meetings(games) -> dict[str, Counter]:
     sides = slow_sides(games)
     humans = {s.player for s in sides} - {s.player for s in sides if s.title == "BOT"} - {None}
     by_player = grouped(sides, lambda side: side.player)
-    return {p: Counter(s.opponent for s in by_player[p] if s.opponent in humans - {p}) for p in humans}
+    return {
+        p: Counter(s.opponent for s in by_player[p] if s.opponent in humans - {p}) for p in humans
+    }
 
 
 def distances(met: dict[str, Counter], source: str) -> dict[str, int]:
@@ -83,7 +85,12 @@ def peeled_core(games) -> list[dict]:
             break
         core = {p for p, counts in partners.items() if len(counts) >= 2}
     return [
-        {"player": p, "partners": len(n), "partner_games": sum(n), "partner_share": sum(n) / played[p]}
+        {
+            "player": p,
+            "partners": len(n),
+            "partner_games": sum(n),
+            "partner_share": sum(n) / played[p],
+        }
         for p, n in partners.items()
     ]
 
@@ -103,7 +110,9 @@ def solved_strengths(games) -> dict[str, float]:
     """Newton's method on the whole system."""
     by_player = grouped(contested(slow_sides(games)), lambda side: side.player)
     index = {name: number for number, name in enumerate(by_player)}
-    listed = [np.mean([s.elo for s in own if s.elo is not None] or [1500]) for own in by_player.values()]
+    listed = [
+        np.mean([s.elo for s in own if s.elo is not None] or [1500]) for own in by_player.values()
+    ]
     strength = np.array(listed)
     for _ in range(40):
         prior = expectation(strength, np.array(listed))
@@ -123,7 +132,9 @@ def column(table, name: str) -> dict:
 
 def modularity(met: dict[str, Counter], community: dict[str, str]) -> float:
     volume = sum(own.total() for own in met.values())
-    inside = sum(n for p, own in met.items() for o, n in own.items() if community[o] == community[p])
+    inside = sum(
+        n for p, own in met.items() for o, n in own.items() if community[o] == community[p]
+    )
     degrees = [sum(met[p].total() for p in group) for group in grouped(met, community.get).values()]
     return inside / volume - sum((degree / volume) ** 2 for degree in degrees)
 
@@ -205,7 +216,9 @@ def test_rating_replay(spark, either_size):
     ]
     sides.sort(key=lambda side: (side.game["started_at"], side.game["game_id"]))
     by_player = grouped(sides, lambda side: side.player)
-    first = {p: next((s.elo for s in own if s.elo is not None), 1500) for p, own in by_player.items()}
+    first = {
+        p: next((s.elo for s in own if s.elo is not None), 1500) for p, own in by_player.items()
+    }
     rating = {player: float(elo) for player, elo in first.items()}
     for day in grouped(sides, lambda side: side.game["started_at"].date()).values():
         morning = dict(rating)
@@ -225,7 +238,8 @@ def test_rating_replay(spark, either_size):
 def test_communities_recover_clubs_that_single_games_connect(spark, either_size):
     clubs = [[f"{club}{number}" for number in range(6)] for club in "abcd"]
     games = [game(*pair) for club in clubs for pair in list(combinations(club, 2)) * 2]
-    games += [game(first[0], second[1]) for first, second in pairwise(clubs)] + [game("loner", None)]
+    games += [game(first[0], second[1]) for first, second in pairwise(clubs)]
+    games.append(game("loner", None))
     expected = [
         {"player": player, "community": club[0], "members": len(club)}
         for club in [*clubs, ["loner"]]

@@ -7,7 +7,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rookwatch.plans import lineage
-from rookwatch.plans.blocks import BLOCK, Span, greatest, least, numbered, range_blocks, running, total
+from rookwatch.plans.blocks import (
+    BLOCK,
+    Span,
+    greatest,
+    least,
+    numbered,
+    range_blocks,
+    running,
+    total,
+)
 from rookwatch.plans.concurrency import run_together
 from rookwatch.plans.joins import LANE, Lanes, Lookup
 from rookwatch.queries.catalog import all_queries
@@ -76,7 +85,9 @@ def test_a_lookup_equals_a_plain_join(spark, skewed, either_size, how):
 
 
 @pytest.mark.parametrize(("threshold", "is_small"), [("1m", True), ("4KB", False), ("-1", False)])
-def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(skewed, configure, threshold, is_small):
+def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(
+    skewed, configure, threshold, is_small
+):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert Lookup(skewed.select("player").distinct()).is_small == is_small
 
@@ -119,7 +130,9 @@ def test_player_metrics_take_one_narrow_scan_and_one_shuffle(spark, sample_folde
     assert "movetext" not in plan
 
 
-@pytest.mark.parametrize("name", ["player_games", "game_tags", "move_times", "game_move_time_stats"])
+@pytest.mark.parametrize(
+    "name", ["player_games", "game_tags", "move_times", "game_move_time_stats"]
+)
 def test_work_per_game_needs_no_shuffle_and_no_python(spark, sample_folder, capsys, name):
     plan = plan_of(all_queries()[name](spark, sample_folder), capsys)
     assert not re.search("Exchange|Python", plan)
@@ -128,7 +141,9 @@ def test_work_per_game_needs_no_shuffle_and_no_python(spark, sample_folder, caps
 @pytest.mark.parametrize(
     "name", ["other_move_times", "player_pace_profiles", "think_time_by_move", "move_time_ttest"]
 )
-def test_movetext_is_parsed_once_and_never_shuffled(spark, sample_folder, either_size, capsys, name):
+def test_movetext_is_parsed_once_and_never_shuffled(
+    spark, sample_folder, either_size, capsys, name
+):
     plan = plan_of(all_queries()[name](spark, sample_folder), capsys)
     assert plan.count("%clk") == 1
     assert not re.search(r"Exchange\nInput.*movetext", plan)

@@ -118,7 +118,9 @@ def test_movetext_and_closing(spark, moves, expected):
 def test_the_id_is_a_chosen_tag_or_a_hash_of_the_text(spark):
     text = record(Site="page/7")
     twice = records_of(spark, delivery(text), delivery(text))
-    assert list(by_key(records.parse_games(twice), "game_id")) == [hashlib.md5(text.encode()).hexdigest()]
+    assert list(by_key(records.parse_games(twice), "game_id")) == [
+        hashlib.md5(text.encode()).hexdigest()
+    ]
     assert list(by_key(records.parse_games(twice, id_tag="Site"), "game_id")) == ["page/7"]
 
 
@@ -127,7 +129,9 @@ def test_the_latest_whole_version_is_kept_and_the_others_are_explained(spark):
         record(moves, GameId="g1") for moves in ("1. e4 1-0", "1. d4 0-1", "1. f4", "1-0")
     )
     arrivals = [first, corrected, corrected, cut, empty, empty]
-    raw = records_of(spark, *(delivery(text, received_at=at(days=n)) for n, text in enumerate(arrivals)))
+    raw = records_of(
+        spark, *(delivery(text, received_at=at(days=n)) for n, text in enumerate(arrivals))
+    )
     (kept,) = rows_of(records.parse_games(raw))
     assert (kept["movetext"], kept["stored_at"]) == ("1. d4", at(days=2))
 

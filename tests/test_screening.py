@@ -109,7 +109,9 @@ def test_empty_and_one_player_bands_keep_their_rows(spark):
 
 def test_an_infraction_blames_the_loser_only(spark):
     results = ["1-0", "0-1", "1/2-1/2", "*", None]
-    games = [game(f"w{n}", f"b{n}", r, termination="Rules infraction") for n, r in enumerate(results)]
+    games = [
+        game(f"w{n}", f"b{n}", r, termination="Rules infraction") for n, r in enumerate(results)
+    ]
     games.append(game("ann", "bob", termination="rules infraction"))
     assert tuples(screening.infraction_players(games_frame(spark, games))) == [("b0", 1), ("w1", 1)]
 
@@ -133,7 +135,8 @@ def test_ranked_results_come_in_order(spark, larger_folder, either_size):
 
 def test_whole_numbers_are_cut_toward_zero_and_text_stays(spark):
     stats = stats_of(spark, ("1.5", 3, 0.99, 1499.99, -0.5, None))
-    assert tuples(reports.truncate_numbers(reports.fill_missing(stats))) == [("1.5", 3, 0, 1499, 0, 0)]
+    whole = reports.truncate_numbers(reports.fill_missing(stats))
+    assert tuples(whole) == [("1.5", 3, 0, 1499, 0, 0)]
 
 
 @pytest.mark.parametrize(

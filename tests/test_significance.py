@@ -32,7 +32,9 @@ def test_two_degrees_of_freedom_have_a_closed_form(spark):
 def test_very_many_players_approach_the_normal_distribution(spark, players, t):
     result = t_test(spark, (players, t * math.sqrt(2 / players), 1.0), (players, 0.0, 1.0))
     two_sided = math.erfc(t / math.sqrt(2))
-    assert (result.p_value, result.p_less) == pytest.approx((two_sided, 1 - two_sided / 2), rel=2e-5)
+    assert (result.p_value, result.p_less) == pytest.approx(
+        (two_sided, 1 - two_sided / 2), rel=2e-5
+    )
     assert result.significant == (t == 5)
 
 

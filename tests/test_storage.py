@@ -62,7 +62,8 @@ def test_upserts_act_like_updates_of_a_dictionary(spark, tmp_path, fold_every):
     wanted = frame(spark, [("a",), ("a",)], "name string")
     for version, state in enumerate(states):
         assert dict(table.read(before=version).collect()) == state
-        assert dict(table.read_matching(wanted, before=version).collect()).get("a") == state.get("a")
+        matching = dict(table.read_matching(wanted, before=version).collect())
+        assert matching == {name: value for name, value in state.items() if name == "a"}
     assert dict(table.read().collect()) == {"a": 5, "b": 2, "d": 6}
 
 

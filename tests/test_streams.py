@@ -76,20 +76,21 @@ def test_ingest(spark, odd_folder, feed, tmp_path, output, crash_at):
 
 
 def test_text_files_correct_games_even_to_another_speed(spark, tmp_path, output):
-    def arrive(name: str, second: int, *records: str) -> dict[str, str]:
+    def arrive(name: str, second: int, moves: str, **controls: str) -> dict[str, str]:
+        records = [record(moves, GameId=key, TimeControl=time) for key, time in controls.items()]
         path = tmp_path / "archives" / "day" / f"{name}.pgn"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\n\n".join(records))
         os.utime(path, (0, at(seconds=second).timestamp()))
         streams.stream_archives(spark, str(tmp_path / "archives"), output)
-        return dict(ingest.slow_game_table(spark, output).read().select("game_id", "movetext").collect())
-
-    slow, fast = partial(record, TimeControl="600+0"), partial(record, TimeControl="60+0")
-    assert arrive("a", 1, slow("1. a3 *", GameId="x"), fast("1. a4 *", GameId="y")) == {"x": "1. a3"}
-    assert arrive("b", 2, fast("1. b3 *", GameId="x"), slow("1. b4 *", GameId="y")) == {"y": "1. b4"}
-    assert arrive("c", 3, slow("1. c3", GameId="x"), slow("1. c4", GameId="y")) == {"y": "1. b4"}
-    assert arrive("d", 2, slow("1. d4 *", GameId="y")) == {"y": "1. d4"}
-    assert arrive("old", -(10**7), slow("1. e4 *", GameId="z")) == {"y": "1. d4", "z": "1. e4"}
+        stored = ingest.slow_game_table(spark, output).read()
+        return dict(stored.select("game_id", "movetext").collect())
+
+    assert arrive("first", 1, "1. a4 *", x="600+0", y="60+0") == {"x": "1. a4"}
+    assert arrive("later", 2, "1. b4 *", x="60+0", y="600+0") == {"y": "1. b4"}
+    assert arrive("cut", 3, "1. c4", x="600+0", y="600+0") == {"y": "1. b4"}
+    assert arrive("tied", 2, "1. d4 *", y="600+0") == {"y": "1. d4"}
+    assert arrive("old", -(10**7), "1. e4 *", y="600", z="600") == {"y": "1. d4", "z": "1. e4"}
 
 
 def test_player_stats(spark, odd_folder, feed, games, output):
