@@ -47,14 +47,15 @@ def compare_cohorts(
     games, histories, bots, stats, confirmed = read_tables(
         spark, inputs, "games", "histories", "bots", "player_stats", "confirmed"
     )
+    times = move_times.move_times_by_cohort(games, cohorts.cohort_labels(bots, confirmed), limits)
     write_tables(
         spark,
         output,
         bot_histories=cohorts.in_cohort(histories, bots),
         human_histories=cohorts.outside_cohort(histories, bots),
-        bot_move_times=move_times.bot_move_times(games, bots, limits),
-        confirmed_move_times=move_times.confirmed_move_times(games, bots, confirmed, limits),
-        other_move_times=move_times.other_move_times(games, bots, confirmed, limits),
+        bot_move_times=times[cohorts.BOT],
+        confirmed_move_times=times[cohorts.CONFIRMED],
+        other_move_times=times[cohorts.OTHER],
         cohort_summary=cohorts.cohort_summary(cohorts.compared_players(stats, confirmed, limits)),
     )
 

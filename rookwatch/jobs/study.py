@@ -1,8 +1,9 @@
 """The whole fair-play study, from raw archives to a verdict per player, as one restartable job."""
 
+import hashlib
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
@@ -12,12 +13,10 @@ from pyspark.sql import SparkSession
 from rookwatch.jobs import analysis, ingest
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.sources import files
-from rookwatch.sources.store import find_table, is_finished, read_table
+from rookwatch.sources.store import find_table, read_table, table_path
 
 log = logging.getLogger(__name__)
 
-PROGRESS_FILE = "_progress.jsonl"
-
 
 class Stage(NamedTuple):
     """A step of the study, the tables that it stores, and what it takes from outside the study."""
@@ -36,36 +35,41 @@ def run_study(
     limits: Limits = DEFAULT_LIMITS,
     page_size: int | None = None,
 ) -> list[str]:
-    """Run the study from its first unfinished stage, and return the names of the stages run.
+    """Run the whole study, or what is left of it, from archives to a verdict per player.
 
-    A stage is finished if the progress file has its line and all its tables were written to their
-    end. The line records the stage's settings and the size of its input, so new limits, archives
-    or replies make that stage and all later ones run again.
+    When a stage has ended, each of its tables gets a seal: an empty file that is named after the
+    settings and the input sizes up to that stage. Writing a table removes its seal. The study goes
+    on from the first stage that lacks one, so a half-written table is never used, and new limits,
+    archives or replies make the stages that depend on them run again.
 
     Args:
         archives: The folder of PGN files.
         lookups: The folder that holds the table `lookup_replies`.
         output: The folder for all results.
         page_size: Most games in one row of a history; by default a player has one row.
+
+    Returns:
+        The names of the stages that were run.
     """
     stages = _stages(spark, archives, lookups, output, limits, page_size)
-    lines = [json.dumps([stage.name, stage.depends_on]) for stage in stages]
-    progress = f"{output}/{PROGRESS_FILE}"
-    recorded = files.read_text(spark, progress) if files.exists(spark, progress) else ""
-
-    done = 0
-    for stage, line, recorded_line in zip(stages, lines, recorded.splitlines()):
-        if line != recorded_line or not all(is_finished(spark, output, t) for t in stage.tables):
-            break
-        done += 1
-
-    for number in range(done, len(stages)):
-        # Later stages are struck off first, as their tables are about to be out of date.
-        files.write_text(spark, progress, "\n".join(lines[:number]))
-        log.info("running stage %s", stages[number].name)
-        stages[number].run()
-        files.write_text(spark, progress, "\n".join(lines[: number + 1]))
-    return [stage.name for stage in stages[done:]]
+    ran = []
+    for number, stage in enumerate(stages, 1):
+        seal = _seal_name(stages[:number])
+        seals = [f"{table_path(output, table)}/{seal}" for table in stage.tables]
+        if not ran and all(files.exists(spark, path) for path in seals):
+            log.info("stage %s is finished already", stage.name)
+            continue
+        log.info("running stage %s", stage.name)
+        stage.run()
+        for path in seals:
+            files.write_text(spark, path, "")
+        ran.append(stage.name)
+    return ran
+
+
+def _seal_name(stages: Sequence[Stage]) -> str:
+    conditions = json.dumps([stage.depends_on for stage in stages])
+    return f"_STUDY_{hashlib.sha256(conditions.encode()).hexdigest()[:16]}"
 
 
 def _stages(

@@ -1,5 +1,6 @@
 """Types of players, and how far each player lies from normal play."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,6 +14,7 @@ from rookwatch.session import shuffle_partitions
 
 CLUSTER_FEATURES = ("win_rate", "avg_elo", "gain_per_game", "mean", "variation")
 ANOMALY_FEATURES = ("win_rate", "gain_per_game", "mean", "variation")
+_LEAST_PLAYERS_PER_TASK = 500
 
 
 def player_clusters(styles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -20,11 +22,8 @@ def player_clusters(styles: DataFrame, clusters: int = 5, seed: int = 0) -> Data
 
     `distance` is that from the player to the mean of their cluster.
     """
-    # The first centres are sampled by position, so the rows get an order that every run repeats.
-    partitions = shuffle_partitions(styles.sparkSession)
-    known = styles.dropna(subset=list(CLUSTER_FEATURES))
     known, moments = materialize_measured(
-        known.repartition(partitions, "player").sortWithinPartitions("player"),
+        styles.dropna(subset=list(CLUSTER_FEATURES)),
         players=F.count("*"),
         means=F.array(*map(F.avg, CLUSTER_FEATURES)),
         deviations=F.array(
@@ -40,9 +39,14 @@ def player_clusters(styles: DataFrame, clusters: int = 5, seed: int = 0) -> Data
     }
     points = known.withColumns(standardised)
     points = points.withColumn("features", array_to_vector(F.array(*CLUSTER_FEATURES)))
+
+    # The first centres are sampled by position, so the rows get an order that every run repeats.
+    tasks = math.ceil(moments["players"] / _LEAST_PLAYERS_PER_TASK)
+    tasks = min(tasks, shuffle_partitions(styles.sparkSession))
+    ordered = points.repartition(tasks, "player").sortWithinPartitions("player")
     # The block solver fails if there are fewer distinct points than clusters.
     learner = KMeans(k=clusters, seed=seed, solver="row", maxIter=100, tol=5e-3)
-    assigned = learner.setPredictionCol("cluster").fit(points).transform(points)
+    assigned = learner.setPredictionCol("cluster").fit(ordered).transform(points)
 
     # There is one centre per cluster.
     centres = assigned.groupBy("cluster").agg(

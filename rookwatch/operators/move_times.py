@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from rookwatch.functions import clocks
 from rookwatch.limits import DEFAULT_LIMITS, Limits
-from rookwatch.operators.cohorts import outside_cohort, sides_of_others
+from rookwatch.operators.cohorts import (
+    BOT,
+    CONFIRMED,
+    OTHER,
+    outside_cohort,
+    sides_of_others,
+    with_cohort,
+)
 from rookwatch.operators.games import both_sides, by_seat, named, timed_games
 from rookwatch.plans.joins import Lookup
+from rookwatch.plans.lineage import store
 
 STAT_COLUMNS = ("white_mean", "white_stddev", "black_mean", "black_stddev")
 
@@ -103,3 +111,18 @@ def other_move_times(
     """Own-side statistics for each timed game of every other human: the control group."""
     sides = own_move_times(timed_games(games, limits)).drop("moves")
     return sides_of_others(sides, bots.unionByName(confirmed).distinct())
+
+
+def move_times_by_cohort(
+    games: DataFrame, labels: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> dict[str, DataFrame]:
+    """The three tables above by their cohort, from a single pass over the movetext."""
+    keys = "player", "game_id", "side"
+    sides = both_sides(with_move_time_stats(timed_games(games, limits)), *STAT_COLUMNS)
+    stored = store(with_cohort(sides.select(*keys, "seat", "base_seconds", *STAT_COLUMNS), labels))
+    own = [by_seat(f"white_{c}", f"black_{c}").alias(c) for c in ("mean", "stddev")]
+    columns = {BOT: ["base_seconds", *STAT_COLUMNS], CONFIRMED: own, OTHER: own}
+    return {
+        cohort: stored.where(F.col("cohort") == cohort).select(*keys, *wanted)
+        for cohort, wanted in columns.items()
+    }

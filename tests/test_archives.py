@@ -29,12 +29,12 @@ def texts(records) -> list[str]:
         (None, []),
         ("", []),
         ('; a remark\n[Event "a"]\n1. e4 \t\n\n', ['[Event "a"]\n1. e4']),
-        ('﻿[Event "a"]\r\n\r\n1. e4\r\n[Event "b"]', ['[Event "a"]\n\n1. e4', '[Event "b"]']),
+        ('\ufeff[Event "a"]\r\n\r\n1. e4\r\n[Event "b"]', ['[Event "a"]\n\n1. e4', '[Event "b"]']),
         (
             '[Event "a"]\n[EventDate "?"]\n{ [Event "b"] }',
             ['[Event "a"]\n[EventDate "?"]\n{ [Event "b"] }'],
         ),
-        ('[Event "a"]\r[Event "b"] [Event "c"]', ['[Event "a"][Event "b"] [Event "c"]']),
+        ('[Event "a"]\r[Event "b"]\u2028[Event "c"]', ['[Event "a"][Event "b"]\u2028[Event "c"]']),
     ],
 )
 def test_only_a_line_that_begins_with_the_event_tag_opens_a_record(spark, content, expected):
@@ -45,7 +45,7 @@ def test_only_a_line_that_begins_with_the_event_tag_opens_a_record(spark, conten
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("split_bytes", [101, 1000, 7919])
 def test_a_large_file_is_shared_by_many_tasks(spark, configure, tmp_path, split_bytes, line_end):
-    content = '﻿"a remark that looks like the rest of a tag"]\n' + TEXT
+    content = '\ufeff"a remark that looks like the rest of a tag"]\n' + TEXT
     (tmp_path / "month.pgn").write_bytes(content.replace("\n", line_end).encode())
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     records = read_archives(spark, str(tmp_path), whole_up_to=100)
@@ -59,7 +59,7 @@ def test_compressed_and_nested_files_are_read_once_each(spark, tmp_path):
         "x.pgn": bytes, "x.txt": bytes, "a/x.pgn.gz": gzip.compress, "a/b/x.pgn.bz2": bz2.compress
     }
     for name, pack in packers.items():
-        (tmp_path / name).write_bytes(pack(f"﻿{TEXT}".encode()))
+        (tmp_path / name).write_bytes(pack(f"\ufeff{TEXT}".encode()))
         os.utime(tmp_path / name, (0, START.timestamp()))
     records = read_archives(spark, str(tmp_path))
     assert texts(records) == sorted(RECORDS * 4)

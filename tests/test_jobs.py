@@ -1,7 +1,6 @@
 """The batch jobs, run as a user runs them: their tables, reruns and restarts."""
 
 import shutil
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +12,10 @@ from rookwatch.jobs.study import run_study
 from rookwatch.operators.histories import history_games
 from rookwatch.queries import accounts, archives, clocks, cohorts, jobs, players, reports, screening
 from rookwatch.queries.dataset import Dataset
-from rookwatch.sources.store import read_table, table_path
+from rookwatch.sources.store import read_table, table_path, write_table
 from tests.compare import assert_same_rows, by_key, rows_of, run_sql
 from tests.failures import stopped_after_writing
-from tests.rows import game, games_frame, record
+from tests.rows import game, games_frame, record, write_folder
 
 STUDY_TABLES = {
     "histories": players.PLAYER_HISTORIES_SQL,
@@ -90,13 +89,22 @@ def test_a_stopped_study_goes_on_where_it_stopped(
         assert_same_rows(read_table(spark, str(tmp_path), name), read_table(spark, study, name))
 
 
-def test_a_half_written_table_and_new_limits_make_stages_run_again(
-    spark, odd_folder, archive_folder, study, tmp_path
+def test_a_half_written_table_is_written_again(spark, odd_folder, archive_folder, study, tmp_path):
+    output = shutil.copytree(study, str(tmp_path / "copy"))
+    failing = read_table(spark, study, "cohort_tests").withColumn("t", F.expr("1 / (n_other * 0)"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_table(failing, output, "cohort_tests")
+    assert run_study(spark, archive_folder, odd_folder, output) == ["report", "verdicts"]
+    assert read_table(spark, output, "cohort_tests").count() == 3
+
+
+def test_new_replies_and_limits_repeat_the_stages_after_them(
+    spark, archive_folder, study, tmp_path
 ):
     output = shutil.copytree(study, str(tmp_path / "copy"))
-    arguments = spark, archive_folder, odd_folder, output
-    Path(table_path(output, "cohort_tests"), "_SUCCESS").unlink()
-    assert run_study(*arguments) == ["report", "verdicts"]
+    arguments = spark, archive_folder, write_folder(tmp_path / "no replies"), output
+    assert run_study(*arguments)[0] == "confirmation"
+    assert read_table(spark, output, "confirmed").isEmpty()
     assert run_study(*arguments, Limits(active_above=10_000))[0] == "screening"
     assert read_table(spark, output, "flagged_players").isEmpty()
 

@@ -71,7 +71,7 @@ def test_tags_are_whole_lines_and_the_first_counts(spark):
     expected = {
         '\n[White "ann"]\n[White "bob"]': "ann",
         '\n[White ""]\n[White "bob"]': None,
-        '\n[White "a \\"b\\"] c "] \t\n': 'a \\"b\\"] c ',
+        '\n[White "a \\"b\\"] c\u2028"] \t\n': 'a \\"b\\"] c\u2028',
         '\n[White "ann"] x\n[White "bob"]': "bob",
         '\n[white "ann"]\n [White "ann"]\n[White  "ann"]\n[WhiteElo "1"]': None,
     }
