@@ -68,10 +68,12 @@ def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float =
     listed = F.coalesce(F.avg("elo"), F.lit(DEFAULT_ELO)).alias("listed_elo")
     players = Lookup(scored.groupBy("player").agg(F.count("*").alias("games"), listed))
 
-    value, theirs, won = F.col("value"), F.col("opponent_value"), F.col("points")
+    # The sums are taken for each edge's `opponent`, by whom the last join has grouped the edges.
+    value, opponent_value = F.col("value"), F.col("opponent_value")
+    lost, won = F.col("points"), F.col("meetings") - F.col("points")
     upsets = (
-        F.sum(won * expected_points(theirs, value)).alias("for"),
-        F.sum((F.col("meetings") - won) * expected_points(value, theirs)).alias("against"),
+        F.sum(won * expected_points(value, opponent_value)).alias("for"),
+        F.sum(lost * expected_points(opponent_value, value)).alias("against"),
     )
     prior_for = expected_points(F.col("listed_elo"), value)
     prior_against = expected_points(value, F.col("listed_elo"))
@@ -86,7 +88,8 @@ def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float =
 
         def update(state: DataFrame) -> DataFrame:
             meetings = links.with_both_ends(state.select("player", "value"))
-            return _attach(state, meetings.groupBy("player").agg(*upsets)).withColumns(outcome)
+            sums = meetings.groupBy(F.col("opponent").alias("player")).agg(*upsets)
+            return _attach(state, sums).withColumns(outcome)
 
         start = {"value": F.col("listed_elo"), "weight": F.col("games") + 2}
         solved = solve_fixed_point(players.table.withColumns(start), update)

@@ -44,7 +44,8 @@ def case_files(games: DataFrame, suspects: DataFrame, limits: Limits = DEFAULT_L
         F.array(*(F.when(F.expr(test), name) for name, test in SIGNALS.items()))
     )
     files = files.fillna(0, ["infractions", "longest_streak", "moves"]).withColumn("signals", found)
-    return numbered(files, F.size("signals").desc(), F.desc("z"), "player")
+    # The last digits of a sum depend on the order of the tasks, and must not decide a place.
+    return numbered(files, F.size("signals").desc(), F.round("z", 6).desc(), "player")
 
 
 def corrected_standings(games: DataFrame, confirmed: DataFrame, places: int = 3) -> DataFrame:

@@ -121,7 +121,8 @@ def similar_repertoires(
     held = common.select("player", "line")
     shared = F.col("shared_lines")
     return (
-        candidates.join(held, "player")
+        Lanes(held, "player")
+        .join(held, candidates, "player", "inner", spread_by="line")
         .join(held.toDF("other", "line"), ["other", "line"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_lines"))

@@ -6,14 +6,16 @@ partly built in, and a small p-value for them is no independent evidence.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookwatch.functions.distributions import lower_tail, student_two_sided
 from rookwatch.functions.numbers import hundredths_of
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.cohorts import COMPARED_METRICS, CONFIRMED, OTHER, of_cohort
-from rookwatch.plans.summaries import grid, metric_values
+from rookwatch.plans.blocks import running, total, value_blocks
+from rookwatch.plans.lineage import materialize
+from rookwatch.plans.summaries import METRIC_BLOCK_WIDTH, grid, metric_values
 from rookwatch.session import shuffle_partitions
 
 # The most distinct values whose draws a task holds at once.
@@ -67,11 +69,11 @@ def cohort_rank_test(compared: DataFrame) -> DataFrame:
         .groupBy("metric", "value")
         .agg(*(F.count(of_cohort(cohort, "value")).alias(cohort) for cohort in (OTHER, CONFIRMED)))
     )
-    # Values have at most two decimals, so their scale bounds the window.
-    others_up_to = F.sum(OTHER).over(Window.partitionBy("metric").orderBy("value"))
+    blocked = value_blocks(materialize(histogram), "value", METRIC_BLOCK_WIDTH)
     tied = (F.col(OTHER) + F.col(CONFIRMED)).cast("double")
     sums = (
-        histogram.withColumn("beaten", others_up_to - F.col(OTHER) / 2)
+        running(blocked, ["metric"], ["value"], others_up_to=total(OTHER))
+        .withColumn("beaten", F.col("others_up_to") - F.col(OTHER) / 2)
         .groupBy("metric")
         .agg(
             F.sum(OTHER).alias("n_other"),

@@ -31,7 +31,7 @@ def value_blocks(rows: DataFrame, value: str, width: float) -> DataFrame:
 
     This suits histograms of rounded values, where a stretch has a fixed number of values.
     """
-    return rows.withColumn(BLOCK, F.floor(F.col(value) / width))
+    return rows.withColumn(BLOCK, F.zeroifnull(F.floor(F.col(value) / width)))
 
 
 class Span(Enum):

@@ -106,15 +106,15 @@ class Lookup:
         return Lanes(facts, on).join(facts, table, on, how, spread_by)
 
     def join_both_ends(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on `player` and again on `opponent`, which adds columns as `opponent_<name>`."""
+        """Join on `opponent`, which adds columns as `opponent_<name>`, and then on `player`."""
         own, theirs = self._renamed("player", ""), self._renamed("opponent", "opponent_")
         if self.is_small:
-            joined = facts.join(F.broadcast(own), "player", how)
-            return joined.join(F.broadcast(theirs), "opponent", how)
+            joined = facts.join(F.broadcast(theirs), "opponent", how)
+            return joined.join(F.broadcast(own), "player", how)
         lanes = Lanes(facts.select(F.explode(F.array("player", "opponent")).alias("end")), "end")
         whole_row = F.struct(*facts.columns)
-        joined = lanes.join(facts, own, "player", how, spread_by=whole_row)
-        return lanes.join(joined, theirs, "opponent", how, spread_by=whole_row)
+        joined = lanes.join(facts, theirs, "opponent", how, spread_by=whole_row)
+        return lanes.join(joined, own, "player", how, spread_by=whole_row)
 
     def prefilter(self, facts: DataFrame, *keys: Column) -> DataFrame:
         """Drop the facts that none of `keys` can match, if that needs no shuffle.

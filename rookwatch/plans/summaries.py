@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rookwatch.plans.blocks import Span, running, total, value_blocks
+from rookwatch.plans.lineage import materialize
+
+# Metrics have at most two decimals, so a block of this width has at most 10,000 distinct values.
+METRIC_BLOCK_WIDTH = 100
+
 
 def grid(spark: SparkSession, **axes: Sequence) -> DataFrame:
     """One row per combination of the given constants: the rows that a report always has."""
@@ -23,8 +29,8 @@ def metric_values(table: DataFrame, keys: Sequence[str], metrics: Sequence[str])
 def cumulate(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """To the `copies` of each `value` in a group, add those `at_or_below` it, `n` and `mean`.
 
-    The window sees each distinct value once. Values here are whole seconds, whole points or
-    hundredths, so their scale bounds it, and not the number of games or players.
+    A task gets all distinct values of a group. So this is for short scales, such as the seconds on
+    a clock or the 101 rounded win rates.
     """
     ascending = Window.partitionBy(*keys).orderBy("value")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -51,7 +57,8 @@ def deviation() -> Column:
 def summarise(values: DataFrame, groups: DataFrame, percents: Sequence[int]) -> DataFrame:
     """One row for each row of `groups`, with its `size` and its number `n` of non-null values.
 
-    Over those, it has the exact percentiles, `max`, `mean` and the sample `stddev`.
+    Over those, it has the exact percentiles, `max`, `mean` and the sample `stddev`. However many
+    distinct values a group has, a task gets only a block of them.
     """
     keys = groups.columns
     histogram = (
@@ -60,8 +67,16 @@ def summarise(values: DataFrame, groups: DataFrame, percents: Sequence[int]) ->
         .groupBy(*keys, "value")
         .agg(F.count("member").alias("members"), F.count("value").alias("copies"))
     )
+    cumulated = running(
+        value_blocks(materialize(histogram), "value", METRIC_BLOCK_WIDTH),
+        keys,
+        ["value"],
+        at_or_below=total("copies"),
+        n=total("copies", Span.WHOLE),
+        value_sum=total(F.col("value") * F.col("copies"), Span.WHOLE),
+    )
     return (
-        cumulate(histogram, keys)
+        cumulated.withColumn("mean", F.try_divide("value_sum", "n"))
         .groupBy(*keys)
         .agg(
             F.sum("members").alias("size"),

@@ -32,7 +32,8 @@ files AS (
               || if(longest_streak >= 10, ['long_streak'], [])
               || if(variation < 0.5 AND moves >= 100, ['even_pace'], []) AS signals
     FROM evidence)
-SELECT *, row_number() OVER (ORDER BY len(signals) DESC, z DESC, player) AS place FROM files"""
+SELECT *, row_number() OVER (ORDER BY len(signals) DESC, round(z, 6) DESC, player) AS place
+FROM files"""
 
 
 def corrected_standings(spark: SparkSession, folder: str) -> DataFrame:
