@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def integer_or_null(text: Column) -> Column:
     """Read an optional sign and one to nine digits; anything else, like `?`, gives null."""
-    return F.regexp_extract(text, r"\A[+-]?\d{1,9}\z", 0).try_cast("int")
+    return F.when(text.rlike(r"\A[+-]?\d{1,9}\z"), text.try_cast("int"))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -66,7 +66,8 @@ def update_player_totals(games: DataFrame, folder: str, limits: Limits = DEFAULT
     totals = totals_table(spark, folder)
     ledger = UpsertTable(spark, f"{folder}/counted_games", _COUNTED_GAMES, ["game_id"])
     version = totals.next_version()
-    added = ledger.upsert(games, version)
+    ledger.upsert(games, version)
+    added = ledger.read_changes(version)
     replaced = ledger.read_matching(added.select("game_id"), before=version)
 
     def share(counted: DataFrame, sign: int) -> DataFrame:
@@ -79,9 +80,9 @@ def update_player_totals(games: DataFrame, folder: str, limits: Limits = DEFAULT
     return version
 
 
-def stored_player_stats(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+def stored_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics of everyone who has games in the stored totals."""
-    totals = totals_table(spark, folder).read(before)
+    totals = totals_table(spark, folder).read()
     return stats_from_totals(totals.where(F.col("games_played") > 0))
 
 

@@ -69,7 +69,7 @@ def best_records(records: DataFrame, id_tag: str = "GameId") -> DataFrame:
     )
 
 
-def typed_games(best: DataFrame) -> DataFrame:
+def typed_games(best: DataFrame, *carry: str) -> DataFrame:
     """Parse the rows of `best_records`. A number or date that cannot be read becomes null."""
     return with_movetext(with_tags(best)).select(
         "game_id",
@@ -88,6 +88,7 @@ def typed_games(best: DataFrame) -> DataFrame:
         "movetext",
         F.col("received_at").alias("stored_at"),
         winner(F.col("result")).alias("winner"),
+        *carry,
     )
 
 

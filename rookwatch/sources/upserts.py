@@ -1,34 +1,38 @@
 """A keyed Parquet table that takes upserts without being rewritten."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rookwatch.plans.joins import Lookup
 from rookwatch.sources import files
 from rookwatch.sources.parquet import SUCCESS_MARKER, replace_table
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Each upsert is one folder, `changes/<version>`, and a key's newest row is the valid one.
+    """Each upsert is a numbered version with its own folder, and a key's newest row is valid.
 
     A version counts only once its success marker exists, and writing it again replaces it. So a
     stopped upsert loses nothing, and a repeated stream batch changes nothing. Readers that pass
     `before` see the table as it was before that version, whether or not a first attempt at it got
-    through. After every `fold_every` upserts the whole table is stored as `snapshots/<version>`,
-    where later reads start; older folders are left to a retention policy. There must be only one
-    writer at a time.
+    through. There must be only one writer at a time.
+
+    Folders are named `<first version>-<last version>`. Every `fold_every` folders of one length
+    are folded into a longer one, so reads open few folders and old rows are seldom written again.
+    The folders that a fold covers are left to a retention policy.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    fold_every: int | None = 24
+    fold_every: int = 16
 
     @cached_property
     def columns(self) -> list[str]:
@@ -37,72 +41,85 @@ class UpsertTable:
 
     def next_version(self) -> int:
         """The number after the last finished version; 0 for a new table."""
-        return max(self._versions("changes") + self._versions("snapshots"), default=-1) + 1
-
-    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store at most one row per key, and return the stored rows.
+        return max((versions.stop for versions in self._live()), default=0)
 
-        A row with `removed` set to true deletes its key.
-        """
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Store at most one row per key. A row with `removed` set to true deletes its key."""
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
         stamps = removed.alias("removed"), F.lit(version).cast("bigint").alias("version")
-        folders = [*self._live_folders(before=version), f"{self.path}/changes/{version}"]
-        replace_table(rows.select(*self.columns, *stamps), folders[-1])
-        if self.fold_every and len(folders) > self.fold_every:
-            replace_table(self._current(folders), f"{self.path}/snapshots/{version}")
-        return self.read_changes(version)
-
-    def read_changes(self, version: int) -> DataFrame:
-        """The rows that one upsert stored."""
-        rows = self._scan([f"{self.path}/changes/{version}"])
-        return rows.where(~F.col("removed")).select(*self.columns)
-
-    def read(self, before: int | None = None) -> DataFrame:
+        end = version + 1
+        replace_table(rows.select(*self.columns, *stamps), self._folder(range(version, end)))
+
+        length = 1
+        while end % (length * self.fold_every) == 0:
+            length *= self.fold_every
+        if length > 1:
+            fold = range(end - length, end)
+            parts = [part for part in self._live(before=version) if part.start in fold]
+            folded = self._newest(self._scan([*parts, range(version, end)]))
+            replace_table(folded, self._folder(fold))
+
+    def read(self, before: float = math.inf) -> DataFrame:
         """The whole table."""
         return self.read_with_versions(before).drop("version")
 
-    def read_with_versions(self, before: int | None = None) -> DataFrame:
+    def read_with_versions(self, before: float = math.inf) -> DataFrame:
         """The whole table, with the `version` that wrote each row."""
-        return self._current(self._live_folders(before)).select(*self.columns, "version")
+        live = self._live(before)
+        # The oldest folder is usually by far the largest, so it is only filtered, never sorted.
+        rows = self._scan(live[:1])
+        if len(live) > 1:
+            later = self._scan(live[1:])
+            untouched = rows.join(later.select(*self.key), list(self.key), "left_anti")
+            rows = untouched.unionByName(self._newest(later))
+        return self._present(rows, "version")
 
-    def read_matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match a row of `keys`, whose columns are all or part of the key."""
-        rows = self._scan(self._live_folders(before))
-        matching = rows.join(keys.distinct(), keys.columns, "left_semi")
-        return self._newest(matching).where(~F.col("removed")).select(*self.columns)
+    def read_changes(self, version: int) -> DataFrame:
+        """The rows that one upsert stored."""
+        return self._present(self._scan([range(version, version + 1)]))
+
+    def read_matching(
+        self, keys: DataFrame, before: float = math.inf, only: Column | None = None
+    ) -> DataFrame:
+        """The rows that match the single column of `keys`, which is all or part of the key.
 
-    def read_log(self, before: int | None = None) -> DataFrame:
+        If the keys are few, the table is not shuffled. The filter `only` goes to the scan, so it
+        must hold for the newest row of a key whenever it holds for an older one.
+        """
+        live = self._live(before)
+        rows = self._scan(live) if only is None else self._scan(live).where(only)
+        if live:
+            wanted = Lookup(keys.distinct(), *keys.columns)
+            rows = self._newest(wanted.join(rows, "left_semi", spread_by=self.key[-1]))
+        return self._present(rows)
+
+    def read_log(self, before: float = math.inf) -> DataFrame:
         """The current rows and some that they replaced: a plain scan, without a shuffle."""
-        rows = self._scan(self._live_folders(before))
-        return rows.where(~F.col("removed")).select(*self.columns)
-
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        finished = files.folders_holding(self.spark, f"{self.path}/{kind}", SUCCESS_MARKER)
-        return sorted(v for v in map(int, finished) if before is None or v < before)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        snapshots = self._versions("snapshots", before)[-1:]
-        changes = [v for v in self._versions("changes", before) if v > max(snapshots, default=-1)]
-        return [
-            *(f"{self.path}/snapshots/{version}" for version in snapshots),
-            *(f"{self.path}/changes/{version}" for version in changes),
-        ]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self._present(self._scan(self._live(before)))
+
+    def _live(self, before: float = math.inf) -> list[range]:
+        """The versions of the finished folders that no fold covers, oldest first."""
+        names = files.folders_holding(self.spark, self.path, SUCCESS_MARKER)
+        ends = [map(int, name.split("-")) for name in names]
+        finished = [range(first, last + 1) for first, last in ends if last < before]
+        live: list[range] = []
+        for versions in sorted(finished, key=lambda versions: (versions.start, -len(versions))):
+            if not live or versions.start not in live[-1]:
+                live.append(versions)
+        return live
+
+    def _folder(self, versions: range) -> str:
+        return f"{self.path}/{versions[0]}-{versions[-1]}"
+
+    def _scan(self, parts: Sequence[range]) -> DataFrame:
         schema = f"{self.schema}, removed boolean, version bigint"
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
-
-    def _current(self, folders: Sequence[str]) -> DataFrame:
-        # The oldest folder is usually by far the largest, so it is only filtered, never sorted.
-        rows = self._scan(folders[:1])
-        if len(folders) > 1:
-            later = self._scan(folders[1:])
-            untouched = rows.join(later.select(*self.key), list(self.key), "left_anti")
-            rows = untouched.unionByName(self._newest(later))
-        return rows.where(~F.col("removed"))
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, parts))
+        return rows if parts else rows.limit(0)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
         ranked = rows.withColumn("age", F.row_number().over(newest_first))
         return ranked.where(F.col("age") == 1).drop("age")
+
+    def _present(self, rows: DataFrame, *extra: str) -> DataFrame:
+        return rows.where(~F.col("removed")).select(*self.columns, *extra)

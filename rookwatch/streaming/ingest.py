@@ -7,13 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.games import is_slow
 from rookwatch.operators.records import best_records, typed_games
+from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import materialize_measured
 from rookwatch.schemas import PARSED_GAMES
 from rookwatch.sources.archives import delivered_records
 from rookwatch.sources.upserts import UpsertTable
 from rookwatch.streaming.runner import start
 
-_BEST_RECORDS = "game_id string, complete boolean, received_at timestamp, record string"
+_BEST_RECORDS = """
+    game_id string, complete boolean, received_at timestamp, record string, was_known boolean"""
 
 
 def slow_game_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -32,13 +34,11 @@ def start_ingest(
     def handle(records: DataFrame, batch: int) -> None:
         spark = records.sparkSession
         best = UpsertTable(spark, f"{output}/best_records", _BEST_RECORDS, ["game_id"])
-        known = best.read_log(before=batch)
-        games = typed_games(best.upsert(_improvements(best_records(records), known), batch))
-        games = games.withColumn("removed", ~is_slow(limits).eqNullSafe(True))
-        no_longer_slow = games.where("removed").join(known, "game_id", "left_semi")
-        changes = games.where(~F.col("removed")).unionByName(
-            no_longer_slow.select("game_id", "removed"), allowMissingColumns=True
-        )
+        improved = _improvements(best_records(records), best.read_log(before=batch))
+        best.upsert(improved, batch)
+        games = typed_games(best.read_changes(batch), "was_known")
+        removed = ~is_slow(limits).eqNullSafe(True)
+        changes = games.withColumn("removed", removed).where(~removed | F.col("was_known"))
         slow_game_table(spark, output).upsert(changes, batch)
 
     writer = delivered_records(deliveries).writeStream.foreachBatch(handle)
@@ -46,7 +46,7 @@ def start_ingest(
 
 
 def _improvements(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The arrived records that beat every known record of their game.
+    """The arrived records that beat every known one of their game, and whether it `was_known`.
 
     Texts decide only between records received at the same instant. So only the known texts from
     this batch's period are read, and of all others just the three narrow columns.
@@ -54,12 +54,17 @@ def _improvements(arrived: DataFrame, known: DataFrame) -> DataFrame:
     micros = F.unix_micros("received_at")
     arrived, period = materialize_measured(arrived, first=F.min(micros), last=F.max(micros))
     first, last = (F.timestamp_micros(F.lit(period[end] or 0)) for end in ("first", "last"))
-    known = known.toDF(*(f"known_{name}" for name in known.columns))
+    known = Lookup(arrived.select("game_id"), "game_id").prefilter(known, F.col("game_id"))
 
-    same_game = F.col("game_id") == F.col("known_game_id")
     rank = F.struct("complete", "received_at")
-    known_rank = F.struct("known_complete", "known_received_at")
-    loses_tie = (known_rank == rank) & (F.col("known_record") >= F.col("record"))
-    rivals = known.where(F.col("known_received_at").between(first, last))
-    ahead = arrived.join(known, same_game & (known_rank > rank), "left_anti")
-    return ahead.join(rivals, same_game & loses_tie, "left_anti")
+    full_rank = F.struct("complete", "received_at", "record")
+    ranks = known.groupBy("game_id").agg(F.max(rank).alias("known"))
+    contemporaries = known.where(F.col("received_at").between(first, last))
+    rivals = contemporaries.groupBy("game_id").agg(F.max(full_rank).alias("rival"))
+    beaten = (F.col("known") > rank) | (F.col("rival") >= full_rank)
+    return (
+        arrived.join(ranks, "game_id", "left")
+        .join(rivals, "game_id", "left")
+        .where(~beaten.eqNullSafe(True))
+        .withColumn("was_known", F.col("known").isNotNull())
+    )

@@ -13,7 +13,7 @@ from rookwatch.operators.games import both_sides, human_sides, slow_games
 from rookwatch.operators.players import player_totals
 from rookwatch.operators.screening import meets_flagging_rule
 from rookwatch.plans.blocks import range_blocks, running, total
-from rookwatch.plans.lineage import materialize
+from rookwatch.plans.lineage import materialize, materialize_measured
 from rookwatch.sources.upserts import UpsertTable
 from rookwatch.streaming.runner import start
 
@@ -69,8 +69,12 @@ def start_play_sessions(
         # Games within one period of the gap's length always share a session. Merging them first
         # leaves even the busiest player with no more rows than the calendar has periods.
         periods = sides.groupBy("player", period_number("first_at", gap).alias("period"))
-        arrived = materialize(periods.agg(*_session_sums()).drop("period"))
-        stored = sessions.read_matching(arrived.select("player"), before=batch)
+        arrived, measured = materialize_measured(
+            periods.agg(*_session_sums()).drop("period"), earliest=F.min(F.unix_micros("first_at"))
+        )
+        # Sessions that ended long before this batch's games cannot change, and are not read.
+        in_reach = F.col("last_at") >= F.timestamp_micros(F.lit((measured["earliest"] or 0) - gap))
+        stored = sessions.read_matching(arrived.select("player"), before=batch, only=in_reach)
         sessions.upsert(_changed_sessions(stored, arrived, gap), batch)
 
     dated = slow_games(games, limits).where(F.col("started_at").isNotNull())

@@ -18,8 +18,7 @@ _WATCHED = """
 
 def watched_table(spark: SparkSession, output: str) -> UpsertTable:
     """The watched sides so far. Rows are only ever added, so `read_log` gives the table."""
-    path = f"{output}/watched_move_times"
-    return UpsertTable(spark, path, _WATCHED, ["game_id", "side"], fold_every=None)
+    return UpsertTable(spark, f"{output}/watched_move_times", _WATCHED, ["game_id", "side"])
 
 
 def start_watchlist_move_times(

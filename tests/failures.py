@@ -14,10 +14,9 @@ def stopped_after_writing(table_name: str) -> Iterator[None]:
     upsert = UpsertTable.upsert
 
     def upsert_and_fail(table, rows, version):
-        stored = upsert(table, rows, version)
+        upsert(table, rows, version)
         if table.path.endswith(f"/{table_name}"):
             raise RuntimeError("stopped on purpose")
-        return stored
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(UpsertTable, "upsert", upsert_and_fail)

@@ -49,7 +49,7 @@ def test_a_table_comes_from_the_first_folder_that_has_it(spark, tmp_path):
         read_table(spark, folders, "suspects")
 
 
-@pytest.mark.parametrize("fold_every", [None, 2])
+@pytest.mark.parametrize("fold_every", [2, 3, 16])
 def test_upserts_act_like_updates_of_a_dictionary(spark, tmp_path, fold_every):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["name"], fold_every)
     loads = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": None}, {}, {"a": 5, "c": None}, {"d": 6}]
@@ -67,12 +67,21 @@ def test_upserts_act_like_updates_of_a_dictionary(spark, tmp_path, fold_every):
     assert dict(table.read().collect()) == {"a": 5, "b": 2, "d": 6}
 
 
+def test_folds_leave_old_rows_alone_and_can_be_repeated(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["name"], fold_every=2)
+    for version in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.upsert(frame(spark, [(str(version), version)], PAIRS), version)
+    rows = table.read_log()
+    assert {path.split("/")[-2] for path in rows.inputFiles()} == {"0-3", "4-5", "6-6"}
+    assert sorted(row.value for row in rows.collect()) == list(range(7))
+
+
 def test_a_half_written_upsert_is_ignored_and_then_replaced(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["name"])
     table.upsert(frame(spark, [("a", 1)], PAIRS), 0)
-    (tmp_path / "changes" / "1").mkdir()
+    (tmp_path / "1-1").mkdir()
     stray = arrow_table([("a", 9, False, 1)], f"{PAIRS}, removed boolean, version bigint")
-    pq.write_table(stray, tmp_path / "changes" / "1" / "part-0.parquet")
+    pq.write_table(stray, tmp_path / "1-1" / "part-0.parquet")
     assert (table.read().collect(), table.next_version()) == ([("a", 1)], 1)
 
     table.upsert(frame(spark, [("b", 2)], PAIRS), 1)
