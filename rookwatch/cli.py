@@ -102,8 +102,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
                 described = {"default": field.default, "help": f"default: {field.default}"}
                 group.add_argument(_flag(field.name), type=field.type, **described)
         elif name != "spark":
-            required = parameter.default is parameter.empty
-            command.add_argument(_flag(name), required=required, **_OPTIONS[name])
+            is_required = parameter.default is parameter.empty
+            presence = {"required": True} if is_required else {"default": parameter.default}
+            command.add_argument(_flag(name), **presence, **_OPTIONS[name])
 
 
 def _flag(name: str) -> str:

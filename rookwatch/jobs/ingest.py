@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.games import both_sides, slow_games
-from rookwatch.operators.histories import history_pages, player_histories
+from rookwatch.operators.histories import MOST_GAMES_PER_ROW, player_histories
 from rookwatch.operators.players import bot_accounts, player_stats
 from rookwatch.operators.records import parse_games
 from rookwatch.plans.lineage import materialize
@@ -17,7 +17,7 @@ def build_games_and_histories(
     archives: str,
     output: str,
     limits: Limits = DEFAULT_LIMITS,
-    page_size: int | None = None,
+    page_size: int = MOST_GAMES_PER_ROW,
 ) -> None:
     """Store the slow `games` of the PGN files below `archives`, and the players' `histories`."""
     store_histories(store_games(spark, archives, output, limits), output, page_size)
@@ -39,11 +39,9 @@ def store_games(
     return write_table(games, output, "games")
 
 
-def store_histories(games: DataFrame, output: str, page_size: int | None = None) -> None:
-    """Store `histories`: a row per player or, with `page_size`, as many rows as a player needs."""
-    sides = both_sides(games)
-    histories = history_pages(sides, page_size) if page_size else player_histories(sides)
-    write_table(histories, output, "histories")
+def store_histories(games: DataFrame, output: str, page_size: int = MOST_GAMES_PER_ROW) -> None:
+    """Store `histories`, with at most `page_size` games in a row."""
+    write_table(player_histories(both_sides(games), page_size), output, "histories")
 
 
 def store_players(games: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from rookwatch.jobs import analysis, ingest
 from rookwatch.limits import DEFAULT_LIMITS, Limits
+from rookwatch.operators.histories import MOST_GAMES_PER_ROW
 from rookwatch.sources import files
 from rookwatch.sources.store import find_table, read_table, table_path
 
@@ -33,7 +34,7 @@ def run_study(
     lookups: str,
     output: str,
     limits: Limits = DEFAULT_LIMITS,
-    page_size: int | None = None,
+    page_size: int = MOST_GAMES_PER_ROW,
 ) -> list[str]:
     """Run the whole study, or what is left of it, from archives to a verdict per player.
 
@@ -46,7 +47,7 @@ def run_study(
         archives: The folder of PGN files.
         lookups: The folder that holds the table `lookup_replies`.
         output: The folder for all results.
-        page_size: Most games in one row of a history; by default a player has one row.
+        page_size: Most games in one row of a history.
 
     Returns:
         The names of the stages that were run.
@@ -78,7 +79,7 @@ def _stages(
     lookups: str,
     output: str,
     limits: Limits,
-    page_size: int | None,
+    page_size: int,
 ) -> list[Stage]:
     replies = find_table(spark, lookups, "lookup_replies")
     stored_games = partial(read_table, spark, output, "games")

@@ -18,8 +18,8 @@ def all_queries() -> dict[str, Query]:
     for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         module = importlib.import_module(entry.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            parameters = list(inspect.signature(function).parameters)
-            if parameters == ["spark", "folder"] and not name.startswith("_"):
+            is_own = function.__module__ == entry.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters) == ["spark", "folder"]:
                 found[name] = function
     return dict(sorted(found.items()))
 

@@ -22,6 +22,11 @@ def rows_of(table: DataFrame) -> list[dict]:
     return table.toArrow().to_pylist()
 
 
+def tuples(table: DataFrame) -> list[tuple]:
+    """A DataFrame's rows as plain tuples, sorted."""
+    return sorted(tuple(row) for row in table.collect())
+
+
 def by_key(table: DataFrame | Iterable[dict], key: str = "player") -> dict:
     """The rows by a column that must be unique."""
     rows = rows_of(table) if isinstance(table, DataFrame) else list(table)

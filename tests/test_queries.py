@@ -1,6 +1,8 @@
 """Every ready-made query gives the rows of the SQL that states it, on usual and on odd tables."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -55,3 +57,8 @@ def test_empty_tables(on_empty, empty_folder, name):
         assert_same_rows(rows, run_sql(empty_folder, stated_sql(QUERIES[name])))
     else:
         assert len(rows) == {"approx_band_summary": 6, "cohort_bootstrap": 3}.get(name, 0)
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == list(QUERIES)

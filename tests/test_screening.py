@@ -9,7 +9,7 @@ from rookwatch.operators import histories, players, reports, screening
 from rookwatch.operators.games import both_sides
 from rookwatch.queries.reports import elo_curve
 from rookwatch.queries.screening import flagged_players
-from tests.compare import by_key
+from tests.compare import by_key, tuples
 from tests.rows import at, frame, game, games_frame
 
 
@@ -17,10 +17,6 @@ def stats_of(spark, *rows):
     return frame(spark, rows, schemas.PLAYER_STATS)
 
 
-def tuples(table) -> list[tuple]:
-    return sorted(tuple(row) for row in table.collect())
-
-
 def test_ratios_are_rounded_half_up_exactly(spark):
     expected = {(23, 40): 0.58, (-23, 40): -0.58, (1, 200): 0.01, (1, 201): 0.0, (0, 0): None}
     ratios = frame(spark, expected, "a bigint, b bigint")
