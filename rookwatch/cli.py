@@ -70,13 +70,17 @@ _OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, in the current Spark session or a new one."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job = options.pop("job")
     limits = {
         field.name: options.pop(field.name) for field in fields(Limits) if field.name in options
     }
     if limits:
-        options["limits"] = Limits(**limits)
+        try:
+            options["limits"] = Limits(**limits)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rookwatch").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(job.__name__).getOrCreate()

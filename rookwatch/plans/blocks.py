@@ -105,23 +105,20 @@ def numbered(rows: DataFrame, *order: str | Column, name: str = "place") -> Data
     """Sort the rows and number them from 1, with a single shuffle of the rows.
 
     Generated ids are consecutive within a partition, so each sorted block only needs its offset.
-    There is one offset per shuffle partition, which bounds the broadcast.
+    Only the blocks' sizes are collected, of which there is one per shuffle partition.
     """
     ordered = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    offsets = (
-        ordered.groupBy(BLOCK)
-        .agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
-        .select(
-            BLOCK, (F.sum("size").over(Window.orderBy(BLOCK)) - F.col("last_id")).alias("shift")
-        )
-    )
-    return ordered.join(F.broadcast(offsets), BLOCK).select(
-        *rows.columns, (F.col(name) + F.col("shift")).alias(name)
-    )
+    blocks = sorted(ordered.groupBy(BLOCK).agg(F.count("*"), F.max(name)).collect())
+    offsets, rows_so_far = {}, 0
+    for block, size, last_id in blocks:
+        rows_so_far += size
+        offsets[block] = rows_so_far - last_id
+    listed = ", ".join(f"{offsets.get(block, 0)}L" for block in range(max(offsets, default=0) + 1))
+    return ordered.withColumn(name, F.col(name) + F.expr(f"array({listed})[{BLOCK}]")).drop(BLOCK)
 
 
 def _preceding(

@@ -110,7 +110,7 @@ def _chunked_records(chunks: DataFrame) -> DataFrame:
 def _cut(texts: DataFrame, text: Column) -> DataFrame:
     """One row per separator in `text`; what precedes the first one is no record."""
     pieces = F.split(F.replace(text, F.lit("\r")), re.escape(_SEPARATOR))
-    record = F.rtrim(F.concat(F.lit(RECORD_OPENING), "piece"), F.lit(" \t\n"))
+    record = F.expr(rf"trim(TRAILING ' \t\n' FROM '{RECORD_OPENING}' || piece)")
     return (
         texts.select("file_id", "received_at", F.posexplode(pieces).alias("position", "piece"))
         .where(F.col("position") > 0)

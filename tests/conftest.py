@@ -15,7 +15,8 @@ from tests.settings import AS_IF_LARGE, SESSION, changed
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    builder = session_builder("tests").master("local[*]").config(map=SESSION)
+    # A failed task gets a second attempt, as on a cluster.
+    builder = session_builder("tests").master("local[*,2]").config(map=SESSION)
     shared = str(tmp_path_factory.mktemp("shared"))
     session = builder.config("spark.checkpoint.dir", shared).getOrCreate()
     yield session
