@@ -40,7 +40,7 @@ def communities(
 def community_report(
     members: DataFrame, confirmed: DataFrame, level: float = 0.05, least_confirmed: int = 2
 ) -> DataFrame:
-    """Per community, its confirmed players against the share among all players.
+    """Per community, its confirmed players against the overall share; most unusual first.
 
     `p_value` is the chance of at least as many in a group of that size drawn at random. A
     community is `notable` if it is below `level`: a lead, not corrected for the many tests.
@@ -58,6 +58,7 @@ def community_report(
         .withColumn("lift", F.try_divide("confirmed_share", rate))
         .withColumn("p_value", binomial_at_least(hits, size, rate))
         .withColumn("notable", (hits >= least_confirmed) & (F.col("p_value") < level))
+        .orderBy("p_value", "community")
     )
 
 

@@ -1,8 +1,6 @@
 """Measures of playing strength that rest on results and not on the site's ratings."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookwatch.functions.results import ELO_SCALE, LOSS, WIN, expected_points, points
@@ -14,6 +12,7 @@ from rookwatch.plans.lineage import store
 
 # The rating of a player who never showed one.
 DEFAULT_ELO = 1500
+_HIGHEST_PLAUSIBLE_ELO = 4000
 
 # Passing scores on several times between two checkpoints needs hardly more steps in all.
 _STEPS_PER_UPDATE = 3
@@ -75,14 +74,7 @@ def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float =
         F.sum(won * expected_points(value, opponent_value)).alias("for"),
         F.sum(lost * expected_points(opponent_value, value)).alias("against"),
     )
-    prior_for = expected_points(F.col("listed_elo"), value)
-    prior_against = expected_points(value, F.col("listed_elo"))
-    up, down = F.col("for") + prior_for, F.col("against") + prior_against
-    step = F.coalesce(ELO_SCALE / 2 * (F.log10(up) - F.log10(down)), F.lit(math.inf))
-    # Only the imagined games pull a closed group into place, so a change must be small against
-    # their pull. Below 1e-10 it is lost in floating-point noise.
-    pull = F.try_divide(prior_for * prior_against * (up + down), 2 * up * down)
-    outcome = {"updated": value + step, "allowed": F.greatest(tolerance * pull, F.lit(1e-10))}
+    outcome = _strength_update(tolerance)
 
     with Links(_meetings(scored), players) as links:
 
@@ -91,7 +83,9 @@ def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float =
             sums = meetings.groupBy(F.col("opponent").alias("player")).agg(*upsets)
             return _attach(state, sums).withColumns(outcome)
 
-        start = {"value": F.col("listed_elo"), "weight": F.col("games") + 2}
+        # From an absurd listed rating, the way to the solution would take thousands of passes.
+        plausible = F.least(F.greatest("listed_elo", F.lit(0)), F.lit(_HIGHEST_PLAUSIBLE_ELO))
+        start = {"value": plausible, "weight": F.col("games") + 2}
         solved = solve_fixed_point(players.table.withColumns(start), update)
     strength = F.greatest(value, F.lit(floor))
     return solved.select("player", "games", "listed_elo", strength.alias("strength"))
@@ -113,11 +107,8 @@ def replay_ratings(
     players = store(
         clean.groupBy("player").agg(F.count("*").alias("games"), start_elo.alias("start_elo"))
     )
-    # Sorted by day, the stored table lets each step skip all other days.
     by_day = _meetings(clean.withColumn("day", period_number("started_at", MICROS_PER_DAY)), "day")
-    by_day = store(
-        by_day.repartitionByRange("day", "player", "opponent").sortWithinPartitions("day")
-    )
+    by_day = store(by_day.hint("rebalance", "day"), "day")
     days = by_day.agg(F.sort_array(F.collect_set("day"))).first()[0]
 
     expected = F.col("meetings") * expected_points(F.col("rating"), F.col("opponent_rating"))
@@ -133,6 +124,23 @@ def replay_ratings(
     return players.join(ratings.table.withColumnRenamed("rating", "final_elo"), "player")
 
 
+def _strength_update(tolerance: float) -> dict[str, Column]:
+    """From a player's upsets `for` and `against`, the `updated` value and the change `allowed`."""
+    value, listed = F.col("value"), F.col("listed_elo")
+    prior_for, prior_against = expected_points(listed, value), expected_points(value, listed)
+    up, down = F.col("for") + prior_for, F.col("against") + prior_against
+    # Far from the listed rating a prior underflows to 0, but its logarithm is known.
+    log_up = F.coalesce(F.log10(up), (listed - value) / ELO_SCALE)
+    log_down = F.coalesce(F.log10(down), (value - listed) / ELO_SCALE)
+    # Only the imagined games pull a closed group into place, so a change must be small against
+    # their pull. Below 1e-10 it is lost in floating-point noise.
+    pull = F.try_divide(prior_for * prior_against * (up + down), 2 * up * down)
+    return {
+        "updated": value + ELO_SCALE / 2 * (log_up - log_down),
+        "allowed": F.greatest(tolerance * pull, F.lit(1e-10)),
+    }
+
+
 def _attach(state: DataFrame, sums: DataFrame) -> DataFrame:
     """Join two tables of all players. The sums are partitioned by player already."""
     return state.join(sums.hint("merge"), "player")

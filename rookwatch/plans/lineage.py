@@ -30,10 +30,10 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write `rows` as a table in the shared folder and read them back."""
     path = new_work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

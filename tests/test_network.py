@@ -207,6 +207,16 @@ def test_strengths_of_a_pair_with_very_many_games(spark):
     assert strengths["bob"] == 400
 
 
+def test_strengths_with_absurd_listed_ratings(spark):
+    games = [game("ann", "bob", "0-1", white_elo=10**9) for _ in range(3)]
+    games += [game("ann", "bob", white_elo=10**9) for _ in range(3)]
+    games += [game("bob", "cyd", "1/2-1/2") for _ in range(4)]
+    games.append(game("giant", "cyd", white_elo=10**9))
+    strengths = column(ratings.player_strengths(sides_of(spark, games)), "strength")
+    assert strengths["giant"] == pytest.approx(10**9)
+    assert 6 * expectation(strengths["ann"], strengths["bob"]) == pytest.approx(3 + 1)
+
+
 def test_rating_replay(spark, either_size):
     excluded = {"p3", "chain2"}
     sides = [
