@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rookwatch.functions.distributions import binomial_at_least
 from rookwatch.graph.contraction import between_groups, final_groups
 from rookwatch.graph.network import Links, Network, both_ways
-from rookwatch.plans.joins import Lookup
+from rookwatch.plans.joins import Lanes, Lookup
 from rookwatch.plans.lineage import materialize, materialize_measured
 
 
@@ -80,11 +80,18 @@ def _move_nodes(edges: DataFrame, nodes: Lookup, volume: int, moves: int, level:
     with Links(outward, nodes) as links:
         for move in range(1, moves):
             chosen = materialize(_choose_groups(links, members, volume, toss=f"{level}.{move}"))
-            groups = chosen.groupBy("group").agg(F.sum("degree").alias("group_degree"))
-            members = Lookup(groups, "group").join(chosen, spread_by="player")
+            members = _with_group_degree(chosen, nodes)
         return Lookup(_choose_groups(links, members, volume, toss=f"{level}").drop("degree"))
 
 
+def _with_group_degree(chosen: DataFrame, nodes: Lookup) -> DataFrame:
+    """There are no more groups than nodes, so the nodes' measured size bounds a broadcast."""
+    groups = chosen.groupBy("group").agg(F.sum("degree").alias("group_degree"))
+    if nodes.is_small:
+        return chosen.join(F.broadcast(groups), "group")
+    return Lanes(chosen, "group").join(chosen, groups, "group", "inner", spread_by="player")
+
+
 def _choose_groups(links: Links, members: DataFrame, volume: int, toss: str) -> DataFrame:
     """Move each node to the neighbouring group, or keep it at `home`, where it gains most.
 
