@@ -91,7 +91,7 @@ def cohort_sizes(compared: DataFrame) -> DataFrame:
 
 
 def cohort_summary(compared: DataFrame) -> DataFrame:
-    """Exact quartiles, mean and deviation per cohort and metric."""
+    """Exact quartiles, mean and deviation per cohort and metric, also for an empty cohort."""
     groups = grid(compared.sparkSession, cohort=(CONFIRMED, OTHER), metric=COMPARED_METRICS)
     values = metric_values(compared, ["cohort"], COMPARED_METRICS)
     return summarise(values, groups, (25, 50, 75)).withColumnRenamed("size", "players").drop("max")

@@ -116,7 +116,7 @@ def other_move_times(
 def move_times_by_cohort(
     games: DataFrame, labels: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> dict[str, DataFrame]:
-    """The three tables above by their cohort, from a single pass over the movetext."""
+    """The bot, confirmed and other move times by cohort, from one pass over the movetext."""
     keys = "player", "game_id", "side"
     sides = both_sides(with_move_time_stats(timed_games(games, limits)), *STAT_COLUMNS)
     stored = store(with_cohort(sides.select(*keys, "seat", "base_seconds", *STAT_COLUMNS), labels))
