@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookwatch.graph.contraction import between_groups, final_groups
+from rookwatch.graph.contraction import between_groups, final_groups, last_groups
 from rookwatch.graph.network import Links, Network, both_ways
 from rookwatch.operators.cohorts import in_cohort
 from rookwatch.plans.joins import Lookup
@@ -13,23 +13,18 @@ _LAYERS_PER_PLAN = 32
 
 
 def components(network: Network) -> DataFrame:
-    """Each player's connected `component`, named after its least player, and its `members`.
-
-    Every node merges into its neighbour with the least hash, and the smaller network is treated
-    the same way until no link is left (Bögeholz et al., ICDE 2020). Even a long chain takes only
-    a logarithmic number of steps.
-    """
-    links, remaining = materialize_counted(both_ways(network.pairs.drop("games")))
-    levels: list[Lookup] = []
-    while remaining:
-        step = len(levels)
-        leader = F.min(F.least(_drawn("player", step), _drawn("opponent", step)))["name"]
-        levels.append(Lookup(links.groupBy("player").agg(leader.alias("group"))))
-        merged = between_groups(links, levels[-1]).where(F.col("player") != F.col("opponent"))
-        links, remaining = materialize_counted(merged.distinct())
+    """Each player's connected `component`, named after its least player, and its `members`."""
+    levels = _merge_neighbours(network.pairs.drop("games"))
     return final_groups(network.players, levels).withColumnRenamed("group", "component")
 
 
+def label_components(nodes: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+    """Add a `group` that nodes of any kind share if `pairs` of their keys connect them."""
+    levels = _merge_neighbours(pairs.toDF("player", "opponent"))
+    grouped = last_groups(nodes.withColumnRenamed(key, "player"), levels)
+    return grouped.withColumnRenamed("player", key)
+
+
 def hops_from(network: Network, sources: DataFrame) -> DataFrame:
     """Each player's `hops` to the `nearest` source, the least by name; null if there is no path.
 
@@ -74,6 +69,24 @@ def repeat_opponent_core(
     return degrees.join(network.players, "player").select(*degrees.columns, share)
 
 
+def _merge_neighbours(pairs: DataFrame) -> list[Lookup]:
+    """The levels that shrink each connected component to one node.
+
+    Every node merges into its neighbour with the least hash, and the smaller network is treated
+    the same way until no link is left (Bögeholz et al., ICDE 2020). Even a long chain takes only
+    a logarithmic number of steps.
+    """
+    links, remaining = materialize_counted(both_ways(pairs))
+    levels: list[Lookup] = []
+    while remaining:
+        step = len(levels)
+        leader = F.min(F.least(_drawn("player", step), _drawn("opponent", step)))["name"]
+        levels.append(Lookup(links.groupBy("player").agg(leader.alias("group"))))
+        merged = between_groups(links, levels[-1]).where(F.col("player") != F.col("opponent"))
+        links, remaining = materialize_counted(merged.distinct())
+    return levels
+
+
 def _next_layer(links: Links, layer: DataFrame, previous: DataFrame) -> DataFrame:
     """The neighbours of `layer` that are in neither layer, each with its least source."""
     offers = links.with_player(layer).selectExpr("opponent AS player", "nearest", "false AS seen")

@@ -18,8 +18,8 @@ def between_groups(edges: DataFrame, level: Lookup) -> DataFrame:
     return level.join_both_ends(edges).withColumns(ends).drop("group", "opponent_group")
 
 
-def final_groups(players: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
-    """Each player's last `group`, under its least name, with the number of `members`.
+def last_groups(players: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
+    """Add each player's `group` after all levels.
 
     The levels are resolved from the smallest down, so each is joined only once.
     """
@@ -28,13 +28,17 @@ def final_groups(players: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
         if above is None:
             return nodes
         joined = above.join(nodes, "left", on="group", spread_by="player", prefix="next_")
-        return joined.select("player", F.coalesce("next_group", "group").alias("group"))
+        return joined.withColumn("group", F.coalesce("next_group", "group")).select(*nodes.columns)
 
     resolved = None
     for level in reversed(levels):
         resolved = Lookup(follow(level.table, resolved)) if resolved else level
-    singles = players.select("player", F.col("player").alias("group"))
-    grouped = materialize(follow(singles, resolved))
+    return follow(players.withColumn("group", F.col("player")), resolved)
+
+
+def final_groups(players: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
+    """Each player's last `group`, under its least name, with the number of `members`."""
+    grouped = materialize(last_groups(players.select("player"), levels))
     names = grouped.groupBy("group").agg(
         F.min("player").alias("name"), F.count("*").alias("members")
     )

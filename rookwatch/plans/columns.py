@@ -1,5 +1,7 @@
 """Computing a costly column only once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     filter through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once even where `body` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,7 +1,8 @@
 """Joins of large, skewed tables with tables that have one row per key."""
 
 import re
-from functools import reduce
+from collections.abc import Sequence
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from rookwatch.plans.lineage import materialize, materialize_measured
+from rookwatch.plans.sieves import BloomFilter
 from rookwatch.session import shuffle_partitions
 
 LANE = "lane"
@@ -117,18 +119,32 @@ class Lookup:
         return lanes.join(joined, own, "player", how, spread_by=whole_row)
 
     def prefilter(self, facts: DataFrame, *keys: Column) -> DataFrame:
-        """Drop the facts that none of `keys` can match, if that needs no shuffle.
+        """Drop, without a shuffle, facts that none of `keys` can match.
 
-        This only saves work on wide rows before they are narrowed; `join` must still follow.
+        A large table is represented by its Bloom filter, so some facts without a match may stay:
+        `join` must still follow.
         """
-        if not self.is_small:
-            return facts
-        joined = facts
-        for number, key in enumerate(keys):
-            known = F.broadcast(self.table.select(F.col(self.key).alias(f"match_{number}")))
-            joined = joined.join(known, key == F.col(f"match_{number}"), "left")
-        matches = [F.col(f"match_{number}").isNotNull() for number in range(len(keys))]
-        return joined.where(reduce(or_, matches)).select(*facts.columns)
+        probed, may_match = self._probe(facts, keys)
+        return probed.where(may_match).select(*facts.columns)
+
+    def bypass(self, facts: DataFrame, *keys: Column) -> DataFrame:
+        """The facts that `prefilter` drops. They have no match, so they need not be shuffled."""
+        probed, may_match = self._probe(facts, keys)
+        return probed.where(~may_match).select(*facts.columns)
+
+    @cached_property
+    def _bloom_filter(self) -> BloomFilter:
+        return BloomFilter(self.table, self.key, self.rows)
+
+    def _probe(self, facts: DataFrame, keys: Sequence[Column]) -> tuple[DataFrame, Column]:
+        names = [f"match_{number}" for number in range(len(keys))]
+        for name, key in zip(names, keys):
+            if self.is_small:
+                known = F.broadcast(self.table.select(F.col(self.key).alias(name)))
+                facts = facts.join(known, key == F.col(name), "left")
+            else:
+                facts = self._bloom_filter.probe(facts, key, name)
+        return facts, reduce(or_, [F.col(name).isNotNull() for name in names])
 
     def _renamed(self, key: str, prefix: str) -> DataFrame:
         return self.table.toDF(*(key if c == self.key else prefix + c for c in self.table.columns))

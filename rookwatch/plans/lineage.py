@@ -3,8 +3,8 @@
 Everything here is written below `spark.checkpoint.dir`, the folder that all machines share.
 """
 
+import os
 import re
-import tempfile
 import uuid
 from typing import Any
 
@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder.
+
+    A local session without one uses the folder named by `ROOKWATCH_WORK_DIR`, or else its
+    warehouse. A session on a cluster must have one.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rookwatch-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get("ROOKWATCH_WORK_DIR") or f"{warehouse}/rookwatch-work"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
