@@ -1,7 +1,6 @@
 """Joins of large, skewed tables with tables that have one row per key."""
 
 import re
-from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import or_
 
@@ -124,19 +123,16 @@ class Lookup:
         A large table is represented by its Bloom filter, so some facts without a match may stay:
         `join` must still follow.
         """
-        probed, may_match = self._probe(facts, keys)
+        probed, may_match = self.probe(facts, *keys)
         return probed.where(may_match).select(*facts.columns)
 
     def bypass(self, facts: DataFrame, *keys: Column) -> DataFrame:
         """The facts that `prefilter` drops. They have no match, so they need not be shuffled."""
-        probed, may_match = self._probe(facts, keys)
+        probed, may_match = self.probe(facts, *keys)
         return probed.where(~may_match).select(*facts.columns)
 
-    @cached_property
-    def _bloom_filter(self) -> BloomFilter:
-        return BloomFilter(self.table, self.key, self.rows)
-
-    def _probe(self, facts: DataFrame, keys: Sequence[Column]) -> tuple[DataFrame, Column]:
+    def probe(self, facts: DataFrame, *keys: Column) -> tuple[DataFrame, Column]:
+        """The facts with further columns, and a condition on them: whether a key may match."""
         names = [f"match_{number}" for number in range(len(keys))]
         for name, key in zip(names, keys):
             if self.is_small:
@@ -146,5 +142,9 @@ class Lookup:
                 facts = self._bloom_filter.probe(facts, key, name)
         return facts, reduce(or_, [F.col(name).isNotNull() for name in names])
 
+    @cached_property
+    def _bloom_filter(self) -> BloomFilter:
+        return BloomFilter(self.table, self.key, self.rows)
+
     def _renamed(self, key: str, prefix: str) -> DataFrame:
         return self.table.toDF(*(key if c == self.key else prefix + c for c in self.table.columns))
