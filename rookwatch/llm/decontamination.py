@@ -8,7 +8,7 @@ and the words themselves are compared. So nothing is missed and hash collisions
 Everything here runs in Spark's own functions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,38 +37,45 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     Further columns are ignored. No text is shuffled, only the words around likely hits.
     """
-    found = Lookup(_occurrences(docs, benchmark, window), "key")
-    sized = docs.select(document_key(), F.size(plain_words("text")).cast("long").alias("n_words"))
+    sizes, found = _search(docs, benchmark, window)
     hits, item_ids = (F.coalesce(name, F.array()).alias(name) for name in ("hits", "item_ids"))
     n_hit = F.zeroifnull("n_hit").alias("n_hit")
-    joined = sized.join(F.broadcast(found.table) if found.is_small else found.table, "key", "left")
-    return joined.select("key.doc_id", "n_words", hits, n_hit, item_ids)
+    return sizes.join(found, "key", "left").select("key.doc_id", "n_words", hits, n_hit, item_ids)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The unchanged rows in which `find_contamination` finds no hit."""
-    return without_documents(docs, _occurrences(docs, benchmark, window).select("key"))
+    _, found = _search(docs, benchmark, window)
+    return without_documents(docs, found.select("key"))
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """The `hits`, `n_hit` and `item_ids` of each document `key` that has any."""
+def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the texts: each row's `n_words`, and the hits of each `key` with any."""
     passages = Lookup(_windows(benchmark, window), "passage")
     words = F.split("passage", " ")
     lengths = passages.table.agg(F.collect_set(F.size(words))).first()[0]
     spans = sorted({_span(length, window) for length in lengths} or {window}, reverse=True)
     anchors = Lookup(_anchors(passages.table.select(words.alias("words")), spans), "fingerprint")
 
-    likely = anchors.prefilter(_fingerprints(docs, spans, window), F.col("fingerprint"))
+    picks, may_hit = anchors.probe(_fingerprints(docs, spans, window), F.col("fingerprint"))
+    is_heading = F.col("fingerprint").isNull() & (F.col("base") == 0)
     first = F.greatest(F.col("position") - window + 1, F.lit(0))
     likely = store(
-        likely.select(
+        picks.where(may_hit | is_heading).select(
             "key",
+            "n_words",
             "fingerprint",
             (F.col("base") + first).alias("base"),
             (F.col("position") - first).alias("position"),
-            F.slice("words", first + 1, 2 * window - 1).alias("words"),
+            F.slice("words", first + 1, F.when(may_hit, 2 * window - 1)).alias("words"),
         )
     )
+    sizes = likely.where(is_heading).select("key", "n_words")
+    return sizes, _extend(likely.where(~is_heading).drop("n_words"), anchors, passages)
+
+
+def _extend(likely: DataFrame, anchors: Lookup, passages: Lookup) -> DataFrame:
+    """Compare the words around each likely hit with the windows that have its fingerprint."""
     start, length = F.col("position") - F.col("offset"), F.col("length")
     in_text = (F.col("base") + start).cast("long")
     extended = (
@@ -124,41 +131,49 @@ def _anchors(windows: DataFrame, spans: Sequence[int]) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, spans: Sequence[int], window: int) -> DataFrame:
-    """Each `fingerprint` at its `position` in a stretch of `words` that begins at word `base`."""
+    """Each `fingerprint` at its `position` in a stretch of `words` that begins at word `base`.
+
+    Each stretch also has a row without a fingerprint, so that no document goes missing.
+    """
 
     def stretches(words: Column) -> Column:
+        n_words = F.size(words).cast("long").alias("n_words")
+
         def stretch(base: Column) -> Column:
             part = F.slice(words, base + 1, _STRETCH_WORDS + window - 1)
-            return F.struct(base.alias("base"), part.alias("words"))
+            return F.struct(n_words, base.alias("base"), part.alias("words"))
 
         return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_STRETCH_WORDS)), stretch)
 
-    picks = F.concat(*(_winnow(F.col("words"), span) for span in spans))
+    nothing = F.array(F.lit(None).cast("long"))
     return (
         docs.select(document_key(), "text")
         .select("key", F.inline(let(plain_words("text"), stretches)))
-        .withColumn("picks", picks)
-        .select("key", "base", "words", F.explode_outer("picks").alias("pick"))
-        .select("key", "base", "words", *_unpack(F.col("pick")))
+        .withColumn("picks", F.concat(nothing, *(_winnow(F.col("words"), span) for span in spans)))
+        .withColumn("pick", F.explode_outer("picks"))
+        .select("key", "n_words", "base", "words", *_unpack(F.col("pick")))
     )
 
 
 def _winnow(words: Column, span: int) -> Column:
     """The picks of `words`, of which every run of `span` words holds one that it alone decides."""
     gram = span // 2 + 1
-    width = span - gram + 1
+    hashes = _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64)
+    placed = F.transform(hashes, lambda hashed, at: F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(at))
+    return F.array_distinct(_sliding(placed, span - gram + 1, F.least))
 
-    def sliding(values: Column, size: int, summary) -> Column:
-        firsts = F.slice(values, 1, F.greatest(F.size(values) - size + 1, F.lit(0)))
-        return F.transform(firsts, lambda _, at: summary(F.slice(values, at + 1, size), at))
 
-    def least(grams: Column) -> Column:
-        return F.array_distinct(sliding(grams, width, lambda some, _: F.array_min(some)))
+def _sliding(values: Column, size: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine every `size` consecutive values, from their two halves, which may overlap."""
+    if size == 1:
+        return values
 
-    def hashed(some: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(some), _POSITION_BITS).bitwiseOR(at)
+    def from_halves(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - size // 2, F.lit(0))
+        earlier, later = F.slice(halves, 1, count), F.slice(halves, size // 2 + 1, count)
+        return F.zip_with(earlier, later, lambda first, second: combine(first, second))
 
-    return let(sliding(words, gram, hashed), least)
+    return let(_sliding(values, size - size // 2, combine), from_halves)
 
 
 def _unpack(pick: Column) -> tuple[Column, Column]:
