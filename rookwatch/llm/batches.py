@@ -6,13 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _ODD = 0x9E3779B97F4A7C15
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session send small Arrow batches, unless it has a size of its own.
+
+    A batch exists in several copies outside the heap, which for texts soon adds up.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut `texts` into runs of whole texts with about `size` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
@@ -27,6 +37,7 @@ def strings(texts: pa.Array) -> list[str]:
 
 def text_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """Turn a function of a chunk of texts, and of any further columns, into a column function."""
+    bound_batches(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0])
