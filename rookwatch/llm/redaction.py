@@ -19,6 +19,7 @@ STEM_CHARS = 3
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 # A term is a 53-bit hash. That leaves room for the number of one of these many texts.
 _TEXT_BITS = 10
+_TERMS_PER_COUNT = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -68,12 +69,23 @@ def list_terms(texts: pa.Array) -> pa.Array:
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch, each `term` with the number of its texts that have it, as `term_docs`."""
+    """Partial counts `term_docs` of the texts that have each `term`."""
+    held: list[np.ndarray] = []
     for batch in batches:
-        texts, held = batch["text"], [np.empty(0, np.int64)]
-        held += (terms for part in chunks(texts) for terms, _, _ in _distinct_terms(texts[part]))
-        terms, counts = np.unique(np.concatenate(held), return_counts=True)
-        yield pa.record_batch({"term": terms, "term_docs": counts})
+        for part in chunks(batch["text"]):
+            held += (terms for terms, _, _ in _distinct_terms(batch["text"][part]))
+            if sum(map(len, held)) > _TERMS_PER_COUNT:
+                yield _counted(held)
+    if held:
+        yield _counted(held)
+
+
+def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    """Count the terms in `held`, which is emptied."""
+    terms = np.concatenate(held)
+    held.clear()
+    terms, counts = np.unique(terms, return_counts=True)
+    return pa.record_batch({"term": terms, "term_docs": counts})
 
 
 def _distinct_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:

@@ -99,11 +99,14 @@ def _revealing_terms(
         .agg(F.count("*").alias("texts"), F.sum("copies").alias("joint_docs"))
         .where(F.col("texts") >= least_texts)
     )
-    candidates = Lookup(pairs.select("term").distinct(), "term")
-    counted = docs.select("text").mapInArrow(count_terms, "term long, term_docs long")
-    counted = candidates.prefilter(counted, F.col("term")).groupBy("term")
-    frequencies = Lookup(counted.agg(F.sum("term_docs").alias("term_docs")), "term")
-
+    frequencies = Lookup(
+        docs.select("text")
+        .mapInArrow(count_terms, "term long, term_docs long")
+        .groupBy("term")
+        .agg(F.sum("term_docs").alias("term_docs"))
+        .join(pairs.select("term").distinct(), "term"),
+        "term",
+    )
     information = F.log(F.lit(docs.count()) / F.col("entity_docs"))
     disclosed = information + F.log(F.col("joint_docs") / F.col("term_docs"))
     risky = frequencies.join(pairs, spread_by="pair").where(disclosed > disclosure * information)
