@@ -61,7 +61,7 @@ _OPTIONS = {
     "game_inbox": {"help": "folder into which Parquet files of games arrive"},
     "reply_inbox": {"help": "folder into which Parquet files of lookup replies arrive"},
     "output": {"help": "folder for the results"},
-    "page_size": {"type": int, "help": "most games in one row of a history"},
+    "page_size": {"type": int, "help": "keep the histories as pages of so many games"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder with the tables games, pgn_files, lookup_replies and watchlist"},

@@ -5,6 +5,7 @@
 
 from pyspark.sql import SparkSession
 
+from rookwatch.jobs.ingest import history_table
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators import accounts, cohorts, move_times, reports, screening
 from rookwatch.operators.players import best_first
@@ -41,18 +42,29 @@ def confirm_suspects(
 
 
 def compare_cohorts(
-    spark: SparkSession, inputs: Folders, output: str, limits: Limits = DEFAULT_LIMITS
+    spark: SparkSession,
+    inputs: Folders,
+    output: str,
+    limits: Limits = DEFAULT_LIMITS,
+    page_size: int | None = None,
 ) -> None:
-    """Store the bots' and the humans' histories, each cohort's move times and `cohort_summary`."""
+    """Store the bots' and the humans' histories, each cohort's move times and `cohort_summary`.
+
+    If the histories were stored with a `page_size`, pass it here too, and they stay in pages.
+    """
+    name = history_table(page_size)
     games, histories, bots, stats, confirmed = read_tables(
-        spark, inputs, "games", "histories", "bots", "player_stats", "confirmed"
+        spark, inputs, "games", name, "bots", "player_stats", "confirmed"
     )
     times = move_times.move_times_by_cohort(games, cohorts.cohort_labels(bots, confirmed), limits)
+    split = {
+        f"bot_{name}": cohorts.in_cohort(histories, bots),
+        f"human_{name}": cohorts.outside_cohort(histories, bots),
+    }
     write_tables(
         spark,
         output,
-        bot_histories=cohorts.in_cohort(histories, bots),
-        human_histories=cohorts.outside_cohort(histories, bots),
+        **split,
         bot_move_times=times[cohorts.BOT],
         confirmed_move_times=times[cohorts.CONFIRMED],
         other_move_times=times[cohorts.OTHER],

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.games import both_sides, slow_games
-from rookwatch.operators.histories import MOST_GAMES_PER_ROW, player_histories
+from rookwatch.operators.histories import history_pages, player_histories
 from rookwatch.operators.players import bot_accounts, player_stats
-from rookwatch.operators.records import parse_games
-from rookwatch.plans.lineage import materialize
-from rookwatch.sources.archives import read_archives
+from rookwatch.operators.records import parse_columns, parse_games
+from rookwatch.sources.archives import read_game_records
 from rookwatch.sources.store import write_table, write_tables
 
 
@@ -17,7 +16,7 @@ def build_games_and_histories(
     archives: str,
     output: str,
     limits: Limits = DEFAULT_LIMITS,
-    page_size: int = MOST_GAMES_PER_ROW,
+    page_size: int | None = None,
 ) -> None:
     """Store the slow `games` of the PGN files below `archives`, and the players' `histories`."""
     store_histories(store_games(spark, archives, output, limits), output, page_size)
@@ -27,21 +26,27 @@ def build_bots_and_player_stats(
     spark: SparkSession, archives: str, output: str, limits: Limits = DEFAULT_LIMITS
 ) -> None:
     """Store the `bots` and the `player_stats` of the PGN files below `archives`."""
-    games = slow_games(parse_games(read_archives(spark, archives)), limits)
-    store_players(materialize(games.drop("movetext", "event", "eco")), output, limits)
+    store_players(parse_columns(read_game_records(spark, archives)), output, limits)
 
 
 def store_games(
     spark: SparkSession, archives: str, output: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Parse the archives, store their slow `games`, and return the stored table."""
-    games = slow_games(parse_games(read_archives(spark, archives)), limits)
+    games = slow_games(parse_games(read_game_records(spark, archives)), limits)
     return write_table(games, output, "games")
 
 
-def store_histories(games: DataFrame, output: str, page_size: int = MOST_GAMES_PER_ROW) -> None:
-    """Store `histories`, with at most `page_size` games in a row."""
-    write_table(player_histories(both_sides(games), page_size), output, "histories")
+def history_table(page_size: int | None) -> str:
+    """The table with a row per player or, if pages are asked for, per player and `page`."""
+    return "histories" if page_size is None else "history_pages"
+
+
+def store_histories(games: DataFrame, output: str, page_size: int | None = None) -> None:
+    """Store `histories` or, with a `page_size`, `history_pages` in their place."""
+    sides = both_sides(games)
+    rows = player_histories(sides) if page_size is None else history_pages(sides, page_size)
+    write_table(rows, output, history_table(page_size))
 
 
 def store_players(games: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS) -> None:

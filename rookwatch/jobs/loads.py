@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from rookwatch.jobs import incremental
 from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.records import parse_games
-from rookwatch.sources.archives import read_archives, unpack_deliveries
+from rookwatch.sources.archives import read_game_records, unpack_deliveries
 from rookwatch.sources.layouts import write_by_day
 from rookwatch.sources.store import Folders, read_table, table_path, write_tables
 
@@ -33,7 +33,7 @@ def load_archives(
     spark: SparkSession, archives: str, output: str, limits: Limits = DEFAULT_LIMITS
 ) -> None:
     """Upsert new games and corrections from PGN files into the merged games and the totals."""
-    version = incremental.merge_games(parse_games(read_archives(spark, archives)), output)
+    version = incremental.merge_games(parse_games(read_game_records(spark, archives)), output)
     parsed = incremental.game_table(spark, output).read_changes(version)
     incremental.update_player_totals(parsed, output, limits)
 

@@ -20,8 +20,9 @@ def stream_archives(
     limits: Limits = DEFAULT_LIMITS,
     every: str | None = None,
 ) -> None:
-    """Keep the table of slow games current as `.pgn` files arrive."""
-    await_all(ingest.start_ingest(read_archive_inbox(spark, archives), output, limits, every))
+    """Keep the table of slow games current as PGN files arrive, plain or compressed."""
+    records = read_archive_inbox(spark, archives)
+    await_all(ingest.start_record_ingest(records, output, limits, every))
 
 
 def stream_player_stats(

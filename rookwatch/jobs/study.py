@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 from rookwatch.jobs import analysis, ingest
 from rookwatch.limits import DEFAULT_LIMITS, Limits
-from rookwatch.operators.histories import MOST_GAMES_PER_ROW
 from rookwatch.sources import files
 from rookwatch.sources.store import find_table, read_table, table_path
 
@@ -34,12 +33,12 @@ def run_study(
     lookups: str,
     output: str,
     limits: Limits = DEFAULT_LIMITS,
-    page_size: int = MOST_GAMES_PER_ROW,
+    page_size: int | None = None,
 ) -> list[str]:
     """Run the whole study, or what is left of it, from archives to a verdict per player.
 
     When a stage has ended, each of its tables gets a seal: an empty file that is named after the
-    settings and the input sizes up to that stage. Writing a table removes its seal. The study goes
+    settings and the input files up to that stage. Writing a table removes its seal. The study goes
     on from the first stage that lacks one, so a half-written table is never used, and new limits,
     archives or replies make the stages that depend on them run again.
 
@@ -47,7 +46,7 @@ def run_study(
         archives: The folder of PGN files.
         lookups: The folder that holds the table `lookup_replies`.
         output: The folder for all results.
-        page_size: Most games in one row of a history.
+        page_size: If given, the histories are stored as pages of so many games.
 
     Returns:
         The names of the stages that were run.
@@ -79,21 +78,22 @@ def _stages(
     lookups: str,
     output: str,
     limits: Limits,
-    page_size: int,
+    page_size: int | None,
 ) -> list[Stage]:
     replies = find_table(spark, lookups, "lookup_replies")
+    histories = ingest.history_table(page_size)
     stored_games = partial(read_table, spark, output, "games")
     return [
         Stage(
             "games",
             partial(ingest.store_games, spark, archives, output, limits),
             ("games",),
-            [archives, files.content_size(spark, archives), limits.slow_above],
+            [archives, files.listing_digest(spark, archives), limits.slow_above],
         ),
         Stage(
             "histories",
             lambda: ingest.store_histories(stored_games(), output, page_size),
-            ("histories",),
+            (histories,),
             page_size,
         ),
         Stage(
@@ -111,14 +111,14 @@ def _stages(
             "confirmation",
             partial(analysis.confirm_suspects, spark, [output, lookups], output, limits),
             ("lookup_batches", "confirmed"),
-            [replies, files.content_size(spark, replies)],
+            [replies, files.listing_digest(spark, replies)],
         ),
         Stage(
             "comparison",
-            partial(analysis.compare_cohorts, spark, output, output, limits),
+            partial(analysis.compare_cohorts, spark, output, output, limits, page_size),
             (
-                "bot_histories",
-                "human_histories",
+                f"bot_{histories}",
+                f"human_{histories}",
                 "bot_move_times",
                 "confirmed_move_times",
                 "other_move_times",

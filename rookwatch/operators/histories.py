@@ -5,29 +5,21 @@ from pyspark.sql import functions as F
 
 from rookwatch.functions.numbers import quotient
 from rookwatch.operators.games import named
-from rookwatch.operators.players import games_per_player
 from rookwatch.plans.blocks import BLOCK, range_blocks, running, total
 
 # Each list of a history, with the column of the sides that fills it.
 _LISTS = {"game_ids": "game_id", "opponents": "opponent", "results": "result_code"}
 _ORDER = ("game_id", "seat")
 
-# A row with this many games takes about 600 MB, and Spark cannot hold one of over 2 GB.
-MOST_GAMES_PER_ROW = 10_000_000
 
-
-def player_histories(sides: DataFrame, page_size: int = MOST_GAMES_PER_ROW) -> DataFrame:
+def player_histories(sides: DataFrame) -> DataFrame:
     """One row per player, with the lists ordered by game id, then White before Black.
 
-    A long history is sorted and packed in pieces, by many tasks, and the pieces are only chained
-    at the end. The games are counted first: a history of more than `page_size` games continues in
-    further rows, so that no row outgrows a task. No analysis here depends on whole histories.
+    A long history is sorted and packed by many tasks, in one piece per first character of the game
+    ids, and the pieces are only chained at the end. Spark fails on a row of over 2 GB, which some
+    thirty million games fill. For such players, ask for `history_pages` instead.
     """
-    longest = games_per_player(sides).agg(F.max("games")).first()[0] or 0
-    if longest > page_size:
-        return history_pages(sides, page_size).drop("page")
-    ranged = _entries(sides).repartitionByRange("player", *_ORDER)
-    pieces = _pack(ranged.withColumn(BLOCK, F.spark_partition_id()), BLOCK)
+    pieces = _pack(_entries(sides).withColumn(BLOCK, F.substring("game_id", 1, 1)), BLOCK)
     return (
         pieces.groupBy("player")
         .agg(_sorted_list(BLOCK, *_LISTS).alias("pieces"))

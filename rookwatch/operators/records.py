@@ -1,6 +1,6 @@
 """From raw PGN records to typed games, and an account of the records that are left out."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rookwatch.functions import pgn
 from rookwatch.functions.numbers import integer_or_null
 from rookwatch.functions.results import winner
+from rookwatch.plans.joins import Lookup
+from rookwatch.plans.lineage import materialize, materialize_measured
 
 # The header tags that are read, by the column that each one fills.
 TAG_COLUMNS = {
@@ -29,6 +31,11 @@ TAG_COLUMNS = {
     "termination": "Termination",
 }
 RATING_COLUMNS = ("white_elo", "black_elo", "white_rating_diff", "black_rating_diff")
+# What the player metrics need of a game.
+METRIC_COLUMNS = (
+    *("white", "black", "result", *RATING_COLUMNS),
+    *("white_title", "black_title", "base_seconds", "started_at"),
+)
 
 
 def with_tags(records: DataFrame, tags: Mapping[str, str] = TAG_COLUMNS) -> DataFrame:
@@ -59,11 +66,10 @@ def best_records(records: DataFrame, id_tag: str = "GameId") -> DataFrame:
     A complete record beats a cut-off one, a later delivery an earlier one, and the text breaks
     ties. Each task keeps only its own best copy before the shuffle.
     """
-    complete = F.col("closing").isNotNull().alias("complete")
     return (
-        with_movetext(with_game_id(records, id_tag))
+        _with_rank(records, id_tag)
         .groupBy("game_id")
-        .agg(F.max(F.struct("has_moves", complete, "received_at", "record")).alias("best"))
+        .agg(F.max(F.struct("rank.*", "record")).alias("best"))
         .where("best.has_moves")
         .select("game_id", "best.complete", "best.received_at", "best.record")
     )
@@ -97,30 +103,79 @@ def parse_games(records: DataFrame, id_tag: str = "GameId") -> DataFrame:
     return typed_games(best_records(records, id_tag))
 
 
+def parse_columns(
+    records: DataFrame, columns: Sequence[str] = METRIC_COLUMNS, id_tag: str = "GameId"
+) -> DataFrame:
+    """The `game_id` and some narrow `columns` of `parse_games`, without shuffling the texts.
+
+    Records are ranked by a digest in place of their text. Only if different texts of a game tie
+    are the records of that game read again, for their texts to decide.
+    """
+    ranked = _with_rank(records, id_tag).withColumn("digest", F.xxhash64("record"))
+    rank, digest = F.col("rank"), F.col("digest")
+    best = F.max(F.struct(rank, digest, *columns))
+    least_digest = F.bitwise_not(F.max(F.struct(rank, F.bitwise_not(digest).alias("not")))["not"])
+    games, measured = materialize_measured(
+        typed_games(ranked, "rank", "digest")
+        .groupBy("game_id")
+        .agg(best.alias("best"), (best["digest"] != least_digest).alias("tied"))
+        .where("best.rank.has_moves"),
+        ties=F.count_if("tied"),
+    )
+    settled = games.where(~F.col("tied")).select("game_id", *(f"best.{name}" for name in columns))
+    if not measured["ties"]:
+        return settled
+    tied = Lookup(games.where("tied").select("game_id"), "game_id")
+    rivals = tied.prefilter(records, pgn.game_id(F.col("record"), id_tag))
+    decided = parse_games(rivals, id_tag).select("game_id", *columns).join(tied.table, "game_id")
+    return settled.unionByName(materialize(decided))
+
+
 def rejected_records(records: DataFrame, id_tag: str = "GameId") -> DataFrame:
     """One row per record text of which `parse_games` leaves out copies, with the `reason`.
 
     The reason is `no_moves`, `repeat` for further copies of a kept text, `cut_off` or
-    `superseded`. The `dropped` copies and the parsed games add up to the records.
+    `superseded`. The `dropped` copies and the parsed games add up to the records. The records are
+    judged by their digests, and only the texts that are left out or tied are then fetched.
     """
-    digest = F.md5("record").alias("record_md5")
-    texts = records.groupBy(digest).agg(
-        F.any_value("record").alias("record"),
-        F.count("*").alias("copies"),
-        F.min("received_at").alias("first_received_at"),
+    records = records.withColumn("record_md5", F.md5("record"))
+    texts = materialize(
+        _with_rank(records, id_tag)
+        .groupBy("game_id", "record_md5")
+        .agg(
+            F.max("rank").alias("rank"),
+            F.count("*").alias("copies"),
+            F.min("received_at").alias("first_received_at"),
+        )
     )
-    kept = best_records(records, id_tag).select(digest, F.lit(1).alias("kept"))
-    left_out = (
-        texts.join(kept, "record_md5", "left")
-        .withColumn("dropped", F.col("copies") - F.zeroifnull("kept"))
-        .where(F.col("dropped") > 0)
+    tops = texts.groupBy("game_id", "rank").count().groupBy("game_id")
+    leads = F.col("rank.has_moves") & (F.col("rank") == F.col("top.rank"))
+    doubtful = Lookup(
+        texts.join(tops.agg(F.max(F.struct("rank", "count")).alias("top")), "game_id")
+        .where(~leads | (F.col("top.count") > 1) | (F.col("copies") > 1))
+        .select(*texts.columns, leads.alias("leads")),
+        "record_md5",
     )
+    fetched = doubtful.prefilter(records.select("record_md5", "record"), F.col("record_md5"))
+    fetched = materialize(fetched.dropDuplicates(["record_md5"]).join(doubtful.table, "record_md5"))
+    kept = fetched.where("leads").groupBy("game_id").agg(F.max_by("record_md5", "record"))
+    is_kept = F.col("record_md5").eqNullSafe(F.col("kept"))
     reason = (
-        F.when(~F.col("has_moves"), "no_moves")
-        .when(F.col("kept").isNotNull(), "repeat")
-        .when(F.col("closing").isNull(), "cut_off")
+        F.when(~F.col("rank.has_moves"), "no_moves")
+        .when(is_kept, "repeat")
+        .when(~F.col("rank.complete"), "cut_off")
         .otherwise("superseded")
     )
-    return with_movetext(with_game_id(left_out, id_tag)).select(
-        "record_md5", "game_id", reason.alias("reason"), "dropped", "first_received_at", "record"
+    return (
+        fetched.join(kept.toDF("game_id", "kept"), "game_id", "left")
+        .withColumns({"reason": reason, "dropped": F.col("copies") - is_kept.cast("int")})
+        .where(F.col("dropped") > 0)
+        .select("record_md5", "game_id", "reason", "dropped", "first_received_at", "record")
     )
+
+
+def _with_rank(records: DataFrame, id_tag: str) -> DataFrame:
+    """Add `game_id`, and the `rank` that decides between its records before their texts do."""
+    rank = F.struct("has_moves", F.col("closing").isNotNull().alias("complete"), "received_at")
+    ranked = with_movetext(with_game_id(records, id_tag))
+    return ranked.select(*records.columns, "game_id", rank.alias("rank"))

@@ -166,8 +166,8 @@ FROM ({BEST_RECORDS_SQL})"""
 def pgn_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """What the player metrics need of each game in the archives; no other tag is parsed."""
     needed = "white", "black", "result", *records.RATING_COLUMNS, "base_seconds"
-    games = pgn_games(spark, folder).select("game_id", *needed, "white_title", "black_title")
-    return _with_bot_flags(games)
+    raw = Dataset(spark, folder).records
+    return _with_bot_flags(records.parse_columns(raw, [*needed, "white_title", "black_title"]))
 
 
 PGN_RATINGS_SQL = f"""

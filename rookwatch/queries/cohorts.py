@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rookwatch.operators import cohorts, significance
-from rookwatch.operators.cohorts import in_cohort, outside_cohort
+from rookwatch.operators.cohorts import in_cohort, outside_cohort, sides_of, sides_of_others
+from rookwatch.operators.histories import player_histories
 from rookwatch.operators.players import active_players
 from rookwatch.queries.accounts import CONFIRMED_SQL
 from rookwatch.queries.dataset import Dataset
-from rookwatch.queries.players import (
-    ACTIVE_PLAYERS_SQL,
-    BOT_ACCOUNTS_SQL,
-    PLAYER_HISTORIES_SQL,
-    player_histories,
-)
+from rookwatch.queries.players import ACTIVE_PLAYERS_SQL, BOT_ACCOUNTS_SQL, PLAYER_HISTORIES_SQL
 
 COHORT_SQL = f"""CASE WHEN player IN ({BOT_ACCOUNTS_SQL}) THEN 'bot'
     WHEN player IN ({CONFIRMED_SQL}) THEN 'confirmed' WHEN player IS NOT NULL THEN 'other' END"""
@@ -41,7 +37,8 @@ SELECT * EXCLUDE (squares, angle, tail), if(tail < 1e-300, 0, tail) AS p_value F
 
 def cohort_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's history, labelled as bot, confirmed or other."""
-    labelled = player_histories(spark, folder).join(Dataset(spark, folder).labels, "player", "left")
+    data = Dataset(spark, folder)
+    labelled = player_histories(data.sides).join(data.labels, "player", "left")
     columns = "player", "cohort", "game_ids", "opponents", "results"
     return labelled.fillna(cohorts.OTHER, "cohort").select(*columns)
 
@@ -52,7 +49,8 @@ SELECT player, {COHORT_SQL} AS cohort, game_ids, opponents, results FROM ({PLAYE
 
 def bot_histories(spark: SparkSession, folder: str) -> DataFrame:
     """The histories of the bot accounts."""
-    return in_cohort(player_histories(spark, folder), Dataset(spark, folder).bots)
+    data = Dataset(spark, folder)
+    return player_histories(sides_of(data.sides, data.bots))
 
 
 BOT_HISTORIES_SQL = f"SELECT * FROM ({PLAYER_HISTORIES_SQL}) WHERE player IN ({BOT_ACCOUNTS_SQL})"
@@ -60,7 +58,8 @@ BOT_HISTORIES_SQL = f"SELECT * FROM ({PLAYER_HISTORIES_SQL}) WHERE player IN ({B
 
 def human_histories(spark: SparkSession, folder: str) -> DataFrame:
     """The histories of all accounts but the bots."""
-    return outside_cohort(player_histories(spark, folder), Dataset(spark, folder).bots)
+    data = Dataset(spark, folder)
+    return player_histories(sides_of_others(data.sides, data.bots))
 
 
 HUMAN_HISTORIES_SQL = f"""
@@ -69,7 +68,8 @@ SELECT * FROM ({PLAYER_HISTORIES_SQL}) WHERE player NOT IN ({BOT_ACCOUNTS_SQL})"
 
 def confirmed_histories(spark: SparkSession, folder: str) -> DataFrame:
     """The histories of the confirmed humans."""
-    return in_cohort(human_histories(spark, folder), Dataset(spark, folder).confirmed)
+    data = Dataset(spark, folder)
+    return player_histories(sides_of(data.sides, outside_cohort(data.confirmed, data.bots)))
 
 
 CONFIRMED_HISTORIES_SQL = f"SELECT * FROM ({HUMAN_HISTORIES_SQL}) WHERE player IN ({CONFIRMED_SQL})"
@@ -77,7 +77,8 @@ CONFIRMED_HISTORIES_SQL = f"SELECT * FROM ({HUMAN_HISTORIES_SQL}) WHERE player I
 
 def other_histories(spark: SparkSession, folder: str) -> DataFrame:
     """The histories of the humans who are not confirmed."""
-    return outside_cohort(human_histories(spark, folder), Dataset(spark, folder).confirmed)
+    data = Dataset(spark, folder)
+    return player_histories(sides_of_others(data.sides, data.labels))
 
 
 OTHER_HISTORIES_SQL = f"SELECT * FROM ({HUMAN_HISTORIES_SQL}) WHERE player NOT IN ({CONFIRMED_SQL})"

@@ -12,6 +12,7 @@ WATCHLIST = "player string, list_name string, added_at timestamp"
 PARSED_GAMES = f"{GAMES}, winner string"
 NAMES = "player string"
 HISTORIES = "player string, game_ids array<string>, opponents array<string>, results array<int>"
+HISTORY_PAGES = HISTORIES.replace("player string", "player string, page bigint")
 PLAYER_STATS = """
     player string, games_played bigint, win_rate double, avg_elo double, avg_opponent_elo double,
     elo_gain bigint"""
@@ -26,6 +27,7 @@ TABLES = {
     "lookup_replies": REPLIES,
     "watchlist": WATCHLIST,
     "histories": HISTORIES,
+    "history_pages": HISTORY_PAGES,
     "bots": NAMES,
     "player_stats": PLAYER_STATS,
     "band_summary": """
@@ -37,6 +39,8 @@ TABLES = {
     "confirmed": NAMES,
     "bot_histories": HISTORIES,
     "human_histories": HISTORIES,
+    "bot_history_pages": HISTORY_PAGES,
+    "human_history_pages": HISTORY_PAGES,
     "bot_move_times": """
         player string, game_id string, side string, base_seconds int, white_mean double,
         white_stddev double, black_mean double, black_stddev double""",

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rookwatch.functions.pgn import RECORD_OPENING
 from rookwatch.functions.times import utc_date
@@ -20,6 +21,7 @@ from rookwatch.sources import files
 
 _SEPARATOR = f"\n{RECORD_OPENING}"
 _BYTE_ORDER_MARK = "\ufeff"
+_SMALL_FILE = 4 << 20
 
 # An unpacked delivery keeps its id and its arrival, in microseconds since 1970, in its name.
 _DELIVERY_NAME = "delivery_%d_at_%d.pgn"
@@ -33,9 +35,24 @@ def delivered_records(deliveries: DataFrame) -> DataFrame:
     return _cut(deliveries, F.concat(F.lit("\n"), unmarked.otherwise(content)))
 
 
-def read_archives(spark: SparkSession, folder: str, whole_up_to: int = 4 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, whole_up_to: int = _SMALL_FILE) -> DataFrame:
     """Read all text files below `folder`, plain or compressed, as records.
 
+    The rows are the same however a file is read. Accounting for every last record takes two more
+    passes over the large and the compressed files, so jobs that only want games call
+    `read_game_records`.
+    """
+    is_split = ~_is_small(whole_up_to)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_split)
+    chunks = spark.read.text(folder, lineSep=_SEPARATOR, recursiveFileLookup=True).where(is_split)
+    return read_game_records(spark, folder, whole_up_to).unionByName(_bare_endings(lines, chunks))
+
+
+def read_game_records(
+    spark: SparkSession, folder: str, whole_up_to: int = _SMALL_FILE
+) -> DataFrame:
+    """In one pass, the rows of `read_archives`, but perhaps not a bare `[Event` that ends a file.
+
     Spark splits a file at record openings, so many tasks share a large file and none holds more
     than a few records of it. Setting up that reader costs more than reading a small file, so
     `.pgn` files of at most `whole_up_to` bytes are read in one piece.
@@ -43,17 +60,16 @@ def read_archives(spark: SparkSession, folder: str, whole_up_to: int = 4 << 20)
     A file that `unpack_deliveries` did not name is known by the hash of its path and counts as
     received when it was last modified.
     """
-    is_small = F.col("_metadata.file_name").endswith(".pgn") & (
-        F.col("_metadata.file_size") <= whole_up_to
-    )
+    is_small = _is_small(whole_up_to)
     whole = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(is_small)
+    whole = whole.select(*_file_identity(), F.col("content").cast("string"))
     chunks = spark.read.text(folder, lineSep=_SEPARATOR, recursiveFileLookup=True).where(~is_small)
-    return delivered_records(as_deliveries(whole)).unionByName(_chunked_records(chunks))
+    return delivered_records(whole).unionByName(_chunked_records(chunks))
 
 
-def as_deliveries(binary_files: DataFrame) -> DataFrame:
-    """The rows of Spark's `binaryFile` source, in a batch or a stream, as deliveries."""
-    return binary_files.select(*_file_identity(), F.col("content").cast("string"))
+def stream_game_records(reader: DataStreamReader, folder: str) -> DataFrame:
+    """`read_game_records` as a stream of the files that arrive, of any size or compression."""
+    return _chunked_records(reader.text(folder, lineSep=_SEPARATOR, recursiveFileLookup=True))
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> int:
@@ -80,12 +96,29 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> int:
     named = deliveries.where(F.col("content").isNotNull()).select(
         F.trunc(utc_date("received_at"), "month").cast("string").alias("month"),
         F.format_string(_DELIVERY_NAME, "file_id", F.unix_micros("received_at")).alias("name"),
-        # Without a final line feed, a record cut off right after its opening would not be read.
-        F.concat("content", F.lit("\n")).alias("text"),
+        "content",
     )
     return named.mapInArrow(write_files, "name string").count()
 
 
+def _is_small(most_bytes: int) -> Column:
+    is_plain = F.col("_metadata.file_name").endswith(".pgn")
+    return is_plain & (F.col("_metadata.file_size") <= most_bytes)
+
+
+def _bare_endings(lines: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The record of each file that ends right after an opening, where the reader sees no chunk."""
+    opens = F.replace("value", F.lit("\r")).startswith(RECORD_OPENING)
+    opened = lines.where(opens).select(*_file_identity(), F.lit(1).alias("unread"))
+    read = _chunked_records(chunks).select("file_id", "received_at", F.lit(-1))
+    return (
+        opened.union(read)
+        .groupBy("file_id", "received_at")
+        .agg(F.array_repeat(F.lit(RECORD_OPENING.rstrip()), F.sum("unread").cast("int")).alias("bare"))
+        .select("file_id", "received_at", F.explode("bare").alias("record"))
+    )
+
+
 def _file_identity() -> list[Column]:
     name = F.col("_metadata.file_name")
     file_id, micros = (

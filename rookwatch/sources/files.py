@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,17 +37,10 @@ def matching_names(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return [found.getPath().getName() for found in system.globStatus(location) or []]
 
 
-def folders_holding(spark: SparkSession, root: str, file_name: str) -> list[str]:
-    """The names of the folders directly below `root` that hold a file called `file_name`."""
-    system, pattern = _resolve(spark, f"{root}/*/{file_name}")
-    return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
-
-
-def content_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below `path`, and their bytes."""
-    system, location = _resolve(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+def listing_digest(spark: SparkSession, path: str) -> int | None:
+    """A hash of the name, length and time of every data file at or below `path`. None is read."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rookwatch.plans.joins import Lookup
+from rookwatch.plans.lineage import materialize
 from rookwatch.sources import files
 from rookwatch.sources.parquet import SUCCESS_MARKER, replace_table
 
+_MOST_VERSIONS = 1 << 40
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -21,7 +24,7 @@ class UpsertTable:
     A version counts only once its success marker exists, and writing it again replaces it. So a
     stopped upsert loses nothing, and a repeated stream batch changes nothing. Readers that pass
     `before` see the table as it was before that version, whether or not a first attempt at it got
-    through. There must be only one writer at a time.
+    through. There must be only one writer at a time, and it must skip no number from 0 on.
 
     Folders are named `<first version>-<last version>`. Every `fold_every` folders of one length
     are folded into a longer one, so reads open few folders and old rows are seldom written again.
@@ -83,14 +86,17 @@ class UpsertTable:
     ) -> DataFrame:
         """The rows that match the single column of `keys`, which is all or part of the key.
 
-        If the keys are few, the table is not shuffled. The filter `only` goes to the scan, so it
+        Only rows that may match are shuffled. The filter `only` goes to the scan, so it
         must hold for the newest row of a key whenever it holds for an older one.
         """
         live = self._live(before)
         rows = self._scan(live) if only is None else self._scan(live).where(only)
         if live:
             wanted = Lookup(keys.distinct(), *keys.columns)
-            rows = self._newest(wanted.join(rows, "left_semi", spread_by=self.key[-1]))
+            rows = wanted.prefilter(rows, F.col(wanted.key))
+            if not wanted.is_small:
+                rows = wanted.join(materialize(rows), "left_semi", spread_by=self.key[-1])
+            rows = self._newest(rows)
         return self._present(rows)
 
     def read_log(self, before: float = math.inf) -> DataFrame:
@@ -98,16 +104,28 @@ class UpsertTable:
         return self._present(self._scan(self._live(before)))
 
     def _live(self, before: float = math.inf) -> list[range]:
-        """The versions of the finished folders that no fold covers, oldest first."""
-        names = files.folders_holding(self.spark, self.path, SUCCESS_MARKER)
-        ends = [map(int, name.split("-")) for name in names]
-        finished = [range(first, last + 1) for first, last in ends if last < before]
+        """The versions of the finished folders that no fold covers, oldest first.
+
+        The folders that can begin at a version follow from its number, so none is listed, and the
+        covered ones cost nothing.
+        """
         live: list[range] = []
-        for versions in sorted(finished, key=lambda versions: (versions.start, -len(versions))):
-            if not live or versions.start not in live[-1]:
-                live.append(versions)
+        start = 0
+        while versions := self._longest_finished(start, min(before, _MOST_VERSIONS)):
+            live.append(versions)
+            start = versions.stop
         return live
 
+    def _longest_finished(self, start: int, before: float) -> range | None:
+        candidates, length = [], 1
+        while start % length == 0 and start + length <= before:
+            candidates.append(range(start, start + length))
+            length *= self.fold_every
+        for versions in reversed(candidates):
+            if files.exists(self.spark, f"{self._folder(versions)}/{SUCCESS_MARKER}"):
+                return versions
+        return None
+
     def _folder(self, versions: range) -> str:
         return f"{self.path}/{versions[0]}-{versions[-1]}"
 

@@ -26,7 +26,14 @@ def slow_game_table(spark: SparkSession, output: str) -> UpsertTable:
 def start_ingest(
     deliveries: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Upsert the games of each delivered file, unless a better version is known.
+    """`start_record_ingest` for a stream with one delivered file per row."""
+    return start_record_ingest(delivered_records(deliveries), output, limits, every)
+
+
+def start_record_ingest(
+    arriving: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS, every: str | None = None
+) -> list[StreamingQuery]:
+    """Upsert the game of each arriving record, unless a better version is known.
 
     The best records are kept at all speeds, as a correction may change a game's speed.
     """
@@ -41,7 +48,7 @@ def start_ingest(
         changes = games.withColumn("removed", removed).where(~removed | F.col("was_known"))
         slow_game_table(spark, output).upsert(changes, batch)
 
-    writer = delivered_records(deliveries).writeStream.foreachBatch(handle)
+    writer = arriving.writeStream.foreachBatch(handle)
     return [start(writer, output, "slow_games", every)]
 
 
@@ -49,7 +56,8 @@ def _improvements(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The arrived records that beat every known one of their game, and whether it `was_known`.
 
     Texts decide only between records received at the same instant. So only the known texts from
-    this batch's period are read, and of all others just the three narrow columns.
+    this batch's period are read, and of all others just the three narrow columns. Known records of
+    other games are dropped before any shuffle, however large the batch is.
     """
     micros = F.unix_micros("received_at")
     arrived, period = materialize_measured(arrived, first=F.min(micros), last=F.max(micros))

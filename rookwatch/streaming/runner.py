@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rookwatch.sources.archives import as_deliveries
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+from rookwatch.sources.archives import stream_game_records
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: str | StructType, files_per_batch: int = 10_000
+    spark: SparkSession, inbox: str, schema: str | StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream in their order of arrival."""
-    return _inbox_reader(spark, schema, files_per_batch).parquet(inbox)
+    """The Parquet files that arrive in a folder, as a stream in their order of arrival.
+
+    A batch takes all new files, or at most `files_per_batch`. No job's result depends on that.
+    """
+    return _inbox_reader(spark, files_per_batch).schema(schema).parquet(inbox)
 
 
-def read_archive_inbox(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The `.pgn` files that arrive below a folder, as a stream of deliveries of up to 2 GB each."""
-    reader = _inbox_reader(spark, _BINARY_FILES, files_per_batch)
-    arrived = reader.load(inbox, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.pgn")
-    return as_deliveries(arrived)
+def read_archive_inbox(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The records of the PGN files that arrive below a folder, plain or compressed."""
+    return stream_game_records(_inbox_reader(spark, files_per_batch), inbox)
 
 
 def start(writer: DataStreamWriter, output: str, name: str, every: str | None) -> StreamingQuery:
@@ -80,9 +81,7 @@ def replay(
         await_all(job(*streams, folder))
 
 
-def _inbox_reader(
-    spark: SparkSession, schema: str | StructType, files_per_batch: int
-) -> DataStreamReader:
+def _inbox_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark skips a file that is a week older than the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

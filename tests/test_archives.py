@@ -67,6 +67,15 @@ def test_compressed_and_nested_files_are_read_once_each(spark, tmp_path):
     assert_same_rows(per_file, [{"received_at": START, "count": 200}] * 4)
 
 
+@pytest.mark.parametrize("whole_up_to", [0, 1 << 20])
+def test_a_file_may_end_right_after_an_opening(spark, tmp_path, whole_up_to):
+    for suffix, pack in {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress}.items():
+        (tmp_path / f"cut.pgn{suffix}").write_bytes(pack(f"{RECORDS[0]}\n[Event \n[Event ".encode()))
+        (tmp_path / f"bare.pgn{suffix}").write_bytes(pack("\ufeff[Event ".encode()))
+    found = texts(read_archives(spark, str(tmp_path), whole_up_to))
+    assert found == ["[Event"] * 9 + [RECORDS[0]] * 3
+
+
 @pytest.mark.parametrize("whole_up_to", [0, 1 << 20])
 def test_unpacked_deliveries_read_back_as_the_same_records(
     spark, odd_folder, tmp_path, whole_up_to

@@ -124,11 +124,30 @@ def test_a_rerun_replaces_the_tables(spark, study, odd_folder, tmp_path):
     assert (confirmed.dtypes, confirmed.count()) == ([("player", "string")], 0)
 
 
-def test_paged_histories_hold_the_same_games_in_short_rows(spark, study, tmp_path):
-    ingest.store_histories(read_table(spark, study, "games"), str(tmp_path), page_size=4)
-    paged, whole = (read_table(spark, folder, "histories") for folder in (str(tmp_path), study))
+def test_pages_are_stored_only_on_request_and_keep_their_number(spark, study, tmp_path):
+    output, whole = str(tmp_path), read_table(spark, study, "human_histories")
+    assert len(by_key(whole)) == whole.count()
+    ingest.store_histories(read_table(spark, study, "games"), output, page_size=4)
+    analysis.compare_cohorts(spark, [output, study], output, page_size=4)
+    paged = read_table(spark, output, "human_history_pages")
     assert paged.agg(F.max(F.size("game_ids"))).first()[0] == 4
+    assert paged.select("player", "page").distinct().count() == paged.count() > whole.count()
     assert_same_rows(history_games(paged), history_games(whole))
+    assert not list(tmp_path.glob("*histories*"))
+
+
+def test_a_correction_of_equal_length_repeats_the_study(spark, odd_folder, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr(ingest, "store_histories", fail)
+    archive, output = tmp_path / "archives" / "one.pgn", str(tmp_path / "study")
+    archive.parent.mkdir()
+    for result in ("1-0", "0-1"):
+        archive.write_text(record(f"1. e4 {result}", GameId="only", Result=result))
+        with pytest.raises(RuntimeError, match="on purpose"):
+            run_study(spark, str(archive.parent), odd_folder, output)
+        assert read_table(spark, output, "games").first()["result"] == result
 
 
 def test_each_game_is_either_clean_or_quarantined(spark, odd_folder, tmp_path):

@@ -92,6 +92,17 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(
     assert Lookup(skewed.select("player").distinct()).is_small == is_small
 
 
+@pytest.mark.parametrize("stored", [10_000, 300_000])
+def test_a_prefilter_keeps_every_match_and_little_else_without_a_shuffle(
+    spark, either_size, capsys, stored
+):
+    keys, facts = Lookup(spark.range(0, 5000, 5), "id"), spark.range(stored)
+    kept = keys.prefilter(facts, F.col("id"))
+    assert not re.search(r"\) Exchange", plan_of(kept, capsys))
+    assert keys.table.exceptAll(kept).isEmpty()
+    assert kept.count() == stored - keys.bypass(facts, F.col("id")).count() < 1000 + stored / 200
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, skewed):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in lineage.store(skewed).inputFiles())
@@ -107,6 +118,14 @@ def test_a_cluster_gets_no_local_folder(spark, monkeypatch):
         lineage.shared_folder(spark)
 
 
+def test_a_local_session_takes_the_folder_that_its_caller_names(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *arguments: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda folder: None)
+    monkeypatch.setenv("ROOKWATCH_WORK_DIR", str(tmp_path))
+    assert lineage.shared_folder(spark) == str(tmp_path)
+
+
 def test_size_estimates_stay_short_in_a_loop_of_joins(spark, capsys):
     rows = spark.range(3)
     for _ in range(12):
@@ -130,6 +149,11 @@ def test_player_metrics_take_one_narrow_scan_and_one_shuffle(spark, sample_folde
     assert "movetext" not in plan
 
 
+def test_histories_take_one_scan_and_two_shuffles(spark, sample_folder, capsys):
+    plan = plan_of(all_queries()["player_histories"](spark, sample_folder), capsys)
+    assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 2)
+
+
 @pytest.mark.parametrize(
     "name", ["player_games", "game_tags", "move_times", "game_move_time_stats"]
 )

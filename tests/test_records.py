@@ -149,3 +149,20 @@ def test_games_and_dropped_copies_add_up_to_the_records(spark, odd_folder):
     raw = Dataset(spark, odd_folder).records
     dropped = records.rejected_records(raw).agg(F.sum("dropped")).first()[0]
     assert dropped + records.parse_games(raw).count() == raw.count()
+
+
+def test_only_tied_texts_are_shuffled_for_narrow_columns(spark, either_size, monkeypatch):
+    settled = [record(GameId=f"g{number}") for number in range(50)]
+    tied = [record(GameId="tied", White=name) for name in ("b", "c", "a")]
+    raw = records_of(spark, delivery(*settled, *settled, *tied))
+    expected = rows_of(records.parse_games(raw).select("game_id", "white"))
+    best_records, shuffled = records.best_records, []
+
+    def noting_texts(rows, id_tag):
+        shuffled.extend(row.record for row in rows.collect())
+        return best_records(rows, id_tag)
+
+    monkeypatch.setattr(records, "best_records", noting_texts)
+    found = by_key(records.parse_columns(raw, ["white"]), "game_id")
+    assert found == by_key(expected, "game_id") and found["tied"]["white"] == "c"
+    assert shuffled == tied

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from rookwatch.sources import layouts
+from rookwatch.sources import files, layouts
 from rookwatch.sources.store import read_table, write_table
 from rookwatch.sources.upserts import UpsertTable
 from tests.compare import assert_same_rows
@@ -76,6 +76,16 @@ def test_folds_leave_old_rows_alone_and_can_be_repeated(spark, tmp_path):
     assert sorted(row.value for row in rows.collect()) == list(range(7))
 
 
+def test_covered_folders_are_never_looked_at(spark, tmp_path, monkeypatch):
+    for name in ("0-0", "0-4095", "4096-4096", "4096-4111", "4112-4112"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "_SUCCESS").touch()
+    exists, asked = files.exists, []
+    monkeypatch.setattr(files, "exists", lambda *where: asked.append(where) or exists(*where))
+    assert UpsertTable(spark, str(tmp_path), PAIRS, ["name"]).next_version() == 4113
+    assert len(asked) < 20
+
+
 def test_a_half_written_upsert_is_ignored_and_then_replaced(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["name"])
     table.upsert(frame(spark, [("a", 1)], PAIRS), 0)
