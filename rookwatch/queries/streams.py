@@ -84,7 +84,7 @@ def stream_gain_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per player, from the moment their running totals first met the flagging rule."""
     work = new_work_folder(spark, "alert-stream")
     replay(players.start_gain_alerts, work, _games_without_moves(spark, folder))
-    return players.alert_table(spark, work).read_log()
+    return players.alert_table(spark, work).read()
 
 
 STREAM_GAIN_ALERTS_SQL = f"""

@@ -24,7 +24,11 @@ _ALERTS = """
     player string, game_id string, stored_at timestamp, games_played bigint, win_rate double,
     elo_gain bigint"""
 _RUNNING_TOTALS = """
-    player string, games_played bigint, wins bigint, elo_gain bigint, alerted boolean"""
+    player string, games_played bigint, wins bigint, elo_gain bigint, alerted boolean,
+    counted_to struct<stored_at: timestamp, game_id: string, seat: int>"""
+_COUNTED_SIDES = """
+    player string, stored_at timestamp, game_id string, seat int, games_played int, wins int,
+    elo_gain int"""
 _ARRIVAL_ORDER = ("stored_at", "game_id", "seat")
 
 
@@ -90,7 +94,7 @@ def start_play_sessions(
 
 
 def alert_table(spark: SparkSession, output: str) -> UpsertTable:
-    """The alerts so far. Rows are only ever added."""
+    """The alerts so far. As long as games arrive in order, rows are only ever added."""
     return UpsertTable(spark, f"{output}/alerts", _ALERTS, ["player"])
 
 
@@ -103,18 +107,35 @@ def start_gain_alerts(
 ) -> list[StreamingQuery]:
     """Raise one alert per player, at the game with which their totals first meet the rule.
 
-    Batches must come in order of `stored_at`. The totals are kept in a table and advanced with
-    running sums, because a stateful function would get all games of a busy player in one task.
+    Games count in order of `stored_at`, however they are batched. If one arrives after a game that
+    it precedes, its player is replayed from a ledger and their alert is corrected. The totals are
+    kept in a table and advanced with running sums, because a stateful function would get all games
+    of a busy player in one task.
     """
 
-    def handle(sides: DataFrame, batch: int) -> None:
-        spark = sides.sparkSession
+    def handle(arrived: DataFrame, batch: int) -> None:
+        spark = arrived.sparkSession
         totals = UpsertTable(spark, f"{output}/running_totals", _RUNNING_TOTALS, ["player"])
-        sides = materialize(sides)
-        earlier = totals.read_matching(sides.select("player"), before=batch)
-        advanced = materialize(_advance(earlier, sides, least_win_rate, limits))
+        ledger = UpsertTable(
+            spark, f"{output}/counted_sides", _COUNTED_SIDES, ["player", "seat", "game_id"]
+        )
+        ledger.upsert(arrived, batch)
+        sides = ledger.read_changes(batch)
+        firsts = sides.groupBy("player").agg(F.min(F.struct(*_ARRIVAL_ORDER)).alias("first"))
+        earlier = totals.read_matching(sides.select("player"), before=batch).join(firsts, "player")
+        is_late = F.col("first") < F.col("counted_to")
+        earlier, measured = materialize_measured(earlier, late=F.count_if(is_late))
+        replayed = earlier.where(is_late).select("player")
+        if measured["late"]:
+            sides = sides.unionByName(ledger.read_matching(replayed, before=batch))
+
+        continued = earlier.where(~is_late).drop("first", "counted_to")
+        advanced = materialize(_advance(continued, sides, least_win_rate, limits))
         raised = F.col("alert").isNotNull()
-        alerts = advanced.where(raised & ~F.col("alerted")).select("player", "alert.*")
+        changed = advanced.where(raised & ~F.col("alerted"))
+        if measured["late"]:
+            changed = changed.union(advanced.where(~raised).join(replayed, "player", "left_semi"))
+        alerts = changed.select("player", "alert.*", (~raised).alias("removed"))
         alert_table(spark, output).upsert(alerts, batch)
         totals.upsert(advanced.withColumn("alerted", raised | F.col("alerted")), batch)
 
@@ -177,5 +198,6 @@ def _advance(
             *(F.sum(share).alias(name) for name, share in share_of.items()),
             (F.count_if("alerted") > 0).alias("alerted"),
             F.min(F.when(holds, alert)).alias("alert"),
+            F.max(F.struct(*_ARRIVAL_ORDER)).alias("counted_to"),
         )
     )

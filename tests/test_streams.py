@@ -1,5 +1,7 @@
 """The streaming jobs give the batch result despite disorder, small batches and a crash."""
 
+import bz2
+import gzip
 import os
 from collections.abc import Callable
 from functools import partial
@@ -93,6 +95,19 @@ def test_text_files_correct_games_even_to_another_speed(spark, tmp_path, output)
     assert arrive("old", -(10**7), "1. e4 *", y="600", z="600") == {"y": "1. d4", "z": "1. e4"}
 
 
+def test_compressed_and_split_archives_are_streamed(spark, configure, tmp_path, output):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    folder, names = tmp_path / "archives", set()
+    folder.mkdir()
+    for suffix, pack in {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress}.items():
+        own = [f"g{number}{suffix}" for number in range(50)]
+        text = "\n\n".join([*(record(GameId=name) for name in own), "[Event "])
+        (folder / f"month.pgn{suffix}").write_bytes(pack(text.encode()))
+        names.update(own)
+    streams.stream_archives(spark, str(folder), output)
+    assert by_key(ingest.slow_game_table(spark, output).read(), "game_id").keys() == names
+
+
 def test_player_stats(spark, odd_folder, feed, games, output):
     feed(partial(streams.stream_player_stats, spark, games.path, output), "player_totals", games)
     expected = run_sql(odd_folder, queries.STREAM_PLAYER_STATS_SQL)
@@ -148,6 +163,22 @@ def test_gain_alerts(spark, odd_folder, feed, games, output, crash_at):
     assert_same_rows(players.alert_table(spark, output).read_log(), expected)
 
 
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_gain_alerts_do_not_depend_on_how_unordered_files_are_batched(
+    spark, games, output, files_per_batch
+):
+    def played(player: str, result: str, minutes: range) -> list[dict]:
+        return [game(player, None, result, stored_at=at(minutes=minute)) for minute in minutes]
+
+    # Alone, the later games would alert both players at minute 20.
+    games.deliver(played("ann", "1-0", range(10, 22)) + played("bob", "1-0", range(10, 22)))
+    games.deliver(played("ann", "1-0", range(3)) + played("bob", "0-1", range(9)))
+    stream = read_inbox(spark, games.path, schemas.GAMES, files_per_batch)
+    await_all(players.start_gain_alerts(stream, output))
+    [alert] = rows_of(players.alert_table(spark, output).read())
+    assert (alert["player"], alert["stored_at"], alert["games_played"]) == ("ann", at(minutes=17), 11)
+
+
 @pytest.mark.parametrize("crash_at", ["marks", "infraction_matches"])
 def test_confirmed_infractions(spark, odd_folder, feed, games, tmp_path, output, crash_at):
     replies = Inbox(tmp_path, "lookup_replies")
