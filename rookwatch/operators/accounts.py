@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from rookwatch.functions.numbers import quotient
 from rookwatch.operators.games import named
 from rookwatch.plans.blocks import Span, greatest, least, numbered, range_blocks, running
+from rookwatch.plans.columns import with_computed
 from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import materialize
 
 # The two fields that are read from each account object of a reply.
-_ACCOUNTS = "array<struct<username: variant, tosViolation: variant>>"
+_ACCOUNT = "username variant, tosViolation variant"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
 def lookup_batches(suspects: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -42,20 +42,25 @@ def mentions(replies: DataFrame) -> DataFrame:
 
     There is no shuffle, so this works on streams, and a repeated reply repeats its rows.
     """
-    # The JSON readers ignore text after the first value. So the body goes into an outer array,
-    # before a seal that it cannot contain itself, and is whole only if the seal comes second.
-    seal = F.concat(F.lit('[{"username":'), F.xxhash64("body"), F.lit("}]"))
-    framed = F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))
-    # The first reader copes with elements that are not objects, the second with repeated fields.
-    frame = F.coalesce(
-        F.try_variant_get(F.try_parse_json(framed), "$", f"array<{_ACCOUNTS}>"),
-        F.from_json(framed, f"array<{_ACCOUNTS}>", _STRICT_JSON),
+    # A seal is a word that the body cannot contain itself.
+    seal = F.col("seal")
+    # Splitting the array takes the quotes off its strings. So that none then passes for an object,
+    # escaped quotes are sealed away until the array is split.
+    body = F.replace("body", F.lit(r"\\"), F.lit(r"\u005c"))
+    body = F.replace(F.replace(body, F.lit(r"\""), seal), F.lit(r"\u0022"), seal)
+    # The JSON reader ignores text after the first value. So the body goes into an outer array,
+    # before the seal, and is whole only if the seal comes second.
+    framed = F.concat(F.lit("["), body, F.lit(',["'), seal, F.lit('"]]'))
+    elements = F.when(F.get("frame", 1) == F.array(seal), F.get("frame", 0))
+    element = F.from_json(F.replace("raw", seal, F.lit(r"\"")), _ACCOUNT, _STRICT_JSON)
+    split = (
+        replies.withColumn("seal", F.concat(F.lit("<"), F.xxhash64("body"), F.lit(">")))
+        .withColumn("frame", F.from_json(framed, "array<array<string>>", _STRICT_JSON))
+        .select("reply_id", "fetched_at", "seal", F.posexplode(elements).alias("position", "raw"))
     )
-    elements = F.when(F.to_json(F.get("frame", 1), _WITHOUT_NULLS) == seal, F.get("frame", 0))
     username = F.col("element.username")
     return (
-        replies.withColumn("frame", frame)
-        .select("reply_id", "fetched_at", F.posexplode(elements).alias("position", "element"))
+        with_computed(split, "element", element)
         .where(F.schema_of_variant(username) == "STRING")
         .select(
             "reply_id",

@@ -19,6 +19,10 @@ BODIES = {
     f'[{{"username": "bob", "tosViolation": 1, "profile": {MARKED}}}]': [("bob", False)],
     '[{"username": "bob", "id": 1, "id": 2, "Username": "x"}]': [("bob", False)],
     '[{"username": "", "rating": 1e999}]': [("", False)],
+    '[{"username":"d","profile":{"x":1,"x":2}},"s",{"username":"e"}]': [("d", False), ("e", False)],
+    r'["{\"username\": \"x\"}", "{\u0022username\u0022: \u0022x\u0022}"]': [],
+    r'[{"username": "a\\\"b\\"}]': [('a\\"b\\', False)],
+    f'[{MARKED}, "\\x"]': [],
     f"[{MARKED}": [],
     f"[{MARKED},]": [],
     f"[{MARKED}] trailing": [],
@@ -37,9 +41,9 @@ def test_only_a_complete_json_array_gives_accounts(spark):
     replies = {body: reply(body=body) for body in BODIES}
     decoded = accounts.decode_replies(replies_frame(spark, list(replies.values()) * 2)).collect()
     assert {
-        body: [
+        body: sorted(
             (row.username, row.tos_violation) for row in decoded if row.reply_id == sent["reply_id"]
-        ]
+        )
         for body, sent in replies.items()
     } == BODIES
 
