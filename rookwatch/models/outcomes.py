@@ -10,12 +10,15 @@ from rookwatch.limits import DEFAULT_LIMITS, Limits
 from rookwatch.operators.games import slow_games
 
 
-def outcome_model(games: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def outcome_model(
+    games: DataFrame, limits: Limits = DEFAULT_LIMITS, most_steps: int = 500
+) -> DataFrame:
     """Per base time, a logistic model of White winning, with a unit ridge penalty.
 
     `white_odds` are White's odds between equals, and `odds_per_400` the factor by which a lead of
     400 points multiplies them. Spark first counts games and wins per whole rating gap. These
-    counts hold all that the fit needs, in a few thousand rows however many games there are.
+    counts hold all that the fit needs, in a few thousand rows however many games there are. A fit
+    that has not converged after `most_steps` raises an error.
     """
 
     def fit(counts: pd.DataFrame) -> pd.DataFrame:
@@ -30,14 +33,16 @@ def outcome_model(games: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
 
         # Newton's method. A step is halved until it does not pass the top along its direction.
         coefficients = np.zeros(2)
-        for _ in range(500):
+        for _ in range(most_steps):
             gradient, curvature = slopes(coefficients)
             step = np.linalg.solve(curvature, gradient)
-            if np.abs(step).max() < 1e-12:
-                break
             while slopes(coefficients + step)[0] @ step < 0:
                 step /= 2
+            if np.abs(step).max() < 1e-12:
+                break
             coefficients += step
+        else:
+            raise ArithmeticError(f"the fit still changes after {most_steps} steps")
         row = counts["base_seconds"].iloc[0], counts["games"].sum(), *np.exp(coefficients)
         return pd.DataFrame([row])
 

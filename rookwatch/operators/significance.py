@@ -4,9 +4,11 @@ Suspects are partly chosen by win rate and rating gain, so a difference in these
 partly built in, and a small p-value for them is no independent evidence.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookwatch.functions.distributions import lower_tail, student_two_sided
@@ -99,14 +101,14 @@ def cohort_rank_test(compared: DataFrame) -> DataFrame:
 def cohort_bootstrap(compared: DataFrame, resamples: int = 1000, seed: int = 0) -> DataFrame:
     """The difference of means, other minus confirmed, with its error and a 95% interval.
 
-    This is the Poisson bootstrap (Chamandy et al., 2012), in which a resample draws each player
-    independently. All sums are exact and all draws are seeded, so every run gives the same result.
+    Each resample draws as many players as the cohort has, with replacement. All sums are exact and
+    all draws are seeded, so every run gives the same result.
     """
     resample = F.col("resample")
     n = {cohort: F.sum(of_cohort(cohort, "n")) for cohort in (OTHER, CONFIRMED)}
     mean = {c: F.try_divide(F.sum(of_cohort(c, "hundredths")), 100 * n[c]) for c in n}
     differences = (
-        _resampled_sums(compared, resamples, seed)
+        resampled_sums(compared, resamples, seed)
         .groupBy("metric", "resample")
         .agg(
             (mean[OTHER] - mean[CONFIRMED]).alias("difference"),
@@ -134,40 +136,50 @@ def cohort_bootstrap(compared: DataFrame, resamples: int = 1000, seed: int = 0)
     )
 
 
-def _resampled_sums(compared: DataFrame, resamples: int, seed: int) -> DataFrame:
+def resampled_sums(compared: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Partial counts and sums per cohort, metric and `resample`; number 0 is the sample itself.
 
-    The draws of all players with one value add up to a single Poisson count, so the work depends
-    on the distinct values and not on the number of players. Spark has no Poisson sampler.
+    The scale of a metric is cut into parts. All parts make the same multinomial draw of how many
+    players each gives, and then draw those among their own values. So the work depends on the
+    distinct values and not on the number of players.
     """
 
-    def draw(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
-        cohort, metric, _ = key
-        part = part.sort_by("hundredths")
-        copies = part["count"].to_numpy()
-        generator = np.random.default_rng([seed, *"/".join(map(str, key)).encode()])
-        draws = np.vstack([copies, generator.poisson(copies, (resamples, len(copies)))])
-        return pa.table(
+    def draw(part: dict) -> pa.RecordBatch:
+        name = f"{part['cohort']}/{part['metric']}".encode()
+        sizes = np.array(part["sizes"])
+        values, copies = np.array([list(entry.values()) for entry in part["values"]]).T
+        shared, own = (np.random.default_rng([seed, n, *name]) for n in (0, part["number"]))
+        quota = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, part["number"] - 1]
+        draws = np.vstack([copies, own.multinomial(quota, copies / copies.sum())])
+        return pa.record_batch(
             {
-                "cohort": pa.repeat(cohort, len(draws)),
-                "metric": pa.repeat(metric, len(draws)),
+                "cohort": pa.repeat(part["cohort"], len(draws)),
+                "metric": pa.repeat(part["metric"], len(draws)),
                 "resample": np.arange(len(draws)),
                 "n": draws.sum(axis=1),
-                "hundredths": draws @ part["hundredths"].to_numpy(),
+                "hundredths": draws @ values,
             }
         )
 
+    def draw_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (draw(part) for batch in batches for part in batch.to_pylist())
+
+    in_order = Window.partitionBy("cohort", "metric").orderBy("part")
+    all_parts = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.sort_array(F.collect_list(F.struct("hundredths", "count")))
     schema = "cohort string, metric string, resample bigint, n bigint, hundredths bigint"
     return (
         metric_values(compared, ["cohort"], COMPARED_METRICS)
         .where(F.col("value").isNotNull())
         .groupBy("cohort", "metric", hundredths_of(F.col("value")).alias("hundredths"))
         .count()
-        .withColumn("part", F.floor(F.col("hundredths") / _VALUES_PER_PART))
+        .groupBy("cohort", "metric", F.floor(F.col("hundredths") / _VALUES_PER_PART).alias("part"))
+        .agg(values.alias("values"), F.sum("count").alias("size"))
+        .withColumn("number", F.row_number().over(in_order))
+        .withColumn("sizes", F.collect_list("size").over(all_parts))
         # Few bytes mean much work here, so Spark must not merge the partitions.
         .repartition(shuffle_partitions(compared.sparkSession), "cohort", "metric", "part")
-        .groupBy("cohort", "metric", "part")
-        .applyInArrow(draw, schema)
+        .mapInArrow(draw_all, schema)
     )
 
 

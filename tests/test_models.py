@@ -64,6 +64,7 @@ def test_bot_classifier_scores_every_side_with_ten_move_times(spark, odd_folder)
     found = [(row["game_id"], row["player"], row["is_bot"]) for row in scored]
     assert sorted(found) == sorted(expected)
     assert all(0 <= row["score"] <= 1 for row in scored)
+    assert_same_rows(queries.bot_timing_classifier(spark, odd_folder), scored)
 
 
 def test_bot_classifier_is_accurate(spark, larger_folder):
@@ -115,6 +116,11 @@ def test_outcome_model_copes_with_one_game_and_with_absurd_gaps(spark):
     assert_optimal(by_key(outcomes.outcome_model(games_frame(spark, games)), "base_seconds"), games)
 
 
+def test_an_unfinished_outcome_model_raises(spark):
+    with pytest.raises(Exception, match="still changes after 1 steps"):
+        outcomes.outcome_model(games_frame(spark, [game("ann", "bob")]), most_steps=1).collect()
+
+
 def test_clusters_are_tight_and_settled(spark, folder):
     vectors = style_vectors(folder, styles.CLUSTER_FEATURES)
     found = by_key(queries.player_clusters(spark, folder))

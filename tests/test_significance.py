@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from rookwatch.operators.cohorts import matched_controls
-from rookwatch.operators.significance import cohort_rank_test, cohort_t_test
+from rookwatch.operators.significance import cohort_rank_test, cohort_t_test, resampled_sums
 from tests.compare import by_key
 from tests.rows import frame
 
@@ -82,3 +82,12 @@ def test_matched_controls_are_the_nearest_of_all(spark, either_size, available):
     }
     found = matched_controls(frame(spark, cases + controls, COMPARED)).collect()
     assert {(row.player, row.place): (row.control, row.elo_gap) for row in found} == expected
+
+
+def test_a_cohort_of_two_gets_a_thousand_full_resamples(spark):
+    players = frame(spark, [("a", "other", None, 1000.0), ("b", "other", None, 2000.0)], COMPARED)
+    sums = resampled_sums(players, 1000, seed=0).where("resample > 0").groupBy("resample")
+    drawn = [(n, total) for _, n, total in sums.sum("n", "hundredths").collect()]
+    assert len(drawn) == 1000
+    counts = [drawn.count((2, 100 * total)) for total in (2000, 3000, 4000)]
+    assert sum(counts) == 1000 and counts == pytest.approx([250, 500, 250], abs=50)
