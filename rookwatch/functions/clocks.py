@@ -7,8 +7,9 @@ that it needs a stored column, pass a column of the DataFrame and not a computed
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A reading in hours, minutes and seconds. Longer digit groups would not fit 64 bits as seconds.
-_READING = r"%clk (\d{1,15}:\d{1,15}:\d{1,15})(?!\d)"
+# A reading in hours, minutes and seconds.
+_READING = r"%clk (\d++:\d++:\d++)"
+_MOST_SECONDS = 2**63 - 1
 
 
 def has_readings(movetext: Column) -> Column:
@@ -22,13 +23,16 @@ def readings(movetext: Column) -> Column:
 
 
 def seconds(texts: Column) -> Column:
-    """Readings as seconds. Hours may pass 23."""
+    """Readings as seconds. Hours may pass 23, and one beyond 64 bits is the most that they hold."""
 
     def to_seconds(text: Column) -> Column:
         hour = F.substring_index(text, ":", 1)
         minute = F.substring_index(F.substring_index(text, ":", 2), ":", -1)
         second = F.substring_index(text, ":", -1)
-        return 3600 * hour.cast("bigint") + 60 * minute.cast("bigint") + second.cast("bigint")
+        total = hour.try_cast("bigint")
+        for part in (minute, second):
+            total = F.try_add(F.try_multiply(total, F.lit(60)), part.try_cast("bigint"))
+        return F.coalesce(total, F.lit(_MOST_SECONDS))
 
     return F.transform(texts, to_seconds)
 
@@ -49,7 +53,8 @@ def move_times(clocks: Column) -> Column:
 
 def thinking_time(before: Column, after: Column, increment: Column) -> Column:
     """The time spent between two readings, with the increment taken out; never negative."""
-    return F.greatest(before - after + increment, F.lit(0))
+    used = before - after
+    return F.greatest(F.coalesce(F.try_add(used, increment), used), F.lit(0))
 
 
 def thinking_times(clocks: Column, increment: Column) -> Column:

@@ -2,10 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookwatch.functions.moves import moves, white_line
+from rookwatch.functions.numbers import quotient
 from rookwatch.functions.results import DRAW, WIN
 from rookwatch.operators.cohorts import with_cohort
 from rookwatch.operators.games import both_sides
@@ -82,55 +83,103 @@ def similar_repertoires(
 ) -> DataFrame:
     """Every pair of `repertoires` with at least the given Jaccard similarity.
 
-    This is an exact set similarity join by prefix filtering (Xiao et al., WWW 2008). With each
-    repertoire ordered from its rarest line to its most popular, two similar ones must share a line
-    early on. Only those lines propose pairs, so a line that everybody plays proposes none.
+    This is an exact set similarity join: `candidate_pairs` misses no pair, and each is verified.
     """
     if not 0 < least_similarity <= 1:
         raise ValueError("least_similarity must be above 0 and at most 1")
-    part, whole = Fraction(least_similarity).limit_denominator(10_000).as_integer_ratio()
+    threshold = Fraction(least_similarity).limit_denominator(10_000)
+    common = common_lines(lines, least_lines)
+    candidates = candidate_pairs(common, threshold, least_lines)
+    held, shared = common.select("player", "line"), F.col("shared_lines")
+    size, other_size = F.col("size"), F.col("other_size")
+    return (
+        Lanes(held, "player")
+        .join(held, candidates, "player", "inner", spread_by="line")
+        .join(held.toDF("other", "line"), ["other", "line"], "left_semi")
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared_lines"))
+        .where(shared >= _least_shared(size, other_size, threshold))
+        .select(
+            F.least("player", "other").alias("player_a"),
+            F.greatest("player", "other").alias("player_b"),
+            shared,
+            (shared / (size + other_size - shared)).alias("similarity"),
+        )
+    )
 
-    def suffices(shared, size, other_size):
-        return (whole + part) * shared >= part * (size + other_size)
 
+def common_lines(lines: DataFrame, least_lines: int) -> DataFrame:
+    """The lines with several `holders`, with the `size` of each repertoire, in range blocks."""
     lines = materialize(lines)
     sizes = lines.groupBy("player").agg(F.count("*").alias("size"))
     holders = lines.groupBy("line").agg(F.count("*").alias("holders"))
     common = Lookup(holders.where(F.col("holders") > 1), "line").join(lines, spread_by="player")
     common = Lookup(sizes.where(F.col("size") >= least_lines)).join(common, spread_by="line")
-    common = range_blocks(common, "player", "holders", "line")
+    return range_blocks(common, "player", "holders", "line")
+
+
+def candidate_pairs(common: DataFrame, threshold: Fraction, least_lines: int) -> DataFrame:
+    """The pairs of players who share a signature: two of their rarer lines from the same bin.
 
-    # If a line is the rarest that a pair shares, the pair shares at most `left` lines.
-    size, left = F.col("size"), F.col("left")
-    ordered = running(common, ["player"], ["holders", "line"], left=total(F.lit(1), Span.ONWARD))
-    early = materialize(
-        ordered.where(whole * left >= part * size).select("line", "player", "size", "left")
+    Lines are hashed into a few bins. Two similar repertoires share more lines than there are bins,
+    so two of the rarest of those fall into one bin, and both come early when each repertoire is
+    ordered by rarity (Wang et al., SIGMOD 2012). The number of bins follows the size class of the
+    smaller repertoire, which keeps a player's signatures in proportion to their lines.
+    """
+    size, other_size, size_class = F.col("size"), F.col("other_size"), F.col("size_class")
+    smallest_partner = F.greatest(F.floor(size * float(threshold)), F.lit(least_lines))
+    smallest = F.greatest(F.pow(2, size_class).cast("bigint"), F.lit(least_lines))
+    # If a line is among the first `bins + 1` that a pair shares, it shares at most `reach` lines.
+    reach = F.col("left") + F.col("bins")
+    early = (
+        running(common, ["player"], ["holders", "line"], left=total(F.lit(1), Span.ONWARD))
+        .withColumn("size_class", F.explode(F.sequence(*map(_log2, (smallest_partner, size)))))
+        .withColumn("bins", quotient(_least_shared(smallest, smallest, threshold), 2))
+        .withColumn("reach", reach)
+        .where(reach * threshold.denominator >= size * threshold.numerator)
+    )
+    signed = materialize(_signatures(early))
+    smaller = signed.where(
+        (size_class == _log2(size)) & (F.col("reach") >= _least_shared(size, size, threshold))
     )
-    larger = early.toDF("line", "other", "other_size", "other_left")
-    other_size = F.col("other_size")
-    smaller = early.where(suffices(left, size, size))
-    candidates = (
-        Lanes(smaller, "line")
-        .join(smaller, larger, "line", "inner", spread_by="player")
+    larger = signed.drop("size_class").toDF("other", "other_size", "signature", "other_reach")
+    return (
+        Lanes(smaller, "signature")
+        .join(smaller, larger, "signature", "inner", spread_by="player")
         .where((size < other_size) | ((size == other_size) & (F.col("player") < F.col("other"))))
-        .where(suffices(F.least(left, "other_left"), size, other_size))
+        .where(F.least("reach", "other_reach") >= _least_shared(size, other_size, threshold))
         .select("player", "size", "other", "other_size")
         .distinct()
     )
 
-    held = common.select("player", "line")
-    shared = F.col("shared_lines")
+
+def _signatures(early: DataFrame) -> DataFrame:
+    """Each two of the few lines in a player's bin. Without bins, one shared line may suffice."""
+    lines, is_single = F.col("lines"), F.col("bins") == 0
+
+    def with_later(first: Column, at: Column) -> Column:
+        def signed(second: Column) -> Column:
+            signature = F.xxhash64("size_class", first["line"], second["line"]).alias("signature")
+            return F.struct(signature, F.least(first["reach"], second["reach"]).alias("reach"))
+
+        later = F.slice(lines, at + 2, F.size(lines))
+        return F.transform(F.when(is_single, lines).otherwise(later), signed)
+
+    hashed = F.xxhash64("line")
+    own_bin = F.when(is_single, hashed).otherwise(F.pmod(hashed, "bins"))
     return (
-        Lanes(held, "player")
-        .join(held, candidates, "player", "inner", spread_by="line")
-        .join(held.toDF("other", "line"), ["other", "line"], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared_lines"))
-        .where(suffices(shared, size, other_size))
-        .select(
-            F.least("player", "other").alias("player_a"),
-            F.greatest("player", "other").alias("player_b"),
-            shared,
-            (shared / (size + other_size - shared)).alias("similarity"),
-        )
+        early.groupBy("player", "size", "size_class", "bins", own_bin)
+        .agg(F.sort_array(F.collect_list(F.struct("line", "reach"))).alias("lines"))
+        .select("player", "size", "size_class", F.inline(F.flatten(F.transform(lines, with_later))))
     )
+
+
+def _least_shared(size: Column, other_size: Column, threshold: Fraction) -> Column:
+    """The fewest shared lines with which two repertoires reach the threshold."""
+    part, both = threshold.numerator, threshold.numerator + threshold.denominator
+    return quotient(part * (size + other_size) + both - 1, both)
+
+
+def _log2(number: Column) -> Column:
+    """The logarithm rounded down, without floating point."""
+    return F.length(F.bin(number)) - 1

@@ -1,6 +1,7 @@
 """Clock readings and moves, by hand and against brute force on random, made-up text."""
 
 import re
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
@@ -37,6 +38,14 @@ def test_statistics_worked_out_by_hand(spark, readings, expected):
     assert list(move_times.game_move_time_stats(games).first()[1:]) == expected
 
 
+def test_a_reading_of_any_length_keeps_its_position(spark):
+    movetext = f"%clk {'0' * 30}:09:00 %clk {'9' * 30}:0:0 %clk 0:08:50 %clk 0:0:{2**63 - 2}"
+    games = games_frame(spark, [game("ann", "bob", movetext=movetext)])
+    white, black = rows_of(move_times.with_move_times(move_times.side_clocks(games)))
+    assert (white["clocks"], white["move_times"]) == ([540, 530], [10])
+    assert (black["clocks"], black["move_times"]) == ([2**63 - 1, 2**63 - 2], [1])
+
+
 def test_move_times_of_scrambled_text(spark):
     games = scrambled(["%clk 0:01:07", "%clk 26:5:61.9 ", "%clk ", "0:", "1:09 ", "é", "] "], 30)
     expected = []
@@ -108,3 +117,10 @@ def test_similar_repertoires_are_those_of_comparing_all_pairs(spark, either_size
     )
     assert expected
     assert_same_rows(openings.similar_repertoires(held, least_similarity), expected)
+
+
+def test_a_shared_pool_of_openings_proposes_few_pairs(spark):
+    random = Random(8)
+    held = [(f"p{number}", str(line)) for number in range(2000) for line in random.sample(range(500), 8)]
+    common = openings.common_lines(frame(spark, held, "player string, line string"), 3)
+    assert openings.candidate_pairs(common, Fraction(1, 2), 3).count() < 4000
