@@ -1,5 +1,8 @@
 """Communities of players who mostly meet each other, and where the confirmed players gather."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,29 +12,23 @@ from rookwatch.graph.network import Links, Network, both_ways
 from rookwatch.plans.joins import Lanes, Lookup
 from rookwatch.plans.lineage import materialize, materialize_measured
 
+# Simultaneous moves can undo each other. So many in a row without progress mean that they do.
+_FRUITLESS_MOVES = 8
 
-def communities(
-    network: Network, moves_per_level: int = 5, least_improvement: float = 0.01
-) -> DataFrame:
+
+def communities(network: Network, tolerance: float = 1e-3) -> DataFrame:
     """Each player's `community`, named after its least player, and its `members`.
 
     This is a parallel form of the Louvain method (Blondel et al., 2008), with links weighted by
-    their games. Nodes move to the neighbouring group that raises the modularity most, the groups
-    become the nodes of a smaller network, and so on until a level adds less modularity than
-    `least_improvement`. The result is the same in every run.
+    their games. Nodes move to the neighbouring group that raises the modularity most, until all
+    possible moves together would add less than `tolerance`. The groups become the nodes of a
+    smaller network, and so on until that has no such moves. The result is the same in every run.
     """
     edges, measured = materialize_measured(both_ways(network.pairs), games=F.sum("games"))
     volume = measured["games"]
     levels: list[Lookup] = []
-    quality = -1.0
-    while volume:
-        nodes, reached = _weigh_nodes(edges, volume)
-        if reached - quality < least_improvement:
-            if reached < quality:
-                levels.pop()
-            break
-        quality = reached
-        levels.append(_move_nodes(edges, nodes, volume, moves_per_level, level=len(levels)))
+    while volume and (level := _move_nodes(edges, volume, tolerance, seed=len(levels))):
+        levels.append(level)
         merged = between_groups(edges, levels[-1]).groupBy("player", "opponent")
         edges = materialize(merged.agg(F.sum("games").alias("games")))
     return final_groups(network.players, levels).withColumnRenamed("group", "community")
@@ -62,26 +59,33 @@ def community_report(
     )
 
 
-def _weigh_nodes(edges: DataFrame, volume: int) -> tuple[Lookup, float]:
-    """Each node's `degree`, and the modularity if every node is a community."""
-    inside = F.when(F.col("player") == F.col("opponent"), F.col("games")).otherwise(0)
-    weights = F.sum("games").alias("degree"), F.sum(inside).alias("inside")
-    nodes = Lookup(edges.groupBy("player").agg(*weights))
-    modularity = F.sum(F.col("inside") / volume - F.pow(F.col("degree") / volume, 2))
-    return nodes, nodes.table.agg(modularity).first()[0]
-
-
-def _move_nodes(edges: DataFrame, nodes: Lookup, volume: int, moves: int, level: int) -> Lookup:
-    """Start with one group per node and let all nodes choose again, `moves` times."""
-    alone = {"group": F.col("player"), "group_degree": F.col("degree")}
-    members = nodes.table.drop("inside").withColumns(alone)
+def _move_nodes(edges: DataFrame, volume: int, tolerance: float, seed: int) -> Lookup | None:
+    """The groups into which single nodes settle; None if they are best left single."""
+    nodes = Lookup(edges.groupBy("player").agg(F.sum("games").alias("degree")))
+    members = nodes.table.withColumns({"group": F.col("player"), "group_degree": F.col("degree")})
     outward = edges.where(F.col("player") != F.col("opponent"))
-    outward = nodes.join(outward, on="opponent", spread_by="player").drop("inside")
-    with Links(outward, nodes) as links:
-        for move in range(1, moves):
-            chosen = materialize(_choose_groups(links, members, volume, toss=f"{level}.{move}"))
-            members = _with_group_degree(chosen, nodes)
-        return Lookup(_choose_groups(links, members, volume, toss=f"{level}").drop("degree"))
+    # Up to a constant, `quality` is the modularity before a move.
+    measures = {
+        "quality": F.sum("home_gain") / volume,
+        "possible": 2 * F.sum(F.col("best.gain") - F.col("home_gain")) / volume,
+    }
+    settled, highest, highest_at = None, -math.inf, 0
+    with Links(nodes.join(outward, on="opponent", spread_by="player"), nodes) as links:
+        for move in count():
+            options, measured = materialize_measured(_options(links, members, volume), **measures)
+            if (quality := round(measured["quality"], 9)) > highest:
+                settled, highest, highest_at = options, quality, move
+            if measured["possible"] < tolerance or move - highest_at >= _FRUITLESS_MOVES:
+                break
+            members = _with_group_degree(_moved(options, toss=f"{seed}.{move}"), nodes)
+    return Lookup(settled.select("player", "group")) if highest_at else None
+
+
+def _moved(options: DataFrame, toss: str) -> DataFrame:
+    """Nodes move only to a group with a higher lot than their own, so no two can swap places."""
+    may_move = F.xxhash64("best.group", F.lit(toss)) > F.xxhash64("group", F.lit(toss))
+    group = F.when(may_move, F.col("best.group")).otherwise(F.col("group"))
+    return options.select("player", "degree", group.alias("group"))
 
 
 def _with_group_degree(chosen: DataFrame, nodes: Lookup) -> DataFrame:
@@ -92,11 +96,8 @@ def _with_group_degree(chosen: DataFrame, nodes: Lookup) -> DataFrame:
     return Lanes(chosen, "group").join(chosen, groups, "group", "inner", spread_by="player")
 
 
-def _choose_groups(links: Links, members: DataFrame, volume: int, toss: str) -> DataFrame:
-    """Move each node to the neighbouring group, or keep it at `home`, where it gains most.
-
-    A coin decides whether a group takes nodes or gives them, so that no two can swap places.
-    """
+def _options(links: Links, members: DataFrame, volume: int) -> DataFrame:
+    """Each node's `group` with its `home_gain`, and the `best` of that and its neighbours' groups."""
     offers = (
         links.with_player(members.drop("degree"))
         .withColumns({"player": F.col("opponent"), "home": F.lit(False)})
@@ -105,14 +106,16 @@ def _choose_groups(links: Links, members: DataFrame, volume: int, toss: str) ->
     staying = members.withColumns({"games": F.lit(0), "home": F.lit(True)})
 
     degree, home = F.col("degree"), F.col("home")
-    takes = F.xxhash64("group", F.lit(toss)) > 0
     others_degree = F.col("group_degree") - F.when(home, degree).otherwise(0)
     gain = F.col("games") - degree / volume * others_degree
-    must_stay, is_allowed = home & takes, home | takes
     return (
         offers.unionByName(staying)
         .groupBy("player", "degree", "group", "group_degree")
         .agg(F.sum("games").alias("games"), F.max(home).alias("home"))
         .groupBy("player", "degree")
-        .agg(F.max_by("group", F.struct(must_stay, is_allowed, gain, home, "group")).alias("group"))
+        .agg(
+            F.max(F.struct(gain.alias("gain"), home, "group")).alias("best"),
+            F.max(F.when(home, gain)).alias("home_gain"),
+            F.max(F.when(home, F.col("group"))).alias("group"),
+        )
     )

@@ -1,5 +1,7 @@
 """Who can be reached from whom: components, distances and tight circles."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from rookwatch.graph.contraction import between_groups, final_groups, last_group
 from rookwatch.graph.network import Links, Network, both_ways
 from rookwatch.operators.cohorts import in_cohort
 from rookwatch.plans.joins import Lookup
-from rookwatch.plans.lineage import materialize, materialize_counted
+from rookwatch.plans.lineage import materialize, materialize_counted, materialize_measured
 
 _LAYERS_PER_PLAN = 32
+_LAYERS_PER_CONTRACTION = 5
 
 
 def components(network: Network) -> DataFrame:
@@ -54,19 +57,40 @@ def repeat_opponent_core(
     """The largest set of players who each have `least_partners` regular partners within it.
 
     Partners met at least `least_games` times. Players with too few are peeled off until none is
-    left to peel.
+    left to peel. The links stay where they are, and only the peeled players' partners are counted
+    down. Every few layers, the chains that hang on the peeled players go with them in one step.
     """
-    links = materialize(both_ways(network.pairs.where(F.col("games") >= least_games)))
-    while True:
-        degrees = links.groupBy("player").agg(
-            F.count("*").alias("partners"), F.sum("games").alias("partner_games")
-        )
-        loose = Lookup(degrees.where(F.col("partners") < least_partners).select("player"))
-        if not loose.rows:
-            break
-        links = materialize(loose.join_both_ends(links, "left_anti"))
+    edges = materialize(both_ways(network.pairs.where(F.col("games") >= least_games)))
+    degree = F.count("*").alias("partners"), F.sum("games").alias("partner_games")
+    players = Lookup(edges.groupBy("player").agg(*degree))
+    members, is_loose = players.table, F.col("partners") < least_partners
+    with Links(edges, players) as links:
+        for layer in count(1):
+            peeled = members.where(is_loose).select("player")
+            if layer % _LAYERS_PER_CONTRACTION == 0:
+                peeled = _with_chains(links, members, least_partners)
+            losses = links.with_player(peeled).groupBy("opponent").agg(*degree)
+            remaining = (
+                members.join(peeled, "player", "left_anti")
+                .join(losses.toDF("player", "lost", "lost_games"), "player", "left")
+                .withColumn("partners", F.col("partners") - F.zeroifnull("lost"))
+                .withColumn("partner_games", F.col("partner_games") - F.zeroifnull("lost_games"))
+                .select(*members.columns)
+            )
+            members, measured = materialize_measured(remaining, loose=F.count_if(is_loose))
+            if not measured["loose"]:
+                break
     share = (F.col("partner_games") / F.col("games")).alias("partner_share")
-    return degrees.join(network.players, "player").select(*degrees.columns, share)
+    return members.join(network.players, "player").select(*members.columns, share)
+
+
+def _with_chains(links: Links, members: DataFrame, least_partners: int) -> DataFrame:
+    """The members with too few partners, and all whom they reach over members with none to spare."""
+    tight = members.where(F.col("partners") <= least_partners).select("player", "partners")
+    pairs = links.with_player(tight).join(tight.select(F.col("player").alias("opponent")), "opponent")
+    chained = materialize(label_components(tight, "player", pairs.select("player", "opponent")))
+    falling = chained.where(F.col("partners") < least_partners).select("group").distinct()
+    return materialize(Lookup(falling, "group").join(chained, spread_by="player").select("player"))
 
 
 def _merge_neighbours(pairs: DataFrame) -> list[Lookup]:

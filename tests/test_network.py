@@ -139,6 +139,33 @@ def modularity(met: dict[str, Counter], community: dict[str, str]) -> float:
     return inside / volume - sum((degree / volume) ** 2 for degree in degrees)
 
 
+def converged_louvain(met: dict[str, Counter], random: Random) -> dict[str, str]:
+    """The plain method, which moves one node at a time, in random order, until none gains."""
+    community = {player: player for player in met}
+    volume = sum(own.total() for own in met.values())
+    while True:
+        group = {node: node for node in met}
+        degree = Counter({node: own.total() for node, own in met.items()})
+        moved = True
+        while moved:
+            moved = False
+            for node in random.sample(sorted(met), len(met)):
+                home, weights = group[node], Counter({group[node]: 0})
+                for other in sorted(met[node].keys() - {node}):
+                    weights[group[other]] += met[node][other]
+                degree[home] -= met[node].total()
+                best = max(weights, key=lambda g: weights[g] * volume - met[node].total() * degree[g])
+                degree[best] += met[node].total()
+                group[node], moved = best, moved or best != home
+        if len(set(group.values())) == len(met):
+            return community
+        community = {player: group[node] for player, node in community.items()}
+        merged = {name: Counter() for name in group.values()}
+        for node, own in met.items():
+            merged[group[node]].update(group[other] for other in own.elements())
+        met = merged
+
+
 def test_components(spark, either_size):
     met = meetings(GAMES)
     reached = {player: distances(met, player) for player in met}
@@ -171,6 +198,14 @@ def test_core_keeps_the_ring_and_peels_its_tail(spark, either_size):
     assert set(by_key(core)) == {"ring0", "ring1", "ring2"}
 
 
+def test_a_long_tail_is_peeled_in_few_steps_and_a_long_bridge_stays(spark):
+    pairs = [pair for ring in ("abc", "xyz") for pair in combinations(ring, 2)]
+    pairs += pairwise(["a", *(f"bridge{number}" for number in range(9)), "x"])
+    pairs += pairwise(["b", *(f"tail{number}" for number in range(400))])
+    games = [game(*pair) for pair in pairs * 3]
+    assert_same_rows(connectivity.repeat_opponent_core(network_of(spark, games)), peeled_core(games))
+
+
 def test_core_of_the_sample(spark, sample_folder):
     expected = peeled_core(read_games(sample_folder))
     assert_same_rows(queries.repeat_opponent_core(spark, sample_folder), expected)
@@ -258,12 +293,15 @@ def test_communities_recover_clubs_that_single_games_connect(spark, either_size)
     assert_same_rows(communities.communities(network_of(spark, games)), expected)
 
 
-def test_communities_of_the_sample_beat_its_components(spark, sample_folder):
+def test_communities_of_the_sample_match_the_converged_plain_method(spark, sample_folder):
     met = meetings(read_games(sample_folder))
     found = column(queries.community_members(spark, sample_folder), "community")
     component = {player: min(distances(met, player)) for player in met}
     assert {player: component[name] for player, name in found.items()} == component
     assert modularity(met, found) > modularity(met, component) + 0.1
+    # The plain method ends in a different local optimum for each order of the nodes.
+    plain = [modularity(met, converged_louvain(met, Random(seed))) for seed in range(20)]
+    assert modularity(met, found) > np.mean(plain) - 0.01
 
 
 def test_community_report_points_out_where_confirmed_players_gather(spark):
