@@ -55,10 +55,16 @@ def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     rows, listed, key = keyed_rows(docs), Lookup(keys, "key"), F.col("key")
     if listed.is_small:
         return listed.join(rows, "left_anti").select("row.*")
-    cleared = listed.prefilter(rows, key).join(listed.table, "key", "left_anti")
+    cleared = without_keys(listed.prefilter(rows, key), listed.table)
     return listed.bypass(rows, key).unionByName(cleared).select("row.*")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join on `key`, written so that Spark cannot move it ahead of a prefilter."""
+    joined = rows.join(keys.select("key", F.lit(True).alias("listed")), "key", "left")
+    return joined.where(F.col("listed").isNull()).drop("listed")
+
+
 def lot(*columns: str | Column) -> Column:
     """A number from 0 to 1 that is as good as random, but the same in every run."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

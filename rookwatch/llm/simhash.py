@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from rookwatch.graph.connectivity import label_components
 from rookwatch.llm.batches import text_function
-from rookwatch.llm.documents import document_key, keyed_rows
+from rookwatch.llm.documents import document_key, keyed_rows, without_keys
 from rookwatch.llm.popcount_grid import spanning_links
 from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import materialize, materialize_counted, store
@@ -68,8 +68,7 @@ def drop_near_duplicates(
     )
     rows = keyed_rows(docs)
     staying = (
-        contested.prefilter(rows, key)
-        .join(contested.table.where(~F.col("stays")), "key", "left_anti")
+        without_keys(contested.prefilter(rows, key), contested.table.where(~F.col("stays")))
         .groupBy("key")
         .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     )

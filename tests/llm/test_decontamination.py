@@ -60,3 +60,10 @@ def test_the_sample_matches_its_sql(spark, sample_folder):
     expected = run_sql(sample_folder, BENCHMARK_OVERLAP_SQL)
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(benchmark_overlap(spark, sample_folder), expected)
+
+
+def test_texts_are_prefiltered_before_any_shuffle(spark, as_if_large, capsys):
+    docs = frame(spark, "documents", [(1, ITEM), (2, "clean")])
+    drop_contaminated(docs, frame(spark, "benchmark", ITEMS)).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan[plan.index("Exchange hashpartitioning") :]
