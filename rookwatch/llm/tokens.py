@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -11,14 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from rookwatch.llm.batches import chunks, ranges
+from rookwatch.llm.batches import bound_batches, chunks, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The more text is encoded at once, the fewer of its words are new.
-_CHUNK_BYTES = 16 << 20
+_GROUP_BYTES = 16 << 20
 _WORDS_PER_CALL = 24
-_CALLS_PER_BATCH = 2048
-_PIECES_PER_BATCH = 1024
+_WORDS_PER_BATCH = 1 << 14
 
 
 def default_tokenizer_file() -> str:
@@ -41,13 +40,16 @@ def token_pieces(
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for group in _grouped(batches):
             encoder = encoder or Encoder(definition)
-            for part in chunks(batch["text"], _CHUNK_BYTES):
-                ids, bounds = encoder.encode(batch["text"][part])
+            for part, (ids, bounds) in zip(group, encoder.encode([p["text"] for p in group])):
                 ids = np.insert(ids, bounds[1:], end_id)
-                yield from _cut(batch["doc_id"][part], ids, np.diff(bounds) + 1, capacity)
+                yield _cut(part["doc_id"], ids, np.diff(bounds) + 1, capacity)
+            _release_memory()
+        del encoder
+        _release_memory()
 
+    bound_batches(docs.sparkSession)
     texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(text, '') AS text")
     return texts.mapInArrow(tokenise, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -79,20 +81,29 @@ class Encoder:
         self._is_visible = np.arange(256) > 0x20
         self._is_visible[[0xC2, 0xE1, 0xE2, 0xE3, *(token[0] for token in added)]] = False
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the bounds of each text's ids in it."""
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each array of texts: all their ids, and the bounds of each text's ids in them."""
         if not self._by_word:
-            return self._encode_whole(texts)
+            yield from map(self._encode_whole, parts)
+            return
+        words, firsts = zip(*map(self._split, parts))
+        numbered = pa.chunked_array(words).dictionary_encode()
+        distinct = numbered.chunk(0).dictionary if len(numbered) else words[0]
+        numbers = pa.chunked_array([chunk.indices for chunk in numbered.chunks], pa.int32())
+        starts = range(0, len(distinct) or 1, _WORDS_PER_BATCH)
+        some_words = (distinct.slice(start, _WORDS_PER_BATCH) for start in starts)
+        ids_of_word = pa.concat_arrays(map(self._encode_words, some_words))
+        for own, first_words in zip(words, firsts):
+            encoded = ids_of_word.take(numbers[: len(own)].combine_chunks())
+            numbers = numbers[len(own) :]
+            yield encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words, which share the texts' memory, and the bounds of each text among them."""
         data, text_bounds = _buffers(texts)
-        word_bounds = _merged(text_bounds, self._word_starts(data))
-        words = _strings(data, word_bounds).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
-        return encoded.values.to_numpy(), bounds
-
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero(data[:-1] == 0x20)
-        return spaces[self._is_visible[data[1:][spaces]]]
+        word_bounds = _merged(text_bounds, spaces[self._is_visible[data[1:][spaces]]])
+        return _strings(data, word_bounds), np.searchsorted(word_bounds, text_bounds)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode several words per call, and part the ids again by the bytes that they cover."""
@@ -106,13 +117,15 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(covered, bounds), ids)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.empty(0, "<u4")], [0]
-        for start in range(0, len(texts), _CALLS_PER_BATCH):
-            some = texts[start : start + _CALLS_PER_BATCH].to_pylist()
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(np.fromiter(chain.from_iterable(ids), "<u4"))
-            lengths += map(len, ids)
-        return np.concatenate(parts), np.cumsum(lengths)
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([0, *map(len, ids)])
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker would keep it through all later tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _splits_at_spaces(settings: dict) -> bool:
@@ -153,27 +166,34 @@ def _merged(some: np.ndarray, more: np.ndarray) -> np.ndarray:
     return both[np.append(True, both[1:] != both[:-1])]
 
 
-def _cut(
-    doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
-) -> Iterator[pa.RecordBatch]:
+def _grouped(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Short batches in groups of bounded size. A group is emptied when the next is asked for."""
+    group: list[pa.RecordBatch] = []
+    for batch in batches:
+        for part in chunks(batch["text"]):
+            group.append(batch[part])
+            if sum(member.nbytes for member in group) >= _GROUP_BYTES:
+                yield group
+                group.clear()
+    if group:
+        yield group
+
+
+def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     """The pieces of documents that have `sizes` ids each."""
     counts = (sizes - 1) // capacity + 1
     doc = np.repeat(np.arange(len(sizes)), counts)
     piece = ranges(np.zeros_like(counts), counts)
     end = sizes[doc] - (counts[doc] - 1 - piece) * capacity
     length = np.minimum(end, capacity)
-    bounds = np.append(0, np.cumsum(length))
-    for first in range(0, len(doc), _PIECES_PER_BATCH):
-        part = slice(first, first + _PIECES_PER_BATCH)
-        edges = bounds[first : part.stop + 1]
-        offsets = pa.py_buffer(((edges - edges[0]) * ids.itemsize).astype(np.int32))
-        buffers = [None, offsets, pa.py_buffer(ids[edges[0] : edges[-1]])]
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids.take(doc[part]),
-                "piece": piece[part].astype(np.int32),
-                "start": end[part] - length[part],
-                "length": length[part],
-                "ids": pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers),
-            }
-        )
+    offsets = np.append(0, np.cumsum(length) * ids.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(doc),
+            "piece": piece.astype(np.int32),
+            "start": end - length,
+            "length": length,
+            "ids": pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary()),
+        }
+    )

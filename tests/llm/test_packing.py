@@ -55,11 +55,12 @@ def test_encoding_word_by_word_changes_no_id(name):
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(6000)]
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encoder = Encoder(definition)
-    ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
+    encoder, blank = Encoder(definition), pa.array(["", ""])
+    encoded = encoder.encode([pa.array(texts)[:999], blank, pa.array(texts)[999:]])
+    found = [ids[a:b].tolist() for ids, bounds in encoded for a, b in pairwise(bounds)]
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [e.ids for e in expected]
-    assert encoder.encode(pa.array(["", ""]))[1].tolist() == [0, 0, 0]
+    assert found[:999] + found[1001:] == [encoding.ids for encoding in expected]
+    assert [bounds.tolist() for _, bounds in encoder.encode([blank])] == [[0, 0, 0]]
 
 
 def test_gaps_are_filled_by_singles_then_pairs_then_triples():
