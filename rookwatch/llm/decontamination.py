@@ -159,7 +159,7 @@ def _winnow(words: Column, span: int) -> Column:
     """The picks of `words`, of which every run of `span` words holds one that it alone decides."""
     gram = span // 2 + 1
     hashes = _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64)
-    placed = F.transform(hashes, lambda hashed, at: F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(at))
+    placed = F.transform(hashes, lambda bits, at: F.shiftleft(bits, _POSITION_BITS).bitwiseOR(at))
     return F.array_distinct(_sliding(placed, span - gram + 1, F.least))
 
 

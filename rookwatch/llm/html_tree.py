@@ -21,7 +21,9 @@ BLOCKS = HEADINGS | LISTS | frozenset(
 )
 TABLE_PARTS = ROW_GROUPS | CELLS | {"tr", "caption"}
 
-_VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_VOID = frozenset(
+    "area base br col embed frame hr img input link meta param source track wbr".split()
+)
 _RAW_TEXT = {
     tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE | re.ASCII)
     for tag in "script style title textarea xmp iframe noembed noframes noscript".split()
@@ -82,7 +84,7 @@ class Element:
 
 def parse_page(html: str) -> tuple[Element, str | None]:
     """The body without anything that is hidden, and the page's title if it has one."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, title, done = _TreeBuilder(), None, 0
     while match := _MARKUP.search(html, done):
         builder.add_text(_decoded(html[done : match.start()]))
@@ -207,4 +209,4 @@ def _is_folded(element: Element) -> bool:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text

@@ -104,7 +104,8 @@ def _suppress(detections: Column, beats: Callable[[Column, Column], Column]) ->
     def survivors(reach: Column) -> Column:
         def survives(own: Column, at: Column) -> Column:
             near = F.slice(detections, F.greatest(at - reach, F.lit(0)) + 1, 2 * reach + 1)
-            return own["pinned"] | ~F.exists(near, lambda other: ~other["pinned"] & beats(other, own))
+            is_beaten = F.exists(near, lambda other: ~other["pinned"] & beats(other, own))
+            return own["pinned"] | ~is_beaten
 
         return F.filter(detections, survives)
 

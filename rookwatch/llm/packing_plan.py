@@ -1,4 +1,4 @@
-"""Planning sequences from a histogram of lengths, so that the work does not grow with the pieces."""
+"""Planning sequences from a histogram of lengths, with work that does not grow with the pieces."""
 
 import math
 from collections import Counter, defaultdict

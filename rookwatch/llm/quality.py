@@ -55,13 +55,14 @@ def fit_quality_model(
         docs.select("doc_id", "text", _hashed(metadata).alias("metadata"))
         .join(F.broadcast(drawn), "doc_id")
         .distinct()
-        .select(lot("doc_id", "text").alias("lot"), "quality", encode("text", "metadata").alias("x"))
+        .withColumn("encoded", encode("text", "metadata"))
+        .select(lot("doc_id", "text").alias("lot"), "quality", "encoded")
         .orderBy("lot")
         .limit(sample_size)
         .toArrow()
     )
     batches = [
-        (_decode(batch["x"]), batch["quality"].to_numpy())
+        (_decode(batch["encoded"]), batch["quality"].to_numpy())
         for batch in sample.combine_chunks().to_batches(_BATCH_ROWS)
         if len(batch)
     ]

@@ -78,7 +78,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored
 QUALIFY rank <= 5"""
@@ -200,5 +201,5 @@ def _held_out(fold: int, of: int) -> Column:
 
 def _listed(spans: str, label: str) -> Column:
     """A column of spans as text: `label:start:end`, joined by commas."""
-    parts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    parts = F.transform(spans, lambda s: F.concat_ws(":", s[label], s["start"], s["end"]))
     return F.array_join(parts, ",").alias(spans)

@@ -55,7 +55,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each of the `near_duplicate_groups`: the one with the least `doc_id`.
 
-    If that row is repeated, one copy stays. Texts that are alone in their group are rarely shuffled.
+    If that row is repeated, one copy stays. Texts without a duplicate are rarely shuffled.
     """
     key, is_keeper = F.col("key"), F.col("key") == F.col("keeper")
     contested = Lookup(

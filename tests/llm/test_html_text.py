@@ -36,7 +36,7 @@ LAYOUTS = [
     ("<svg><title>x</title><path/></svg>a<select><option>b<option>c</select>", "a\nb\nc"),
     ("<a title='>' href=x>1 < 2 &amp; 3&nbsp;&gt; 2 &#x263A;</a></div></b>", "1 < 2 & 3 > 2 ☺"),
     ("a<p class='never closed>x", "a"),
-    (f"&#{'9' * 5000};", "�"),
+    (f"&#{'9' * 5000};", "\ufffd"),
 ]
 
 

@@ -70,7 +70,8 @@ def test_texts_without_a_main_language_are_rejected(spark, model):
 def test_without_labels_no_language_is_known(spark):
     model = fit_language_model(frame(spark, "documents", []))
     docs = frame(spark, "documents", [(1, "words"), (2, None)])
-    assert {(r.lang_pred, r.score) for r in identify_languages(docs, model).collect()} == {("und", 0)}
+    found = identify_languages(docs, model).collect()
+    assert {(row.lang_pred, row.score) for row in found} == {("und", 0)}
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [1]
 
 
@@ -90,7 +91,8 @@ def test_held_out_rows_teach_nothing(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_folder):
     found = by_key(document_languages(spark, sample_folder), "doc_id")
-    tested = [doc for doc in read_rows(sample_folder, "documents") if found[doc["doc_id"]]["held_out"]]
+    docs = read_rows(sample_folder, "documents")
+    tested = [doc for doc in docs if found[doc["doc_id"]]["held_out"]]
     assert len(tested) > 150
     assert np.mean([found[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in tested]) >= 0.98
     assert all(0 <= row["score"] <= 1 for row in found.values())

@@ -35,8 +35,12 @@ def brute_force(text: str, signatures) -> list[tuple]:
         for priority, rule in enumerate(signatures)
         for match in re.finditer(rf"(?<![^ ])(?:{rule.pattern})(?![^ ])", text)
     ]
-    found = [a for a in found if not any(b[0] <= a[0] < a[1] <= b[1] for b in found if b[:2] != a[:2])]
-    return sorted(a for a in found if not any(b[0] < a[1] and a[0] < b[1] for b in found if b[2] < a[2]))
+    for beats in (
+        lambda a, b: a[0] <= b[0] and b[1] <= a[1] and a[:2] != b[:2],
+        lambda a, b: a[0] < b[1] and b[0] < a[1] and a[2] < b[2],
+    ):
+        found = [own for own in found if not any(beats(other, own) for other in found)]
+    return sorted(found)
 
 
 def places(row: dict) -> list[tuple]:
@@ -57,7 +61,8 @@ def test_notices_by_hand(spark):
     assert {row["text"]: row["labels"] for row in found} == NOTICES
     assert (found[0]["score"], found[-1]["score"]) == (1, 0)
     for row in found:
-        assert places(row) == brute_force(" ".join(re.findall(WORD, row["text"].lower())), SIGNATURES)
+        words = re.findall(WORD, row["text"].lower())
+        assert places(row) == brute_force(" ".join(words), SIGNATURES)
 
 
 def test_suppression_equals_brute_force(spark):
@@ -92,5 +97,6 @@ def test_the_sample_has_its_base_phrases(spark, sample_folder):
     phrases = r"(?<![^ ])(under the mit license|apache license version 2|cc by nc)(?![^ ])"
     for doc in read_rows(sample_folder, "documents"):
         words, row = re.findall(WORD, doc["text"].lower()), found[doc["doc_id"]]
-        assert (row["n_words"], row["n_base"]) == (len(words), len(re.findall(phrases, " ".join(words))))
+        assert row["n_words"] == len(words)
+        assert row["n_base"] == len(re.findall(phrases, " ".join(words)))
         assert bool(row["labels"]) == bool({"license", "licensed", "reserved"} & set(words))

@@ -50,7 +50,7 @@ def count_sequences(pieces: list[dict], capacity: int) -> int:
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_changes_no_id(name):
-    parts = [*" \n\t\r\0\x1f\x85\xa0 　 é’日😀<1.!a", "  ", " ", "'s", "'ll", "The"]
+    parts = [*" \n\t\r\0\x1f\x85\xa0 \u3000 é’日😀<1.!a", "  ", " ", "'s", "'ll", "The"]
     parts.append("<|endoftext|>")
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(6000)]
@@ -103,7 +103,8 @@ def test_sequences_give_back_the_odd_documents(spark, encode, as_if_large):
         restored[piece["doc_id"]].append(ids[piece["offset"] :][: piece["length"]].tolist())
     assert [list(map(len, restored[doc_id])) for doc_id in (1, 4, 5)] == [[1], [64], [1, 64]]
     assert restored[199].pop() == encode(docs[-1][1])
-    assert {key: sum(parts, []) for key, parts in restored.items()} == {k: encode(t) for k, t in docs}
+    expected = {doc_id: encode(text) for doc_id, text in docs}
+    assert {doc_id: sum(parts, []) for doc_id, parts in restored.items()} == expected
     assert_same_rows(pack_pieces(packed.repartition(3), capacity=64), placed)
 
 

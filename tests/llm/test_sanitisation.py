@@ -89,7 +89,8 @@ def test_the_threshold_is_a_share_of_the_information(spark):
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     docs = [(1, None), (2, ""), (3, f"{long} 😀 10.0.0.1"), *[(None, f"{CARD} 10.0.0.2", "xx")] * 2]
-    found = sorted(rows_of(sanitise(frame(spark, "documents", docs))), key=lambda r: r["doc_id"] or 9)
+    found = rows_of(sanitise(frame(spark, "documents", docs)))
+    found.sort(key=lambda row: row["doc_id"] or 9)
     assert [row["text"] for row in found] == [None, "", f"{long} 😀 [IP]", *["[EXPOSED] [IP]"] * 2]
     assert found[2]["spans"] == [{"kind": "ip", "start": len(long) + 3, "end": len(long) + 11}]
     assert (found[4]["lang"], found[4]["row"]) == ("xx", "own")

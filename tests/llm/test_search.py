@@ -35,8 +35,8 @@ def test_the_tree_is_exact(cloud):
     vectors = CLOUDS[cloud]
     ids = np.arange(len(vectors))
     found = MetricTree(ids[::-1], vectors[::-1], page_size=8).search(ids[::20], vectors[::20], 5)
-    expected = [(query, other, score) for query, _, other, score in brute_force(vectors, ids[::20], 5)]
-    assert list(zip(*found.values())) == expected
+    ranked = brute_force(vectors, ids[::20], 5)
+    assert list(zip(*found.values())) == [(query, vec, score) for query, _, vec, score in ranked]
 
 
 def test_bounds_spare_most_distances_among_clusters():
@@ -55,7 +55,7 @@ def test_many_blocks_on_both_sides_give_the_same(spark, as_if_large):
 
 
 def test_odd_rows(spark, tmp_path):
-    unusable = [(50, None), (100, [math.nan, 1]), (1, [math.inf, 1]), (2, [None, 1]), (None, [9, 9])]
+    unusable = [(50, None), (100, [math.nan, 1]), (1, [math.inf, 1]), (2, [None, 1]), (None, [9])]
     rows = [(0, [1, -0.001]), (3, [0.5]), (3, [0.5]), (4, []), (5, [1e30, 0]), (6, [-1e30, 0, 1])]
     found = nearest_embeddings(spark, write_corpus(tmp_path / "odd", embeddings=unusable + rows))
     assert tuples(found) == [

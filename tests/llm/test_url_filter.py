@@ -42,7 +42,7 @@ def test_colliding_hash_prefixes_change_nothing(spark, either_size):
 
     rules = [(draw.choice([ALLOW, BLOCK]), *place(2)) for _ in range(150)]
     places = [place(1) for _ in range(400)]
-    pages = frame(spark, "pages", [(n, f"s://{host}{path}") for n, (host, path) in enumerate(places)])
+    pages = frame(spark, "pages", enumerate(f"s://{host}{path}" for host, path in places))
     listed = spark.createDataFrame([*rules, (BLOCK, None, "/")], "verdict host path".split())
     found = by_key(judge_urls(pages, listed, default="none", prefix_bytes=1), "page_id")
     for n, (host, path) in enumerate(places):
