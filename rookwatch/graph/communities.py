@@ -97,7 +97,7 @@ def _with_group_degree(chosen: DataFrame, nodes: Lookup) -> DataFrame:
 
 
 def _options(links: Links, members: DataFrame, volume: int) -> DataFrame:
-    """Each node's `group` with its `home_gain`, and the `best` of that and its neighbours' groups."""
+    """Each node's `group` with its `home_gain`, and the `best` group within its reach."""
     offers = (
         links.with_player(members.drop("degree"))
         .withColumns({"player": F.col("opponent"), "home": F.lit(False)})

@@ -85,9 +85,9 @@ def repeat_opponent_core(
 
 
 def _with_chains(links: Links, members: DataFrame, least_partners: int) -> DataFrame:
-    """The members with too few partners, and all whom they reach over members with none to spare."""
+    """The members with too few partners, and all they reach over members with none to spare."""
     tight = members.where(F.col("partners") <= least_partners).select("player", "partners")
-    pairs = links.with_player(tight).join(tight.select(F.col("player").alias("opponent")), "opponent")
+    pairs = links.with_player(tight).join(tight.selectExpr("player AS opponent"), "opponent")
     chained = materialize(label_components(tight, "player", pairs.select("player", "opponent")))
     falling = chained.where(F.col("partners") < least_partners).select("group").distinct()
     return materialize(Lookup(falling, "group").join(chained, spread_by="player").select("player"))

@@ -149,7 +149,8 @@ def resampled_sums(compared: DataFrame, resamples: int, seed: int) -> DataFrame:
         sizes = np.array(part["sizes"])
         values, copies = np.array([list(entry.values()) for entry in part["values"]]).T
         shared, own = (np.random.default_rng([seed, n, *name]) for n in (0, part["number"]))
-        quota = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, part["number"] - 1]
+        quotas = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        quota = quotas[:, part["number"] - 1]
         draws = np.vstack([copies, own.multinomial(quota, copies / copies.sum())])
         return pa.record_batch(
             {

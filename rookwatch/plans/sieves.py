@@ -35,8 +35,5 @@ class BloomFilter:
         places = [F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY)]
         one = F.lit(1).cast("long")
         bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
-        return F.shiftrightunsigned(hashed, 32) % self._size, reduce(_either, bits)
-
-
-def _either(bits: Column, more: Column) -> Column:
-    return bits.bitwiseOR(more)
+        mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+        return F.shiftrightunsigned(hashed, 32) % self._size, mask

@@ -114,8 +114,9 @@ def _bare_endings(lines: DataFrame, chunks: DataFrame) -> DataFrame:
     return (
         opened.union(read)
         .groupBy("file_id", "received_at")
-        .agg(F.array_repeat(F.lit(RECORD_OPENING.rstrip()), F.sum("unread").cast("int")).alias("bare"))
-        .select("file_id", "received_at", F.explode("bare").alias("record"))
+        .agg(F.sum("unread").cast("int").alias("unread"))
+        .withColumn("record", F.explode(F.array_repeat(F.lit(RECORD_OPENING.rstrip()), "unread")))
+        .drop("unread")
     )
 
 

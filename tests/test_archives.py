@@ -70,8 +70,8 @@ def test_compressed_and_nested_files_are_read_once_each(spark, tmp_path):
 @pytest.mark.parametrize("whole_up_to", [0, 1 << 20])
 def test_a_file_may_end_right_after_an_opening(spark, tmp_path, whole_up_to):
     for suffix, pack in {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress}.items():
-        (tmp_path / f"cut.pgn{suffix}").write_bytes(pack(f"{RECORDS[0]}\n[Event \n[Event ".encode()))
-        (tmp_path / f"bare.pgn{suffix}").write_bytes(pack("\ufeff[Event ".encode()))
+        for number, text in enumerate([f"{RECORDS[0]}\n[Event \n[Event ", "\ufeff[Event "]):
+            (tmp_path / f"{number}.pgn{suffix}").write_bytes(pack(text.encode()))
     found = texts(read_archives(spark, str(tmp_path), whole_up_to))
     assert found == ["[Event"] * 9 + [RECORDS[0]] * 3
 

@@ -154,7 +154,8 @@ def test_screening_funnel_and_threshold_sweep(run):
 def test_suspect_changes(run):
     games = offences("again", "cleared", "corrected", "quick")
     archive = delivery(
-        *(record(GameId=n, White=None, Black=n, Termination=INFRACTION) for n in ("again", "novel")),
+        record(GameId="one", White=None, Black="again", Termination=INFRACTION),
+        record(GameId="two", White=None, Black="novel", Termination=INFRACTION),
         record(GameId="slow", White="cleared", Black=None, TimeControl="301+0"),
         record(GameId="fast", White="quick", Black=None, TimeControl="300+9"),
         record(GameId=games[2]["game_id"], White="corrected", Black=None),
@@ -178,7 +179,8 @@ def test_termination_counts(run):
 
 def test_top_infraction_controls(run):
     games = [game("a", "b", base_seconds=base) for base in range(300, 313)]
-    games += [game("a", "b", "*", base_seconds=n, termination=INFRACTION) for n in (300, 311, 312, 312)]
+    for base in (300, 311, 312, 312):
+        games.append(game("a", "b", "*", base_seconds=base, termination=INFRACTION))
     without = [(base, 0, base - 298) for base in range(301, 309)]
     assert run("top_infraction_controls", games) == [*without, (311, 1, 2), (312, 2, 1)]
 
@@ -196,8 +198,9 @@ def test_preview(run):
 
 
 def test_players_by_win_rate(run):
-    games = season("a", 5, 10, elo=1101) + season("B", 1, 2, elo=1900) + season("c", 11, 11, elo=1100)
-    games += season("d", 0, 1, elo=1901) + season("e", 2, 3, elo=None)
+    games = season("a", 5, 10, elo=1101) + season("B", 1, 2, elo=1900)
+    games += season("c", 11, 11, elo=1100) + season("d", 0, 1, elo=1901)
+    games += season("e", 2, 3, elo=None)
     assert run("players_by_win_rate", games) == [
         ("B", 2, 0.5, 1900, "intermediate", False, 3, 1),
         ("a", 10, 0.5, 1101, "intermediate", False, 4, 2),
@@ -233,7 +236,8 @@ def test_frequent_players(run):
 
 
 def test_approx_move_time_quantiles(run):
-    games = [paced("ann", range(1, 6)), paced("bob", range(6, 11)), paced("ann", [99], base_seconds=300)]
+    games = [paced("ann", range(1, 6)), paced("bob", range(6, 11))]
+    games.append(paced("ann", [99], base_seconds=300))
     games.append(paced("robo", [-7], white_title="BOT", base_seconds=301))
     assert run("approx_move_time_quantiles", games) == [
         ("bot", 301, 1, 7, 7, 7, 7),

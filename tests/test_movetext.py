@@ -121,6 +121,6 @@ def test_similar_repertoires_are_those_of_comparing_all_pairs(spark, either_size
 
 def test_a_shared_pool_of_openings_proposes_few_pairs(spark):
     random = Random(8)
-    held = [(f"p{number}", str(line)) for number in range(2000) for line in random.sample(range(500), 8)]
+    held = [(f"p{n}", str(line)) for n in range(2000) for line in random.sample(range(500), 8)]
     common = openings.common_lines(frame(spark, held, "player string, line string"), 3)
     assert openings.candidate_pairs(common, Fraction(1, 2), 3).count() < 4000

@@ -153,9 +153,10 @@ def converged_louvain(met: dict[str, Counter], random: Random) -> dict[str, str]
                 home, weights = group[node], Counter({group[node]: 0})
                 for other in sorted(met[node].keys() - {node}):
                     weights[group[other]] += met[node][other]
-                degree[home] -= met[node].total()
-                best = max(weights, key=lambda g: weights[g] * volume - met[node].total() * degree[g])
-                degree[best] += met[node].total()
+                games = met[node].total()
+                degree[home] -= games
+                best = max(weights, key=lambda name: weights[name] * volume - games * degree[name])
+                degree[best] += games
                 group[node], moved = best, moved or best != home
         if len(set(group.values())) == len(met):
             return community
@@ -203,7 +204,8 @@ def test_a_long_tail_is_peeled_in_few_steps_and_a_long_bridge_stays(spark):
     pairs += pairwise(["a", *(f"bridge{number}" for number in range(9)), "x"])
     pairs += pairwise(["b", *(f"tail{number}" for number in range(400))])
     games = [game(*pair) for pair in pairs * 3]
-    assert_same_rows(connectivity.repeat_opponent_core(network_of(spark, games)), peeled_core(games))
+    core = connectivity.repeat_opponent_core(network_of(spark, games))
+    assert_same_rows(core, peeled_core(games))
 
 
 def test_core_of_the_sample(spark, sample_folder):

@@ -176,7 +176,8 @@ def test_gain_alerts_do_not_depend_on_how_unordered_files_are_batched(
     stream = read_inbox(spark, games.path, schemas.GAMES, files_per_batch)
     await_all(players.start_gain_alerts(stream, output))
     [alert] = rows_of(players.alert_table(spark, output).read())
-    assert (alert["player"], alert["stored_at"], alert["games_played"]) == ("ann", at(minutes=17), 11)
+    assert (alert["player"], alert["games_played"]) == ("ann", 11)
+    assert alert["stored_at"] == at(minutes=17)
 
 
 @pytest.mark.parametrize("crash_at", ["marks", "infraction_matches"])
