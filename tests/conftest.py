@@ -45,12 +45,12 @@ def either_size(request) -> None:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_folder() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,9 @@ def odd_folder(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
