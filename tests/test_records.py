@@ -10,6 +10,7 @@ from rookwatch import schemas
 from rookwatch.functions import pgn
 from rookwatch.functions.numbers import integer_or_null
 from rookwatch.operators import records
+from rookwatch.plans.joins import Lookup
 from rookwatch.queries.dataset import Dataset
 from rookwatch.sources.archives import delivered_records
 from tests.compare import by_key, rows_of
@@ -166,3 +167,20 @@ def test_only_tied_texts_are_shuffled_for_narrow_columns(spark, either_size, mon
     found = by_key(records.parse_columns(raw, ["white"]), "game_id")
     assert found == by_key(expected, "game_id") and found["tied"]["white"] == "c"
     assert shuffled == tied
+
+
+def test_only_tied_and_rejected_texts_are_fetched_for_the_rejects(spark, either_size, monkeypatch):
+    settled = [record(GameId=f"g{number}") for number in range(50)]
+    doubtful = [record("1. e4", GameId="g0"), *(record(GameId="tied", White=name) for name in "ab")]
+    prefilter, fetched = Lookup.prefilter, []
+
+    def noting_texts(lookup, rows, key):
+        passed = prefilter(lookup, rows, key)
+        fetched.extend(row.record for row in passed.collect())
+        return passed
+
+    monkeypatch.setattr(Lookup, "prefilter", noting_texts)
+    rejected = records.rejected_records(records_of(spark, delivery(*settled, *doubtful)))
+    reasons = {text: row["reason"] for text, row in by_key(rejected, "record").items()}
+    assert reasons == {doubtful[0]: "cut_off", doubtful[1]: "superseded"}
+    assert fetched == doubtful
