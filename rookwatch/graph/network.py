@@ -66,14 +66,3 @@ class Links:
             return self._edges.join(F.broadcast(values), "player")
         per_lane = self._lanes.replicate(values, "player")
         return self._edges.join(per_lane, ["player", LANE]).drop(LANE)
-
-    def with_both_ends(self, values: DataFrame) -> DataFrame:
-        """From `player` and `value`, give edges that run both ways also the `opponent_value`.
-
-        Unless the values are broadcast, this sends one narrow row per edge to its other end.
-        """
-        edges = self.with_player(values)
-        theirs = values.toDF("opponent", "opponent_value")
-        if self._lanes is None:
-            return edges.join(F.broadcast(theirs), "opponent")
-        return self._lanes.join(edges, theirs, "opponent", "inner", spread_by="player")

@@ -7,6 +7,7 @@ from rookwatch.functions.results import ELO_SCALE, LOSS, WIN, expected_points, p
 from rookwatch.functions.times import MICROS_PER_DAY, period_number
 from rookwatch.graph.fixed_point import solve_fixed_point
 from rookwatch.graph.network import Links
+from rookwatch.graph.tiles import TiledLinks
 from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import store
 
@@ -67,7 +68,7 @@ def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float =
     listed = F.coalesce(F.avg("elo"), F.lit(DEFAULT_ELO)).alias("listed_elo")
     players = Lookup(scored.groupBy("player").agg(F.count("*").alias("games"), listed))
 
-    # The sums are taken for each edge's `opponent`, by whom the last join has grouped the edges.
+    # The sums are taken for each edge's `opponent`, who lost the edge's `points`.
     value, opponent_value = F.col("value"), F.col("opponent_value")
     lost, won = F.col("points"), F.col("meetings") - F.col("points")
     upsets = (
@@ -76,7 +77,7 @@ def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float =
     )
     outcome = _strength_update(tolerance)
 
-    with Links(_meetings(scored), players) as links:
+    with TiledLinks(_meetings(scored), players) as links:
 
         def update(state: DataFrame) -> DataFrame:
             meetings = links.with_both_ends(state.select("player", "value"))

@@ -10,12 +10,14 @@ import pytest
 
 from rookwatch.graph import communities, connectivity, ratings
 from rookwatch.graph.network import human_network
+from rookwatch.graph.tiles import TiledLinks
 from rookwatch.operators.cohorts import cohort_of
 from rookwatch.operators.games import both_sides, slow_games
 from rookwatch.operators.players import bot_accounts
+from rookwatch.plans.joins import Lookup
 from rookwatch.queries import network as queries
 from tests.brute_force import contested, expectation, grouped, read_games, slow_sides
-from tests.compare import assert_same_rows, by_key
+from tests.compare import assert_same_rows, by_key, tuples
 from tests.rows import at, frame, game, games_frame
 
 
@@ -130,6 +132,13 @@ def column(table, name: str) -> dict:
     return {player: row[name] for player, row in by_key(table).items()}
 
 
+def shuffled_columns(plan) -> set[str]:
+    """The columns that cross any exchange of a physical plan, apart from its cached inputs."""
+    names = set(plan.schema().fieldNames()) if plan.nodeName() == "Exchange" else set()
+    children = plan.children()
+    return names.union(*(shuffled_columns(children.apply(n)) for n in range(children.size())))
+
+
 def modularity(met: dict[str, Counter], community: dict[str, str]) -> float:
     volume = sum(own.total() for own in met.values())
     inside = sum(
@@ -231,6 +240,21 @@ def test_strengths(spark, either_size):
     assert column(fitted, "games")["feeder"] == 12
 
 
+def test_a_pass_over_tiles_moves_values_and_no_edges(spark, as_if_large):
+    pairs = [(0, other) for other in range(1, 50)] + list(pairwise(range(1, 50)))
+    edges = [(f"p{a}", f"p{b}", a + b) for a, b in pairs]
+    edges = frame(spark, edges, "player string, opponent string, games int")
+    values = [(f"p{number}", float(number)) for number in range(50)]
+    players = Lookup(frame(spark, values, "player string, value double"))
+    with TiledLinks(edges, players) as links:
+        joined = links.with_both_ends(players.table)
+        plan = joined._jdf.queryExecution().executedPlan().executedPlan()
+        moved = shuffled_columns(plan)
+        assert tuples(joined) == sorted((f"p{a}", f"p{b}", a + b, a, b) for a, b in pairs)
+    assert "value" in moved
+    assert not moved & {"opponent", "opponent_slot", "games"}
+
+
 def test_strengths_of_the_sample(spark, sample_folder):
     strengths = column(queries.player_strengths(spark, sample_folder), "strength")
     assert strengths == pytest.approx(solved_strengths(read_games(sample_folder)), rel=1e-7)
