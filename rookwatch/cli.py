@@ -8,7 +8,7 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from rookwatch.jobs import analysis, ingest, loads, quarantine, streams, study
+from rookwatch.jobs import analysis, ingest, loads, moves, quarantine, streams, study
 from rookwatch.limits import Limits
 from rookwatch.queries.catalog import all_queries
 from rookwatch.session import session_builder
@@ -34,6 +34,9 @@ JOBS = (
     analysis.compare_cohorts,
     analysis.significance_report,
     analysis.give_verdicts,
+    moves.build_opening_book,
+    moves.move_accuracy_report,
+    moves.export_suspect_games,
     quarantine.check_archives,
     quarantine.check_games,
     loads.unpack_archives,
@@ -62,6 +65,7 @@ _OPTIONS = {
     "reply_inbox": {"help": "folder into which Parquet files of lookup replies arrive"},
     "output": {"help": "folder for the results"},
     "page_size": {"type": int, "help": "keep the histories as pages of so many games"},
+    "common_above": {"type": int, "help": "a book line has more games than this; default: 10"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder with the tables games, pgn_files, lookup_replies and watchlist"},

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Skip blanks, comments and words that do not start with a letter. The next word, up to its
 # trailing `!` and `?`, is a move. Nothing backtracks, so the text is read once.
 _NEXT_MOVE = r"(?>\s+|\{[^}]*\}?|[^A-Za-z][^\s{]*)*+([^\s{]*[^\s{!?])"
+_COMMENTS = r"(?>\s*+\{[^}]*\}?)*+"
 
 
 def moves(movetext: Column) -> Column:
@@ -13,6 +14,12 @@ def moves(movetext: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(movetext, F.lit("")), F.lit(rf"\G{_NEXT_MOVE}"), 1)
 
 
+def move_comments(movetext: Column) -> Column:
+    """For each of the `moves`, the comments that follow it with only blanks in between."""
+    commented = rf"\G{_NEXT_MOVE}[!?]*+({_COMMENTS})"
+    return F.regexp_extract_all(F.coalesce(movetext, F.lit("")), F.lit(commented), 2)
+
+
 def white_line(movetext: Column, length: int) -> Column:
     """White's first `length` moves, joined by spaces; empty if White made fewer."""
     half_moves = 2 * length - 1

@@ -8,7 +8,7 @@ from rookwatch.operators import accounts, cohorts, players, screening
 from rookwatch.operators.games import both_sides, slow_games
 from rookwatch.plans.lineage import materialize, new_work_folder
 from rookwatch.sources.archives import delivered_records, unpack_deliveries
-from rookwatch.sources.store import read_table
+from rookwatch.sources.store import read_table, write_tables
 
 
 class Dataset:
@@ -88,3 +88,10 @@ class Dataset:
     def compared(self) -> DataFrame:
         """The active players, as confirmed or other."""
         return cohorts.compared_players(self.stats, self.confirmed)
+
+
+def folder_with(spark: SparkSession, **tables: DataFrame) -> str:
+    """A new work folder with the tables that earlier jobs would have stored."""
+    work = new_work_folder(spark, "job")
+    write_tables(spark, work, **tables)
+    return work

@@ -15,7 +15,7 @@ from rookwatch.queries.dataset import Dataset
 from rookwatch.queries.games import PLAYER_GAMES_SQL
 from rookwatch.queries.players import PLAYER_HISTORIES_SQL, PLAYER_STATS_SQL, player_stats
 from rookwatch.queries.screening import SUSPECTS_SQL, over_games_sql
-from rookwatch.sources.store import read_table, write_tables
+from rookwatch.sources.store import read_table
 
 
 def build_games_and_histories(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ BUILD_BOTS_AND_PLAYER_STATS_SQL = over_games_sql(PGN_GAMES_SQL, PLAYER_STATS_SQL
 
 def screen_players(spark: SparkSession, folder: str) -> DataFrame:
     """Store the band summary, the flagged players and the suspects; return the suspects."""
-    work = _folder_with(spark, player_stats=player_stats(spark, folder))
+    work = folder_with(spark, player_stats=player_stats(spark, folder))
     analysis.screen_players(spark, [work, folder], work)
     return read_table(spark, work, "suspects")
 
@@ -50,7 +50,7 @@ SCREEN_PLAYERS_SQL = SUSPECTS_SQL
 
 def confirm_suspects(spark: SparkSession, folder: str) -> DataFrame:
     """Store the lookup requests and the confirmed players; return those players."""
-    work = _folder_with(spark, suspects=Dataset(spark, folder).suspects)
+    work = folder_with(spark, suspects=Dataset(spark, folder).suspects)
     analysis.confirm_suspects(spark, [work, folder], work)
     return read_table(spark, work, "confirmed")
 
@@ -61,7 +61,7 @@ CONFIRM_SUSPECTS_SQL = CONFIRMED_SQL
 def compare_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cohorts' histories, move times and summary; return the summary."""
     data = Dataset(spark, folder)
-    work = _folder_with(
+    work = folder_with(
         spark,
         histories=player_histories(data.sides),
         bots=data.bots,
@@ -78,9 +78,7 @@ COMPARE_COHORTS_SQL = COHORT_SUMMARY_SQL
 def significance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the chart tables and the t-tests; return the tests."""
     data = Dataset(spark, folder)
-    work = _folder_with(
-        spark, player_stats=data.stats, cohort_summary=cohort_summary(data.compared)
-    )
+    work = folder_with(spark, player_stats=data.stats, cohort_summary=cohort_summary(data.compared))
     analysis.significance_report(spark, [work, folder], work)
     return read_table(spark, work, "cohort_tests")
 
@@ -156,10 +154,3 @@ WITH merged AS ({MERGED_GAMES_SQL})
 SELECT later.*, later.games_played - coalesce(earlier.games_played, 0) AS games_added
 FROM ({over_games_sql("FROM merged", PLAYER_STATS_SQL)}) later
 LEFT JOIN ({PLAYER_STATS_SQL}) earlier USING (player)"""
-
-
-def _folder_with(spark: SparkSession, **tables: DataFrame) -> str:
-    """A new work folder with the tables that earlier jobs would have stored."""
-    work = new_work_folder(spark, "job")
-    write_tables(spark, work, **tables)
-    return work

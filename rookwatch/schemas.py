@@ -20,6 +20,9 @@ PLAYER_TOTALS = """
     player string, games_played bigint, wins bigint, elo_sum bigint, elo_count bigint,
     opponent_elo_sum bigint, opponent_elo_count bigint, gain_sum bigint, gain_count bigint"""
 OWN_MOVE_TIMES = "player string, game_id string, side string, mean double, stddev double"
+ACCURACY = """
+    moves bigint, mean_loss double, flawless_share double, total_loss bigint,
+    flawless_moves bigint"""
 
 TABLES = {
     "games": GAMES,
@@ -62,4 +65,12 @@ TABLES = {
         first_received_at timestamp, record string""",
     "quarantined_games": f"{GAMES}, problems array<string>",
     "clean_games": GAMES,
+    "opening_book": """
+        line string, half_moves int, games bigint, white_wins bigint, black_wins bigint,
+        draws bigint, share double""",
+    "book_exits": "game_id string, book_half_moves int",
+    "game_accuracy": f"game_id string, side string, player string, {ACCURACY}",
+    "player_accuracy": f"player string, cohort string, games bigint, {ACCURACY}",
+    "cohort_accuracy": f"cohort string, players bigint, {ACCURACY}",
+    "suspect_games": "game_id string, record string",
 }

@@ -101,6 +101,33 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> int:
     return named.mapInArrow(write_files, "name string").count()
 
 
+def write_archives(records: DataFrame, folder: str, per_file: int = 10_000) -> None:
+    """Replace `folder` by UTF-8 text files of whole records, each followed by an empty line."""
+    writer = records.select("record").write.mode("overwrite").option("maxRecordsPerFile", per_file)
+    writer.text(folder, compression="none", lineSep="\n\n")
+
+
+def verify_archives(records: DataFrame, folder: str) -> None:
+    """Raise unless the files below `folder` hold each `record` once, whole, and nothing else.
+
+    Both sides are cut by the same rules, and only digests are shuffled.
+    """
+    as_deliveries = records.selectExpr("0 AS file_id", "NULL AS received_at", "record AS content")
+    expected = delivered_records(as_deliveries).withColumn("surplus", F.lit(-1))
+    found = read_game_records(records.sparkSession, folder).withColumn("surplus", F.lit(1))
+    compared = F.md5("record").alias("digest"), "surplus"
+    wrong = (
+        expected.select(*compared)
+        .union(found.select(*compared))
+        .groupBy("digest")
+        .agg(F.sum("surplus").alias("surplus"))
+        .where(F.col("surplus") != 0)
+        .count()
+    )
+    if wrong:
+        raise OSError(f"{wrong} records are missing, repeated or unknown below {folder}")
+
+
 def _is_small(most_bytes: int) -> Column:
     is_plain = F.col("_metadata.file_name").endswith(".pgn")
     return is_plain & (F.col("_metadata.file_size") <= most_bytes)

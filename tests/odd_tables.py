@@ -63,7 +63,8 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     games = [_game(random) for _ in range(500)]
     # A pair that plays only each other, always with the same winner.
-    games += [game("booster", "feeder", started_at=at(hours=hour)) for hour in range(6)]
+    thrown = "1. e4 { [%eval 0.2] [%clk 0:10:00] } 1... e4 { [%eval #3] [%clk 0:10:00] }"
+    games += [game("booster", "feeder", started_at=at(hours=n), movetext=thrown) for n in range(6)]
     return {
         "games": games,
         "pgn_files": _deliveries(random, games),
