@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 
+from rookwatch.llm.batches import ranges
+
+# Some items, and the neighbour of each on one side.
+_Link = tuple[slice | np.ndarray, slice | np.ndarray]
+_ROUNDING = 1e-13
+
 
 @dataclass(frozen=True)
 class Chains:
@@ -30,16 +36,50 @@ class RandomField:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def infer(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
-        """The probabilities `[label, item]`, and the expected count of each transition."""
+    def infer(self, chains: Chains, stretch: int = 128) -> "Posterior":
+        """Run forward-backward over whole chains. The `stretch` changes only the speed."""
         scores = np.array([np.bincount(chains.owners, w[chains.features]) for w in self.weights])
-        potentials = np.exp(scores - scores.max(axis=0))
-        order, steps = _side_by_side(chains.lengths)
-        potentials = potentials.take(chains.kinds[order], axis=1)
-        marginals, moves = _forward_backward(potentials, np.exp(self.transitions), steps)
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return marginals.take(back, axis=1), moves
+        return Posterior(chains, np.exp(scores - scores.max(axis=0)), self.transitions, stretch)
+
+
+class Posterior:
+    """The distribution of the labels of some chains, from the `potentials[label, kind]`.
+
+    Long chains are cut into stretches that all advance together: the arrays hold the first items
+    of all stretches, then the second ones, and so on. Messages cross the seams between stretches.
+    """
+
+    def __init__(
+        self, chains: Chains, potentials: np.ndarray, transitions: np.ndarray, stretch: int
+    ) -> None:
+        places = ranges(np.zeros_like(chains.lengths), chains.lengths)
+        starts = np.flatnonzero(places % stretch == 0)
+        order, links = _side_by_side(np.diff(starts, append=len(places)))
+        self._columns = np.empty_like(order)
+        self._columns[order] = np.arange(len(order))
+        continuing = starts[places[starts] > 0]
+        seam = self._columns[continuing - 1], self._columns[continuing]
+
+        self._links, self._moves = [seam, *links], np.exp(transitions)
+        self._potentials = potentials.take(chains.kinds[order], axis=1)
+        backwards = [(after, before) for before, after in (seam, *reversed(links))]
+        self._forward = _messages(self._potentials, self._moves.T, self._links)
+        self._backward = _messages(self._potentials, self._moves, backwards)
+
+    def marginals(self) -> np.ndarray:
+        """The probabilities `[label, item]`."""
+        beliefs = self._forward * self._potentials * self._backward
+        beliefs /= beliefs.sum(axis=0)
+        return beliefs.take(self._columns, axis=1)
+
+    def transition_counts(self) -> np.ndarray:
+        """The expected count of each `[label, next label]`."""
+        counts = np.zeros_like(self._moves)
+        for before, after in self._links:
+            left = self._forward[:, before] * self._potentials[:, before]
+            right = self._backward[:, after] * self._potentials[:, after]
+            counts += left / (left * (self._moves @ right)).sum(axis=0) @ right.T
+        return counts * self._moves
 
 
 def fit_random_field(
@@ -65,7 +105,8 @@ def fit_random_field(
 
 def _gradients(field: RandomField, chains: Chains, truth: np.ndarray) -> list[np.ndarray]:
     """Observed less expected counts, of the features and of the transitions."""
-    marginals, expected = field.infer(chains)
+    posterior = field.infer(chains)
+    marginals, expected = posterior.marginals(), posterior.transition_counts()
     labels, features = field.weights.shape
     surplus = [np.bincount(chains.kinds, (truth == n) - marginals[n]) for n in range(labels)]
     by_feature = [np.bincount(chains.features, row[chains.owners], features) for row in surplus]
@@ -74,29 +115,25 @@ def _gradients(field: RandomField, chains: Chains, truth: np.ndarray) -> list[np
     return [np.array(by_feature), observed - expected]
 
 
-def _side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """An order with the first items of all chains, then the second ones, longest chain first."""
+def _side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, list[_Link]]:
+    """The items by their place in a stretch, longest first, and the links between the places."""
     starts = (np.cumsum(lengths) - lengths)[np.argsort(-lengths, kind="stable")]
     widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     order = np.concatenate([starts[:width] + step for step, width in enumerate(widths)])
-    return order, [slice(*ends) for ends in pairwise([0, *np.cumsum(widths).tolist()])]
-
-
-def _forward_backward(
-    potentials: np.ndarray, moves: np.ndarray, steps: Sequence[slice]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pass messages along all chains at once. They are rescaled at each step."""
-    links = [(slice(a.start, a.start + b.stop - b.start), b) for a, b in pairwise(steps)]
-    forward = potentials / potentials.sum(axis=0)
-    for before, after in links:
-        message = (moves.T @ forward[:, before]) * potentials[:, after]
-        forward[:, after] = message / message.sum(axis=0)
-
-    backward, counts = np.ones_like(forward), np.zeros_like(moves)
-    for before, after in reversed(links):
-        ahead = potentials[:, after] * backward[:, after]
-        message = moves @ ahead
-        scale = 1 / (message * forward[:, before]).sum(axis=0)
-        backward[:, before] = message * scale
-        counts += (forward[:, before] * scale) @ ahead.T
-    return forward * backward, counts * moves
+    steps = [slice(*ends) for ends in pairwise([0, *np.cumsum(widths).tolist()])]
+    return order, [(slice(a.start, a.start + b.stop - b.start), b) for a, b in pairwise(steps)]
+
+
+def _messages(potentials: np.ndarray, moves: np.ndarray, links: Sequence[_Link]) -> np.ndarray:
+    """What each item learns from all items on one side of it. The first link is the seam.
+
+    Each stretch is swept on its own. Then what comes over the seams is passed on for as long as it
+    changes any message, which is rarely for more than a few dozen items.
+    """
+    messages = np.full_like(potentials, 1 / len(moves))
+    for step, (source, target) in enumerate(cycle([*links[1:], links[0]]), 1):
+        message = moves @ (messages[:, source] * potentials[:, source])
+        message /= message.sum(axis=0)
+        if step >= len(links) and not (np.abs(message - messages[:, target]) > _ROUNDING).any():
+            return messages
+        messages[:, target] = message

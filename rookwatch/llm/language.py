@@ -34,8 +34,6 @@ RESULT = """
 _FEATURE_BITS = 17
 _LONGEST_AFFIX = 4
 _LEAST_LEXICON_COUNT = 3
-# A text is labelled in consecutive chains of this many words, which all advance together.
-_CHAIN_WORDS = 128
 _MEAN_RUN_WORDS = 12
 _BATCH_WORDS = 4096
 
@@ -70,7 +68,7 @@ class LanguageModel:
         marginals = np.zeros((1, len(words.text)))
         if self.field and len(words.text):
             chains = _chains(words, np.arange(len(words.text)), words.counts, self.lexicon)
-            marginals, _ = self.field.infer(chains)
+            marginals = self.field.infer(chains).marginals()
         totals = np.array([np.bincount(words.text, row, len(texts)) for row in marginals])
         best = np.where(words.counts > 0, totals.argmax(axis=0), len(self.languages))
         return struct_array(
@@ -191,9 +189,8 @@ def _chains(words: Words, order: np.ndarray, counts: np.ndarray, lexicon: Lexico
     ]
     numbers = np.arange(len(examples))
     owners = [np.repeat(numbers, sizes)] * len(of_characters) + [numbers] * len(of_words)
-    chain_starts = np.flatnonzero(ranges(np.zeros_like(counts), counts) % _CHAIN_WORDS == 0)
     return Chains(
-        lengths=np.diff(chain_starts, append=len(order)),
+        lengths=counts[counts > 0],
         kinds=kinds,
         features=bucket(np.concatenate(of_characters + of_words), _FEATURE_BITS),
         owners=np.concatenate(owners),

@@ -21,11 +21,13 @@ def model(spark):
     return fit_language_model(frame(spark, "documents", LABELLED + unusable))
 
 
-def test_forward_backward_equals_the_sum_over_all_labellings():
+@pytest.mark.parametrize("stretch", [1, 2, 3, 128])
+def test_forward_backward_equals_the_sum_over_all_labellings(stretch):
     random = np.random.default_rng(1)
     field = RandomField(random.normal(size=(3, 8)), random.normal(size=(3, 3)))
     items = np.arange(8)
-    marginals, moves = field.infer(Chains(np.array([3, 1, 4]), items, items, items))
+    posterior = field.infer(Chains(np.array([3, 1, 4]), items, items, items), stretch)
+    marginals, moves = posterior.marginals(), posterior.transition_counts()
 
     expected, expected_moves = np.zeros((3, 8)), np.zeros((3, 3))
     for chain in ([0, 1, 2], [3], [4, 5, 6, 7]):
@@ -42,6 +44,16 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     assert np.allclose(moves, expected_moves)
 
 
+@pytest.mark.parametrize("telling", [0, 500, 999])
+def test_one_telling_item_labels_a_long_chain_of_neutral_ones(telling):
+    field = RandomField(np.array([[0.0, 0.0], [0.0, 9.0]]), 12 * np.eye(2))
+    kinds = (np.arange(1000) == telling).astype(int)
+    chains = Chains(np.array([1000]), kinds, np.arange(2), np.arange(2))
+    marginals = field.infer(chains).marginals()
+    assert marginals[1].min() > 0.99
+    assert np.allclose(marginals, field.infer(chains, stretch=1000).marginals(), rtol=1e-9)
+
+
 def test_switches_are_found_at_their_words(spark, model):
     first, second, third = prose(100, 12, "aa"), prose(101, 6, "bb"), prose(102, 6, "cc").upper()
     docs = frame(spark, "documents", [(1, f"😀 {first}, {second}. {third}!")])
