@@ -3,9 +3,9 @@
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import count, repeat
+from string import ascii_lowercase
 
 from rookwatch.llm.html_tree import (
     BLOCKS,
@@ -26,6 +26,12 @@ _WIDEST_SPAN = 1000
 _SPACED = HEADINGS | LISTS | frozenset("p pre blockquote figure table dl hr".split())
 _ON_OWN_LINE = BLOCKS | TABLE_PARTS | {"option", "textarea"}
 _GAP = 2
+# The Roman numerals, with their subtractive pairs, and the greatest number that they can spell.
+_ROMAN = {
+    "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40,
+    "x": 10, "ix": 9, "v": 5, "iv": 4, "i": 1,
+}
+_GREATEST_ROMAN = 3999
 _ODD_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 
 
@@ -78,7 +84,7 @@ class _Flow:
     canvas: _Canvas
     indent: int = 0
     keeps_space: bool = False
-    bullets: Iterator[str] | None = None
+    bullets: Callable[[Element], str] | None = None
     tables: int = 0
     rows: list[list["_Cell"]] | None = None
 
@@ -145,11 +151,11 @@ def _inner_flow(element: Element, flow: _Flow) -> _Flow:
     if spacing or tag in PREFORMATTED:
         flow = replace(flow, keeps_space=spacing not in ("normal", "nowrap"))
     if tag == "ol":
-        return replace(flow, bullets=(f"{n}. " for n in count(_number(element, "start"))))
+        return replace(flow, bullets=_numbering(element))
     if tag in LISTS:
-        return replace(flow, bullets=repeat("* "))
+        return replace(flow, bullets=lambda item: "* ")
     if tag == "li":
-        bullet = next(flow.bullets) if flow.bullets else "* "
+        bullet = flow.bullets(element) if flow.bullets else "* "
         flow.canvas.bullet = flow.canvas.bullet[: flow.indent].ljust(flow.indent) + bullet
         return replace(flow, indent=min(flow.indent + len(bullet), _DEEPEST_INDENT))
     if tag in ("blockquote", "dd"):
@@ -164,6 +170,34 @@ def _inner_flow(element: Element, flow: _Flow) -> _Flow:
     return flow
 
 
+def _numbering(ordered: Element) -> Callable[[Element], str]:
+    """A function that gives each item of an ordered list, in turn, its bullet."""
+    step = -1 if "reversed" in ordered.attributes else 1
+    items = sum(isinstance(child, Element) and child.tag == "li" for child in ordered.children)
+    number = _number(ordered, "start", items if step < 0 else 1) - step
+
+    def bullet(item: Element) -> str:
+        nonlocal number
+        number = _number(item, "value", number + step)
+        return f"{_spelled(number, ordered.attributes.get('type', '1'))}. "
+
+    return bullet
+
+
+def _spelled(number: int, kind: str) -> str:
+    """A number in letters or Roman numerals, if `kind` asks for them and they can spell it."""
+    spelled = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            spelled = ascii_lowercase[letter] + spelled
+    elif kind in ("i", "I") and 0 < number <= _GREATEST_ROMAN:
+        for numeral, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            spelled += numeral * times
+    return (spelled.upper() if kind.isupper() else spelled) or str(number)
+
+
 def _table_lines(rows: list[list[_Cell]]) -> Iterator[str]:
     """The lines of a table, with each cell padded to its place in the columns."""
     _place_cells(rows)
@@ -218,7 +252,7 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in spacing)
 
 
-def _number(element: Element, attribute: str) -> int:
-    """A whole number in an attribute; 1 if there is none."""
+def _number(element: Element, attribute: str, default: int = 1) -> int:
+    """A whole number in an attribute; the `default` if there is none."""
     match = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
-    return int(match[1]) if match else 1
+    return int(match[1]) if match else default

@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
+from rookwatch.llm.html_style import HIDING, StyleSheet
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("ul ol menu dir".split())
 PREFORMATTED = frozenset("pre listing xmp textarea".split())
@@ -73,7 +75,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(slots=True)
 class Element:
-    """An element with its inline `style`. Its `children` are elements and strings."""
+    """An element with its `style`. Its `children` are elements and strings."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
@@ -85,7 +87,7 @@ class Element:
 def parse_page(html: str) -> tuple[Element, str | None]:
     """The body without anything that is hidden, and the page's title if it has one."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    builder, title, done = _TreeBuilder(), None, 0
+    builder, title, done = _TreeBuilder(StyleSheet(html)), None, 0
     while match := _MARKUP.search(html, done):
         builder.add_text(_decoded(html[done : match.start()]))
         done, tag = match.end(), (match["tag"] or "html").lower()
@@ -108,8 +110,8 @@ def parse_page(html: str) -> tuple[Element, str | None]:
 class _TreeBuilder:
     """The stack of open elements. It is indexed by tag, so that its depth costs no time."""
 
-    def __init__(self) -> None:
-        self.body = Element("body")
+    def __init__(self, sheet: StyleSheet) -> None:
+        self.body, self._sheet = Element("body"), sheet
         self._stack = [self.body]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self._indexes: dict[str, list[list[int]]] = {}
@@ -139,7 +141,7 @@ class _TreeBuilder:
         if tag == "tr" and self._nearest(ROW_GROUPS) < self._depths["table"][-1]:
             self.start("tbody")
 
-        parent, element = self._stack[-1], _element(tag, attributes, self._stack[-1])
+        parent, element = self._stack[-1], _element(tag, attributes, self._stack[-1], self._sheet)
         if _is_displayed(element) and (tag == "summary" or not _is_folded(parent)):
             parent.children.append(element)
         closes_itself = attributes.endswith("/") and (tag == "svg" or self.is_open("svg"))
@@ -183,14 +185,13 @@ class _TreeBuilder:
         return self._indexes[tag]
 
 
-def _element(tag: str, attributes: str, parent: Element) -> Element:
-    if not attributes:
-        return Element(tag, shows_text=parent.shows_text)
-    listed = reversed(_ATTRIBUTE.findall(attributes))
+def _element(tag: str, attributes: str, parent: Element, sheet: StyleSheet) -> Element:
+    listed = reversed(_ATTRIBUTE.findall(attributes)) if attributes else ()
     values = {name.lower(): "".join(forms) for name, *forms in listed}
     style = dict(_DECLARATION.findall(values["style"].lower())) if "style" in values else {}
+    sheet.apply(tag, values, style)
     visibility = style.get("visibility")
-    is_hidden = visibility in ("hidden", "collapse") or not parent.shows_text
+    is_hidden = visibility in HIDING["visibility"] or not parent.shows_text
     return Element(tag, values, style, shows_text=visibility == "visible" or not is_hidden)
 
 
