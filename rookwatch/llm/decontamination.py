@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookwatch.llm.documents import document_key, plain_words, without_documents
+from rookwatch.llm.documents import document_key, input_part, plain_words, without_documents
 from rookwatch.plans.columns import let
 from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import store
@@ -78,19 +78,21 @@ def _extend(likely: DataFrame, anchors: Lookup, passages: Lookup) -> DataFrame:
     """Compare the words around each likely hit with the windows that have its fingerprint."""
     start, length = F.col("position") - F.col("offset"), F.col("length")
     in_text = (F.col("base") + start).cast("long")
+    salt = F.struct("key", "base", input_part())
     extended = (
-        anchors.join(likely, spread_by="key")
+        anchors.join(likely, spread_by=salt)
         .select("*", F.inline("shapes"))
         .where((start >= 0) & (start + length <= F.size("words")))
         .select(
             "key",
+            "base",
             F.struct(in_text.alias("start"), (in_text + length).alias("end")).alias("hit"),
             F.array_join(F.slice("words", start + 1, length), " ").alias("passage"),
         )
     )
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     return (
-        passages.join(extended, spread_by="key")
+        passages.join(extended, spread_by=salt)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("hit")).alias("hits"), item_ids.alias("item_ids"))
         .withColumn("n_hit", _covered(F.col("hits")))

@@ -45,6 +45,14 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
+def input_part() -> Column:
+    """The `part` of a table that a row is read from, which is the same when a task is retried.
+
+    As a salt, it spreads even rows that are equal in every column.
+    """
+    return F.spark_partition_id().alias("part")
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document's `key` beside its whole `row`, whose column names then cannot clash."""
     return docs.select(document_key(), F.struct("*").alias("row"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookwatch.llm.batches import text_function
+from rookwatch.llm.documents import input_part
 from rookwatch.llm.identifiers import name_pattern
 from rookwatch.llm.redaction import SPANS, Redactor, count_terms, list_terms
 from rookwatch.plans.joins import Lookup
@@ -43,7 +44,7 @@ def sanitise(
     revealing = Lookup(_revealing_terms(meetings, docs, disclosure, least_texts), "text_id")
     rewrite = text_function(redactor.rewrite, f"text string, spans {SPANS}")
     rewritten = (
-        revealing.join(sensitive, "left", spread_by=F.to_json(F.col("row")))
+        revealing.join(sensitive, "left", spread_by=F.struct(F.to_json("row"), input_part()))
         .select("row", F.inline(F.array(rewrite("row.text", "terms"))))
         .withColumn("row", F.col("row").withField("text", F.col("text")))
         .select("row.*", "spans")

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from rookwatch.graph.connectivity import label_components
 from rookwatch.llm.batches import text_function
-from rookwatch.llm.documents import document_key, keyed_rows, without_keys
+from rookwatch.llm.documents import document_key, input_part, keyed_rows, without_keys
 from rookwatch.llm.popcount_grid import spanning_links
 from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import materialize, materialize_counted, store
@@ -91,7 +91,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     groups = groups.where(F.col("rows") > 1).select("group", F.col("claim.key").alias("keeper"))
     members = Lookup(groups, "group").join(nodes, spread_by="fingerprint")
     keepers = Lookup(members.select("fingerprint", "keeper"), "fingerprint")
-    joined = keepers.join(rows, "left", spread_by="key")
+    joined = keepers.join(rows, "left", spread_by=F.struct("key", input_part()))
     return joined.withColumn("keeper", F.coalesce("keeper", "key"))
 
 

@@ -8,11 +8,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookwatch.llm.documents import lower_ascii
+from rookwatch.llm.documents import input_part, lower_ascii
 from rookwatch.plans.joins import Lookup
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_PAGE = ("part", "page_id", "url")
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -36,7 +37,8 @@ def judge_urls(
 
     Each URL is expanded into its host suffixes times its folders, as deep as any rule goes. These
     are joined with the rules on the first `prefix_bytes` of their SHA-256, and a match is confirmed
-    by the whole digest. The rules may be too many to broadcast.
+    by the whole digest. The rules may be too many to broadcast. Copies of a page are merged only
+    within a part of the input, so no task has to give out all of them again.
     """
     listed = _listed_rules(rules)
     labels, slashes = listed.agg(F.max("labels"), F.max("slashes")).first()
@@ -48,7 +50,7 @@ def judge_urls(
     digests = F.transform(_expressions(labels or 1, slashes or 0), lambda text: F.sha2(text, 256))
     # The null at the front matches nothing. It stands for the page itself, and counts its copies.
     expanded = (
-        pages.select("page_id", "url", host, path)
+        pages.select(input_part(), "page_id", "url", host, path)
         .withColumn("digest", F.explode(F.array_prepend(digests, F.lit(None).cast("string"))))
         .withColumn("prefix", _short(F.col("digest"), prefix_bytes))
     )
@@ -59,7 +61,7 @@ def judge_urls(
     decided = (
         _with_entries(expanded, index)
         .where(is_page | F.col("entries").isNotNull())
-        .groupBy("page_id", "url")
+        .groupBy(*_PAGE)
         .agg(F.max(F.array_max(fitting)).alias("best"), F.count_if(is_page).alias("copies"))
     )
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
@@ -73,7 +75,7 @@ def _with_entries(expanded: DataFrame, index: Lookup) -> DataFrame:
         return index.join(expanded, "left")
     likely = index.prefilter(expanded.where(F.col("digest").isNotNull()), F.col("prefix"))
     pages = expanded.where(F.col("digest").isNull())
-    matched = index.join(likely, spread_by=F.struct("page_id", "url"))
+    matched = index.join(likely, spread_by=F.struct(*_PAGE))
     return matched.unionByName(pages, allowMissingColumns=True)
 
 

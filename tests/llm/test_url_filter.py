@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from rookwatch.llm.queries import URL_VERDICTS_SQL, url_verdicts
 from rookwatch.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from tests.compare import assert_same_rows, by_key
@@ -55,6 +57,15 @@ def test_colliding_hash_prefixes_change_nothing(spark, either_size):
         assert (found[n]["rule"], found[n]["verdict"]) == (rule, verdict)
 
 
+def test_copies_of_one_page_are_spread_over_tasks(spark, as_if_large):
+    copies = spark.range(6400, numPartitions=32).selectExpr("1L AS page_id", "'a://net/' AS url")
+    judged = judge_urls(copies, rule_table(spark, [(BLOCK, "net", "/")]))
+    tasks = judged.groupBy(F.spark_partition_id(), "verdict").count().collect()
+    assert {task.verdict for task in tasks} == {BLOCK}
+    assert sum(task["count"] for task in tasks) == 6400
+    assert max(task["count"] for task in tasks) <= 3200
+
+
 def test_no_pages_or_no_rules(spark, tmp_path):
     assert url_verdicts(spark, write_corpus(tmp_path)).collect() == []
     [row] = judge_urls(frame(spark, "pages", [(1, "a://b/")]), rule_table(spark, [])).collect()
