@@ -108,15 +108,17 @@ def parse_columns(
 ) -> DataFrame:
     """The `game_id` and some narrow `columns` of `parse_games`, without shuffling the texts.
 
-    Records are ranked by a digest in place of their text. Only if different texts of a game tie
-    are the records of that game read again, for their texts to decide.
+    Records are ranked by a digest of those columns in place of their text. Only if tied records of
+    a game disagree in them are the records of that game read again, for their texts to decide.
     """
-    ranked = _with_rank(records, id_tag).withColumn("digest", F.xxhash64("record"))
+    # A hash skips nulls, so their places are hashed too.
+    hashed = F.xxhash64("game_id", *columns, *map(F.isnull, columns))
     rank, digest = F.col("rank"), F.col("digest")
     best = F.max(F.struct(rank, digest, *columns))
     least_digest = F.bitwise_not(F.max(F.struct(rank, F.bitwise_not(digest).alias("not")))["not"])
     games, measured = materialize_measured(
-        typed_games(ranked, "rank", "digest")
+        typed_games(_with_rank(records, id_tag), "rank")
+        .withColumn("digest", hashed)
         .groupBy("game_id")
         .agg(best.alias("best"), (best["digest"] != least_digest).alias("tied"))
         .where("best.rank.has_moves"),

@@ -169,6 +169,20 @@ def test_only_tied_texts_are_shuffled_for_narrow_columns(spark, either_size, mon
     assert shuffled == tied
 
 
+def test_ties_that_agree_in_the_wanted_columns_are_not_read_again(spark, monkeypatch):
+    tied = [record(moves, GameId="tied") for moves in ("1. e4 1-0", "1. d4 1-0")]
+    monkeypatch.delattr(records, "best_records")
+    found = records.parse_columns(records_of(spark, delivery(*tied)), ["white"])
+    assert rows_of(found) == [{"game_id": "tied", "white": "ann"}]
+
+
+def test_ties_that_differ_only_in_the_place_of_a_null_are_decided_by_their_texts(spark):
+    lesser = record(GameId="tied", Event="A", White="ann", Black=None)
+    greater = record(GameId="tied", Event="B", White=None, Black="ann")
+    found = records.parse_columns(records_of(spark, delivery(lesser, greater)), ["white", "black"])
+    assert rows_of(found) == [{"game_id": "tied", "white": None, "black": "ann"}]
+
+
 def test_only_tied_and_rejected_texts_are_fetched_for_the_rejects(spark, either_size, monkeypatch):
     settled = [record(GameId=f"g{number}") for number in range(50)]
     doubtful = [record("1. e4", GameId="g0"), *(record(GameId="tied", White=name) for name in "ab")]
