@@ -89,7 +89,7 @@ def _moved(options: DataFrame, toss: str) -> DataFrame:
 
 
 def _with_group_degree(chosen: DataFrame, nodes: Lookup) -> DataFrame:
-    """There are no more groups than nodes, so the nodes' measured size bounds a broadcast."""
+    """A group's row is as large as that of the node it is named after, which bounds a broadcast."""
     groups = chosen.groupBy("group").agg(F.sum("degree").alias("group_degree"))
     if nodes.is_small:
         return chosen.join(F.broadcast(groups), "group")

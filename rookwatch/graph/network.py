@@ -10,9 +10,12 @@ from rookwatch.operators.cohorts import outside_cohort
 from rookwatch.operators.games import both_sides, slow_games
 from rookwatch.operators.pairs import head_to_head
 from rookwatch.operators.players import games_per_player
-from rookwatch.plans.joins import LANE, Lanes, Lookup
+from rookwatch.plans.joins import LANE, Lanes, Lookup, fits_broadcast
 from rookwatch.plans.lineage import materialize
 
+# A player's name and two values.
+_MOST_FIELDS = 3
+
 
 class Network(NamedTuple):
     """`players` with all their `games`, and one row of `pairs` for any two who met."""
@@ -37,17 +40,26 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(forward, backward)), *rest)
 
 
+def values_fit_broadcast(players: Lookup) -> bool:
+    """Whether two values for each of the `players`, be they numbers or names, fit a broadcast."""
+    if not players.is_small:
+        return False
+    longest = players.table.agg(F.max(F.octet_length("player"))).first()[0] or 0
+    most_row_bytes = 8 + _MOST_FIELDS * (8 + longest)
+    return fits_broadcast(players.table.sparkSession, players.rows * most_row_bytes)
+
+
 class Links:
     """Edges from `player` to `opponent`, cached for as long as a `with` block lasts.
 
-    Each pass attaches a value or two per player. If the measured table of `players` is small, the
-    values are broadcast. Otherwise the edges are partitioned and sorted once, with hubs spread
-    over lanes, and only the values travel to them.
+    Each pass attaches up to two numbers or names per player. They are broadcast if the longest
+    name for all `players` would fit. Otherwise the edges are partitioned and sorted once, with hubs
+    spread over lanes, and only the values travel to them.
     """
 
     def __init__(self, edges: DataFrame, players: Lookup) -> None:
         edges = materialize(edges)
-        self._lanes = None if players.is_small else Lanes(edges, "player")
+        self._lanes = None if values_fit_broadcast(players) else Lanes(edges, "player")
         if self._lanes:
             edges = self._lanes.assign(edges, "player", spread_by="opponent")
             edges = edges.repartition("player", LANE).sortWithinPartitions("player", LANE)
@@ -62,6 +74,8 @@ class Links:
 
     def with_player(self, values: DataFrame) -> DataFrame:
         """The edges whose `player` has a row in `values`, with that row's columns."""
+        if len(values.columns) > _MOST_FIELDS:
+            raise ValueError("a pass attaches at most two values per player")
         if self._lanes is None:
             return self._edges.join(F.broadcast(values), "player")
         per_lane = self._lanes.replicate(values, "player")

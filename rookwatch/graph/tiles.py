@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookwatch.graph.network import values_fit_broadcast
 from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import materialize
 from rookwatch.session import shuffle_partitions
@@ -18,7 +19,7 @@ _TILES_PER_PARTITION = 2
 class TiledLinks:
     """Edges from `player` to `opponent`, cached for as long as a `with` block lasts.
 
-    If the measured table of `players` is small, the values are broadcast. Otherwise the players are
+    If the values of all `players` are certain to fit, they are broadcast. Otherwise the players are
     hashed into blocks, and the edges between two blocks form a tile. The edges are partitioned by
     tile once. A pass sends a player's value to each tile with an edge of theirs, so at most once
     per block, however many opponents they have. That also spreads a hub over all its tiles.
@@ -27,7 +28,7 @@ class TiledLinks:
     def __init__(self, edges: DataFrame, players: Lookup) -> None:
         self._columns = edges.columns
         self._edges, self._routes = materialize(edges), None
-        if not players.is_small:
+        if not values_fit_broadcast(players):
             self._edges, self._routes = _tiled(self._edges, players.rows)
         self._cached = [table for table in (self._edges, self._routes) if table is not None]
 
