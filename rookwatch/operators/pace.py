@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookwatch.functions import clocks
 from rookwatch.limits import DEFAULT_LIMITS, Limits
-from rookwatch.operators.cohorts import BOT, CONFIRMED, OTHER, outside_cohort, with_cohort
+from rookwatch.operators.cohorts import BOT, CONFIRMED, OTHER, outside_cohort
 from rookwatch.operators.games import named, slow_games, timed_games
 from rookwatch.operators.move_times import own_move_times, side_clocks, single_moves
 from rookwatch.operators.players import with_band
 from rookwatch.operators.screening import meets_flagging_rule, win_rate_limit
 from rookwatch.operators.significance import pooled_t_test
 from rookwatch.plans.blocks import Span, range_blocks, running, total
+from rookwatch.plans.joins import Lookup
 from rookwatch.plans.summaries import cumulate, deviation, grid, metric_values, percentile
 
 INSTANT_SECONDS = 1
@@ -89,17 +90,16 @@ def think_time_by_move(
 ) -> DataFrame:
     """Thinking time per cohort and move number, with the increment taken out."""
     known = timed_games(games, limits).where(F.col("increment_seconds").isNotNull())
-    sides = with_cohort(side_clocks(known, "increment_seconds"), labels)
-    readings = F.col("clock_before"), F.col("clock")
+    sides, keys = side_clocks(known, "increment_seconds"), ["cohort", "move_number"]
+    thinking = clocks.thinking_time(*map(F.col, ("clock_before", "clock", "increment_seconds")))
     return (
-        single_moves(sides, "cohort", "increment_seconds")
-        .withColumn("thinking", clocks.thinking_time(*readings, F.col("increment_seconds")))
-        .groupBy("cohort", "move_number")
+        cumulate(_cohort_histogram(sides, labels, "move_number", thinking), keys)
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("moves"),
-            F.avg("thinking").alias("mean"),
-            F.stddev_samp("thinking").alias("stddev"),
-            F.avg("clock").alias("mean_clock"),
+            F.max("n").alias("moves"),
+            F.max("mean").alias("mean"),
+            deviation().alias("stddev"),
+            (F.sum("clock_sum") / F.max("n")).alias("mean_clock"),
         )
     )
 
@@ -114,14 +114,9 @@ def move_time_quantiles(
 
     Move times are whole seconds, so their histogram is as compact as a sketch, and exact.
     """
-    keys = ["cohort", "base_seconds"]
-    histogram = (
-        single_moves(with_cohort(side_clocks(slow_games(games, limits)), labels), *keys)
-        .groupBy(*keys, F.col("move_time").alias("value"))
-        .agg(F.count("*").alias("copies"))
-    )
+    sides, keys = side_clocks(slow_games(games, limits)), ["cohort", "base_seconds"]
     return (
-        cumulate(histogram, keys)
+        cumulate(_cohort_histogram(sides, labels, "base_seconds", F.col("move_time")), keys)
         .groupBy(*keys)
         .agg(F.max("n").alias("moves"), *(percentile(p).alias(f"p{p}") for p in percents))
     )
@@ -156,3 +151,26 @@ def move_time_t_test(
             F.when(varies, F.stddev_samp("value")).otherwise(0.0).alias("stddev"),
         )
     )
+
+
+def _cohort_histogram(sides: DataFrame, labels: DataFrame, key: str, value: Column) -> DataFrame:
+    """Per `cohort`, `key` and `value` of a single move: its `copies` and their `clock_sum`.
+
+    Only sums are shuffled. If the labels are too many to broadcast, they are joined to sums per
+    player, in which all players who certainly have no label count as one.
+    """
+    known, sides = Lookup(labels), named(sides)
+    one_move = {"value": value, "copies": F.lit(1), "clock_sum": F.col("clock").cast("double")}
+    sums = [F.sum(name).alias(name) for name in ("copies", "clock_sum")]
+
+    def moves_of(rows: DataFrame) -> DataFrame:
+        return single_moves(rows, *rows.drop("clocks").columns).withColumns(one_move)
+
+    if known.is_small:
+        labelled = moves_of(known.join(sides, "left"))
+    else:
+        probed, may_match = known.probe(sides, F.col("player"))
+        pooled = moves_of(probed.withColumn("player", F.when(may_match, F.col("player"))))
+        per_player = pooled.groupBy("player", key, "value").agg(*sums)
+        labelled = per_player.join(known.table, "player", "left")
+    return labelled.fillna(OTHER, "cohort").groupBy("cohort", key, "value").agg(*sums)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rookwatch.graph.network import values_fit_broadcast
 from rookwatch.plans import lineage
 from rookwatch.plans.blocks import (
     BLOCK,
@@ -92,6 +93,17 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(
     assert Lookup(skewed.select("player").distinct()).is_small == is_small
 
 
+@pytest.mark.parametrize(("longest", "fits"), [(10, True), (5000, False)])
+def test_values_are_broadcast_only_if_everyone_could_get_the_longest_name(
+    spark, configure, longest, fits
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    name = f"if(id = 0, repeat('a', {longest}), string(id)) AS player"
+    players = Lookup(spark.range(1000).selectExpr(name))
+    assert players.is_small
+    assert values_fit_broadcast(players) == fits
+
+
 @pytest.mark.parametrize("stored", [10_000, 300_000])
 def test_a_prefilter_keeps_every_match_and_little_else_without_a_shuffle(
     spark, either_size, capsys, stored
@@ -171,3 +183,12 @@ def test_movetext_is_parsed_once_and_never_shuffled(
     plan = plan_of(all_queries()[name](spark, sample_folder), capsys)
     assert plan.count("%clk") == 1
     assert not re.search(r"Exchange\nInput.*movetext", plan)
+
+
+@pytest.mark.parametrize("name", ["think_time_by_move", "approx_move_time_quantiles"])
+def test_clock_readings_are_summed_before_any_shuffle(
+    spark, sample_folder, either_size, capsys, name
+):
+    plan = plan_of(all_queries()[name](spark, sample_folder), capsys)
+    assert re.search(r"Exchange\nInput.*value#", plan)
+    assert not re.search(r"Exchange\nInput.*clocks#", plan)
