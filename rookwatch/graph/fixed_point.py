@@ -6,10 +6,87 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookwatch.graph.tiles import Arrays, update_blocks
 from rookwatch.plans.lineage import materialize_measured
 
 
 def solve_fixed_point(
+    start: DataFrame,
+    sums: Callable[[DataFrame], DataFrame],
+    update: Callable[[Arrays, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    memory: int = 12,
+    most_passes: int = 2000,
+) -> DataFrame:
+    """Apply `update` until no player's `value` changes by more than it allows.
+
+    Each new guess is the mix of the last `memory` updates whose changes cancel best (Anderson
+    acceleration; Walker and Ni, 2011), which saves most of the passes. A mix that makes things
+    much worse is dropped for a plain update. The values stay in Spark: choosing the mix needs only
+    `memory` dot products per pass.
+
+    Args:
+        start: The players in blocks, from `TiledLinks.pack`, with a first `value`, a `weight` for
+            the dot products, and any columns that `update` needs.
+        sums: From the blocks, the `TiledLinks.sums` that `update` needs.
+        update: A contraction. From a block and the totals of its sums, it gives the next values
+            and the changes that count as none.
+    """
+
+    def advance(block: Arrays, totals: np.ndarray) -> Arrays:
+        updated, allowed = update(block, totals)
+        change = updated - block["value"]
+        # The history holds only differences and only steers the next guess, so it needs few digits.
+        changes = [change.astype(np.float32), *block["changes"]][:memory]
+        steps = [(updated - block["updated"]).astype(np.float32), *block["steps"]][: memory - 1]
+        weighted_change = block["weight"] * changes[0].astype(np.float64)
+        return {
+            "updated": updated,
+            "changes": changes,
+            "steps": steps,
+            "products": [np.sum(weighted_change * older) for older in changes],
+            "moving": np.count_nonzero(~(np.abs(change) <= allowed)),
+        }
+
+    products = [F.sum(F.get("products", age)) for age in range(memory)]
+    measures = {"products": F.array(*products), "moving": F.sum("moving")}
+
+    nothing = F.array().cast("array<array<float>>")
+    history = {"updated": F.col("value"), "changes": nothing, "steps": nothing}
+    unmeasured = {"products": F.array().cast("array<double>"), "moving": F.lit(0).cast("long")}
+    guess = accepted = start.withColumns(history | unmeasured)
+    # The dot products of the changes that the next mix draws on, newest first.
+    gram = np.empty((0, 0))
+    least_change = np.inf
+    for _ in range(most_passes):
+        trial = update_blocks(guess, sums(guess), advance)
+        trial, measured = materialize_measured(trial, **measures)
+        if not measured["moving"]:
+            return trial.withColumn("value", F.col("updated")).select(*start.columns)
+
+        kept = min(len(gram), memory - 1)
+        newest = np.array(measured["products"][: kept + 1])
+        if len(gram) <= 1 or newest[0] <= 4 * least_change:
+            accepted, least_change = trial, min(least_change, newest[0])
+            gram = np.block([[newest[None, :]], [newest[1:, None], gram[:kept, :kept]]])
+        else:
+            gram = gram[:1, :1]
+        guess = accepted.withColumn("value", _mix(gram))
+    raise RuntimeError(f"the values still change after {most_passes} passes")
+
+
+def _mix(gram: np.ndarray) -> Column:
+    """The combination of the last updates, with shares that add up to 1, that changes least."""
+    scale = 1 / np.sqrt(np.diag(gram))
+    regularized = gram * np.outer(scale, scale) + 1e-12 * np.eye(len(gram))
+    shares = scale * np.linalg.solve(regularized, scale)
+    # Going back from the newest update keeps the last digits when the shares are large. Each step
+    # is undone by the shares of all updates before it.
+    undone = np.cumsum((shares / shares.sum())[:0:-1])[::-1].tolist()
+    back = " + ".join(f"{share!r}D * steps[{age}][slot]" for age, share in enumerate(undone))
+    return F.expr(f"transform(updated, (newest, slot) -> newest - ({back or 0}))")
+
+
+def solve_by_rows(
     start: DataFrame,
     update: Callable[[DataFrame], DataFrame],
     memory: int = 12,
@@ -56,11 +133,11 @@ def solve_fixed_point(
             gram = np.block([[newest[None, :]], [newest[1:, None], gram[:kept, :kept]]])
         else:
             gram = gram[:1, :1]
-        guess = accepted.withColumn("value", _mix(gram))
+        guess = accepted.withColumn("value", _mix_rows(gram))
     raise RuntimeError(f"the values still change after {most_passes} passes")
 
 
-def _mix(gram: np.ndarray) -> Column:
+def _mix_rows(gram: np.ndarray) -> Column:
     """The combination of `updates`, with shares that add up to 1, that has the least change."""
     scale = 1 / np.sqrt(np.diag(gram))
     regularized = gram * np.outer(scale, scale) + 1e-12 * np.eye(len(gram))

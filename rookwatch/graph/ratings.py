@@ -1,13 +1,16 @@
 """Measures of playing strength that rest on results and not on the site's ratings."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookwatch.functions.results import ELO_SCALE, LOSS, WIN, expected_points, points
 from rookwatch.functions.times import MICROS_PER_DAY, period_number
-from rookwatch.graph.fixed_point import solve_fixed_point
+from rookwatch.graph.fixed_point import solve_by_rows, solve_fixed_point
 from rookwatch.graph.network import Links
-from rookwatch.graph.tiles import TiledLinks
+from rookwatch.graph.tiles import Arrays, Terms, TiledLinks
 from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import store
 
@@ -15,7 +18,7 @@ from rookwatch.plans.lineage import store
 DEFAULT_ELO = 1500
 _HIGHEST_PLAUSIBLE_ELO = 4000
 
-# Passing scores on several times between two checkpoints needs hardly more steps in all.
+# Passing scores on several times between two mixes needs hardly more steps in all.
 _STEPS_PER_UPDATE = 3
 
 
@@ -51,7 +54,7 @@ def win_graph_rank(sides: DataFrame, damping: float = 0.85, tolerance: float = 3
             return _attach(state, values.select("player", *outcome))
 
         start = players.table.withColumns({"value": F.lit(1.0), "weight": 1 / (1 + F.col("wins"))})
-        solved = solve_fixed_point(start, update)
+        solved = solve_by_rows(start, update)
     score = F.col("value") / solved.agg(F.sum("value")).scalar()
     return solved.select("player", "wins", "losses", score.alias("score"))
 
@@ -68,27 +71,15 @@ def player_strengths(sides: DataFrame, floor: float = 400.0, tolerance: float =
     listed = F.coalesce(F.avg("elo"), F.lit(DEFAULT_ELO)).alias("listed_elo")
     players = Lookup(scored.groupBy("player").agg(F.count("*").alias("games"), listed))
 
-    # The sums are taken for each edge's `opponent`, who lost the edge's `points`.
-    value, opponent_value = F.col("value"), F.col("opponent_value")
-    lost, won = F.col("points"), F.col("meetings") - F.col("points")
-    upsets = (
-        F.sum(won * expected_points(value, opponent_value)).alias("for"),
-        F.sum(lost * expected_points(opponent_value, value)).alias("against"),
-    )
-    outcome = _strength_update(tolerance)
-
-    with TiledLinks(_meetings(scored), players) as links:
+    # From an absurd listed rating, the way to the solution would take thousands of passes.
+    plausible = F.least(F.greatest("listed_elo", F.lit(0)), F.lit(_HIGHEST_PLAUSIBLE_ELO))
+    start = players.table.withColumns({"value": plausible, "weight": F.col("games") + 2})
 
-        def update(state: DataFrame) -> DataFrame:
-            meetings = links.with_both_ends(state.select("player", "value"))
-            sums = meetings.groupBy(F.col("opponent").alias("player")).agg(*upsets)
-            return _attach(state, sums).withColumns(outcome)
-
-        # From an absurd listed rating, the way to the solution would take thousands of passes.
-        plausible = F.least(F.greatest("listed_elo", F.lit(0)), F.lit(_HIGHEST_PLAUSIBLE_ELO))
-        start = {"value": plausible, "weight": F.col("games") + 2}
-        solved = solve_fixed_point(players.table.withColumns(start), update)
-    strength = F.greatest(value, F.lit(floor))
+    pairs = _meetings(scored.where(F.col("player") < F.col("opponent")))
+    with TiledLinks(pairs, players) as links:
+        sums, update = partial(links.sums, terms=_upsets), partial(_strength_update, tolerance)
+        solved = links.unpack(solve_fixed_point(links.pack(start.drop("games")), sums, update))
+    strength = F.greatest("value", F.lit(floor))
     return solved.select("player", "games", "listed_elo", strength.alias("strength"))
 
 
@@ -125,21 +116,35 @@ def replay_ratings(
     return players.join(ratings.table.withColumnRenamed("rating", "final_elo"), "player")
 
 
-def _strength_update(tolerance: float) -> dict[str, Column]:
-    """From a player's upsets `for` and `against`, the `updated` value and the change `allowed`."""
-    value, listed = F.col("value"), F.col("listed_elo")
-    prior_for, prior_against = expected_points(listed, value), expected_points(value, listed)
-    up, down = F.col("for") + prior_for, F.col("against") + prior_against
-    # Far from the listed rating a prior underflows to 0, but its logarithm is known.
-    log_up = F.coalesce(F.log10(up), (listed - value) / ELO_SCALE)
-    log_down = F.coalesce(F.log10(down), (value - listed) / ELO_SCALE)
-    # Only the imagined games pull a closed group into place, so a change must be small against
-    # their pull. Below 1e-10 it is lost in floating-point noise.
-    pull = F.try_divide(prior_for * prior_against * (up + down), 2 * up * down)
-    return {
-        "updated": value + ELO_SCALE / 2 * (log_up - log_down),
-        "allowed": F.greatest(tolerance * pull, F.lit(1e-10)),
-    }
+def _expected(rating: np.ndarray, opponent_rating: np.ndarray) -> np.ndarray:
+    """`expected_points` for arrays."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + 10 ** ((opponent_rating - rating) / ELO_SCALE))
+
+
+def _upsets(pairs: Arrays) -> Terms:
+    """For both players of each pair, the points won and lost, each weighted by its surprise."""
+    own, theirs = pairs["value"], pairs["opponent_value"]
+    won = pairs["points"] * _expected(theirs, own)
+    lost = (pairs["meetings"] - pairs["points"]) * _expected(own, theirs)
+    return (won, lost), (lost, won)
+
+
+def _strength_update(
+    tolerance: float, block: Arrays, upsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the players' `upsets` for and against, their next values and the changes allowed."""
+    value, listed = block["value"], block["listed_elo"]
+    prior_for, prior_against = _expected(listed, value), _expected(value, listed)
+    up, down = upsets[0] + prior_for, upsets[1] + prior_against
+    with np.errstate(divide="ignore", invalid="ignore"):
+        # Far from the listed rating a prior underflows to 0, but its logarithm is known.
+        log_up = np.where(up > 0, np.log10(up), (listed - value) / ELO_SCALE)
+        log_down = np.where(down > 0, np.log10(down), (value - listed) / ELO_SCALE)
+        # Only the imagined games pull a closed group into place, so a change must be small against
+        # their pull. Below 1e-10 it is lost in floating-point noise.
+        pull = np.where(up * down > 0, prior_for * prior_against * (up + down) / (2 * up * down), 0)
+    return value + ELO_SCALE / 2 * (log_up - log_down), np.maximum(tolerance * pull, 1e-10)
 
 
 def _attach(state: DataFrame, sums: DataFrame) -> DataFrame:

@@ -1,75 +1,230 @@
 """Edges that need a value from both of their ends in each of many passes."""
 
 import math
-from typing import Self
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookwatch.graph.network import values_fit_broadcast
 from rookwatch.plans.joins import Lookup
-from rookwatch.plans.lineage import materialize
-from rookwatch.session import shuffle_partitions
+from rookwatch.plans.lineage import materialize, materialize_counted
 
-# A tile gets the values of two blocks as one array, which this bounds at about 4 MiB.
-_PLAYERS_PER_BLOCK = 1 << 18
-_TILES_PER_PARTITION = 2
+# A tile and a block are one row each, which these keep at 10 to 30 MiB.
+EDGES_PER_TILE = 1 << 19
+_PLAYERS_PER_BLOCK = 1 << 16
+_LEAST_BANDS = 4
+# Starting a task takes longer than a pass over so many edges.
+_FEW_EDGES = 1 << 13
+
+# The columns of one tile or block inside a task: numbers as numpy arrays, nested arrays as lists of
+# those, and texts and structs as Arrow arrays.
+Arrays = dict[str, Any]
+Terms = tuple[Sequence[np.ndarray], Sequence[np.ndarray]]
 
 
 class TiledLinks:
     """Edges from `player` to `opponent`, cached for as long as a `with` block lasts.
 
-    If the values of all `players` are certain to fit, they are broadcast. Otherwise the players are
-    hashed into blocks, and the edges between two blocks form a tile. The edges are partitioned by
-    tile once. A pass sends a player's value to each tile with an edge of theirs, so at most once
-    per block, however many opponents they have. That also spreads a hub over all its tiles.
+    The `players` are hashed into bands, and the edges between two bands form a tile, unless they
+    bring a `tile` of their own, numbered from 0. A band consists of blocks. Each tile and block is
+    one row of arrays, and names are turned into places in those arrays once. The tiles stay where
+    they are: a pass sends a player's value to each tile with an edge of theirs, however many
+    opponents they have there. That spreads a hub over many tiles, and nothing is broadcast.
     """
 
     def __init__(self, edges: DataFrame, players: Lookup) -> None:
-        self._columns = edges.columns
-        self._edges, self._routes = materialize(edges), None
-        if not values_fit_broadcast(players):
-            self._edges, self._routes = _tiled(self._edges, players.rows)
-        self._cached = [table for table in (self._edges, self._routes) if table is not None]
+        self._columns, self._players = edges.columns, players.table
+        self._carried = edges.drop("player", "opponent", "tile").columns
+        edges, rows = materialize_counted(edges)
+        least = _LEAST_BANDS if worth_spreading(rows, players) else 1
+        bands = max(least, math.ceil(math.sqrt(2 * rows / EDGES_PER_TILE)))
+        blocks = bands * (players.rows // (bands * _PLAYERS_PER_BLOCK) + 1)
+        own, theirs = (F.pmod(F.xxhash64(end), blocks) for end in ("player", "opponent"))
+        self._block = own.alias("block")
+        if "tile" not in edges.columns:
+            low, high = (pick(own % bands, theirs % bands) for pick in (F.least, F.greatest))
+            edges = edges.withColumn("tile", high * (high + 1) / 2 + low)
+        places = {"tile": F.col("tile").cast("int"), "block": own, "opponent_block": theirs}
+        tiles, count = materialize_counted(_tiles(edges.withColumns(places), self._carried))
+        self._partitions = max(count, 1)
+        self._tiles = self._by_tile(tiles).sortWithinPartitions("tile")
+        self._routes = materialize(_routes(tiles, players.table.select(self._block, "player")))
 
     def __enter__(self) -> Self:
         # Spark plans with the partitioning of a cache only once that is filled.
-        for table in self._cached:
-            table.persist().count()
+        self._tiles.persist().count()
         return self
 
     def __exit__(self, *error: object) -> None:
-        for table in self._cached:
-            table.unpersist()
+        self._tiles.unpersist()
+
+    def pack(self, values: DataFrame) -> DataFrame:
+        """From one row for every `player`, one row per block with the other columns as arrays."""
+        return self._by_block(values).drop("player").join(self._routes.hint("merge"), "block")
+
+    def unpack(self, blocks: DataFrame) -> DataFrame:
+        """The rows of the players, each with their `value` from `blocks`."""
+        values = blocks.select("block", "value").hint("merge")
+        joined = self._by_block(self._players).join(values, "block")
+        return joined.select(F.inline(F.arrays_zip(*self._players.columns, "value")))
+
+    def with_values(self, blocks: DataFrame) -> DataFrame:
+        """The tiles, with the `value` from `blocks` for each of their `names` in `values`.
+
+        An edge's `slot` and `opponent_slot` are the places of its ends in those two arrays.
+        """
+        routes = blocks.select("block", "value", F.inline(F.arrays_zip("tiles", "slots")))
+        wanted = F.transform("slots", lambda slot: F.get("value", slot))
+        parts = routes.select(F.col("tiles").alias("tile"), "block", wanted.alias("value"))
+        in_order = F.sort_array(F.collect_list(F.struct("block", "value")))["value"]
+        per_tile = self._by_tile(parts).groupBy("tile").agg(F.flatten(in_order).alias("values"))
+        return self._tiles.join(per_tile.hint("merge"), "tile")
 
     def with_both_ends(self, values: DataFrame) -> DataFrame:
         """From every `player` and their `value`, give each edge `value` and `opponent_value`."""
-        if self._routes is None:
-            theirs = F.broadcast(values.toDF("opponent", "opponent_value"))
-            return self._edges.join(F.broadcast(values), "player").join(theirs, "opponent")
-        by_slot = F.sort_array(F.collect_list(F.struct("slot", "value")))["value"]
-        per_tile = self._routes.join(values, "player").groupBy("tile").agg(by_slot.alias("values"))
-        return self._edges.join(per_tile.hint("merge"), "tile").select(
-            *self._columns,
-            F.get("values", "slot").alias("value"),
-            F.get("values", "opponent_slot").alias("opponent_value"),
+        tiles = self.with_values(self.pack(values))
+        own, theirs = F.col("own_slot"), F.get("opponent_slot", "edge")
+        columns = {name: F.get(name, "edge") for name in self._carried} | {
+            "player": F.get("names", own),
+            "opponent": F.get("names", theirs),
+            "value": F.get("values", own),
+            "opponent_value": F.get("values", theirs),
+        }
+        edges = tiles.select("*", F.posexplode("slot").alias("edge", "own_slot"))
+        return edges.withColumns(columns).select(*self._columns, "value", "opponent_value")
+
+    def sums(self, blocks: DataFrame, terms: Callable[[Arrays], Terms]) -> DataFrame:
+        """Each tile's share of some sums over the edges of every player.
+
+        `terms` gets a tile's edges, with the `value` and `opponent_value` from `blocks`. It returns
+        what they add to each sum of their player, and what they add to each sum of their opponent.
+        """
+
+        def add_up(tile: Arrays) -> Arrays:
+            values, own, theirs = tile["values"], tile["slot"], tile["opponent_slot"]
+            edges = tile | {"value": values[own], "opponent_value": values[theirs]}
+            sums = [
+                np.bincount(own, mine, len(values)) + np.bincount(theirs, other, len(values))
+                for mine, other in zip(*terms(edges))
+            ]
+            bounds = zip(tile["start"], tile["start"] + tile["size"])
+            parts = [[total[start:end] for total in sums] for start, end in bounds]
+            numbers = np.full(len(parts), tile["tile"], np.int32)
+            return {"block": tile["block"], "tile": numbers, "sums": parts}
+
+        tiles = self.with_values(blocks).drop("names")
+        return map_tiles(tiles, add_up, "block long, tile int, sums array<array<double>>")
+
+    def _by_block(self, values: DataFrame) -> DataFrame:
+        by_name = F.sort_array(F.collect_list(F.struct(*values.columns))).alias("rows")
+        blocks = values.groupBy(self._block).agg(by_name)
+        return blocks.select("block", *(F.col("rows")[name].alias(name) for name in values.columns))
+
+    def _by_tile(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._partitions, "tile")
+
+
+def worth_spreading(edges: int, players: Lookup) -> bool:
+    """Whether a network with so many `edges` gains from having more than one tile."""
+    return edges > _FEW_EDGES or not players.is_small
+
+
+def map_tiles(tiles: DataFrame, function: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
+    """The rows whose columns `function` returns for each tile."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(function(tile)) for batch in batches for tile in _rows(batch))
+
+    return tiles.mapInArrow(apply, schema)
+
+
+def update_blocks(
+    blocks: DataFrame, sums: DataFrame, update: Callable[[Arrays, np.ndarray], Arrays]
+) -> DataFrame:
+    """Replace the columns that `update` returns for a block and the totals of its `sums`."""
+    columns = blocks.columns
+
+    def apply(rows: pa.Table) -> pa.Table:
+        is_block = rows["tile"].is_null()
+        own = rows.select(columns).filter(is_block)
+        (block,) = _rows(own)
+        shares = rows.select(["tile", "sums"]).filter(pc.invert(is_block))
+        by_tile = {share["tile"]: share["sums"] for share in _rows(shares)}
+        # The tiles are added in a fixed order, so that rounding is the same in every pass.
+        slots = np.concatenate(block["slots"])
+        terms = np.hstack([by_tile[tile] for tile in block["tiles"]])
+        totals = np.array([np.bincount(slots, term, len(block["value"])) for term in terms])
+        for name, values in update(block, totals).items():
+            field = own.field(name)
+            own = own.set_column(columns.index(name), field, pa.array([values], field.type))
+        return own
+
+    both = blocks.unionByName(sums, allowMissingColumns=True)
+    return both.groupBy("block").applyInArrow(apply, both.select(*columns).schema)
+
+
+def _tiles(edges: DataFrame, carried: list[str]) -> DataFrame:
+    """Per tile its `names`, each block's `start` and `size` in them, and the edges' slots there."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        own = rows.select(["block", "player"])
+        theirs = rows.select(["opponent_block", "opponent"]).rename_columns(own.column_names)
+        ends = pa.concat_tables([own, theirs], promote_options="default")
+        members = ends.group_by(own.column_names, use_threads=False).aggregate([])
+        members = members.sort_by([(name, "ascending") for name in own.column_names])
+        names = members["player"].combine_chunks()
+        runs = np.unique(members["block"].to_numpy(), return_index=True, return_counts=True)
+        columns = {name: rows[name].to_numpy() for name in carried} | {
+            "slot": pc.index_in(rows["player"], names).to_numpy(),
+            "opponent_slot": pc.index_in(rows["opponent"], names).to_numpy(),
+        }
+        order = np.lexsort([columns["opponent_slot"], columns["slot"]])
+        return pa.table(
+            {"tile": rows["tile"][:1], "names": pa.ListArray.from_arrays([0, len(names)], names)}
+            | {name: [values] for name, values in zip(("block", "start", "size"), runs)}
+            | {name: [values[order]] for name, values in columns.items()}
         )
 
+    kinds = {"names": "string", "block": "long", "start": "long", "size": "long"}
+    kinds |= dict(edges.select(*carried).dtypes) | {"slot": "int", "opponent_slot": "int"}
+    arrays = ", ".join(f"`{name}` array<{kind}>" for name, kind in kinds.items())
+    return edges.groupBy("tile").applyInArrow(pack, f"tile int, {arrays}")
+
+
+def _routes(tiles: DataFrame, players: DataFrame) -> DataFrame:
+    """Per block, the `tiles` that need any of its players, and the `slots` that each one needs."""
+
+    def locate(own: pa.Table, wanted: pa.Table) -> pa.Table:
+        names, wanted = own["player"].combine_chunks().sort(), wanted.sort_by("tile")
+        slots = [pc.index_in(part.values, names).to_numpy() for part in wanted["names"]]
+        return pa.table(
+            {
+                "block": own["block"][:1],
+                "tiles": [wanted["tile"].to_numpy()],
+                "slots": pa.array([slots], pa.list_(pa.list_(pa.int32()))),
+            }
+        )
+
+    runs = tiles.select("tile", "names", F.inline(F.arrays_zip("block", "start", "size")))
+    part = F.slice("names", (F.col("start") + 1).cast("int"), F.col("size").cast("int"))
+    wanted = runs.select("block", "tile", part.alias("names"))
+    both = players.groupBy("block").cogroup(wanted.groupBy("block"))
+    return both.applyInArrow(locate, "block long, tiles array<int>, slots array<array<int>>")
+
+
+def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[Arrays]:
+    def plain(cell: pa.Scalar) -> Any:
+        if not pa.types.is_list(cell.type):
+            return cell.as_py()
+        if pa.types.is_list(cell.type.value_type):
+            return [plain(inner) for inner in cell.values]
+        if pa.types.is_primitive(cell.type.value_type):
+            return cell.values.to_numpy(zero_copy_only=False)
+        return cell.values
 
-def _tiled(edges: DataFrame, players: int) -> tuple[DataFrame, DataFrame]:
-    """The edges with their `tile` and both ends' slots in it, and each player's tiles and slots."""
-    partitions = shuffle_partitions(edges.sparkSession)
-    blocks = max(math.isqrt(2 * _TILES_PER_PARTITION * partitions), players // _PLAYERS_PER_BLOCK)
-    ends = [F.pmod(F.xxhash64(end), blocks) for end in ("player", "opponent")]
-    edges = edges.withColumn("tile", F.least(*ends) * blocks + F.greatest(*ends))
-    routes = materialize(
-        edges.select("tile", F.explode(F.array("player", "opponent")).alias("player"))
-        .distinct()
-        .withColumn("slot", F.row_number().over(Window.partitionBy("tile").orderBy("player")) - 1)
-    )
-    theirs = routes.toDF("tile", "opponent", "opponent_slot")
-    slotted = materialize(edges.join(routes, ["tile", "player"]).join(theirs, ["tile", "opponent"]))
-    return (
-        slotted.repartition(partitions, "tile").sortWithinPartitions("tile"),
-        routes.repartition(partitions, "player").sortWithinPartitions("player"),
-    )
+    for row in range(table.num_rows):
+        yield {name: plain(table[name][row]) for name in table.column_names}
