@@ -84,65 +84,3 @@ def _mix(gram: np.ndarray) -> Column:
     undone = np.cumsum((shares / shares.sum())[:0:-1])[::-1].tolist()
     back = " + ".join(f"{share!r}D * steps[{age}][slot]" for age, share in enumerate(undone))
     return F.expr(f"transform(updated, (newest, slot) -> newest - ({back or 0}))")
-
-
-def solve_by_rows(
-    start: DataFrame,
-    update: Callable[[DataFrame], DataFrame],
-    memory: int = 12,
-    most_passes: int = 2000,
-) -> DataFrame:
-    """Apply `update` until no row's `value` changes by more than it allows.
-
-    Each new guess is the mix of the last `memory` updates whose changes cancel best (Anderson
-    acceleration; Walker and Ni, 2011), which saves most of the passes. A mix that makes things
-    much worse is dropped for a plain update. The values stay in Spark: choosing the mix needs only
-    `memory` dot products per pass.
-
-    Args:
-        start: One row per unknown with a first `value`, a `weight` for the dot products, and any
-            columns that `update` needs.
-        update: A contraction. It keeps all rows and columns and adds `updated`, the next value,
-            and `allowed`, the change that counts as none.
-    """
-    nothing = F.array().cast("array<double>")
-    change = F.col("updated") - F.col("value")
-    history = (
-        F.array_prepend(F.slice("updates", 1, memory - 1), F.col("updated")).alias("updates"),
-        F.array_prepend(F.slice("changes", 1, memory - 1), change).alias("changes"),
-        (F.abs(change) > F.col("allowed")).alias("moving"),
-    )
-    weighted_change = F.col("weight") * F.get("changes", 0)
-    products = [F.sum(weighted_change * F.get("changes", age)) for age in range(memory)]
-    measures = {"products": F.array(*products), "moving": F.count_if("moving")}
-
-    guess = accepted = start.withColumns({"updates": nothing, "changes": nothing})
-    # The dot products of the changes that the next mix draws on, newest first.
-    gram = np.empty((0, 0))
-    least_change = np.inf
-    for _ in range(most_passes):
-        trial = update(guess).select(*start.columns, *history)
-        trial, measured = materialize_measured(trial, **measures)
-        if not measured["moving"]:
-            return trial.withColumn("value", F.get("updates", 0)).select(*start.columns)
-
-        kept = min(len(gram), memory - 1)
-        newest = np.array(measured["products"][: kept + 1])
-        if len(gram) <= 1 or newest[0] <= 4 * least_change:
-            accepted, least_change = trial, min(least_change, newest[0])
-            gram = np.block([[newest[None, :]], [newest[1:, None], gram[:kept, :kept]]])
-        else:
-            gram = gram[:1, :1]
-        guess = accepted.withColumn("value", _mix_rows(gram))
-    raise RuntimeError(f"the values still change after {most_passes} passes")
-
-
-def _mix_rows(gram: np.ndarray) -> Column:
-    """The combination of `updates`, with shares that add up to 1, that has the least change."""
-    scale = 1 / np.sqrt(np.diag(gram))
-    regularized = gram * np.outer(scale, scale) + 1e-12 * np.eye(len(gram))
-    shares = scale * np.linalg.solve(regularized, scale)
-    listed = ", ".join(f"{share!r}D" for share in (shares / shares.sum()).tolist())
-    # Mixing differences from the newest update keeps the last digits when the shares are large.
-    terms = f"transform(array({listed}), (share, age) -> share * (updates[age] - updates[0]))"
-    return F.expr(f"updates[0] + aggregate({terms}, 0D, (so_far, term) -> so_far + term)")

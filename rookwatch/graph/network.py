@@ -78,5 +78,6 @@ class Links:
             raise ValueError("a pass attaches at most two values per player")
         if self._lanes is None:
             return self._edges.join(F.broadcast(values), "player")
-        per_lane = self._lanes.replicate(values, "player")
+        # Without the hint, Spark would still broadcast values that compress well, in every pass.
+        per_lane = self._lanes.replicate(values, "player").hint("merge")
         return self._edges.join(per_lane, ["player", LANE]).drop(LANE)

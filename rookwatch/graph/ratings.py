@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from rookwatch.functions.results import ELO_SCALE, LOSS, WIN, expected_points, points
 from rookwatch.functions.times import MICROS_PER_DAY, period_number
-from rookwatch.graph.fixed_point import solve_by_rows, solve_fixed_point
-from rookwatch.graph.network import Links
-from rookwatch.graph.tiles import Arrays, Terms, TiledLinks
+from rookwatch.graph.fixed_point import solve_fixed_point
+from rookwatch.graph.tiles import Arrays, Terms, TiledLinks, update_blocks
 from rookwatch.plans.joins import Lookup
-from rookwatch.plans.lineage import store
+from rookwatch.plans.lineage import materialize, store
 
 # The rating of a player who never showed one.
 DEFAULT_ELO = 1500
@@ -35,26 +34,31 @@ def win_graph_rank(sides: DataFrame, damping: float = 0.85, tolerance: float = 3
             F.count_if(code == WIN).alias("wins"), F.count_if(code == LOSS).alias("losses")
         )
     )
-    # An empty edge to themselves keeps the players who never won in every sum.
-    loops = players.table.selectExpr("player", "player AS opponent", "0D AS share")
     defeats = decisive.where(code == LOSS).groupBy("player", "opponent").count()
     shares = players.join(defeats, spread_by="opponent").select(
         "player", "opponent", (damping * F.col("count") / F.col("losses")).alias("share")
     )
-    winner = F.col("opponent").alias("player")
-    earned = (1 + F.sum(F.col("share") * F.col("value"))).alias("value")
-    outcome = F.col("value").alias("updated"), (tolerance * F.col("value")).alias("allowed")
 
-    with Links(shares.unionByName(loops), players) as links:
+    def passed_on(edges: Arrays) -> Terms:
+        return [np.zeros_like(edges["share"])], [edges["share"] * edges["value"]]
 
-        def update(state: DataFrame) -> DataFrame:
-            values = state.select("player", "value")
-            for _ in range(_STEPS_PER_UPDATE):
-                values = links.with_player(values).groupBy(winner).agg(earned)
-            return _attach(state, values.select("player", *outcome))
+    def earned(block: Arrays, totals: np.ndarray) -> Arrays:
+        return {"value": 1 + totals[0]}
 
-        start = players.table.withColumns({"value": F.lit(1.0), "weight": 1 / (1 + F.col("wins"))})
-        solved = solve_by_rows(start, update)
+    def update(block: Arrays, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return earned(block, totals)["value"], tolerance * block["value"]
+
+    with TiledLinks(shares, players) as links:
+        weight = (1 / (1 + F.col("wins"))).alias("weight")
+        start = links.pack(players.table.select("player", F.lit(1.0).alias("value"), weight))
+
+        def sums(blocks: DataFrame) -> DataFrame:
+            blocks = blocks.select(*start.columns)
+            for _ in range(_STEPS_PER_UPDATE - 1):
+                blocks = materialize(update_blocks(blocks, links.sums(blocks, passed_on), earned))
+            return links.sums(blocks, passed_on)
+
+        solved = links.unpack(solve_fixed_point(start, sums, update))
     score = F.col("value") / solved.agg(F.sum("value")).scalar()
     return solved.select("player", "wins", "losses", score.alias("score"))
 
@@ -147,11 +151,6 @@ def _strength_update(
     return value + ELO_SCALE / 2 * (log_up - log_down), np.maximum(tolerance * pull, 1e-10)
 
 
-def _attach(state: DataFrame, sums: DataFrame) -> DataFrame:
-    """Join two tables of all players. The sums are partitioned by player already."""
-    return state.join(sums.hint("merge"), "player")
-
-
 def _contested(sides: DataFrame) -> DataFrame:
     """The sides of finished games between two different, known players."""
     return sides.where(F.col("result_code").isNotNull() & (F.col("player") != F.col("opponent")))

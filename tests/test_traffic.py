@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 from rookwatch.graph import ratings, tiles
+from rookwatch.graph.network import Links
+from rookwatch.plans.joins import Lookup
 from tests.rows import game
 from tests.test_network import column, sides_of, solved_strengths
 
@@ -58,3 +60,18 @@ def test_strengths_with_several_blocks_to_a_band(spark, as_if_large, monkeypatch
     games = [game(f"winner{number}", f"loser{number}") for number in range(15)]
     fitted = ratings.player_strengths(sides_of(spark, games))
     assert column(fitted, "strength") == pytest.approx(solved_strengths(games), rel=1e-7)
+
+
+def test_scores_are_not_broadcast_in_each_pass(spark, steps):
+    ranked = ratings.win_graph_rank(sides_of(spark, ring("1-0")))
+    assert list(column(ranked, "score").values()) == pytest.approx([1 / PLAYERS] * PLAYERS)
+    assert sum(moved["broadcast"] for _, moved in steps) <= PLAYERS
+
+
+def test_values_that_do_not_fit_are_not_broadcast_once_compressed(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "12k")
+    players = Lookup(spark.range(PLAYERS, numPartitions=1).selectExpr("string(id) AS player"))
+    with Links(players.table.selectExpr("player", "'hub' AS opponent"), players) as links:
+        joined = links.with_player(players.table)
+        assert len(joined.collect()) == PLAYERS
+        assert rows_moved(joined._jdf.queryExecution().executedPlan())["broadcast"] == 0
