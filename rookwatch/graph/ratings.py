@@ -111,12 +111,14 @@ def replay_ratings(
     weight = k_factor * F.least(F.lit(1.0), full_games / F.sum("meetings"))
     surplus = (F.col("points") - expected).alias("surplus")
     next_rating = (F.max("rating") + F.zeroifnull(weight * F.sum("surplus"))).alias("rating")
-    ratings = Lookup(players.select("player", F.col("start_elo").cast("double").alias("rating")))
+    start = players.select("player", F.col("start_elo").cast("double").alias("rating"))
+    joins = 2 * len(days)
+    ratings = Lookup(start, joins=joins)
     for day in days:
         played = ratings.join_both_ends(by_day.where(F.col("day") == day))
         results = played.select("player", "meetings", surplus)
         everyone = ratings.table.unionByName(results, allowMissingColumns=True)
-        ratings = Lookup(everyone.groupBy("player").agg(next_rating))
+        ratings = Lookup(everyone.groupBy("player").agg(next_rating), joins=joins)
     return players.join(ratings.table.withColumnRenamed("rating", "final_elo"), "player")
 
 

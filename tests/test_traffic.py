@@ -6,8 +6,9 @@ import pytest
 
 from rookwatch.graph import ratings, tiles
 from rookwatch.graph.network import Links
+from rookwatch.operators.cohorts import cohort_of
 from rookwatch.plans.joins import Lookup
-from tests.rows import game
+from tests.rows import at, game
 from tests.test_network import column, sides_of, solved_strengths
 
 PLAYERS = 400
@@ -75,3 +76,13 @@ def test_values_that_do_not_fit_are_not_broadcast_once_compressed(spark, configu
         joined = links.with_player(players.table)
         assert len(joined.collect()) == PLAYERS
         assert rows_moved(joined._jdf.queryExecution().executedPlan())["broadcast"] == 0
+
+
+def test_ratings_that_fit_one_broadcast_are_not_broadcast_every_day(spark, configure, steps):
+    configure("spark.sql.autoBroadcastJoinThreshold", "32k")
+    games = [each for day in range(3) for each in ring("1-0", started_at=at(days=day))]
+    games.append(game("p0", "p1", started_at=at(days=3)))
+    replayed = ratings.replay_ratings(sides_of(spark, games), cohort_of(spark, []))
+    unchanged = {f"p{number}": 1500 for number in range(PLAYERS)}
+    assert column(replayed, "final_elo") == unchanged | {"p0": 1510, "p1": 1490}
+    assert sum(moved["broadcast"] for _, moved in steps) < PLAYERS
