@@ -1,20 +1,33 @@
 """Communities of players who mostly meet each other, and where the confirmed players gather."""
 
 import math
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookwatch.functions.distributions import binomial_at_least
 from rookwatch.graph.contraction import between_groups, final_groups
-from rookwatch.graph.network import Links, Network, both_ways
-from rookwatch.plans.joins import Lanes, Lookup
+from rookwatch.graph.network import Network, both_ways
+from rookwatch.graph.tiles import EDGES_PER_TILE, Arrays, TiledLinks, map_tiles, worth_spreading
+from rookwatch.plans.joins import LANE, Lookup
 from rookwatch.plans.lineage import materialize, materialize_measured
 
 # Simultaneous moves can undo each other. So many in a row without progress mean that they do.
 _FRUITLESS_MOVES = 8
 
+_LEAST_TILES = 8
+# A node with more links than this would swell its tile.
+_HUB_LINKS = EDGES_PER_TILE // 4
+_DEGREE_PER_LANE = 1 << 18
+
+_OPTIONS = """player string, degree long, group string, group_degree long, home_gain double,
+best struct<gain double, home boolean, group string, group_degree long>"""
+
 
 def communities(network: Network, tolerance: float = 1e-3) -> DataFrame:
     """Each player's `community`, named after its least player, and its `members`.
@@ -61,61 +74,118 @@ def community_report(
 
 def _move_nodes(edges: DataFrame, volume: int, tolerance: float, seed: int) -> Lookup | None:
     """The groups into which single nodes settle; None if they are best left single."""
-    nodes = Lookup(edges.groupBy("player").agg(F.sum("games").alias("degree")))
+    totals = F.sum("games").alias("degree"), (F.count("*") > _HUB_LINKS).alias("hub")
+    nodes = Lookup(edges.groupBy("player").agg(*totals))
+    has_hubs = not nodes.table.where("hub").isEmpty()
     members = nodes.table.withColumns({"group": F.col("player"), "group_degree": F.col("degree")})
-    outward = edges.where(F.col("player") != F.col("opponent"))
     # Up to a constant, `quality` is the modularity before a move.
     measures = {
         "quality": F.sum("home_gain") / volume,
         "possible": 2 * F.sum(F.col("best.gain") - F.col("home_gain")) / volume,
     }
     settled, highest, highest_at = None, -math.inf, 0
-    with Links(nodes.join(outward, on="opponent", spread_by="player"), nodes) as links:
+    with TiledLinks(_neighbourhoods(edges, nodes), nodes) as links:
         for move in count():
-            options, measured = materialize_measured(_options(links, members, volume), **measures)
+            options = _options(links, members, volume, has_hubs)
+            options, measured = materialize_measured(options, **measures)
             if (quality := round(measured["quality"], 9)) > highest:
                 settled, highest, highest_at = options, quality, move
             if measured["possible"] < tolerance or move - highest_at >= _FRUITLESS_MOVES:
                 break
-            members = _with_group_degree(_moved(options, toss=f"{seed}.{move}"), nodes)
+            members = _with_group_degree(_moved(options, toss=f"{seed}.{move}"))
     return Lookup(settled.select("player", "group")) if highest_at else None
 
 
+def _neighbourhoods(edges: DataFrame, nodes: Lookup) -> DataFrame:
+    """The edges with their player's `degree`, and a `tile` that holds all edges of that player.
+
+    Only a `hub` has its edges in the tiles of its opponents. An empty edge from each node to itself
+    keeps its own group within its reach.
+    """
+    rows = edges.count()
+    tiles = max(_LEAST_TILES if worth_spreading(rows, nodes) else 1, rows // EDGES_PER_TILE + 1)
+    loops = nodes.table.selectExpr("player", "player AS opponent", "0L AS games")
+    reach = edges.where(F.col("player") != F.col("opponent")).unionByName(loops)
+    host = F.when(F.col("hub"), F.col("opponent")).otherwise(F.col("player"))
+    tile = F.pmod(F.xxhash64(host), tiles)
+    return nodes.join(reach, spread_by="opponent").withColumn("tile", tile)
+
+
 def _moved(options: DataFrame, toss: str) -> DataFrame:
     """Nodes move only to a group with a higher lot than their own, so no two can swap places."""
     may_move = F.xxhash64("best.group", F.lit(toss)) > F.xxhash64("group", F.lit(toss))
-    group = F.when(may_move, F.col("best.group")).otherwise(F.col("group"))
-    return options.select("player", "degree", group.alias("group"))
+    own = F.struct("group", "group_degree")
+    chosen = F.when(may_move, F.struct("best.group", "best.group_degree")).otherwise(own)
+    return options.withColumn("chosen", chosen).select("player", "degree", "chosen.*")
 
 
-def _with_group_degree(chosen: DataFrame, nodes: Lookup) -> DataFrame:
-    """A group's row is as large as that of the node it is named after, which bounds a broadcast."""
-    groups = chosen.groupBy("group").agg(F.sum("degree").alias("group_degree"))
-    if nodes.is_small:
-        return chosen.join(F.broadcast(groups), "group")
-    return Lanes(chosen, "group").join(chosen, groups, "group", "inner", spread_by="player")
+def _with_group_degree(chosen: DataFrame) -> DataFrame:
+    """Replace the `group_degree` from before a move by the new one.
 
+    Only its neighbours can join a group, so its earlier degree tells how many lanes it needs.
+    """
+    lanes = F.ceil(F.col("group_degree") / _DEGREE_PER_LANE)
+    groups = chosen.groupBy("group", lanes.alias("lanes")).agg(F.sum("degree").alias("total"))
+    per_lane = groups.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    salted = chosen.withColumn(LANE, F.pmod(F.xxhash64("player"), lanes))
+    joined = salted.join(per_lane.hint("merge"), ["group", LANE])
+    return joined.select("player", "group", F.col("total").alias("group_degree"))
+
+
+def _options(links: TiledLinks, members: DataFrame, volume: int, has_hubs: bool) -> DataFrame:
+    """Each node's `group` with its `home_gain`, and the `best` group within its reach.
+
+    Among equal gains the node's own group is best, and then the one with the greatest name.
+    """
+    values = members.select("player", F.struct("group", "group_degree").alias("value"))
+    tiles = links.with_values(links.pack(values))
+    options = map_tiles(tiles, partial(_options_in_tile, volume), _OPTIONS)
+    if not has_hubs:
+        return options
+    return options.unionByName(_options_of_hubs(links.with_both_ends(values).where("hub"), volume))
+
+
+def _options_in_tile(volume: int, tile: Arrays) -> Arrays:
+    """The options of the nodes that have all their edges in this tile."""
+    groups, group_degrees = tile["values"].flatten()
+    ranks = pc.rank(groups, tiebreaker="dense").to_numpy().astype(np.int64)
+    edges = np.flatnonzero(~tile["hub"])
+    pairs = tile["slot"][edges].astype(np.int64) << 32 | ranks[tile["opponent_slot"][edges]]
+
+    # An offer is a group within a node's reach. They are sorted by node and then by group name.
+    _, first, offer = np.unique(pairs, return_index=True, return_inverse=True)
+    node, other, degree = (tile[name][edges[first]] for name in ("slot", "opponent_slot", "degree"))
+    home, group_degree = ranks[node] == ranks[other], group_degrees.to_numpy()[other]
+    games = np.bincount(offer, tile["games"][edges])
+    gain = games - degree / volume * (group_degree - home * degree)
+
+    last_of_node = np.flatnonzero(np.diff(node, append=-1))
+    best = np.lexsort([home, gain, node])[last_of_node]
+    fields = gain[best], home[best], groups.take(other[best]), group_degree[best]
+    return {
+        "player": tile["names"].take(node[home]),
+        "degree": degree[home],
+        "group": groups.take(node[home]),
+        "group_degree": group_degree[home],
+        "home_gain": gain[home],
+        "best": pa.StructArray.from_arrays(fields, ["gain", "home", "group", "group_degree"]),
+    }
 
-def _options(links: Links, members: DataFrame, volume: int) -> DataFrame:
-    """Each node's `group` with its `home_gain`, and the `best` group within its reach."""
-    offers = (
-        links.with_player(members.drop("degree"))
-        .withColumns({"player": F.col("opponent"), "home": F.lit(False)})
-        .drop("opponent")
-    )
-    staying = members.withColumns({"games": F.lit(0), "home": F.lit(True)})
 
+def _options_of_hubs(edges: DataFrame, volume: int) -> DataFrame:
+    """The options of the nodes whose edges must be summed across tiles."""
+    is_home = F.col("value.group") == F.col("opponent_value.group")
     degree, home = F.col("degree"), F.col("home")
     others_degree = F.col("group_degree") - F.when(home, degree).otherwise(0)
     gain = F.col("games") - degree / volume * others_degree
     return (
-        offers.unionByName(staying)
-        .groupBy("player", "degree", "group", "group_degree")
-        .agg(F.sum("games").alias("games"), F.max(home).alias("home"))
+        edges.select("*", "opponent_value.*", is_home.alias("home"))
+        .groupBy("player", "degree", "group", "group_degree", "home")
+        .agg(F.sum("games").alias("games"))
         .groupBy("player", "degree")
         .agg(
-            F.max(F.struct(gain.alias("gain"), home, "group")).alias("best"),
+            F.max(F.struct(gain.alias("gain"), home, "group", "group_degree")).alias("best"),
             F.max(F.when(home, gain)).alias("home_gain"),
-            F.max(F.when(home, F.col("group"))).alias("group"),
+            *(F.max(F.when(home, F.col(name))).alias(name) for name in ("group", "group_degree")),
         )
     )

@@ -1,15 +1,17 @@
 """How many rows the steps of the iterative analyses shuffle and broadcast."""
 
 from collections import Counter
+from itertools import combinations, pairwise
 
 import pytest
 
-from rookwatch.graph import ratings, tiles
+from rookwatch.graph import communities, ratings, tiles
 from rookwatch.graph.network import Links
 from rookwatch.operators.cohorts import cohort_of
 from rookwatch.plans.joins import Lookup
+from tests.compare import assert_same_rows
 from tests.rows import at, game
-from tests.test_network import column, sides_of, solved_strengths
+from tests.test_network import column, network_of, sides_of, solved_strengths
 
 PLAYERS = 400
 
@@ -86,3 +88,29 @@ def test_ratings_that_fit_one_broadcast_are_not_broadcast_every_day(spark, confi
     unchanged = {f"p{number}": 1500 for number in range(PLAYERS)}
     assert column(replayed, "final_elo") == unchanged | {"p0": 1510, "p1": 1490}
     assert sum(moved["broadcast"] for _, moved in steps) < PLAYERS
+
+
+def club_games(size: int) -> list[dict]:
+    """Three clubs in which all have met, connected by single games."""
+    clubs = [[f"{club}{number}" for number in range(size)] for club in "abc"]
+    games = [game(*pair) for club in clubs for pair in combinations(club, 2)]
+    return games + [game(first[0], second[1]) for first, second in pairwise(clubs)]
+
+
+def most_rows_of_a_move(steps) -> int:
+    return max(moved.total() for columns, moved in steps if "best" in columns)
+
+
+def test_a_move_between_communities_shuffles_players_and_no_edges(spark, steps):
+    games = club_games(30)
+    found = communities.communities(network_of(spark, games))
+    assert Counter(column(found, "community").values()) == {"a0": 30, "b0": 30, "c0": 30}
+    assert 0 < most_rows_of_a_move(steps) < len(games) / 2
+
+
+def test_spreading_hubs_and_large_groups_changes_no_community(spark, as_if_large, monkeypatch):
+    games = club_games(4) + [game("hub", f"{club}{n}") for club in "abc" for n in (2, 3)]
+    whole = communities.communities(network_of(spark, games))
+    monkeypatch.setattr(communities, "_HUB_LINKS", 4)
+    monkeypatch.setattr(communities, "_DEGREE_PER_LANE", 3)
+    assert_same_rows(communities.communities(network_of(spark, games)), whole)
