@@ -9,8 +9,9 @@ from rookwatch.graph import communities, ratings, tiles
 from rookwatch.graph.network import Links
 from rookwatch.operators.cohorts import cohort_of
 from rookwatch.plans.joins import Lookup
-from tests.compare import assert_same_rows
-from tests.rows import at, game
+from rookwatch.queries import network as queries
+from tests.compare import assert_same_rows, tuples
+from tests.rows import at, game, write_folder
 from tests.test_network import column, network_of, sides_of, solved_strengths
 
 PLAYERS = 400
@@ -114,3 +115,11 @@ def test_spreading_hubs_and_large_groups_changes_no_community(spark, as_if_large
     monkeypatch.setattr(communities, "_HUB_LINKS", 4)
     monkeypatch.setattr(communities, "_DEGREE_PER_LANE", 3)
     assert_same_rows(communities.communities(network_of(spark, games)), whole)
+
+
+def test_the_community_report_shuffles_no_edges_in_its_moves(spark, steps, tmp_path):
+    games = club_games(30)
+    report = queries.opponent_communities(spark, write_folder(tmp_path, games=games))
+    counts = report.select("community", "members", "confirmed")
+    assert tuples(counts) == [("a0", 30, 0), ("b0", 30, 0), ("c0", 30, 0)]
+    assert 0 < most_rows_of_a_move(steps) < len(games) / 2
