@@ -6,14 +6,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookwatch.functions.distributions import binomial_at_least
-from rookwatch.graph.contraction import between_groups, final_groups
+from rookwatch.graph.contraction import final_groups
+from rookwatch.graph.groupings import Groupings, places
 from rookwatch.graph.network import Network, both_ways
-from rookwatch.graph.tiles import EDGES_PER_TILE, Arrays, TiledLinks, map_tiles, worth_spreading
+from rookwatch.graph.tiles import EDGES_PER_TILE, Arrays, TiledLinks, worth_spreading
 from rookwatch.plans.joins import LANE, Lookup
 from rookwatch.plans.lineage import materialize, materialize_measured
 
@@ -25,8 +25,10 @@ _LEAST_TILES = 8
 _HUB_LINKS = EDGES_PER_TILE // 4
 _DEGREE_PER_LANE = 1 << 18
 
-_OPTIONS = """player string, degree long, group string, group_degree long, home_gain double,
-best struct<gain double, home boolean, group string, group_degree long>"""
+_OPTIONS = """tile int, home_gain double, possible double, block int, place array<int>,
+group array<long>, best array<long>"""
+_HUB_OFFERS = """player string, degree long, tile int, block int, place int, group long,
+group_degree long, home boolean, games long"""
 
 
 def communities(network: Network, tolerance: float = 1e-3) -> DataFrame:
@@ -40,10 +42,17 @@ def communities(network: Network, tolerance: float = 1e-3) -> DataFrame:
     edges, measured = materialize_measured(both_ways(network.pairs), games=F.sum("games"))
     volume = measured["games"]
     levels: list[Lookup] = []
-    while volume and (level := _move_nodes(edges, volume, tolerance, seed=len(levels))):
-        levels.append(level)
-        merged = between_groups(edges, levels[-1]).groupBy("player", "opponent")
-        edges = materialize(merged.agg(F.sum("games").alias("games")))
+    while volume:
+        totals = F.sum("games").alias("degree"), (F.count("*") > _HUB_LINKS).alias("hub")
+        nodes = Lookup(edges.groupBy("player").agg(*totals))
+        hubs = Lookup(nodes.table.where("hub"))
+        with TiledLinks(_neighbourhoods(edges, nodes, hubs), nodes) as links:
+            with Groupings(links, nodes.table) as groupings:
+                level = _move_nodes(groupings, hubs, volume, tolerance, seed=len(levels))
+            if level is None:
+                break
+            levels.append(level)
+            edges = _merged(links, level)
     return final_groups(network.players, levels).withColumnRenamed("group", "community")
 
 
@@ -72,120 +81,148 @@ def community_report(
     )
 
 
-def _move_nodes(edges: DataFrame, volume: int, tolerance: float, seed: int) -> Lookup | None:
+def _move_nodes(
+    groupings: Groupings, hubs: Lookup, volume: int, tolerance: float, seed: int
+) -> Lookup | None:
     """The groups into which single nodes settle; None if they are best left single."""
-    totals = F.sum("games").alias("degree"), (F.count("*") > _HUB_LINKS).alias("hub")
-    nodes = Lookup(edges.groupBy("player").agg(*totals))
-    has_hubs = not nodes.table.where("hub").isEmpty()
-    members = nodes.table.withColumns({"group": F.col("player"), "group_degree": F.col("degree")})
     # Up to a constant, `quality` is the modularity before a move.
-    measures = {
-        "quality": F.sum("home_gain") / volume,
-        "possible": 2 * F.sum(F.col("best.gain") - F.col("home_gain")) / volume,
-    }
+    measures = {"quality": F.sum("home_gain") / volume, "possible": 2 * F.sum("possible") / volume}
+    grouping = groupings.singles()
     settled, highest, highest_at = None, -math.inf, 0
-    with TiledLinks(_neighbourhoods(edges, nodes), nodes) as links:
-        for move in count():
-            options = _options(links, members, volume, has_hubs)
-            options, measured = materialize_measured(options, **measures)
-            if (quality := round(measured["quality"], 9)) > highest:
-                settled, highest, highest_at = options, quality, move
-            if measured["possible"] < tolerance or move - highest_at >= _FRUITLESS_MOVES:
-                break
-            members = _with_group_degree(_moved(options, toss=f"{seed}.{move}"))
-    return Lookup(settled.select("player", "group")) if highest_at else None
-
-
-def _neighbourhoods(edges: DataFrame, nodes: Lookup) -> DataFrame:
-    """The edges with their player's `degree`, and a `tile` that holds all edges of that player.
-
-    Only a `hub` has its edges in the tiles of its opponents. An empty edge from each node to itself
-    keeps its own group within its reach.
+    for move in count():
+        options = _options(groupings, grouping, hubs, volume)
+        options, measured = materialize_measured(options, **measures)
+        if (quality := round(measured["quality"], 9)) > highest:
+            settled, highest, highest_at = grouping, quality, move
+        if measured["possible"] < tolerance or move - highest_at >= _FRUITLESS_MOVES:
+            break
+        # Nodes move only to a group with a higher lot than their own, so no two can swap places.
+        grouping = groupings.moved(grouping, options, F.xxhash64("name", F.lit(f"{seed}.{move}")))
+    return Lookup(_named(groupings, settled)) if highest_at else None
+
+
+def _neighbourhoods(edges: DataFrame, nodes: Lookup, hubs: Lookup) -> DataFrame:
+    """The edges with a `tile` that holds all edges of their player.
+
+    Only a hub has its edges in the tiles of its opponents, and those carry its `hub_degree`. An
+    empty edge from each node to itself keeps its own group within its reach.
     """
     rows = edges.count()
     tiles = max(_LEAST_TILES if worth_spreading(rows, nodes) else 1, rows // EDGES_PER_TILE + 1)
-    loops = nodes.table.selectExpr("player", "player AS opponent", "0L AS games")
-    reach = edges.where(F.col("player") != F.col("opponent")).unionByName(loops)
-    host = F.when(F.col("hub"), F.col("opponent")).otherwise(F.col("player"))
+    reach = edges.unionByName(nodes.table.selectExpr("player", "player AS opponent", "0L AS games"))
+    degree = F.lit(0).cast("long")
+    if hubs.rows:
+        reach, degree = hubs.join(reach, "left", spread_by="opponent"), F.zeroifnull("degree")
+    host = F.when(degree > 0, F.col("opponent")).otherwise(F.col("player"))
     tile = F.pmod(F.xxhash64(host), tiles)
-    return nodes.join(reach, spread_by="opponent").withColumn("tile", tile)
-
+    return reach.select(*edges.columns, degree.alias("hub_degree"), tile.alias("tile"))
 
-def _moved(options: DataFrame, toss: str) -> DataFrame:
-    """Nodes move only to a group with a higher lot than their own, so no two can swap places."""
-    may_move = F.xxhash64("best.group", F.lit(toss)) > F.xxhash64("group", F.lit(toss))
-    own = F.struct("group", "group_degree")
-    chosen = F.when(may_move, F.struct("best.group", "best.group_degree")).otherwise(own)
-    return options.withColumn("chosen", chosen).select("player", "degree", "chosen.*")
 
+def _merged(links: TiledLinks, level: Lookup) -> DataFrame:
+    """The edges between and within the groups, summed where they lie before any are shuffled."""
+    ends = links.with_both_ends(level.table.withColumnRenamed("group", "value"))
+    edges = ends.selectExpr("value AS player", "opponent_value AS opponent", "games")
+    return materialize(edges.groupBy("player", "opponent").agg(F.sum("games").alias("games")))
 
-def _with_group_degree(chosen: DataFrame) -> DataFrame:
-    """Replace the `group_degree` from before a move by the new one.
 
-    Only its neighbours can join a group, so its earlier degree tells how many lanes it needs.
-    """
+def _named(groupings: Groupings, grouping: DataFrame) -> DataFrame:
+    """Each player's `group` by name. A group's degree tells how many lanes its members need."""
     lanes = F.ceil(F.col("group_degree") / _DEGREE_PER_LANE)
-    groups = chosen.groupBy("group", lanes.alias("lanes")).agg(F.sum("degree").alias("total"))
-    per_lane = groups.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    salted = chosen.withColumn(LANE, F.pmod(F.xxhash64("player"), lanes))
-    joined = salted.join(per_lane.hint("merge"), ["group", LANE])
-    return joined.select("player", "group", F.col("total").alias("group_degree"))
+    lane = F.pmod(F.xxhash64("player"), lanes).alias(LANE)
+    members = materialize(groupings.members(grouping).select("player", "group", lane))
+    per_lane = groupings.with_name(members.select("group", LANE).distinct(), "group")
+    joined = members.join(per_lane.hint("merge"), ["group", LANE])
+    return joined.select("player", F.col("name").alias("group"))
 
 
-def _options(links: TiledLinks, members: DataFrame, volume: int, has_hubs: bool) -> DataFrame:
-    """Each node's `group` with its `home_gain`, and the `best` group within its reach.
+def _options(groupings: Groupings, grouping: DataFrame, hubs: Lookup, volume: int) -> DataFrame:
+    """Arrays of the nodes that would leave their `group` for the `best` one within their reach.
 
-    Among equal gains the node's own group is best, and then the one with the greatest name.
+    `home_gain` is summed over all nodes, and `possible` is what those moves would add to it. Among
+    equal gains the node's own group is best, and then the one with the greatest name.
     """
-    values = members.select("player", F.struct("group", "group_degree").alias("value"))
-    tiles = links.with_values(links.pack(values))
-    options = map_tiles(tiles, partial(_options_in_tile, volume), _OPTIONS)
-    if not has_hubs:
+    options = groupings.map_tiles(grouping, partial(_options_in_tile, volume), _OPTIONS)
+    if not hubs.rows:
         return options
-    return options.unionByName(_options_of_hubs(links.with_both_ends(values).where("hub"), volume))
+    offers = groupings.map_tiles(grouping, _offers_to_hubs, _HUB_OFFERS)
+    return options.unionByName(_options_of_hubs(offers, volume))
+
+
+def _offers(tile: Arrays, edges: np.ndarray) -> Arrays:
+    """The groups within reach over some `edges`, sorted by `node` and then by group name."""
+    groups, own, theirs = tile["group"], tile["slot"][edges], tile["opponent_slot"][edges]
+    _, ranks = np.unique(groups, return_inverse=True)
+    pairs = own.astype(np.int64) << 32 | ranks[theirs]
+    _, first, offer = np.unique(pairs, return_index=True, return_inverse=True)
+    node, other = own[first], theirs[first]
+    # The games within a node go wherever it goes.
+    games = np.where(own == theirs, 0, tile["games"][edges])
+    return {
+        "node": node,
+        "group": groups[other],
+        "group_degree": tile["group_degree"][other],
+        "home": groups[node] == groups[other],
+        "games": np.bincount(offer, games).astype(np.int64),
+    }
 
 
 def _options_in_tile(volume: int, tile: Arrays) -> Arrays:
     """The options of the nodes that have all their edges in this tile."""
-    groups, group_degrees = tile["values"].flatten()
-    ranks = pc.rank(groups, tiebreaker="dense").to_numpy().astype(np.int64)
-    edges = np.flatnonzero(~tile["hub"])
-    pairs = tile["slot"][edges].astype(np.int64) << 32 | ranks[tile["opponent_slot"][edges]]
-
-    # An offer is a group within a node's reach. They are sorted by node and then by group name.
-    _, first, offer = np.unique(pairs, return_index=True, return_inverse=True)
-    node, other, degree = (tile[name][edges[first]] for name in ("slot", "opponent_slot", "degree"))
-    home, group_degree = ranks[node] == ranks[other], group_degrees.to_numpy()[other]
-    games = np.bincount(offer, tile["games"][edges])
+    node, group, group_degree, home, games = _offers(tile, tile["hub_degree"] == 0).values()
+    degree = np.bincount(tile["slot"], tile["games"])[node]
     gain = games - degree / volume * (group_degree - home * degree)
 
-    last_of_node = np.flatnonzero(np.diff(node, append=-1))
-    best = np.lexsort([home, gain, node])[last_of_node]
-    fields = gain[best], home[best], groups.take(other[best]), group_degree[best]
+    first_of_node = np.flatnonzero(np.diff(node, prepend=-1))
+    highest = np.maximum.reduceat(gain, first_of_node)
+    is_highest = gain == np.repeat(highest, np.diff(first_of_node, append=len(node)))
+    best = np.maximum.reduceat(np.where(is_highest, group, 0), first_of_node)
+    leaving = np.flatnonzero(highest > gain[home])
+
+    block, place = places(tile, node[home])
+    blocks, starts = np.unique(block, return_index=True)
+    bounds = np.searchsorted(leaving, [*starts, len(block)])
+    wishes = {"place": place, "group": group[home], "best": best}
     return {
-        "player": tile["names"].take(node[home]),
-        "degree": degree[home],
-        "group": groups.take(node[home]),
-        "group_degree": group_degree[home],
-        "home_gain": gain[home],
-        "best": pa.StructArray.from_arrays(fields, ["gain", "home", "group", "group_degree"]),
-    }
+        "tile": np.full(len(blocks), tile["tile"], np.int32),
+        "home_gain": np.add.reduceat(gain[home], starts),
+        "possible": np.add.reduceat(highest - gain[home], starts),
+        "block": blocks,
+    } | {name: pa.ListArray.from_arrays(bounds, values[leaving]) for name, values in wishes.items()}
+
+
+def _offers_to_hubs(tile: Arrays) -> Arrays:
+    """This tile's share of the games between each hub and each group."""
+    offers = _offers(tile, tile["hub_degree"] > 0)
+    node = offers.pop("node")
+    block, place = places(tile, node)
+    return {
+        "player": tile["names"].take(node),
+        "degree": tile["hub_degree"][np.searchsorted(tile["slot"], node)],
+        "tile": np.full(len(node), tile["tile"], np.int32),
+        "block": block,
+        "place": place,
+    } | offers
 
 
-def _options_of_hubs(edges: DataFrame, volume: int) -> DataFrame:
+def _options_of_hubs(offers: DataFrame, volume: int) -> DataFrame:
     """The options of the nodes whose edges must be summed across tiles."""
-    is_home = F.col("value.group") == F.col("opponent_value.group")
     degree, home = F.col("degree"), F.col("home")
     others_degree = F.col("group_degree") - F.when(home, degree).otherwise(0)
     gain = F.col("games") - degree / volume * others_degree
     return (
-        edges.select("*", "opponent_value.*", is_home.alias("home"))
-        .groupBy("player", "degree", "group", "group_degree", "home")
-        .agg(F.sum("games").alias("games"))
-        .groupBy("player", "degree")
+        offers.groupBy("player", "degree", "group", "group_degree", "home")
+        .agg(F.sum("games").alias("games"), F.min(F.struct("tile", "block", "place")).alias("at"))
+        .groupBy("player")
         .agg(
-            F.max(F.struct(gain.alias("gain"), home, "group", "group_degree")).alias("best"),
-            F.max(F.when(home, gain)).alias("home_gain"),
-            *(F.max(F.when(home, F.col(name))).alias(name) for name in ("group", "group_degree")),
+            F.max(F.struct(gain.alias("gain"), home, "group")).alias("best"),
+            F.max(F.when(home, F.struct(gain.alias("gain"), "group", "at.*"))).alias("own"),
+        )
+        .select(
+            "own.tile",
+            F.col("own.gain").alias("home_gain"),
+            (F.col("best.gain") - F.col("own.gain")).alias("possible"),
+            "own.block",
+            *(F.array(f"own.{name}").alias(name) for name in ("place", "group")),
+            F.array("best.group").alias("best"),
         )
     )

@@ -19,6 +19,8 @@ _PLAYERS_PER_BLOCK = 1 << 16
 _LEAST_BANDS = 4
 # Starting a task takes longer than a pass over so many edges.
 _FEW_EDGES = 1 << 13
+# Spark would shuffle a lone cached partition again for each join.
+LEAST_PARTITIONS = 2
 
 # The columns of one tile or block inside a task: numbers as numpy arrays, nested arrays as lists of
 # those, and texts and structs as Arrow arrays.
@@ -44,13 +46,13 @@ class TiledLinks:
         bands = max(least, math.ceil(math.sqrt(2 * rows / EDGES_PER_TILE)))
         blocks = bands * (players.rows // (bands * _PLAYERS_PER_BLOCK) + 1)
         own, theirs = (F.pmod(F.xxhash64(end), blocks) for end in ("player", "opponent"))
-        self._block = own.alias("block")
+        self._block, self.block_count = own.alias("block"), blocks
         if "tile" not in edges.columns:
             low, high = (pick(own % bands, theirs % bands) for pick in (F.least, F.greatest))
             edges = edges.withColumn("tile", high * (high + 1) / 2 + low)
         places = {"tile": F.col("tile").cast("int"), "block": own, "opponent_block": theirs}
         tiles, count = materialize_counted(_tiles(edges.withColumns(places), self._carried))
-        self._partitions = max(count, 1)
+        self._partitions = max(count, LEAST_PARTITIONS)
         self._tiles = self._by_tile(tiles).sortWithinPartitions("tile")
         self._routes = materialize(_routes(tiles, players.table.select(self._block, "player")))
 
@@ -80,8 +82,12 @@ class TiledLinks:
         routes = blocks.select("block", "value", F.inline(F.arrays_zip("tiles", "slots")))
         wanted = F.transform("slots", lambda slot: F.get("value", slot))
         parts = routes.select(F.col("tiles").alias("tile"), "block", wanted.alias("value"))
+        return self.with_parts(parts).withColumn("values", F.flatten("parts")).drop("parts")
+
+    def with_parts(self, parts: DataFrame) -> DataFrame:
+        """The tiles, with the `value` that each `block` has for that `tile` in `parts`."""
         in_order = F.sort_array(F.collect_list(F.struct("block", "value")))["value"]
-        per_tile = self._by_tile(parts).groupBy("tile").agg(F.flatten(in_order).alias("values"))
+        per_tile = self._by_tile(parts).groupBy("tile").agg(in_order.alias("parts"))
         return self._tiles.join(per_tile.hint("merge"), "tile")
 
     def with_both_ends(self, values: DataFrame) -> DataFrame:
