@@ -2,12 +2,16 @@
 
 from collections.abc import Iterator
 
+import pytest
 from pyspark.sql import DataFrame
 
 from rookwatch.operators import move_times
 from rookwatch.operators.cohorts import cohort_labels, cohort_of
+from rookwatch.session import shuffle_partitions
+from rookwatch.sources import files
 from tests.compare import assert_same_rows
-from tests.rows import clocked, game, games_frame
+from tests.rows import clocked, game, games_frame, record
+from tests.test_traffic import rows_moved
 
 
 def nodes(plan) -> Iterator:
@@ -30,6 +34,19 @@ def rows_read(table: DataFrame) -> int:
     return sum(scan.longMetric("numOutputRows").value() for scan in scans)
 
 
+@pytest.fixture
+def computed(spark, monkeypatch) -> list[DataFrame]:
+    """The tables that the test collects or checkpoints."""
+    kind, seen = type(spark.range(0)), []
+
+    def recorded(action):
+        return lambda table: seen.append(table) or action(table)
+
+    for name in ("collect", "checkpoint"):
+        monkeypatch.setattr(kind, name, recorded(getattr(kind, name)))
+    return seen
+
+
 def test_each_cohort_reads_only_its_own_move_times(spark, either_size):
     games = [game("engine", "ann"), game("cheat", "ann"), game("bob", "cheat")]
     labels = cohort_labels(cohort_of(spark, ["engine"]), cohort_of(spark, ["cheat"]))
@@ -49,3 +66,17 @@ def test_move_times_by_cohort_with_nulls_repeats_and_empty_cohorts(spark, either
         assert_same_rows(times["bot"], move_times.bot_move_times(games, bots))
         assert_same_rows(times["other"], move_times.other_move_times(games, bots, confirmed))
         assert times["confirmed"].isEmpty()
+
+
+def test_many_files_are_fingerprinted_by_few_tasks(spark, configure, computed, tmp_path):
+    assert files.listing_digest(spark, str(tmp_path)) is None
+    for number in range(20):
+        (tmp_path / f"{number}.pgn").write_text(record())
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    digest = files.listing_digest(spark, str(tmp_path))
+    # Each task sends one partial hash.
+    tasks = rows_moved(computed[-1]._jdf.queryExecution().executedPlan())["shuffled"]
+    assert 0 < tasks <= shuffle_partitions(spark)
+    listing = spark.read.load(str(tmp_path), "binaryFile")
+    hashed = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))")
+    assert digest == hashed.first()[0]
