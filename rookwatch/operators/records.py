Reread only the archives with a tie in build_bots_and_player_stats

Symptom: If two equally ranked records of any one game disagreed, every archive was read and cut into records a second time to compare their texts.
Evidence: On 5,900 unpacked archives, four tied games cost build_bots_and_player_stats a second pass of 1,476 tasks, 205 MB and 11.5 CPU seconds.
Fix: Tied records share their arrival time, so filter the second pass by those times, and Spark skips the other files unopened. The list is bounded; past 10,000 times all files are read as before. Compressed archives and those over 4 MB are still opened twice.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 538 -> 574 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.53 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2115 -> 2163 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 27.21 -> 15.13 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 582 -> 543 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -36,6 +36,8 @@ METRIC_COLUMNS = (
     *("white", "black", "result", *RATING_COLUMNS),
     *("white_title", "black_title", "base_seconds", "started_at"),
 )
+# This bounds the list of arrival times that is collected to choose the files to read again.
+_MOST_ARRIVALS = 10_000
 
 
 def with_tags(records: DataFrame, tags: Mapping[str, str] = TAG_COLUMNS) -> DataFrame:
@@ -109,7 +111,7 @@ def parse_columns(
     """The `game_id` and some narrow `columns` of `parse_games`, without shuffling the texts.
 
     Records are ranked by a digest of those columns in place of their text. Only if tied records of
-    a game disagree in them are the records of that game read again, for their texts to decide.
+    a game disagree in them are the files that brought them read again, for their texts to decide.
     """
     # A hash skips nulls, so their places are hashed too.
     hashed = F.xxhash64("game_id", *columns, *map(F.isnull, columns))
@@ -127,9 +129,12 @@ def parse_columns(
     settled = games.where(~F.col("tied")).select("game_id", *(f"best.{name}" for name in columns))
     if not measured["ties"]:
         return settled
-    tied = Lookup(games.where("tied").select("game_id"), "game_id")
-    rivals = tied.prefilter(records, pgn.game_id(F.col("record"), id_tag))
-    decided = parse_games(rivals, id_tag).select("game_id", *columns).join(tied.table, "game_id")
+    tied = Lookup(games.where("tied").select("game_id", "best.rank.received_at"), "game_id")
+    candidates = _received_with(records, tied.table)
+    rivals = tied.prefilter(candidates, pgn.game_id(F.col("record"), id_tag))
+    decided = parse_games(rivals, id_tag).select("game_id", *columns)
+    if not tied.is_small:
+        decided = decided.join(tied.table, "game_id", "left_semi")
     return settled.unionByName(materialize(decided))
 
 
@@ -176,6 +181,18 @@ def rejected_records(records: DataFrame, id_tag: str = "GameId") -> DataFrame:
     )
 
 
+def _received_with(records: DataFrame, tied: DataFrame) -> DataFrame:
+    """Drop records that arrived at another time than any of `tied`, and so cannot be in a tie.
+
+    The times are given as literals, with which Spark skips the other small archives unopened.
+    """
+    micros = F.unix_micros("received_at")
+    arrivals = [row[0] for row in tied.select(micros).distinct().take(_MOST_ARRIVALS + 1)]
+    if len(arrivals) > _MOST_ARRIVALS:
+        return records
+    return records.where(micros.isin(arrivals) | micros.isNull())
+
+
 def _with_rank(records: DataFrame, id_tag: str) -> DataFrame:
     """Add `game_id`, and the `rank` that decides between its records before their texts do."""
     rank = F.struct("has_moves", F.col("closing").isNotNull().alias("complete"), "received_at")

@@ -1,16 +1,19 @@
 """How much of their input the jobs read. All games and records here are made up for the tests."""
 
+import os
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
 
-from rookwatch.operators import move_times
+from rookwatch.operators import move_times, records
 from rookwatch.operators.cohorts import cohort_labels, cohort_of
 from rookwatch.session import shuffle_partitions
 from rookwatch.sources import files
+from rookwatch.sources.archives import read_game_records
 from tests.compare import assert_same_rows
-from tests.rows import clocked, game, games_frame, record
+from tests.rows import at, clocked, delivery, game, games_frame, record
+from tests.test_records import records_of
 from tests.test_traffic import rows_moved
 
 
@@ -80,3 +83,42 @@ def test_many_files_are_fingerprinted_by_few_tasks(spark, configure, computed, t
     listing = spark.read.load(str(tmp_path), "binaryFile")
     hashed = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))")
     assert digest == hashed.first()[0]
+
+
+def write_archives_with_a_tie(folder) -> str:
+    """Twenty files, of which the last two arrive together and disagree on the game `tied`."""
+    texts = [record(GameId=f"g{number}") for number in range(17)]
+    texts += [record(GameId="tied", White=name) for name in ("zed", "cat", "bea")]
+    for number, text in enumerate(texts):
+        (folder / f"{number}.pgn").write_text(text)
+        os.utime(folder / f"{number}.pgn", (0, at(hours=min(number, 18)).timestamp()))
+    return str(folder)
+
+
+def test_only_the_archives_with_a_tie_are_read_again(spark, either_size, computed, tmp_path):
+    raw = read_game_records(spark, write_archives_with_a_tie(tmp_path))
+    found = dict(records.parse_columns(raw, ["white"]).collect())
+    assert len(found) == 18 and found["tied"] == "cat"
+    assert sum(map(rows_read, computed)) == 20 + 2
+
+
+def test_ties_are_decided_in_archives_that_are_read_in_chunks(spark, tmp_path):
+    raw = read_game_records(spark, write_archives_with_a_tie(tmp_path), whole_up_to=0)
+    found = dict(records.parse_columns(raw, ["white"]).collect())
+    assert len(found) == 18 and found["tied"] == "cat"
+
+
+@pytest.mark.parametrize("most_arrivals", [1, 2])
+def test_ties_with_nulls_repeats_and_more_arrivals_than_are_listed(
+    spark, either_size, monkeypatch, most_arrivals
+):
+    monkeypatch.setattr(records, "_MOST_ARRIVALS", most_arrivals)
+    dated, undated = ([record(GameId=key, White=name) for name in "bca"] for key in "xy")
+    raw = records_of(
+        spark,
+        delivery(*dated, *dated),
+        delivery(*undated, received_at=None),
+        delivery(record("1. e4", GameId="x", White="cut"), received_at=at(days=1)),
+        delivery(content=None),
+    )
+    assert sorted(records.parse_columns(raw, ["white"]).collect()) == [("x", "c"), ("y", "c")]
