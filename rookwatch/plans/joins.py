Compare a batch of stream_pgn_ingest with stored records in one pass

Symptom: Every batch scanned all stored records twice, for ranks and for texts, and shuffled its own texts a second time to meet the few games that were already known.
Evidence: On 6,000 files in three batches, stream_pgn_ingest read 500,517 rows, 223,570 of them in those scans. The second shuffle was 51 of its 188 MB.
Fix: Rank the known games once and measure the result. Read stored texts only if a tie is possible; otherwise broadcast the ranks, or shuffle just the records that may match if the ranks are too many. The first batch has nothing to compare with and is stored directly.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 506 -> 422 s, shuffle 1.88 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.58 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 1799 -> 1399 s, shuffle 11.34 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 19.86 -> 15.43 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 483 -> 469 s, shuffle 1.88 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -130,6 +130,14 @@ class Lookup:
         joined = lanes.join(facts, theirs, "opponent", how, whole_row, may_broadcast=self._once)
         return lanes.join(joined, own, "player", how, whole_row, may_broadcast=self._once)
 
+    def join_sparse(self, facts: DataFrame) -> DataFrame:
+        """A left join for wide facts without hot keys. Only those that may match are shuffled."""
+        if self.is_small:
+            return self.join(facts, "left")
+        key = F.col(self.key)
+        matched = self.prefilter(facts, key).join(self.table, self.key, "left")
+        return matched.unionByName(self.bypass(facts, key), allowMissingColumns=True)
+
     def prefilter(self, facts: DataFrame, *keys: Column) -> DataFrame:
         """Drop, without a shuffle, facts that none of `keys` can match.
 

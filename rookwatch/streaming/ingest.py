@@ -1,6 +1,6 @@
 """Keeping the table of slow games current as archive files arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,7 +41,11 @@ def start_record_ingest(
     def handle(records: DataFrame, batch: int) -> None:
         spark = records.sparkSession
         best = UpsertTable(spark, f"{output}/best_records", _BEST_RECORDS, ["game_id"])
-        improved = _improvements(best_records(records), best.read_log(before=batch))
+        arrived = best_records(records)
+        if batch == 0:
+            improved = arrived.withColumn("was_known", F.lit(False))
+        else:
+            improved = _improvements(arrived, best.read_log(before=batch))
         best.upsert(improved, batch)
         games = typed_games(best.read_changes(batch), "was_known")
         removed = ~is_slow(limits).eqNullSafe(True)
@@ -55,9 +59,9 @@ def start_record_ingest(
 def _improvements(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The arrived records that beat every known one of their game, and whether it `was_known`.
 
-    Texts decide only between records received at the same instant. So only the known texts from
-    this batch's period are read, and of all others just the three narrow columns. Known records of
-    other games are dropped before any shuffle, however large the batch is.
+    One pass over three narrow columns ranks the known records, and drops those of other games
+    before any shuffle. Texts decide only between records received at the same instant, so known
+    texts are read only if the best record of an arrived game is from this batch's period.
     """
     micros = F.unix_micros("received_at")
     arrived, period = materialize_measured(arrived, first=F.min(micros), last=F.max(micros))
@@ -65,14 +69,17 @@ def _improvements(arrived: DataFrame, known: DataFrame) -> DataFrame:
     known = Lookup(arrived.select("game_id"), "game_id").prefilter(known, F.col("game_id"))
 
     rank = F.struct("complete", "received_at")
-    full_rank = F.struct("complete", "received_at", "record")
-    ranks = known.groupBy("game_id").agg(F.max(rank).alias("known"))
-    contemporaries = known.where(F.col("received_at").between(first, last))
-    rivals = contemporaries.groupBy("game_id").agg(F.max(full_rank).alias("rival"))
-    beaten = (F.col("known") > rank) | (F.col("rival") >= full_rank)
-    return (
-        arrived.join(ranks, "game_id", "left")
-        .join(rivals, "game_id", "left")
-        .where(~beaten.eqNullSafe(True))
-        .withColumn("was_known", F.col("known").isNotNull())
-    )
+    overlap, in_period = Observation(), F.count_if(F.col("known.received_at").between(first, last))
+    ranked = known.groupBy("game_id").agg(F.max(rank).alias("known"))
+    ranks = Lookup(ranked.observe(overlap, in_period.alias("games")), "game_id")
+    beaten = F.col("known") > rank
+    if overlap.get["games"]:
+        full_rank = F.struct("complete", "received_at", "record")
+        contemporaries = known.where(F.col("received_at").between(first, last))
+        rivals = contemporaries.groupBy("game_id").agg(F.max(full_rank).alias("rival"))
+        compared = arrived.join(ranks.table, "game_id", "left").join(rivals, "game_id", "left")
+        beaten |= F.col("rival") >= full_rank
+    else:
+        compared = ranks.join_sparse(arrived)
+    improved = compared.where(~beaten.eqNullSafe(True))
+    return improved.withColumn("was_known", F.col("known").isNotNull())

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 
 from rookwatch.operators import move_times, records
 from rookwatch.operators.cohorts import cohort_labels, cohort_of
+from rookwatch.plans.lineage import store
 from rookwatch.session import shuffle_partitions
 from rookwatch.sources import files
 from rookwatch.sources.archives import read_game_records
+from rookwatch.streaming import ingest
 from tests.compare import assert_same_rows
-from tests.rows import at, clocked, delivery, game, games_frame, record
+from tests.rows import at, clocked, delivery, frame, game, games_frame, record
 from tests.test_records import records_of
 from tests.test_traffic import rows_moved
 
+BEST_RECORDS = "game_id string, complete boolean, received_at timestamp, record string"
+
 
 def nodes(plan) -> Iterator:
     """The nodes of a physical plan, as it was last run."""
@@ -122,3 +126,33 @@ def test_ties_with_nulls_repeats_and_more_arrivals_than_are_listed(
         delivery(content=None),
     )
     assert sorted(records.parse_columns(raw, ["white"]).collect()) == [("x", "c"), ("y", "c")]
+
+
+def improvements(spark, arrived: list[tuple], known: list[tuple]) -> dict[str, bool]:
+    """Whether each game that a batch improves was known before."""
+    stored = store(frame(spark, known, BEST_RECORDS))
+    improved = ingest._improvements(frame(spark, arrived, BEST_RECORDS), stored)
+    return {row.game_id: row.was_known for row in improved.collect()}
+
+
+def test_a_batch_reads_known_records_once_and_leaves_new_ones_in_place(
+    spark, either_size, computed
+):
+    known = [(f"g{number}", True, at(days=0), "text") for number in range(100)]
+    arrived = [(f"g{number}", True, at(days=1), "text") for number in range(99, 200)]
+    assert improvements(spark, arrived, known) == {row[0]: row[0] == "g99" for row in arrived}
+    assert sum(map(rows_read, computed)) == len(known)
+    assert rows_moved(computed[-1]._jdf.queryExecution().executedPlan())["shuffled"] < 10
+
+
+def test_batches_with_ties_repeats_nulls_and_no_rows(spark, either_size):
+    now = at(days=1)
+    known = [(key, True, now, "m") for key in ("less", "same", "more", "cut", "late", "more")]
+    known.append(("undated", True, None, "m"))
+    tied = [("less", True, now, "a"), ("same", True, now, "m"), ("more", True, now, "z")]
+    untied = [("cut", False, None, "z"), ("late", True, at(), "z"), ("undated", True, None, "a")]
+    assert improvements(spark, untied, known) == {"undated": True}
+    assert improvements(spark, tied + untied, known) == {"more": True, "undated": True}
+    assert improvements(spark, tied, []) == {"less": False, "same": False, "more": False}
+    assert improvements(spark, [("new", True, now, "a")], known) == {"new": False}
+    assert improvements(spark, [], known) == {}
