Store new games apart from corrections in stream_pgn_ingest

Symptom: Reading the ingested games scanned every batch after the first twice and shuffled the whole table, moves included, to find the few rows that a correction had replaced.
Evidence: On 6,000 files, the final read of stream_pgn_ingest took 145,116 rows and 57 MB of shuffle for 87,285 games with 234 corrections.
Fix: An upsert may mark rows whose key is new, and they get a subfolder of their own. A read looks for replacements only among the other rows. Folders without marks, including those already stored, are read as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 506 -> 422 s, shuffle 1.88 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.58 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 1799 -> 1399 s, shuffle 11.34 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 19.86 -> 15.43 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 483 -> 469 s, shuffle 1.88 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 
 from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import materialize
+from rookwatch.session import unsorted_writes
 from rookwatch.sources import files
 from rookwatch.sources.parquet import SUCCESS_MARKER, replace_table
 
+IS_NEW = "is_new"
 _MOST_VERSIONS = 1 << 40
 
 
@@ -47,11 +49,16 @@ class UpsertTable:
         return max((versions.stop for versions in self._live()), default=0)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store at most one row per key. A row with `removed` set to true deletes its key."""
+        """Store at most one row per key. A row with `removed` set to true deletes its key.
+
+        A column `is_new`, never null, may mark rows whose key is in no earlier version. They get a
+        subfolder of their own, so reads need not look among them for replacements.
+        """
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
         stamps = removed.alias("removed"), F.lit(version).cast("bigint").alias("version")
+        marks = [IS_NEW] if IS_NEW in rows.columns else []
         end = version + 1
-        replace_table(rows.select(*self.columns, *stamps), self._folder(range(version, end)))
+        self._write(rows.select(*self.columns, *stamps, *marks), range(version, end))
 
         length = 1
         while end % (length * self.fold_every) == 0:
@@ -59,8 +66,12 @@ class UpsertTable:
         if length > 1:
             fold = range(end - length, end)
             parts = [part for part in self._live(before=version) if part.start in fold]
-            folded = self._newest(self._scan([*parts, range(version, end)]))
-            replace_table(folded, self._folder(fold))
+            new, replacing = self._split([*parts, range(version, end)])
+            folded = self._read(replacing)
+            if new:
+                added = self._read(new).withColumn(IS_NEW, F.lit(True))
+                folded = folded.withColumn(IS_NEW, F.lit(False)).unionByName(added)
+            self._write(self._newest(folded), fold)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The whole table."""
@@ -71,8 +82,11 @@ class UpsertTable:
         live = self._live(before)
         # The oldest folder is usually by far the largest, so it is only filtered, never sorted.
         rows = self._scan(live[:1])
-        if len(live) > 1:
-            later = self._scan(live[1:])
+        new, replacing = self._split(live[1:])
+        if new:
+            rows = rows.unionByName(self._read(new))
+        if replacing:
+            later = self._read(replacing)
             untouched = rows.join(later.select(*self.key), list(self.key), "left_anti")
             rows = untouched.unionByName(self._newest(later))
         return self._present(rows, "version")
@@ -129,10 +143,33 @@ class UpsertTable:
     def _folder(self, versions: range) -> str:
         return f"{self.path}/{versions[0]}-{versions[-1]}"
 
+    def _write(self, rows: DataFrame, versions: range) -> None:
+        if IS_NEW in rows.columns:
+            with unsorted_writes(rows.sparkSession, folders=2):
+                replace_table(rows, self._folder(versions), IS_NEW)
+        else:
+            replace_table(rows, self._folder(versions))
+
+    def _split(self, parts: Sequence[range]) -> tuple[list[str], list[str]]:
+        """The folders with only new keys, and those whose rows may replace earlier ones."""
+        new, replacing = [], []
+        for folder in map(self._folder, parts):
+            marked, others = f"{folder}/{IS_NEW}=true", f"{folder}/{IS_NEW}=false"
+            if not files.exists(self.spark, marked):
+                replacing.append(folder)
+                continue
+            new.append(marked)
+            if files.exists(self.spark, others):
+                replacing.append(others)
+        return new, replacing
+
     def _scan(self, parts: Sequence[range]) -> DataFrame:
+        return self._read([self._folder(part) for part in parts])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, removed boolean, version bigint"
-        rows = self.spark.read.schema(schema).parquet(*map(self._folder, parts))
-        return rows if parts else rows.limit(0)
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return rows if folders else rows.limit(0)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))

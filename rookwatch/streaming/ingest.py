@@ -11,7 +11,7 @@ from rookwatch.plans.joins import Lookup
 from rookwatch.plans.lineage import materialize_measured
 from rookwatch.schemas import PARSED_GAMES
 from rookwatch.sources.archives import delivered_records
-from rookwatch.sources.upserts import UpsertTable
+from rookwatch.sources.upserts import IS_NEW, UpsertTable
 from rookwatch.streaming.runner import start
 
 _BEST_RECORDS = """
@@ -50,6 +50,7 @@ def start_record_ingest(
         games = typed_games(best.read_changes(batch), "was_known")
         removed = ~is_slow(limits).eqNullSafe(True)
         changes = games.withColumn("removed", removed).where(~removed | F.col("was_known"))
+        changes = changes.withColumn(IS_NEW, ~F.col("was_known"))
         slow_game_table(spark, output).upsert(changes, batch)
 
     writer = arriving.writeStream.foreachBatch(handle)

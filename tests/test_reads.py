@@ -6,16 +6,20 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from rookwatch import schemas
 from rookwatch.operators import move_times, records
 from rookwatch.operators.cohorts import cohort_labels, cohort_of
 from rookwatch.plans.lineage import store
 from rookwatch.session import shuffle_partitions
 from rookwatch.sources import files
 from rookwatch.sources.archives import read_game_records
+from rookwatch.sources.upserts import UpsertTable
 from rookwatch.streaming import ingest
+from rookwatch.streaming.runner import await_all, read_inbox
 from tests.compare import assert_same_rows
 from tests.rows import at, clocked, delivery, frame, game, games_frame, record
 from tests.test_records import records_of
+from tests.test_streams import Inbox
 from tests.test_traffic import rows_moved
 
 BEST_RECORDS = "game_id string, complete boolean, received_at timestamp, record string"
@@ -156,3 +160,32 @@ def test_batches_with_ties_repeats_nulls_and_no_rows(spark, either_size):
     assert improvements(spark, tied, []) == {"less": False, "same": False, "more": False}
     assert improvements(spark, [("new", True, now, "a")], known) == {"new": False}
     assert improvements(spark, [], known) == {}
+
+
+def test_only_corrections_are_read_twice_or_shuffled_for_the_ingested_games(spark, tmp_path):
+    inbox, output = Inbox(tmp_path, "pgn_files"), str(tmp_path / "output")
+    for day in range(2):
+        texts = [record(GameId=f"g{day}-{number}") for number in range(50)]
+        corrected = record(GameId="corrected", White=f"day{day}")
+        inbox.deliver([delivery(*texts, corrected, received_at=at(days=day))])
+        await_all(ingest.start_ingest(read_inbox(spark, inbox.path, schemas.DELIVERIES), output))
+    games = ingest.slow_game_table(spark, output).read()
+    assert sorted(row.white for row in games.collect()) == ["ann"] * 100 + ["day1"]
+    assert rows_read(games) == 102 + 1
+    assert rows_moved(games._jdf.queryExecution().executedPlan())["shuffled"] == 1
+
+
+@pytest.mark.parametrize("fold_every", [2, 16])
+def test_upserts_with_and_without_marks_for_new_keys(spark, tmp_path, fold_every):
+    pairs = "name string, value int"
+    table = UpsertTable(spark, str(tmp_path), pairs, ["name"], fold_every)
+    loads = [{"a": 1}, {"a": 2, "b": 2}, {"b": None, "c": 3}, {"c": 4, "d": 4}, {}, {"b": 6}]
+    loads += [{"e": 7}, {"a": None, "d": 8, "f": 8}]
+    state = {}
+    for version, load in enumerate(loads):
+        rows = [(name, value, value is None, name not in state) for name, value in load.items()]
+        marked = frame(spark, rows, f"{pairs}, removed boolean, is_new boolean")
+        table.upsert(marked.drop("is_new") if version == 1 else marked, version)
+        state |= load
+        assert sorted(table.read().collect()) == sorted(row for row in state.items() if row[1])
+        assert sorted(table.read_changes(version).collect()) == [r for r in load.items() if r[1]]
